@@ -3,19 +3,19 @@
 _FIELDS = "map<string,variant>"
 
 
-def parse_object(text: str) -> str:
-    """The fields of a text that is exactly one strict JSON object, as a map of variants; else null.
+def parse_sealed(text: str) -> str:
+    """A text parsed inside an array that ends in the text's own hash; null if that is no JSON.
 
-    Spark's parser stops after the first value and ignores what trails it. The text is therefore parsed
-    inside an array that ends in the text's own hash, which the parser reaches only if nothing trails.
+    Spark's parser stops after the first value and ignores what trails it. It reaches the hash only if
+    nothing does.
     """
-    seal = f"xxhash64({text})"
-    return f"""transform(
-        array(try_parse_json(concat('[', {text}, ',', string({seal}), ']'))),
-        items -> if(
-            try_variant_get(items, '$[1]', 'bigint') = {seal}, try_variant_get(items, '$[0]', '{_FIELDS}'), NULL
-        )
-    )[0]"""
+    return f"try_parse_json(concat('[', {text}, ',', string(xxhash64({text})), ']'))"
+
+
+def sealed_object(sealed: str, text: str) -> str:
+    """From ``parse_sealed``, the fields of a text that is exactly one JSON object, as a map; else null."""
+    is_whole = f"try_variant_get({sealed}, '$[1]', 'bigint') = xxhash64({text})"
+    return f"if({is_whole}, try_variant_get({sealed}, '$[0]', '{_FIELDS}'), NULL)"
 
 
 def object_fields(variant: str) -> str:

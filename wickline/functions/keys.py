@@ -1,25 +1,25 @@
 """Text keys such as ``AAA;2024-01-01 13:00:00 UTC``, by which readers and receivers name a candle."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.times import utc_text
+from wickline.functions.times import utc_millis, utc_text
 
-_KEY = r"\A[^;]+;([0-9]{4}-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9] UTC)\z"
+_KEY = r"\A[^;]++;[0-9]{4}-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9] UTC\z"
 
 
-def candle_key(symbol: Column | str = "symbol", start_time: Column | str = "start_time") -> Column:
-    """The key of a candle, on a 24-hour clock and to the second; null outside the years 1970 to 9999."""
-    millis = F.col(start_time) if isinstance(start_time, str) else start_time
-    return F.concat(symbol, F.lit(";"), utc_text(millis), F.lit(" UTC"))
+def candle_key(start_time: str = "start_time") -> Column:
+    """The key of ``symbol`` at a time, on a 24-hour clock and to the second; null outside 1970 to 9999."""
+    return F.expr(f"concat(symbol, ';', {utc_text(start_time)}, ' UTC')")
 
 
-def key_time(key: Column | str) -> Column:
-    """The epoch milliseconds in a key; null unless the key is well-formed and names a real date."""
-    millis = F.unix_millis(F.regexp_extract(key, _KEY, 1).try_cast("timestamp_ltz"))
-    return F.when(millis >= 0, millis)
-
-
-def key_symbol(key: Column | str) -> Column:
-    """The symbol in a key; null unless the key is well-formed."""
-    return F.when(key_time(key).isNotNull(), F.substring_index(key, ";", 1))
+def with_key_parts(rows: DataFrame, key: str = "candle_key") -> DataFrame:
+    """Add the ``symbol`` and ``start_time`` in a key; both are null unless it is well-formed and a real date."""
+    millis = utc_millis(f"substring_index({key}, ';', -1)")
+    # ``explode`` keeps filters on the parts from being pushed below the parse, where each would repeat it.
+    parsed = rows.withColumn("_millis", F.expr(f"explode(array(if({key} RLIKE r'{_KEY}', {millis}, NULL)))"))
+    return parsed.selectExpr(
+        *rows.columns,
+        f"if(_millis >= 0, substring_index({key}, ';', 1), NULL) AS symbol",
+        "if(_millis >= 0, _millis, NULL) AS start_time",
+    )

@@ -1,4 +1,4 @@
-"""Gain, RSI and MACD rules as column expressions, shared by the batch and the live jobs."""
+"""Gain, RSI and MACD rules, shared by the batch and the live jobs. Text arguments are SQL expressions."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wickline.functions.smoothing import DEFAULT_PERIODS, Periods, weight
 
 # A gain is kept to seven decimals; one unit in the last place is a tick.
-TICKS_PER_UNIT = 1e7
+TICKS_PER_UNIT = 10**7
 
 RSI_PERIOD = 14
 OVERBOUGHT = 70
@@ -15,16 +15,18 @@ OVERSOLD = 30
 # A histogram within this share of the slow average is float noise, not a side.
 NOISE_SHARE = 1e-12
 
+# At six decimals, limits and ranks do not hang on the last bits of a division.
+COMPARABLE_RSI = "round(rsi, 6)"
+
 
 def gain_ticks() -> Column:
     """A candle's move relative to the larger of ``open`` and ``close``, in whole ticks; 0 if that is 0.
 
     Ticks are whole numbers held in doubles: their sums are exact in any order and cannot overflow.
     """
-    opening, closing = F.col("open").cast("double"), F.col("close").cast("double")
-    move = F.try_divide(closing - opening, F.greatest(opening, closing))
+    move = "try_divide(double(close) - double(open), greatest(double(open), double(close)))"
     # Adding zero turns the -0.0 of a tiny loss into 0.0.
-    return F.coalesce(F.rint(move * TICKS_PER_UNIT) + 0.0, F.lit(0.0))
+    return F.expr(f"coalesce(rint({move} * {TICKS_PER_UNIT}) + 0D, 0D)")
 
 
 def gain() -> Column:
@@ -32,56 +34,42 @@ def gain() -> Column:
     return gain_ticks() / TICKS_PER_UNIT
 
 
-def positive_part(value: Column) -> Column:
-    """The value if it is above zero, else zero."""
-    return F.when(value > 0, value).otherwise(0.0)
-
-
-def relative_strength(rise: Column, fall: Column) -> Column:
-    """RSI from summed or averaged rises and falls; null when nothing moved."""
-    return F.try_divide(100 * rise, rise + fall)
+def relative_strength(rise: str, fall: str, period: int = RSI_PERIOD) -> Column:
+    """RSI from summed or averaged rises and falls; null if nothing moved or ``n`` is not past ``period``."""
+    return F.expr(f"if(n > {period}, try_divide(100 * ({rise}), ({rise}) + ({fall})), NULL)")
 
 
-def next_average(level: Column, value: Column, position: Column, period: int) -> Column:
+def next_average(level: str, value: str, position: str, period: int) -> Column:
     """An exponential average after its input number ``position``; null until it has ``period`` inputs.
 
     ``level`` is the average before that input, or the sum of the earlier inputs up to the seed.
     """
-    stepped = (value - level) * weight(period) + level
-    return F.when(position > period, stepped).when(position == period, (level + value) / period)
+    return F.expr(f"""CASE
+        WHEN {position} > {period} THEN ({value} - {level}) * {weight(period)!r}D + {level}
+        WHEN {position} = {period} THEN ({level} + {value}) / {period}
+    END""")
 
 
 def is_signal(periods: Periods = DEFAULT_PERIODS) -> Column:
     """Whether a row with ``n`` and ``prev_closed`` is past its warm-up and follows a closed candle."""
-    return F.coalesce((F.col("n") >= periods.first_signal) & F.col("prev_closed"), F.lit(False))
+    return F.expr(f"(n >= {periods.first_signal} AND prev_closed) IS TRUE")
 
 
-def side(histogram: Column, slow_average: Column) -> Column:
+def side(histogram: str = "macd", slow_average: str = "ema26") -> Column:
     """``up`` if the MACD line is above its signal line by more than float noise, else ``down``."""
-    return F.when(histogram > NOISE_SHARE * F.abs(slow_average), "up").otherwise("down")
-
-
-def current_side() -> Column:
-    """The side of a row with indicators."""
-    return side(F.col("macd"), F.col("ema26"))
+    return F.expr(f"if({histogram} > {NOISE_SHARE} * abs({slow_average}), 'up', 'down')")
 
 
 def is_crossover(periods: Periods = DEFAULT_PERIODS) -> Column:
-    """Whether a row and the candle before it are both signals, on opposite sides.
-
-    Needs the indicators, the prior averages and ``prior_gate``, the earlier candle's ``prev_closed``.
-    """
-    prior_histogram = F.col("prior_fast") - F.col("prior_slow") - F.col("prior_signal")
-    follows_signal = (F.col("n") > periods.first_signal) & F.col("prior_gate")
-    return is_signal(periods) & follows_signal & (current_side() != side(prior_histogram, F.col("prior_slow")))
-
-
-def comparable_rsi() -> Column:
-    """``rsi`` at six decimals, so that limits and ranks do not hang on the last bits of a division."""
-    return F.round("rsi", 6)
+    """Whether a row with indicators and prior state, and the candle before it, are signals on opposite sides."""
+    follows_signal = F.expr(f"n > {periods.first_signal} AND prior_gate")
+    prior_side = side("prior_fast - prior_slow - prior_signal", "prior_slow")
+    return is_signal(periods) & follows_signal & (side() != prior_side)
 
 
 def zone() -> Column:
     """``overbought``, ``oversold``, or null for an ``rsi`` that is null or between the limits."""
-    rsi = comparable_rsi()
-    return F.when(rsi >= OVERBOUGHT, "overbought").when(rsi <= OVERSOLD, "oversold")
+    return F.expr(f"""CASE
+        WHEN {COMPARABLE_RSI} >= {OVERBOUGHT} THEN 'overbought'
+        WHEN {COMPARABLE_RSI} <= {OVERSOLD} THEN 'oversold'
+    END""")

@@ -11,16 +11,16 @@ DAY = 24 * HOUR
 # The last millisecond of the year 9999.
 LAST_MILLISECOND = 253_402_300_799_999
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _UNITS = {"s": SECOND, "m": MINUTE, "h": HOUR, "d": DAY}
 _LEVEL = r"\A[1-9][0-9]{0,2}[smhd]\z"
 
 
-def interval_ms(level: Column | str = "kline_level") -> Column:
+def interval_ms(level: str = "kline_level") -> Column:
     """The candle length that a level such as ``5m`` names; a level of any other form counts as one minute."""
-    count = F.substring(level, 1, F.length(level) - 1).try_cast("bigint")
-    units = F.create_map(*[F.lit(item) for entry in _UNITS.items() for item in entry])
-    named = count * F.try_element_at(units, F.substring(level, -1, 1))
-    return F.when(F.rlike(level, F.lit(_LEVEL)), named).otherwise(MINUTE)
+    units = " ".join(f"WHEN '{letter}' THEN {length}" for letter, length in _UNITS.items())
+    named = f"try_cast(left({level}, length({level}) - 1) AS bigint) * CASE right({level}, 1) {units} END"
+    return F.expr(f"if({level} RLIKE r'{_LEVEL}', {named}, {MINUTE})")
 
 
 def floor_to(millis: Column, length: Column | int) -> Column:
@@ -33,8 +33,14 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date((floor_to(F.unix_millis(instant), DAY) / DAY).cast("int"))
 
 
-def utc_text(millis: Column) -> Column:
-    """A time as ``yyyy-MM-dd HH:mm:ss`` in UTC, null outside the years 1970 to 9999."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    moment = F.timestamp_add("SECOND", F.floor(millis / SECOND), epoch)
-    return F.when(millis.between(0, LAST_MILLISECOND), moment.cast("string"))
+def utc_text(millis: str) -> str:
+    """SQL for a time as ``yyyy-MM-dd HH:mm:ss`` in UTC; null outside the years 1970 to 9999."""
+    moment = f"timestampadd(SECOND, ({millis}) div {SECOND}, {_EPOCH})"
+    return f"if({millis} BETWEEN 0 AND {LAST_MILLISECOND}, string({moment}), NULL)"
+
+
+def utc_millis(text: str) -> str:
+    """SQL for the epoch milliseconds of a text that starts in that form; null unless its date is real."""
+    # Casting to a timestamp would pass through the session's zone, in which the time may not exist.
+    clock = [f"try_cast(substr({text}, {at}, 2) AS int) * {unit}" for at, unit in [(12, HOUR), (15, MINUTE), (18, SECOND)]]
+    return " + ".join([f"unix_date(try_cast(left({text}, 10) AS date)) * {DAY}L", *clock])

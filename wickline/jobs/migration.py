@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from wickline.functions.smoothing import DEFAULT_PERIODS, Periods
 from wickline.jobs.backfill import validated_candles
 from wickline.operators import cells
 from wickline.schemas import CANDLE_KEY
@@ -16,7 +17,7 @@ def import_cells(store_cells: DataFrame, output: str) -> DataFrame:
     return publish(cells.recover_candles(writes), f"{output}/candles", order_by=CANDLE_KEY)
 
 
-def export_cells(records: DataFrame, output: str) -> DataFrame:
+def export_cells(records: DataFrame, output: str, periods: Periods = DEFAULT_PERIODS) -> DataFrame:
     """Write the feed as cells to ``output/cells``, each file in the order that a bulk loader needs."""
-    laid_out = cells.to_cells(validated_candles(records, output))
+    laid_out = cells.to_cells(validated_candles(records, output), periods)
     return publish(laid_out, f"{output}/cells", order_by=["row_key", "family", "qualifier"])

@@ -37,7 +37,10 @@ def _recompute_from(stored: DataFrame, changed: DataFrame, points: DataFrame, pe
     The averages resume from what is stored a few candles before the point, so the cost follows the size of
     the change and not the length of the series. A series without stored averages there starts over.
     """
-    blocks = series_blocks(stored)
+    versions = stored.selectExpr(*CANDLE_COLUMNS, "0 AS version")
+    versions = versions.union(changed.selectExpr(*CANDLE_COLUMNS, "1 AS version"))
+    blocks = series_blocks(versions)
+
     untouched = blocks.join(stored.select(*CANDLE_KEY, "n", *PRIOR_AVERAGES), points).where("start_time < point")
     state = "struct(start_time, n - 1 AS count, prior_fast AS fast, prior_slow AS slow, prior_signal AS signal)"
     anchors = newest(untouched, RSI_PERIOD).groupBy(*SERIES).agg(F.expr(f"min({state}) AS resume"))
@@ -45,10 +48,9 @@ def _recompute_from(stored: DataFrame, changed: DataFrame, points: DataFrame, pe
     starts = points.join(anchors, SERIES, "left").selectExpr(
         *SERIES, "point", f"if(resume.count IS NULL, {from_scratch}, resume) AS resume"
     )
-    versions = stored.selectExpr(*CANDLE_COLUMNS, "0 AS version")
-    versions = versions.union(changed.selectExpr(*CANDLE_COLUMNS, "1 AS version"))
-    tails = series_blocks(versions).join(versions, materialize(starts, "starts"))
-    tails = materialize(last_write(tails.where("start_time >= resume.start_time"), "version"), "tails")
+
+    recent = blocks.join(versions, materialize(starts, "starts")).where("start_time >= resume.start_time")
+    tails = materialize(last_write(recent, "version", [*CANDLE_KEY, "point", "resume"]), "tails")
     rows = owned(with_prior_state(framed(tails, periods.memory), periods, resume="resume"))
     return with_indicators(rows.where("start_time >= point"), periods)
 

@@ -35,11 +35,8 @@ _WEIGHT_SCHEMA = "feature string, weight double"
 
 def with_features(signals: DataFrame) -> DataFrame:
     """Add ``FEATURES`` to rows with indicators and prior state. They use nothing after the row itself."""
-    return (
-        signals.withColumn("ticks", gain_ticks())
-        .withColumn("usual", F.expr(f"(prior_rise + prior_fall + abs(ticks)) / {RSI_PERIOD}"))
-        .withColumns({name: F.expr(f"coalesce({formula}, 0)") for name, formula in FEATURES.items()})
-    )
+    scaled = signals.withColumn("usual", F.expr(f"(prior_rise + prior_fall + abs(ticks)) / {RSI_PERIOD}"))
+    return scaled.withColumns({name: F.expr(f"coalesce({formula}, 0)") for name, formula in FEATURES.items()})
 
 
 def examples(candles: DataFrame) -> DataFrame:

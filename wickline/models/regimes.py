@@ -26,7 +26,7 @@ REGIMES = ["calm", "trending", "turbulent"]
 # ``move`` and ``turnover`` are logarithms of gain and volume, and ``usual_`` marks their means in the series.
 FEATURES = {
     "move": "move - usual_move",
-    "recent_move": "log1p((prior_rise + prior_fall) / least(n - 1, 13)) - usual_move",
+    "recent_move": "log1p(try_divide(prior_rise + prior_fall, least(n - 1, 13))) - usual_move",
     "turnover": "turnover - usual_turnover",
     "rsi_lean": "abs(rsi / 50 - 1)",
     "macd_lean": f"log1p(try_divide(abs(macd_line) * {TICKS_PER_UNIT}, abs(ema26) * (1 + prior_rise + prior_fall) / 13))",

@@ -41,10 +41,10 @@ def _scored_candles(candles: DataFrame, blocks: Blocks, grid: Sequence[Periods])
         blocks.spread(candles, max(setting.memory for setting in grid), 1)
         .withColumns({"prev_closed": previous_closed(), "next_ticks": F.lead(gain_ticks()).over(in_block())})
         .withColumn("is_scored", F.expr(f"owned AND n >= {first} AND prev_closed AND next_ticks IS NOT NULL"))
-        .select(*CANDLE_KEY, "block", "is_scored", "next_ticks", F.col("close").cast("double"))
+        .select(*CANDLE_KEY, "block", "opens", "is_scored", "next_ticks", F.col("close").cast("double"))
     )
     flags = declare([f"held{index}" for index in range(len(grid))], "boolean")
-    return scan(rows, partial(_holdings, grid), [F.col("close")], flags).where("is_scored").drop("close")
+    return scan(rows, partial(_holdings, grid), [F.col("close")], flags).where("is_scored").drop("close", "opens")
 
 
 def _per_setting(scored: DataFrame, keys: list[str], grid: Sequence[Periods]) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.keys import key_symbol, key_time
+from wickline.functions.keys import with_key_parts
 from wickline.functions.measures import is_signal
 from wickline.functions.times import interval_ms
 from wickline.operators.blocks import Blocks
@@ -40,12 +40,8 @@ def signals_as_of(signals: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer each well-formed request with the newest signal whose candle had ended by the time asked."""
     answer = ["start_time", "close", "rsi", "macd"]
     facts = signals.select(*SERIES, _ends_at().alias("time"), F.struct(*answer).alias("fact"))
-    probes = (
-        requests.select("request_id", "candle_key", "kline_level")
-        .distinct()
-        .withColumns({"symbol": key_symbol("candle_key"), "time": key_time("candle_key")})
-        .where("time IS NOT NULL")
-    )
+    asked = with_key_parts(requests.select("request_id", "candle_key", "kline_level").distinct())
+    probes = asked.where("start_time IS NOT NULL").selectExpr("request_id", *SERIES, "start_time AS time")
     # Requests without a level get a timeline of their own, on which there is no fact.
     probes = probes.withColumn("has_level", F.isnotnull("kline_level")).fillna("", "kline_level")
     facts = materialize(facts, "signals").withColumn("has_level", F.lit(True))

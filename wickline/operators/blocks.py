@@ -23,6 +23,18 @@ BLOCKS_PER_TASK = 4
 MAX_BLOCKS = 16_384
 MAX_CUTS = 4 * MAX_BLOCKS * SLICES_PER_BLOCK
 
+BYTES_PER_POSITION = 32
+
+# The columns that ``spread`` adds besides ``n``.
+LAYOUT = ["block", "opens", "owned"]
+
+_BLOCK_OF_SLICE = f"coalesce(_slice div {SLICES_PER_BLOCK}, 0)"
+
+
+def _is_small(positions: DataFrame, rows: int) -> bool:
+    """Whether Spark's estimate, which rests on file sizes, shows about so many rows at most."""
+    return positions._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= rows * BYTES_PER_POSITION
+
 
 def _one_in(spacing: int, positions: DataFrame) -> DataFrame:
     """Pick landmarks by hash. Unlike ``sample``, this filter is pushed below aggregates and into the scan."""
@@ -48,6 +60,8 @@ class Blocks:
         spark = rows.sparkSession
         positions = rows.select(*keys, order)
         smallest = settings.min_block_rows(spark)
+        if _is_small(positions, 2 * smallest):
+            return cls(keys, order, smallest)
 
         spacing = max(smallest // (4 * SLICES_PER_BLOCK), 1)
         lengths = _one_in(spacing, positions).groupBy(*keys).agg((F.count("*") * spacing).alias("length"))
@@ -81,28 +95,39 @@ class Blocks:
         """Add ``block``, which rises with the order column and is 0 throughout a group of ordinary size."""
         if self.cuts is None:
             return rows.withColumn("block", F.lit(0))
-        block = F.coalesce(F.floor(F.col("_slice") / SLICES_PER_BLOCK), F.lit(0))
-        return self._with_slice(rows).withColumn("block", block).drop("_slice")
+        return self._with_slice(rows).withColumn("block", F.expr(_BLOCK_OF_SLICE)).drop("_slice")
 
     def spread(self, rows: DataFrame, before: int = 0, after: int = 0) -> DataFrame:
-        """Lay rows out in overlapping blocks and add ``block``, ``n`` and ``owned``.
+        """Lay rows out in overlapping blocks, and add ``n`` and the ``LAYOUT`` columns.
 
         ``n`` is a row's exact position in its whole group, from 1. Each row is ``owned`` by one block, and
         that block also holds copies of the ``before`` rows before it and the ``after`` rows after it. So
         frames of that reach over ``window`` are complete for owned rows; drop the others afterwards.
+        ``opens`` marks the first row of a block.
         """
-        position = F.row_number().over(self.window).cast("bigint")
+        position = F.row_number().over(self.window)
         if self.cuts is None:
-            return self.assign(rows).withColumns({"n": position, "owned": F.lit(True)})
+            placed = self.assign(rows).withColumn("_position", position)
+            return placed.selectExpr(
+                *rows.columns, "bigint(_position) AS n", "block", "_position = 1 AS opens", "true AS owned"
+            )
 
-        sliced = self._with_slice(rows)
-        routes = self._routes(sliced, before, after)
-        is_owner = F.col("_slice").isNull() | (self._block_at(F.col("n") - 1) == F.col("block"))
+        # Blocks fall into partitions at random, so there are enough of those for the cores to even it out.
+        spark = rows.sparkSession
+        tasks = max(settings.shuffle_partitions(spark), BLOCKS_PER_TASK * spark.sparkContext.defaultParallelism)
         return (
-            sliced.join(F.broadcast(routes), [*self.keys, "_slice"], "left")
+            self._with_slice(rows)
+            .join(F.broadcast(self._routes(rows, before, after)), [*self.keys, "_slice"], "left")
             .fillna(0, ["block", "_offset"])
-            .withColumn("n", F.col("_offset") + position)
-            .select(*rows.columns, "block", "n", is_owner.alias("owned"))
+            .repartition(tasks, *self.keys, "block")
+            .withColumn("_position", position)
+            .selectExpr(
+                *rows.columns,
+                "_offset + _position AS n",
+                "block",
+                "_position = 1 AS opens",
+                f"_slice IS NULL OR (_offset + _position - 1) div {self.size} = block AS owned",
+            )
         )
 
     def running(
@@ -129,7 +154,7 @@ class Blocks:
 
         earlier_blocks = Window.partitionBy(*self.keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
         carried = (
-            rows.join(F.broadcast(self.cuts.select(*self.keys)), self.keys, "left_semi")
+            self._in_long_groups(rows)
             .groupBy(*self.keys, "block")
             .agg(*[combine(value).alias(f"_{name}") for name, (combine, value) in measures.items()])
             .withColumns(
@@ -149,7 +174,7 @@ class Blocks:
         """Join a few rows per group to ``rows``, salting the long groups by block (inner or left join)."""
         if self.cuts is None:
             return rows.join(per_group, self.keys, how)
-        salt = F.coalesce(F.floor(F.col("_slice") / SLICES_PER_BLOCK), F.lit(0))
+        salt = F.expr(_BLOCK_OF_SLICE)
         salted = self._with_slice(rows).withColumn("_salt", salt).drop("_slice")
         last_slices = self.cuts.select(*self.keys, F.size("_cuts").alias("_slice"))
         copies = (
@@ -159,32 +184,30 @@ class Blocks:
         )
         return salted.join(copies, [*self.keys, "_salt"], how).drop("_salt")
 
+    def _in_long_groups(self, rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(self.cuts.select(*self.keys)), self.keys, "left_semi")
+
     def _with_slice(self, rows: DataFrame) -> DataFrame:
         """Add ``_slice``, the number of cuts at or before a row, by binary search; null in an uncut group."""
-        rows = rows.join(F.broadcast(self.cuts), self.keys, "left")
-        rows = rows.withColumn("_slice", F.when(F.col("_cuts").isNotNull(), 0))
+        found = rows.join(F.broadcast(self.cuts), self.keys, "left").withColumn("_at", F.lit(0))
         for bit in reversed(range(self.most_cuts.bit_length())):
-            further = F.col("_slice") + 2**bit
-            passed = F.get("_cuts", further - 1) <= F.col(self.order)
-            rows = rows.withColumn("_slice", F.when(passed, further).otherwise(F.col("_slice")))
-        return rows.drop("_cuts")
-
-    def _block_at(self, offset: Column) -> Column:
-        return F.floor(F.greatest(offset, F.lit(0)) / self.size)
+            further = f"_at + {2**bit}"
+            found = found.withColumn("_at", F.expr(f"if(get(_cuts, {further} - 1) <= {self.order}, {further}, _at)"))
+        # ``explode`` keeps filters from being pushed into the search, where they would triple at every step.
+        return found.selectExpr(*rows.columns, "explode(array(if(_cuts IS NULL, NULL, _at))) AS _slice")
 
-    def _routes(self, sliced: DataFrame, before: int, after: int) -> DataFrame:
+    def _routes(self, rows: DataFrame, before: int, after: int) -> DataFrame:
         """For each slice, the blocks that need it and how many rows precede the first slice of each."""
-        in_group = Window.partitionBy(*self.keys).orderBy("_slice")
-        first_block = self._block_at(F.col("_start") - after)
-        last_block = self._block_at(F.col("_start") + F.col("count") - 1 + before)
-        is_block = F.col("block") * self.size < F.col("_length")
+        in_group = Window.partitionBy(*self.keys)
+        first_block = f"greatest(_start - {after}, 0) div {self.size}"
+        last_block = f"(least(_start + count + {before}, _length) - 1) div {self.size}"
         return (
-            sliced.groupBy(*[F.when(F.col("_slice").isNotNull(), F.col(key)).alias(key) for key in self.keys], "_slice")
+            self._with_slice(self._in_long_groups(rows))
+            .groupBy(*self.keys, "_slice")
             .count()
-            .withColumn("_start", F.sum("count").over(in_group) - F.col("count"))
-            .withColumn("_length", F.sum("count").over(Window.partitionBy(*self.keys)))
-            .withColumn("block", F.explode(F.sequence(first_block, last_block)))
-            .where(F.col("_slice").isNotNull() & is_block)
+            .withColumn("_start", F.sum("count").over(in_group.orderBy("_slice")) - F.col("count"))
+            .withColumn("_length", F.sum("count").over(in_group))
+            .withColumn("block", F.expr(f"explode(sequence({first_block}, {last_block}))"))
             .withColumn("_offset", F.min("_start").over(Window.partitionBy(*self.keys, "block")))
             .select(*self.keys, "_slice", "block", "_offset")
         )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickline.functions.keys import candle_key, key_symbol, key_time
+from wickline.functions.keys import candle_key, with_key_parts
 from wickline.functions.times import MINUTE
 from wickline.operators.blocks import Blocks
 from wickline.schemas import AMOUNTS, CANDLE_KEY, CANDLE_VALUES, SERIES
@@ -49,14 +49,9 @@ def newest(rows: DataFrame, count: int) -> DataFrame:
 
 def previous_keys(requests: DataFrame) -> DataFrame:
     """Split each request's key into symbol and time, and build the key ``minutes_back`` (or 1) earlier."""
-    step = F.coalesce("minutes_back", F.lit(1)).cast("bigint") * MINUTE
-    return (
-        requests.select("request_id", "candle_key", "minutes_back")
-        .distinct()
-        .withColumns({"symbol": key_symbol("candle_key"), "start_time": key_time("candle_key")})
-        .withColumn("previous_key", candle_key("symbol", F.col("start_time") - step))
-        .select("request_id", "symbol", "start_time", "previous_key")
-    )
+    parts = with_key_parts(requests.select("request_id", "candle_key", "minutes_back").distinct())
+    earlier = candle_key(f"start_time - coalesce(minutes_back, 1) * {MINUTE}L")
+    return parts.select("request_id", "symbol", "start_time", earlier.alias("previous_key"))
 
 
 def lookup(candles: DataFrame, requests: DataFrame) -> DataFrame:
@@ -64,12 +59,7 @@ def lookup(candles: DataFrame, requests: DataFrame) -> DataFrame:
 
     Readers crowd on a few recent candles, so the requests for a hot candle are spread over many tasks.
     """
-    asked = (
-        requests.withColumns({"symbol": key_symbol("candle_key"), "start_time": key_time("candle_key")})
-        .select("request_id", *CANDLE_KEY, "wanted")
-        .dropna(subset=CANDLE_KEY)
-        .distinct()
-    )
+    asked = with_key_parts(requests).select("request_id", *CANDLE_KEY, "wanted").dropna(subset=CANDLE_KEY).distinct()
     chosen = [
         f"if(wanted IS NULL OR size(wanted) = 0 OR array_contains(wanted, '{name}'), {name}, NULL) AS {name}"
         for name in [*AMOUNTS, "closed"]

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.measures import RSI_PERIOD, current_side, is_crossover, zone
+from wickline.functions.measures import RSI_PERIOD, is_crossover, side, zone
 from wickline.functions.smoothing import DEFAULT_PERIODS, Periods
 from wickline.functions.times import interval_ms
 from wickline.operators.blocks import Blocks
@@ -23,7 +23,7 @@ def _crossings(candles: DataFrame, blocks: Blocks, periods: Periods) -> DataFram
     return (
         with_indicators(rows, periods)
         .where(F.col("owned") & is_crossover(periods))
-        .select(*CANDLE_KEY, "block", "n", current_side().alias("direction"), "close", "rsi", "macd")
+        .select(*CANDLE_KEY, "block", "n", side().alias("direction"), "close", "rsi", "macd")
     )
 
 

@@ -8,17 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.measures import (
-    RSI_PERIOD,
-    TICKS_PER_UNIT,
-    gain,
-    gain_ticks,
-    positive_part,
-    relative_strength,
-)
+from wickline.functions.measures import RSI_PERIOD, TICKS_PER_UNIT, gain, gain_ticks, relative_strength
 from wickline.functions.smoothing import DEFAULT_PERIODS, Periods
 from wickline.functions.times import interval_ms
-from wickline.operators.blocks import Blocks
+from wickline.operators.blocks import LAYOUT, Blocks
 from wickline.operators.scans import in_block
 from wickline.schemas import CANDLE_KEY, PRICE_UNITS, SERIES
 
@@ -40,7 +33,7 @@ def framed(candles: DataFrame, before: int, after: int = 0) -> DataFrame:
 
 def owned(rows: DataFrame) -> DataFrame:
     """Undo the layout of ``framed``: each candle once."""
-    return rows.where("owned").drop("block", "owned")
+    return rows.where("owned").drop(*LAYOUT)
 
 
 def earlier(value: Column | str, distance: int = 1) -> Column:
@@ -127,14 +120,16 @@ def with_simple_rsi(rows: DataFrame, period: int = RSI_PERIOD) -> DataFrame:
     These are plain means of gains within candles, not smoothed close-to-close changes. The means exist from
     ``period`` candles on, and the RSI from one candle later.
     """
-    ticks, n = F.col("_ticks"), F.col("n")
-    rise, fall = (trailing(F.sum(positive_part(move)), period) for move in (ticks, -ticks))
+    sums = {
+        "_rise": trailing(F.expr("sum(if(_ticks > 0, _ticks, 0))"), period),
+        "_fall": trailing(F.expr("sum(if(_ticks < 0, -_ticks, 0))"), period),
+    }
     measures = {
-        "avg_gain": F.when(n >= period, rise / TICKS_PER_UNIT / period),
-        "avg_loss": F.when(n >= period, fall / TICKS_PER_UNIT / period),
-        "rsi": F.when(n > period, relative_strength(rise, fall)),
+        "avg_gain": F.expr(f"if(n >= {period}, _rise / {TICKS_PER_UNIT} / {period}, NULL)"),
+        "avg_loss": F.expr(f"if(n >= {period}, _fall / {TICKS_PER_UNIT} / {period}, NULL)"),
+        "rsi": relative_strength("_rise", "_fall", period),
     }
-    return rows.withColumn("_ticks", gain_ticks()).withColumns(measures).drop("_ticks")
+    return rows.withColumn("_ticks", gain_ticks()).withColumns(sums).withColumns(measures).drop("_ticks", *sums)
 
 
 def simple_rsi(candles: DataFrame, period: int = RSI_PERIOD) -> DataFrame:

@@ -1,7 +1,7 @@
 """EMA, MACD and RSI for every candle.
 
 The work has two halves. The first attaches the state that the *earlier* candles of the series left behind;
-a batch gets it from windows and a scan, a stream from its state store. The second, ``with_indicators``,
+a batch gets it from a scan, a stream from its state store. The second, ``with_indicators``,
 takes one step from that state. Both share it, so they agree to the bit, and revisions never compound.
 """
 
@@ -11,69 +11,56 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.measures import RSI_PERIOD, gain_ticks, next_average, positive_part, relative_strength
-from wickline.functions.smoothing import DEFAULT_PERIODS, Averages, Periods, macd_levels, memory, smooth
+from wickline.functions.measures import RSI_PERIOD, gain_ticks, next_average, relative_strength
+from wickline.functions.series_tail import PRIOR_STATE_SCHEMA, Candles, Tail, walk
+from wickline.functions.smoothing import DEFAULT_PERIODS, Averages, Periods, memory, smooth
+from wickline.functions.times import interval_ms
+from wickline.operators.blocks import LAYOUT
 from wickline.operators.frames import earlier, framed, owned, previous_closed, with_simple_rsi
-from wickline.operators.scans import in_block, scan
-from wickline.schemas import CANDLE_KEY, INDICATORS, PRIOR_AVERAGES, SERIES, declare
+from wickline.operators.scans import scan
+from wickline.schemas import CANDLE_KEY, INDICATORS, SERIES
 
 # What the indicators need to know of a candle.
 INDICATOR_INPUTS = [*CANDLE_KEY, "open", "close", "closed"]
 
-# ``prior_rise`` and ``prior_fall`` sum the gains of the 13 candles before, in ticks; ``prior_ticks`` and
-# ``prior_gate`` are the gain and the ``prev_closed`` of the candle before.
-PRIOR_STATE = [*PRIOR_AVERAGES, "prior_rise", "prior_fall", "prior_ticks", "prior_gate"]
 
-
-def _averages_before(
-    periods: Periods, state: Averages | None, closes: np.ndarray, *resume: np.ndarray
-) -> tuple[Averages, np.ndarray]:
-    if state is None:
-        state = Averages(*(values[0].item() for values in resume))
-    levels = macd_levels(closes, periods, state)
-    return Averages(state.count + len(closes), *levels[:, -1]), levels[:, :-1]
+def _continue_series(periods: Periods, tail: Tail | None, *columns: np.ndarray) -> tuple[Tail, list[np.ndarray]]:
+    """The prior state of each candle, from the columns of ``Candles``, the interval and any resumed averages."""
+    candles, (steps, *resumed) = Candles(*columns[: len(Candles._fields)]), columns[len(Candles._fields) :]
+    tail = tail or Tail(Averages(*(values[0].item() for values in resumed)))
+    tail, told = walk(tail.averages, tail.candles.followed_by(candles), steps[0], periods)
+    return tail, [values[-len(steps) :] for values in told]
 
 
 def with_prior_state(rows: DataFrame, periods: Periods = DEFAULT_PERIODS, resume: str | None = None) -> DataFrame:
-    """Add ``prev_closed`` and ``PRIOR_STATE`` to candles that are framed with ``periods.memory`` rows.
+    """Add ``PRIOR_STATE`` to candles that are framed with ``periods.memory`` rows.
 
     If the rows are only the later part of their series, ``resume`` names a struct column with the fields of
     ``Averages``: the state before the first of them.
     """
-    ticks = gain_ticks()
-    before = in_block().rowsBetween(1 - RSI_PERIOD, -1)
-    windowed = {
-        "prev_closed": previous_closed(),
-        "prior_rise": F.sum(positive_part(ticks)).over(before),
-        "prior_fall": F.sum(positive_part(-ticks)).over(before),
-        "prior_ticks": earlier(ticks),
-    }
-    rows = rows.withColumns(windowed).withColumn("prior_gate", earlier("prev_closed"))
-    inputs = [F.col("close").cast("double")]
+    inputs = [F.col("start_time"), F.expr("double(close)"), gain_ticks(), F.expr("closed IS TRUE"), interval_ms()]
     if resume:
         inputs += [F.col(f"{resume}.{field}") for field in Averages._fields]
         rows = rows.withColumn("n", F.col("n") + F.col(f"{resume}.count"))
-    return scan(rows, partial(_averages_before, periods), inputs, declare(PRIOR_AVERAGES, "double"))
+    return scan(rows, partial(_continue_series, periods), inputs, PRIOR_STATE_SCHEMA)
 
 
 def with_indicators(rows: DataFrame, periods: Periods = DEFAULT_PERIODS, gate: bool = True) -> DataFrame:
-    """Add the six indicators to batch or streaming rows that have ``n``, ``prev_closed`` and the prior state.
+    """Add ``ticks`` and the six indicators to batch or streaming rows that have ``n`` and the prior state.
 
     The columns keep their names under other periods. The MACD line starts one candle after the slow seed,
     and the RSI one candle after its frame fills. With ``gate``, all six are null unless ``prev_closed``.
     """
-    n, close, ticks = F.col("n"), F.col("close").cast("double"), gain_ticks()
-    rise, fall = F.col("prior_rise") + positive_part(ticks), F.col("prior_fall") + positive_part(-ticks)
-    signal_line = next_average(F.col("prior_signal"), F.col("macd_line"), n - periods.slow, periods.signal)
     direct = {
-        "ema12": next_average(F.col("prior_fast"), close, n, periods.fast),
-        "ema26": next_average(F.col("prior_slow"), close, n, periods.slow),
-        "rsi": F.when(n > RSI_PERIOD, relative_strength(rise, fall)),
+        "ema12": next_average("prior_fast", "double(close)", "n", periods.fast),
+        "ema26": next_average("prior_slow", "double(close)", "n", periods.slow),
+        "rsi": relative_strength("prior_rise + greatest(ticks, 0)", "prior_fall - least(ticks, 0)"),
     }
     rows = (
-        rows.withColumns(direct)
+        rows.withColumn("ticks", gain_ticks())
+        .withColumns(direct)
         .withColumn("macd_line", F.expr(f"if(n > {periods.slow}, ema12 - ema26, NULL)"))
-        .withColumn("signal_line", signal_line)
+        .withColumn("signal_line", next_average("prior_signal", "macd_line", f"n - {periods.slow}", periods.signal))
         .withColumn("macd", F.expr("macd_line - signal_line"))
     )
     return rows.withColumns({name: F.expr(f"if(prev_closed, {name}, NULL)") for name in INDICATORS if gate})
@@ -109,9 +96,9 @@ def smoothed_rsi(candles: DataFrame, period: int = RSI_PERIOD) -> DataFrame:
     """Wilder's smoothed close-to-close RSI, which charts show, beside the simple RSI that is stored."""
     rows = with_simple_rsi(framed(candles, period + 1 + memory(1 - 1 / period)), period)
     change = (F.col("close") - earlier("close")).cast("double").alias("change")
-    rows = rows.select(*CANDLE_KEY, "block", "owned", "n", "rsi", change)
+    rows = rows.select(*CANDLE_KEY, *LAYOUT, "n", "rsi", change)
     rows = scan(rows, partial(_smoothed_moves, period), [F.col("change")], "rise double, fall double")
-    smoothed = F.when(F.col("n") > period, relative_strength(F.col("rise"), F.col("fall")))
+    smoothed = relative_strength("rise", "fall", period)
     return owned(rows).select(*CANDLE_KEY, smoothed.alias("smoothed_rsi"), F.col("rsi").alias("simple_rsi"))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickline.functions.measures import comparable_rsi, current_side, gain, gain_ticks, is_signal, zone
+from wickline.functions.measures import COMPARABLE_RSI, gain, gain_ticks, is_signal, side, zone
 from wickline.functions.times import DAY, floor_to
 from wickline.operators.blocks import Blocks
 from wickline.operators.candles import newest_values
@@ -24,7 +24,7 @@ def snapshot(indicators: DataFrame) -> DataFrame:
             F.max("n").alias("length"),
             F.max("start_time").alias("series_end"),
         )
-        .withColumn("standing", F.struct(F.isnull("rsi"), (-comparable_rsi()).alias("score"), "symbol"))
+        .withColumn("standing", F.expr(f"struct(rsi IS NULL AS is_blank, -{COMPARABLE_RSI} AS score, symbol)"))
     )
     latest = materialize(latest, "snapshot")
     level_ends = latest.groupBy("kline_level").agg(F.max("series_end").alias("level_end"))
@@ -48,8 +48,8 @@ def snapshot(indicators: DataFrame) -> DataFrame:
 
 def breadth(indicators: DataFrame) -> DataFrame:
     """Per level and moment: how the signals of all symbols lean, their median RSI, and the advance line."""
-    leanings = {"ticks": gain_ticks(), "side": current_side(), "zone": zone()}
-    signals = indicators.where(is_signal()).withColumns(leanings).select(*CANDLE_KEY, "rsi", *leanings)
+    leanings = {"side": side(), "zone": zone()}
+    signals = indicators.where(is_signal()).withColumns(leanings).select(*CANDLE_KEY, "ticks", "rsi", *leanings)
     signals = materialize(signals, "breadth")
     counts = signals.groupBy(*MOMENT).agg(
         F.count("*").alias("symbols"),

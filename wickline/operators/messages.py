@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.formats import PRICE_PATTERN, VOLUME_PATTERN
-from wickline.functions.json_values import json_type, object_fields, parse_object, text_of_type
+from wickline.functions.json_values import json_type, object_fields, parse_sealed, sealed_object, text_of_type
 from wickline.functions.times import LAST_MILLISECOND
 from wickline.schemas import CANDLE_KEY, CANDLE_VALUES, PRICE_TYPE, VOLUME_TYPE
 
@@ -64,8 +64,8 @@ _PLAIN_VALUES = {
 }
 
 
-def _usual_layout_texts() -> str:
-    """The field texts of a valid message in the usual compact layout; empty texts for any other value.
+def _usual_layout() -> str:
+    """A pattern for valid messages in the usual compact layout, with one group per field.
 
     Nearly all traffic has this layout, and one regular expression costs a fraction of a JSON parse.
     """
@@ -73,7 +73,12 @@ def _usual_layout_texts() -> str:
     candle = ",".join(f'"{field.name}":{_PLAIN_VALUES[field.sql_type]}' for field in CANDLE_FIELDS)
     extras = rf'(?:,"[A-Za-z&&[^{known}]]":(?:{_SHORT_INTEGER}|"[-.0-9]*+")){{0,16}}'
     head = f'"e":"kline",(?:"E":(?:{_SHORT_INTEGER}),)?"s":{_PLAIN_VALUES["string"]}'
-    layout = rf'\A(?:\{{{head},"k":\{{{candle}{extras}\}}\}}\z|(?s).*)'
+    return rf'\A\{{{head},"k":\{{{candle}{extras}\}}\}}\z'
+
+
+def _usual_layout_texts() -> str:
+    """The field texts of a message in the usual layout; empty texts for any other value."""
+    layout = rf"{_usual_layout()}|\A(?s).*"
     groups = '"'.join(f"${number}" for number in range(1, len(_FIELDS) + 1))
     return f"""split(regexp_replace(value, r'{layout}', '{groups}'), '"')"""
 
@@ -118,7 +123,8 @@ def decode(records: DataFrame) -> DataFrame:
     verdict = f"inline(array(struct({_reject_reason()} AS reject_reason, _texts)))"
     return (
         records.selectExpr("*", f"{_usual_layout_texts()} AS _usual")
-        .selectExpr("*", f"if(_usual[0] = '', {parse_object('value')}, NULL) AS _message")
+        .selectExpr("*", f"if(_usual[0] = '', {parse_sealed('value')}, NULL) AS _sealed")
+        .selectExpr("*", f"{sealed_object('_sealed', 'value')} AS _message")
         .selectExpr("*", object_fields("_message['k']") + " AS _candle")
         .selectExpr("*", f"if(_usual[0] != '', _usual, {_parsed_texts()}) AS _texts")
         .selectExpr(*records.columns, verdict)
@@ -143,11 +149,10 @@ def without_valid_text(decoded: DataFrame) -> DataFrame:
 
 
 def _objects(records: DataFrame) -> DataFrame:
-    """Each record that is one JSON object, once, with its fields and those of its nested object."""
+    """The records that are one JSON object, with its fields and those of its nested object."""
     return (
-        records.select("seq", "value")
-        .distinct()
-        .selectExpr("seq", f"explode(array({parse_object('value')})) AS fields")
+        records.withColumn("sealed", F.expr(parse_sealed("value")))
+        .withColumn("fields", F.expr(f"explode(array({sealed_object('sealed', 'value')}))"))
         .where("fields IS NOT NULL")
         .withColumn("event_type", F.expr(text_of_type("fields['e']", "STRING")))
         .withColumn("nested", F.expr(object_fields("fields['k']")))
@@ -158,16 +163,27 @@ def raw_fields(records: DataFrame) -> DataFrame:
     """The kline fields of every JSON object as unchecked text, to see what a reject really held."""
     symbol = f"try_cast(fields['{_SYMBOL.name}'] AS string) AS {_SYMBOL.column}"
     nested = [f"try_cast(nested['{field.name}'] AS string) AS {field.column}" for field in CANDLE_FIELDS]
-    return _objects(records).selectExpr("seq", "event_type", symbol, *nested)
+    return _objects(records.select("seq", "value").distinct()).selectExpr("seq", "event_type", symbol, *nested)
 
 
 def field_census(records: DataFrame) -> DataFrame:
     """Count the fields and JSON types that each event type carries, at the top level and inside ``k``."""
+    # Usual messages that differ only in their digits have the same fields, so one of them is parsed for all.
+    shape = f"if(value RLIKE r'{_usual_layout()}', regexp_replace(value, '[0-9][.0-9]*', '1'), value) AS value"
+    tally = ["messages", "first_seq", "last_seq"]
+    totals = [combine(name).alias(name) for combine, name in zip((F.sum, F.min, F.max), tally)]
+    shapes = (
+        records.selectExpr("seq", shape)
+        .distinct()
+        .selectExpr("value", "1L AS messages", "seq AS first_seq", "seq AS last_seq")
+        .groupBy("value")
+        .agg(*totals)
+    )
     return (
-        _objects(records)
+        _objects(shapes)
         .fillna("", "event_type")
-        .selectExpr("seq", "event_type", "explode(map('', fields, 'k', nested)) AS (parent, fields)")
-        .selectExpr("seq", "event_type", "parent", "explode(fields) AS (field, value)")
+        .selectExpr(*tally, "event_type", "explode(map('', fields, 'k', nested)) AS (parent, fields)")
+        .selectExpr(*tally, "event_type", "parent", "explode(fields) AS (field, value)")
         .groupBy("event_type", "parent", "field", F.expr(json_type("value")).alias("json_type"))
-        .agg(F.count("*").alias("messages"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
+        .agg(*totals)
     )

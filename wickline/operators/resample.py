@@ -21,7 +21,7 @@ def resample(candles: DataFrame, levels: Sequence[str] = ("5m", "30m", "1h", "1d
 
     A result is ``closed`` only if each of its minutes has a closed candle; ``minutes`` counts those present.
     """
-    targets = [F.struct(F.lit(level).alias("target"), interval_ms(F.lit(level)).alias("length")) for level in levels]
+    targets = [F.struct(F.lit(level).alias("target"), interval_ms(repr(level)).alias("length")) for level in levels]
     bucket = floor_to(F.col("start_time"), F.col("length"))
     return (
         whole_minutes(candles)

@@ -6,12 +6,13 @@ Every function takes typed revisions with each ``seq`` once, and reads them more
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.measures import current_side, is_signal
+from wickline.functions.measures import is_signal, side
+from wickline.functions.series_tail import PRIOR_STATE
 from wickline.functions.smoothing import DEFAULT_PERIODS, Periods
 from wickline.operators.blocks import Blocks
 from wickline.operators.candles import last_write
 from wickline.operators.frames import framed, owned
-from wickline.operators.indicators import INDICATOR_INPUTS, PRIOR_STATE, with_indicators, with_prior_state
+from wickline.operators.indicators import INDICATOR_INPUTS, with_indicators, with_prior_state
 from wickline.schemas import CANDLE_KEY, CANDLE_VALUES, SERIES
 from wickline.storage.scratch import materialize
 
@@ -28,7 +29,7 @@ def _on_time_with_indicators(revisions: DataFrame, periods: Periods) -> tuple[Da
     on_time = materialize(flagged.where("NOT late").drop("late"), "on-time")
     states = owned(with_prior_state(framed(last_write(on_time), periods.memory), periods))
     per_candle = Blocks.plan(on_time, CANDLE_KEY, "seq")
-    rows = per_candle.join(on_time, states.select(*CANDLE_KEY, "n", "prev_closed", *PRIOR_STATE))
+    rows = per_candle.join(on_time, states.select(*CANDLE_KEY, "n", *PRIOR_STATE))
     return with_indicators(rows, periods), per_candle
 
 
@@ -40,7 +41,7 @@ def live_indicators(revisions: DataFrame, periods: Periods = DEFAULT_PERIODS) ->
 def signal_drift(revisions: DataFrame, periods: Periods = DEFAULT_PERIODS) -> DataFrame:
     """Per candle, how much its live signals moved before the last one, and how often MACD changed sides."""
     rows, per_candle = _on_time_with_indicators(revisions, periods)
-    signals = rows.where(is_signal(periods)).withColumn("side", current_side())
+    signals = rows.where(is_signal(periods)).withColumn("side", side())
     signals = per_candle.reusable(signals.select(*CANDLE_KEY, "seq", "closed", "rsi", "macd", "side"), "signals")
     return (
         per_candle.spread(signals, before=1)

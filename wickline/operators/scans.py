@@ -1,7 +1,8 @@
 """Recurrences along the blocks of a series, on Arrow batches.
 
 Spark shuffles and sorts; a task then sees one batch at a time and carries a small state to the next, so
-its memory does not depend on the length of a block.
+its memory does not depend on the length of a block. The rows must come from ``Blocks.spread`` with no
+shuffle or filter in between.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -27,13 +28,9 @@ def in_block() -> WindowSpec:
 
 def _arrange(rows: DataFrame, kept: Sequence[str], inputs: Sequence[Column]) -> DataFrame:
     """Sorted blocks as ``kept``, a flag on each block's first row, and the inputs."""
-    # Spark drops this shuffle and sort when a window has just put the rows in the same order.
-    return (
-        rows.repartition(*SERIES, "block")
-        .withColumn("_first", F.row_number().over(in_block()) == 1)
-        .sortWithinPartitions(*SERIES, "block", "start_time")
-        .select(*kept, "_first", *[value.alias(f"_input{index}") for index, value in enumerate(inputs)])
-    )
+    named = [value.alias(f"_input{index}") for index, value in enumerate(inputs)]
+    # Spark skips this sort while the rows are still in the order that numbered them.
+    return rows.sortWithinPartitions(*SERIES, "block", "start_time").select(*kept, F.col("opens").alias("_opens"), *named)
 
 
 def _walk(

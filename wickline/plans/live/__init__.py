@@ -10,7 +10,6 @@ from wickline.operators.signals import PAYLOAD_SCHEMA
 from wickline.plans.shared import drain, feed_stream, stored_candles
 from wickline.schemas import CANDLE_KEY, CANDLE_VALUES, INDICATORS
 from wickline.sinks.senders import OutageDrill, Sender, discard
-from wickline.sources.broker import topic_list
 from wickline.sources.replay import Inbox
 from wickline.sources.tables import read_table
 from wickline.storage.scratch import fresh_folder
@@ -28,7 +27,7 @@ def _finished_live_job(spark: SparkSession, data_dir: str, sender: Sender = disc
 
 def kline_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records of the enabled topics, landed in dated folders."""
-    job = Landing(spark, fresh_folder(spark, "landing"), topic_list(read_table(spark, data_dir, "subscriptions")))
+    job = Landing(spark, fresh_folder(spark, "landing"), read_table(spark, data_dir, "subscriptions"))
     drain(job.start, feed_stream(spark, data_dir))
     return job.read().select("seq", "topic", "value", "received_date")
 

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from wickline import settings
 from wickline.operators import messages
 from wickline.operators.candles import last_write
 from wickline.operators.indicators import INDICATOR_INPUTS, compute
@@ -44,4 +45,9 @@ def feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drain(start: Callable[[DataFrame, Trigger], StreamingQuery], stream: DataFrame) -> None:
     """Run a streaming job until it has used up its input."""
-    start(stream, DRAIN).awaitTermination()
+    spark = stream.sparkSession
+    # Streams never merge small partitions, and each one has a state store to commit in every batch.
+    partitions = min(settings.shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    with settings.applied(spark, {"spark.sql.shuffle.partitions": partitions}):
+        query = start(stream, DRAIN)
+    query.awaitTermination()

@@ -3,6 +3,7 @@
 They go through Hadoop's file system layer, so every location that Spark can write to works here too.
 """
 
+import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -36,6 +37,13 @@ class Folder:
         """Create a folder below this one."""
         self._files.mkdirs(self._entry(name))
 
+    def make_temporary(self, label: str) -> str:
+        """Create a uniquely named folder below this one, which is removed again when the application ends."""
+        name = f"{label}-{uuid.uuid4().hex}"
+        self.make(name)
+        self._files.deleteOnExit(self._entry(name))
+        return self / name
+
     def publish(self, name: str, new_name: str, modified_ms: int) -> None:
         """Move a file within this folder and stamp it with a modification time."""
         if not self._files.rename(self._entry(name), self._entry(new_name)):

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wickline.storage.folders import Folder
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder that the session names; a local session without one gets a temporary folder."""
@@ -18,17 +20,23 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_root(spark)}/wickline/{spark.sparkContext.applicationId}"
+
+
 def fresh_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_root(spark)}/wickline/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
+    """A path in the shared folder that no other run uses, for output that is kept."""
+    return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write rows to the shared folder and read them back.
 
     This cuts the lineage of a result that is used more than once: later steps read only the columns they
-    need, and a lost executor never causes the work behind it to be done again.
+    need, and a lost executor never causes the work behind it to be done again. The files last as long as
+    the application.
     """
-    path = fresh_folder(rows.sparkSession, label)
+    spark = rows.sparkSession
+    path = f"{Folder(spark, _application_folder(spark)).make_temporary(label)}/rows"
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

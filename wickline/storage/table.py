@@ -69,10 +69,10 @@ class Table:
         return [self.folder / part.name for part in self._list_parts()]
 
     def hidden_paths(self) -> list[str]:
-        """Replaced and abandoned folders, which housekeeping may remove once running reads are over."""
+        """Replaced and abandoned folders, which housekeeping may remove while no read or write is running."""
         current = self._list_parts()
         newest = current[-1].last if current else -1
-        hidden = [part for part in self._named_parts() if part not in current and part.last < newest]
+        hidden = [part for part in self._named_parts() if part not in current and part.last <= newest]
         return [self.folder / part.name for part in hidden]
 
     def read(self) -> DataFrame:

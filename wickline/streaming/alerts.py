@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wickline.functions.measures import current_side, gain, is_crossover
+from wickline.functions.measures import gain, is_crossover, side
 from wickline.functions.smoothing import DEFAULT_PERIODS, Periods
 from wickline.models import direction
 from wickline.operators import messages
@@ -30,7 +30,7 @@ class CrossoverAlerts:
         crossings = (
             live_revisions(messages.decode(records).where("reject_reason IS NULL"), self.periods)
             .where(F.col("closed") & is_crossover(self.periods))
-            .withColumn("direction", current_side())
+            .withColumn("direction", side())
             .select(*self.table.schema.names)
         )
         return runner.start_batches(crossings, self.write, f"{self.folder}/checkpoint", trigger)

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wickline.functions.times import utc_date
 from wickline.operators import messages
 from wickline.operators.candles import last_write
 from wickline.schemas import RECORD_SCHEMA, declare
-from wickline.functions.times import utc_date
+from wickline.sources.broker import enabled_topics
 from wickline.storage.folders import Folder
 from wickline.storage.table import Table
 from wickline.streaming import runner
@@ -18,17 +19,17 @@ _MICROS = 1_000_000
 
 
 class Landing:
-    """Writes each record of the given topics once, unchanged, to one folder per UTC date of arrival."""
+    """Writes each record of an enabled topic once, unchanged, to one folder per UTC date of arrival."""
 
-    def __init__(self, spark: SparkSession, folder: str, topics: list[str]) -> None:
+    def __init__(self, spark: SparkSession, folder: str, subscriptions: DataFrame) -> None:
         self.spark = spark
         self.folder = Folder(spark, folder)
-        self.topics = topics
+        self.topics = enabled_topics(subscriptions)
 
     def start(self, records: DataFrame, trigger: runner.Trigger = runner.LIVE) -> StreamingQuery:
         """Process a stream of records; Spark's file sink makes each batch count exactly once."""
         self.folder.make("records")
-        subscribed = runner.without_repeats(records.where(F.col("topic").isin(self.topics)))
+        subscribed = runner.without_repeats(records.join(self.topics, "topic", "left_semi"))
         rows = subscribed.withColumn("received_date", utc_date("received_at"))
         writer = rows.writeStream.format("parquet").partitionBy("received_date").option("path", self.folder / "records")
         return runner.start(rows, writer, self.folder / "checkpoint", trigger)

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from wickline.plans.definitions import definition
+from wickline.schemas import AMOUNTS, CANDLE_KEY
 from wickline.sources.tables import SCHEMAS, table_path
 
 
@@ -45,3 +46,10 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, relative: float = 1e-
             f"{field.name} differs in {len(wrong)} rows, such as\n"
             f"{actual.take(wrong[:2]).to_pylist()}\ninstead of\n{expected.take(wrong[:2]).to_pylist()}"
         )
+
+
+def archived_candles(data_dir: str) -> pd.DataFrame:
+    """The archive's candles in order, with ``n``, ``prev_closed`` and ``gain``, and amounts as floats."""
+    candles = defined_frame("stored_series", data_dir).sort_values(CANDLE_KEY, ignore_index=True)
+    candles = candles.astype(dict.fromkeys([*AMOUNTS, "ticks"], float))
+    return candles.assign(gain=candles.ticks / 1e7, closed=candles.closed.eq(True))

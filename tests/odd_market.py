@@ -147,7 +147,8 @@ def _cells(random: Random, rows: list[dict]) -> list[dict]:
     for number, row in enumerate(writes):
         fields = message(row)["k"]
         names = ["start_time", "end_time", "kline_level", "open", "close", "high", "low", "volume"]
-        texts = dict(zip(names, map(str, fields.values()))) | {"closed": compact(fields["x"]), "btc_volume": fields["q"]}
+        texts = dict(zip(names, map(str, fields.values())))
+        texts |= {"closed": compact(fields["x"]), "btc_volume": fields["q"]}
         indicators = random.sample(["ema12", "ema26", "macd_line", "signal_line", "macd", "rsi", "RSI"], 2)
         written = [(2 * number, "kline_30m", *entry) for entry in texts.items()]
         written += [(2 * number + 1, "indexes", name, f"{random.uniform(-1, 1):.8f}") for name in indicators]

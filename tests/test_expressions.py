@@ -38,7 +38,7 @@ def test_keys_use_a_24_hour_utc_clock(session):
 
 def test_only_well_formed_keys_are_split(session):
     malformed = ["", "A;2023-02-29 00:00:00 UTC", "A;2024-01-01 24:00:00 UTC", "A;1969-12-31 23:59:59 UTC"]
-    malformed += [f"{symbol};2024-01-01 00:00:00 {zone}" for symbol, zone in [("", "UTC"), ("A;B", "UTC"), ("A", "utc")]]
+    malformed += [";2024-01-01 00:00:00 UTC", "A;B;2024-01-01 00:00:00 UTC", "A;2024-01-01 00:00:00 utc"]
     expected = {" a\n;2024-03-10 02:30:00 UTC": (" a\n", 1_710_037_800_000)} | dict.fromkeys(malformed, (None, None))
     keys = session.range(1).select(F.explode(F.lit(list(expected))).alias("candle_key"))
     assert {key: (symbol, time) for key, symbol, time in with_key_parts(keys).collect()} == expected

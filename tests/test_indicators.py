@@ -119,6 +119,7 @@ def test_bands_keep_a_tiny_spread_around_a_large_price(spark):
 def test_a_null_volume_keeps_its_slot_in_the_history(spark):
     candles = frame(spark, [candle(1), candle(2, volume=None), candle(3)])
     newest = frames.history_measure(candles, "volume").where(f"start_time = {START + 2 * MINUTE}")
-    assert dict(newest.select("label", "measure_value").collect()) == {"volume-00": 10, "volume-01": None, "volume-02": 10}
+    slots = dict(newest.select("label", "measure_value").collect())
+    assert slots == {"volume-00": 10, "volume-01": None, "volume-02": 10}
     with pytest.raises(ValueError, match="measure"):
         frames.history_measure(candles, "high")

@@ -68,7 +68,8 @@ def test_refreshes_rewrite_only_from_the_change_and_end_with_the_bits_of_a_full_
     store, candles = CandleStore(spark, tmp_path), zigzag(80)
     upkeep.load_store(store, frame(spark, candles[:19] + candles[20:60]))
     candles[69] |= {"close": amount(3)}
-    rewritten = [upkeep.refresh_indicators(store, frame(spark, part)).count() for part in (candles[55:], candles[19:20])]
+    arrivals = [candles[55:], candles[19:20]]
+    rewritten = [upkeep.refresh_indicators(store, frame(spark, part)).count() for part in arrivals]
     assert rewritten == [20, 61]
     expected = indicator_table(frame(spark, candles))
     assert_same_rows(store.read().select(expected.columns).toArrow(), expected.toArrow(), relative=0, absolute=0)

@@ -94,7 +94,7 @@ def test_each_reject_gets_the_first_reason_that_applies(spark):
     assert verdicts(spark, [value for value, _ in VERDICTS]) == VERDICTS
 
 
-def test_randomly_damaged_messages_are_judged_like_a_plain_parser_does(spark):
+def test_randomly_damaged_messages_get_the_verdict_of_a_plain_parser(spark):
     random, values = Random(3), []
     with_extras = changed("}}", ',"L":5,"V":"1.5"}}').replace('"s"', '"E":17,"s"')
     for _ in range(4_000):
@@ -105,7 +105,7 @@ def test_randomly_damaged_messages_are_judged_like_a_plain_parser_does(spark):
 
 
 def test_layout_and_escapes_do_not_change_the_typed_revision(spark):
-    row = candle(1, "0.00000001", "-9999999999.99999999", symbol='É"\;\n', kline_level="1M", closed=False)
+    row = candle(1, "0.00000001", "-9999999999.99999999", symbol='É"\\/;\n', kline_level="1M", closed=False)
     spellings = [row, json.dumps(message(row), indent=1, sort_keys=True)]
     first, second = messages.accepted(decoded(spark, spellings)).orderBy("seq").collect()
     assert first.asDict() == row

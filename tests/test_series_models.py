@@ -75,9 +75,9 @@ def test_gains_that_repeat_have_no_unique_autoregression(spark):
 
 
 def test_anomaly_scores_are_mahalanobis_distances(market):
-    sound = archived_candles(market[1]).query("closed and close > 0 and quote_volume >= 0").dropna(subset=["high", "low"])
+    sound = archived_candles(market[1]).query("closed and close > 0 and quote_volume >= 0")
     expected = {}
-    for key, rows in sound.groupby(SERIES):
+    for key, rows in sound.dropna(subset=["high", "low"]).groupby(SERIES):
         points = np.column_stack([rows.gain, (rows.high - rows.low) / rows.close, np.log1p(rows.quote_volume)])
         if len(rows) < 30:
             continue

@@ -1,10 +1,14 @@
 """The other streams across restarts and very late messages."""
 
+from functools import partial
+
+import pytest
+
 from tests.builders import MINUTE, START, amount, candle, feed, frame, instant, record, zigzag
 from wickline.plans.shared import drain
 from wickline.sources.replay import Inbox
 from wickline.streaming.alerts import CrossoverAlerts
-from wickline.streaming.candle_events import CandleRollup, ClosedCandles, match_levels
+from wickline.streaming.candle_events import CandleRollup, ClosedCandles, LevelCheck, match_levels
 from wickline.streaming.monitors import FeedHealth, FeedSessions, Landing
 
 YEAR = 365 * 24 * 60 * MINUTE
@@ -36,6 +40,22 @@ def test_a_revised_minute_replaces_its_share_of_the_half_hour(spark, tmp_path):
     assert rows.collect() == [(99, 101, 291, 30, True), (100, 101, 10, 1, False)]
 
 
+@pytest.mark.parametrize("job_type", [ClosedCandles, CandleRollup])
+def test_with_a_horizon_candles_far_behind_are_ignored(spark, tmp_path, job_type):
+    starts = [START + YEAR, START + YEAR + 30 * MINUTE, START]
+    parts = [[record(seq, candle(1, start_time=start))] for seq, start in enumerate(starts)]
+    job = run_in_turns(spark, tmp_path, partial(job_type, horizon="2 days"), *parts)
+    assert sorted(row.start_time for row in job.table.read().collect()) == starts[:2]
+
+
+def test_a_minute_waits_across_a_restart_for_its_five_minute_candle(spark, tmp_path):
+    for part in (feed([candle(2, close=102)]), feed([candle(1, kline_level="5m"), candle(3)], first_seq=2)):
+        closed = run_in_turns(spark, tmp_path, ClosedCandles, part)
+        check = LevelCheck(spark, f"{tmp_path}/check", horizon="1 hour")
+        drain(check.start, closed.table.follow())
+    assert [row.out_of_range for row in check.table.read().orderBy("start_time").collect()] == [True, False]
+
+
 def test_an_alert_is_not_raised_again_for_a_resend_after_a_restart(spark, tmp_path):
     plunge = candle(41, 115, 90)
     records = feed([*zigzag(), plunge | {"closed": False}, plunge, plunge, plunge, candle(42, 90, 200)])

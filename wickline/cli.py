@@ -27,13 +27,8 @@ from wickline.streaming.monitors import FeedHealth, FeedSessions, Landing
 
 Arguments = argparse.Namespace
 
-_WATCHERS = {
-    "closed": ClosedCandles,
-    "rollup": CandleRollup,
-    "alerts": CrossoverAlerts,
-    "health": FeedHealth,
-    "sessions": FeedSessions,
-}
+_CANDLE_STREAMS = {"closed": ClosedCandles, "rollup": CandleRollup}
+_WATCHERS = {"alerts": CrossoverAlerts, "health": FeedHealth, "sessions": FeedSessions}
 _BACKFILLS = {
     "indicators": backfill.backfill_indicators,
     "signals": backfill.backfill_signals,
@@ -43,7 +38,7 @@ _PATHS = {
     "archive": "Parquet log of candle writes",
     "attempts": "Parquet log of posts to the receiver",
     "cells": "Parquet dump of the wide-column store",
-    "closed": "folder of a job started with 'watch closed'",
+    "closed": "folder of a job started with 'candles closed'",
     "data": "folder that holds the input tables",
     "folder": "folder for the job's checkpoint and tables",
     "model": "folder of the direction model",
@@ -85,8 +80,14 @@ def _land(spark: SparkSession, arguments: Arguments) -> None:
     job.start(_feed(spark, arguments), arguments.trigger).awaitTermination()
 
 
+def _candles(spark: SparkSession, arguments: Arguments) -> None:
+    """Follow the feed for each candle's first close, or for 30-minute roll-ups."""
+    job = _CANDLE_STREAMS[arguments.what](spark, arguments.folder, horizon=arguments.horizon)
+    job.start(_feed(spark, arguments), arguments.trigger).awaitTermination()
+
+
 def _watch(spark: SparkSession, arguments: Arguments) -> None:
-    """Follow the feed for closed candles, roll-ups, crossover alerts, feed health or sessions."""
+    """Follow the feed for crossover alerts, feed health or sessions."""
     job = _WATCHERS[arguments.what](spark, arguments.folder)
     job.start(_feed(spark, arguments), arguments.trigger).awaitTermination()
 
@@ -94,7 +95,7 @@ def _watch(spark: SparkSession, arguments: Arguments) -> None:
 def _check_levels(spark: SparkSession, arguments: Arguments) -> None:
     """Follow the closed candles and flag minutes outside the range of their five-minute candle."""
     closed = ClosedCandles(spark, arguments.closed).table.follow()
-    LevelCheck(spark, arguments.folder).start(closed, arguments.trigger).awaitTermination()
+    LevelCheck(spark, arguments.folder, arguments.horizon).start(closed, arguments.trigger).awaitTermination()
 
 
 def _train(spark: SparkSession, arguments: Arguments) -> None:
@@ -202,6 +203,10 @@ def _add_periods(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--periods", type=periods, default=DEFAULT_PERIODS, help="MACD periods (default: 12,26,9)")
 
 
+def _add_horizon(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--horizon", help="forget and ignore candles this far behind the newest, as in '2 days'")
+
+
 def _add_report(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--output", help="folder to write the result to; without it the first rows are shown")
 
@@ -224,8 +229,9 @@ def build_parser() -> argparse.ArgumentParser:
     live = command(_live, "folder", _add_feed, _add_receiver, _add_periods)
     live.add_argument("--warm-start", metavar="ARCHIVE", help="on the first run, go on from these candles")
     command(_land, "folder subscriptions", _add_feed)
+    command(_candles, "folder", _add_feed, _add_horizon).add_argument("what", choices=_CANDLE_STREAMS)
     command(_watch, "folder", _add_feed).add_argument("what", choices=_WATCHERS)
-    command(_check_levels, "folder closed", _add_trigger)
+    command(_check_levels, "folder closed", _add_trigger, _add_horizon)
     command(_train, "archive model")
     command(_score, "folder model", _add_feed)
     command(_backfill, "records output", _add_periods).add_argument("what", choices=_BACKFILLS)

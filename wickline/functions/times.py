@@ -42,5 +42,6 @@ def utc_text(millis: str) -> str:
 def utc_millis(text: str) -> str:
     """SQL for the epoch milliseconds of a text that starts in that form; null unless its date is real."""
     # Casting to a timestamp would pass through the session's zone, in which the time may not exist.
-    clock = [f"try_cast(substr({text}, {at}, 2) AS int) * {unit}" for at, unit in [(12, HOUR), (15, MINUTE), (18, SECOND)]]
+    places = {12: HOUR, 15: MINUTE, 18: SECOND}
+    clock = [f"try_cast(substr({text}, {at}, 2) AS int) * {unit}" for at, unit in places.items()]
     return " + ".join([f"unix_date(try_cast(left({text}, 10) AS date)) * {DAY}L", *clock])

@@ -91,7 +91,7 @@ def correlated_pairs(candles: DataFrame, least_correlation: float = 0.7, least_s
     left, right = (panels.toDF("start_time", f"tile_{side}", f"entries_{side}") for side in "ab")
     names_a, names_b = (roster.toDF(f"name_{side}", f"tile_{side}", f"column_{side}") for side in "ab")
 
-    # A task can judge a pair only if it has seen all of the pair's minutes.
+    # A task can rule a pair out only if it has seen all of the pair's minutes.
     screen = (least_shared, least_correlation) if lanes == 1 else (1, -1.0)
     correlation = "(shared * ab - a * b) / sqrt((shared * aa - a * a) * (shared * bb - b * b))"
     return (

@@ -103,7 +103,8 @@ def similar_histories(
     def search(visits: DataFrame) -> DataFrame:
         keys = ["cell", "piece", "wave"]
         visits = visits.selectExpr(*_PATTERN, "cell", "piece", f"pmod(xxhash64(symbol), {waves}) AS wave")
-        return visits.groupBy(*keys).cogroup(pieces.groupBy(*keys)).applyInArrow(partial(_nearest, count), _MATCH_SCHEMA)
+        meetings = visits.groupBy(*keys).cogroup(pieces.groupBy(*keys))
+        return meetings.applyInArrow(partial(_nearest, count), _MATCH_SCHEMA)
 
     probes = materialize(newest(filed, 1).select(*_PATTERN, "cell"), "probes")
     first = materialize(search(probes.selectExpr("*", "0L AS piece")), "matches")

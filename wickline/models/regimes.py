@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.functions.measures import TICKS_PER_UNIT, gain_ticks
+from wickline.functions.measures import RSI_PERIOD, TICKS_PER_UNIT, gain_ticks
 from wickline.functions.smoothing import DEFAULT_PERIODS
 from wickline.models.arrays import sum_over_batches
 from wickline.operators.frames import owned, series_blocks
@@ -24,13 +24,16 @@ from wickline.storage.scratch import materialize
 REGIMES = ["calm", "trending", "turbulent"]
 
 # ``move`` and ``turnover`` are logarithms of gain and volume, and ``usual_`` marks their means in the series.
+# ``pace`` is the mean absolute gain of the candles just before, in ticks.
 FEATURES = {
     "move": "move - usual_move",
-    "recent_move": "log1p(try_divide(prior_rise + prior_fall, least(n - 1, 13))) - usual_move",
+    "recent_move": "log1p(pace) - usual_move",
     "turnover": "turnover - usual_turnover",
     "rsi_lean": "abs(rsi / 50 - 1)",
-    "macd_lean": f"log1p(try_divide(abs(macd_line) * {TICKS_PER_UNIT}, abs(ema26) * (1 + prior_rise + prior_fall) / 13))",
+    "macd_lean": f"log1p(try_divide(abs(macd_line) * {TICKS_PER_UNIT}, abs(ema26) * (1 + pace)))",
 }
+
+# Features are clipped here, so that a zero price or a series that never moves is extreme but not infinite.
 _FEATURE_LIMIT = 3
 
 SEQUENCE_CANDLES = 256
@@ -54,12 +57,14 @@ def feature_sequences(candles: DataFrame) -> DataFrame:
     def sequence_at(shift: int) -> str:
         return f"greatest(n - 1 + {shift}, 0) div {SEQUENCE_CANDLES}"
 
+    nearby = f"sequence({sequence_at(-CONTEXT_CANDLES)}, {sequence_at(CONTEXT_CANDLES)})"
     features = ", ".join(f"{formula} AS {name}" for name, formula in FEATURES.items())
     step = f"struct(start_time, sequence = {sequence_at(0)} AS counted, {features})"
     sequences = (
         blocks.join(rows, usual)
         .fillna(float(_FEATURE_LIMIT), "usual_move")
-        .withColumn("sequence", F.expr(f"explode(sequence({sequence_at(-CONTEXT_CANDLES)}, {sequence_at(CONTEXT_CANDLES)}))"))
+        .withColumn("pace", F.expr(f"try_divide(prior_rise + prior_fall, least(n, {RSI_PERIOD}) - 1)"))
+        .withColumn("sequence", F.expr(f"explode({nearby})"))
         .groupBy(*SERIES, "sequence")
         .agg(F.expr(f"sort_array(collect_list({step})) AS steps"))
     )

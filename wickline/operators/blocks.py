@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wickline import settings
+from wickline.sizing import estimated_bytes
 from wickline.storage.scratch import materialize
 
 # Cuts divide a long group into slices, and about this many slices make a block.
@@ -23,6 +24,7 @@ BLOCKS_PER_TASK = 4
 MAX_BLOCKS = 16_384
 MAX_CUTS = 4 * MAX_BLOCKS * SLICES_PER_BLOCK
 
+# About what keys and order take per row. An input too small for two blocks is not measured at all.
 BYTES_PER_POSITION = 32
 
 # The columns that ``spread`` adds besides ``n``.
@@ -31,11 +33,6 @@ LAYOUT = ["block", "opens", "owned"]
 _BLOCK_OF_SLICE = f"coalesce(_slice div {SLICES_PER_BLOCK}, 0)"
 
 
-def _is_small(positions: DataFrame, rows: int) -> bool:
-    """Whether Spark's estimate, which rests on file sizes, shows about so many rows at most."""
-    return positions._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= rows * BYTES_PER_POSITION
-
-
 def _one_in(spacing: int, positions: DataFrame) -> DataFrame:
     """Pick landmarks by hash. Unlike ``sample``, this filter is pushed below aggregates and into the scan."""
     return positions.where(F.xxhash64(*positions.columns) <= 2**64 // spacing - 2**63 - 1)
@@ -60,7 +57,7 @@ class Blocks:
         spark = rows.sparkSession
         positions = rows.select(*keys, order)
         smallest = settings.min_block_rows(spark)
-        if _is_small(positions, 2 * smallest):
+        if estimated_bytes(positions) <= 2 * smallest * BYTES_PER_POSITION:
             return cls(keys, order, smallest)
 
         spacing = max(smallest // (4 * SLICES_PER_BLOCK), 1)

@@ -24,24 +24,26 @@ def with_lateness(revisions: DataFrame) -> DataFrame:
     return rows.select(*revisions.columns, F.expr("coalesce(start_time < newest, false) AS late"))
 
 
-def _on_time_with_indicators(revisions: DataFrame, periods: Periods) -> tuple[DataFrame, Blocks]:
-    flagged = with_lateness(revisions.select("seq", *INDICATOR_INPUTS))
-    on_time = materialize(flagged.where("NOT late").drop("late"), "on-time")
-    states = owned(with_prior_state(framed(last_write(on_time), periods.memory), periods))
-    per_candle = Blocks.plan(on_time, CANDLE_KEY, "seq")
-    rows = per_candle.join(on_time, states.select(*CANDLE_KEY, "n", *PRIOR_STATE))
-    return with_indicators(rows, periods), per_candle
+def _with_live_indicators(revisions: DataFrame, periods: Periods) -> tuple[DataFrame, Blocks]:
+    """Each candle's state comes from the last timely revisions before it, and goes to all of its own."""
+    flagged = materialize(with_lateness(revisions.select("seq", *INDICATOR_INPUTS)), "lateness")
+    states = owned(with_prior_state(framed(last_write(flagged.where("NOT late")), periods.memory), periods))
+    told = ["n", *PRIOR_STATE]
+    per_candle = Blocks.plan(flagged, CANDLE_KEY, "seq")
+    rows = per_candle.join(flagged, states.select(*CANDLE_KEY, *told), "left")
+    rows = rows.withColumns({name: F.expr(f"if(late, NULL, {name})") for name in told})
+    return with_indicators(rows, periods).withColumn("is_signal", is_signal(periods)), per_candle
 
 
 def live_indicators(revisions: DataFrame, periods: Periods = DEFAULT_PERIODS) -> DataFrame:
-    """The indicators that the live job gives each revision that is not late, without running a stream."""
-    return _on_time_with_indicators(revisions, periods)[0]
+    """What the live job tells each revision, without a stream, and with even a single series split over tasks."""
+    return _with_live_indicators(revisions, periods)[0]
 
 
 def signal_drift(revisions: DataFrame, periods: Periods = DEFAULT_PERIODS) -> DataFrame:
     """Per candle, how much its live signals moved before the last one, and how often MACD changed sides."""
-    rows, per_candle = _on_time_with_indicators(revisions, periods)
-    signals = rows.where(is_signal(periods)).withColumn("side", side())
+    rows, per_candle = _with_live_indicators(revisions, periods)
+    signals = rows.where("is_signal").withColumn("side", side())
     signals = per_candle.reusable(signals.select(*CANDLE_KEY, "seq", "closed", "rsi", "macd", "side"), "signals")
     return (
         per_candle.spread(signals, before=1)

@@ -30,7 +30,8 @@ def _arrange(rows: DataFrame, kept: Sequence[str], inputs: Sequence[Column]) ->
     """Sorted blocks as ``kept``, a flag on each block's first row, and the inputs."""
     named = [value.alias(f"_input{index}") for index, value in enumerate(inputs)]
     # Spark skips this sort while the rows are still in the order that numbered them.
-    return rows.sortWithinPartitions(*SERIES, "block", "start_time").select(*kept, F.col("opens").alias("_opens"), *named)
+    ordered = rows.sortWithinPartitions(*SERIES, "block", "start_time")
+    return ordered.select(*kept, F.col("opens").alias("_opens"), *named)
 
 
 def _walk(

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickline.operators import cells, deliveries, quality, revisions
 from wickline.operators.indicators import INDICATOR_INPUTS
-from wickline.plans.shared import feed_revisions, stored_candles
+from wickline.plans.shared import distinct_revisions, stored_candles
+from wickline.schemas import CANDLE_KEY, CANDLE_VALUES
 from wickline.sources.tables import read_table
-from wickline.storage.scratch import materialize
 
 
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,13 +26,12 @@ def level_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each candle in the feed was revised: resent, late, corrected after closing, or reopened."""
-    return revisions.audit(materialize(feed_revisions(spark, data_dir).distinct(), "revisions"))
+    return revisions.audit(distinct_revisions(spark, data_dir, CANDLE_KEY + CANDLE_VALUES))
 
 
 def signal_revision_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the live signals of a candle change before its last revision."""
-    needed = feed_revisions(spark, data_dir).select("seq", *INDICATOR_INPUTS)
-    return revisions.signal_drift(materialize(needed.distinct(), "revisions"))
+    return revisions.signal_drift(distinct_revisions(spark, data_dir, INDICATOR_INPUTS))
 
 
 def row_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

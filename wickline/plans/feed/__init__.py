@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickline.jobs.backfill import backfill_indicators, backfill_signals
 from wickline.operators import messages, traffic
-from wickline.plans.shared import feed_records, feed_revisions
+from wickline.operators.indicators import INDICATOR_INPUTS
+from wickline.operators.revisions import live_indicators
+from wickline.plans.shared import distinct_revisions, feed_records, feed_revisions
+from wickline.schemas import CANDLE_KEY, INDICATORS
 from wickline.storage.scratch import fresh_folder
 from wickline.storage.table import publish
 
@@ -43,6 +46,12 @@ def signal_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill_signals(feed_records(spark, data_dir), fresh_folder(spark, "backfill"))
 
 
+def indicator_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live job's row for every message, computed as one batch, for backlogs too large to stream."""
+    rows = live_indicators(distinct_revisions(spark, data_dir, INDICATOR_INPUTS))
+    return rows.select("seq", *CANDLE_KEY, "close", "closed", "late", "n", "prev_closed", *INDICATORS, "is_signal")
+
+
 def feed_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic and hour, the median and tail of how long closed candles take to arrive."""
     return traffic.lag_quantiles(feed_revisions(spark, data_dir, "topic", "received_at"))

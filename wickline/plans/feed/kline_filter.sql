@@ -1 +1 @@
-SELECT seq, topic, reject_reason FROM @judged_records
+SELECT seq, topic, reject_reason FROM @checked_records

@@ -1,7 +1,7 @@
 WITH
     objects AS (
         SELECT seq, message, if(json_type(message, '$.e') = 'VARCHAR', message ->> '$.e', '') AS event_type
-        FROM @judged_records
+        FROM @checked_records
         WHERE reject_reason IS DISTINCT FROM 'bad_json'
     ),
     levels AS (

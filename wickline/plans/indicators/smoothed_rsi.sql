@@ -14,7 +14,9 @@ WITH RECURSIVE
         HAVING count(*) = 14
         UNION ALL
         SELECT
-            c.symbol, c.kline_level, c.n, (13 * rise + greatest(change, 0)) / 14, (13 * fall + greatest(-change, 0)) / 14
+            c.symbol, c.kline_level, c.n,
+            (13 * rise + greatest(change, 0)) / 14,
+            (13 * fall + greatest(-change, 0)) / 14
         FROM walk AS w
         JOIN changes AS c ON c.symbol = w.symbol AND c.kline_level = w.kline_level AND c.n = w.n + 1
     )

@@ -41,7 +41,8 @@ def indicator_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def signal_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the live job posts and records when the receiver is down in minutes 29 and 59 of each hour."""
     deliveries = _finished_live_job(spark, data_dir, OutageDrill()).deliveries.read()
-    return deliveries.withColumn("sent", F.from_json("body", PAYLOAD_SCHEMA)).select("seq", "sent.*", "delivered", "error")
+    read_back = deliveries.withColumn("sent", F.from_json("body", PAYLOAD_SCHEMA))
+    return read_back.select("seq", "sent.*", "delivered", "error")
 
 
 def candle_store_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +98,8 @@ def stream_candle_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_level_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live one-minute candles beside the five-minute candle that contains them."""
-    closed, check = ClosedCandles(spark, fresh_folder(spark, "closed")), LevelCheck(spark, fresh_folder(spark, "levels"))
+    closed = ClosedCandles(spark, fresh_folder(spark, "closed"))
+    check = LevelCheck(spark, fresh_folder(spark, "levels"))
     drain(closed.start, feed_stream(spark, data_dir))
     drain(check.start, closed.table.follow())
     return check.table.read()

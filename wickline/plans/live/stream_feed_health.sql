@@ -7,6 +7,6 @@ SELECT
     count(*) FILTER (reject_reason = 'not_kline') AS not_kline,
     count(*) FILTER (reject_reason = 'bad_field') AS bad_field,
     coalesce(sum(strlen(value)), 0)::BIGINT AS value_bytes
-FROM @judged_records, (VALUES (0), (1)) AS slides (back)
+FROM @checked_records, (VALUES (0), (1)) AS slides (back)
 WHERE received_at IS NOT NULL
 GROUP BY 1, 2

@@ -1,5 +1,7 @@
 WITH spaced AS (
-    SELECT *, epoch_us(received_at) - lag(epoch_us(received_at)) OVER (PARTITION BY symbol ORDER BY received_at) AS pause
+    SELECT
+        *,
+        epoch_us(received_at) - lag(epoch_us(received_at)) OVER (PARTITION BY symbol ORDER BY received_at) AS pause
     FROM @valid_messages
     WHERE received_at IS NOT NULL
 )

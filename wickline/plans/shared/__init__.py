@@ -11,7 +11,7 @@ from wickline.operators.candles import last_write
 from wickline.operators.indicators import INDICATOR_INPUTS, compute
 from wickline.sources.replay import replay
 from wickline.sources.tables import read_records, read_table, table_path
-from wickline.storage.scratch import fresh_folder
+from wickline.storage.scratch import fresh_folder, materialize
 from wickline.streaming.runner import DRAIN, Trigger
 
 # The symbol that leads the market, and the default of the queries that take one.
@@ -38,6 +38,11 @@ def feed_revisions(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame
     return messages.accepted(messages.decode(feed_records(spark, data_dir)), *extra)
 
 
+def distinct_revisions(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    """``seq`` and some columns of each valid message once, written out so that the feed is decoded only once."""
+    return materialize(feed_revisions(spark, data_dir).select("seq", *columns).distinct(), "revisions")
+
+
 def feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records of the feed as a stream in ``seq`` order."""
     return replay(spark, table_path(data_dir, "kline_messages"), fresh_folder(spark, "inbox"))

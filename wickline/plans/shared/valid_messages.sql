@@ -15,5 +15,5 @@ SELECT
     topic,
     received_at,
     epoch_ms(date_trunc('hour', make_timestamp(epoch_us(received_at)))) AS hour_start
-FROM @judged_records
+FROM @checked_records
 WHERE reject_reason IS NULL

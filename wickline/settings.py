@@ -16,7 +16,7 @@ def min_block_rows(spark: SparkSession) -> int:
 
 def replay_batch_records(spark: SparkSession) -> int:
     """About how many records one micro-batch holds when a recorded feed is replayed."""
-    return int(spark.conf.get(REPLAY_BATCH_RECORDS, "2000000"))
+    return int(spark.conf.get(REPLAY_BATCH_RECORDS, "1000000"))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

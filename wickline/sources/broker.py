@@ -10,7 +10,7 @@ MAX_TOPICS = 2**10
 MAX_PARTITIONS = 2**12
 
 # The live job gives all messages of a series in one batch to one task, so batches are bounded.
-MAX_BATCH_RECORDS = 2_000_000
+MAX_BATCH_RECORDS = 1_000_000
 
 
 def enabled_topics(subscriptions: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wickline import settings
 from wickline.functions.times import SECOND
 from wickline.schemas import RECORD_SCHEMA
-from wickline.sources.tables import fills_cluster
+from wickline.sizing import fills_cluster
 from wickline.storage.folders import Folder
 
 MAX_FILES_PER_BATCH = 128
@@ -24,10 +24,6 @@ class Inbox:
         self.folder.make("ready")
         self.files_per_batch = min(spark.sparkContext.defaultParallelism, MAX_FILES_PER_BATCH)
 
-    def is_empty(self) -> bool:
-        """Whether no records were put here yet."""
-        return not self.folder.names("ready")
-
     def append(self, records: DataFrame) -> None:
         """Make records available after those already here, cut into files by ranges of ``seq``."""
         batches = max(math.ceil(records.count() / settings.replay_batch_records(self.spark)), 1)
@@ -57,8 +53,9 @@ def replay(spark: SparkSession, path: str, inbox_path: str) -> DataFrame:
     records = spark.read.schema(RECORD_SCHEMA).parquet(path)
     if records.count() > settings.replay_batch_records(spark):
         inbox = Inbox(spark, inbox_path)
-        if inbox.is_empty():
+        if not inbox.folder.has("filled"):
             inbox.append(records)
+            inbox.folder.make("filled")
         return inbox.stream()
 
     # The file source takes a single file only in the form of a pattern.

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline import schemas
+from wickline.sizing import fills_cluster
 
 SCHEMAS = {
     "kline_messages": schemas.RECORD_SCHEMA,
@@ -24,12 +25,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def fills_cluster(rows: DataFrame) -> bool:
-    """Whether a scan has enough splits to keep most cores busy."""
-    return 2 * rows.rdd.getNumPartitions() > rows.sparkSession.sparkContext.defaultParallelism
-
-
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Raw feed records. Decoding costs far more than moving them, so a few big files are spread out first."""
+    """Raw feed records. Decoding costs far more than moving them, so a scan of few splits is spread out first."""
     records = spark.read.schema(schemas.RECORD_SCHEMA).parquet(path)
     return records if fills_cluster(records) else records.repartition(spark.sparkContext.defaultParallelism, "seq")

@@ -32,7 +32,8 @@ def merge_writes(writes: DataFrame, order: str) -> DataFrame:
 def without_indicators(candles: DataFrame) -> DataFrame:
     """Candles as writes of the candle columns alone, which leave stored indicators as they are."""
     schema = StructType.fromDDL(STORE_SCHEMA)
-    return candles.selectExpr(*CANDLE_COLUMNS, *[f"NULL::{schema[name].dataType.simpleString()} AS {name}" for name in DERIVED])
+    blanks = [f"NULL::{schema[name].dataType.simpleString()} AS {name}" for name in DERIVED]
+    return candles.selectExpr(*CANDLE_COLUMNS, *blanks)
 
 
 class CandleStore(Table):

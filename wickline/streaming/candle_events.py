@@ -1,8 +1,9 @@
 """Streams of whole candles: each first close, half-hour roll-ups, and minutes against their five minutes.
 
-A message counts here however late it comes, so these jobs keep one small RocksDB entry per candle or half
-hour. All are aggregates and joins on fine keys: a busy symbol is combined before the shuffle and spread
-over all tasks after it.
+All are aggregates and joins on fine keys: a busy symbol is combined before the shuffle and spread over all
+tasks after it. By default a message counts however late it comes, which takes one small RocksDB entry per
+candle or half hour for good. A ``horizon`` such as ``"2 days"`` bounds that state instead, and ignores
+candles that lie further than that behind the newest one seen.
 """
 
 from functools import partial
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wickline.functions.times import MINUTE
+from wickline.functions.times import MINUTE, floor_to, interval_ms
 from wickline.operators import messages
 from wickline.operators.candles import last_write
 from wickline.operators.resample import whole_minutes
@@ -22,16 +23,16 @@ from wickline.streaming import runner
 _TOTAL_TYPE = "decimal(38,8)"
 
 
-def first_closes(revisions: DataFrame) -> DataFrame:
+def first_closes(revisions: DataFrame, horizon: str | None = None) -> DataFrame:
     """Each candle's closed message with the lowest ``seq``, once, for a stream in update mode.
 
     Update mode passes a candle on in every batch that touches it; only the batch that first saw it is kept.
     """
     firsts = [F.expr(f"min_by({name}, seq) AS {name}") for name in ["seq", "end_time", *AMOUNTS, "received_at"]]
     return (
-        revisions.where("closed")
+        runner.with_clock(revisions.where("closed"), F.col("start_time") + interval_ms(), horizon)
         .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*CANDLE_KEY)
+        .groupBy(*CANDLE_KEY, "clock")
         .agg(*firsts, F.expr("min(batch_time) = max(batch_time) AS is_new"))
         .where("is_new")
     )
@@ -40,18 +41,19 @@ def first_closes(revisions: DataFrame) -> DataFrame:
 class ClosedCandles:
     """Appends each candle to ``table`` at the moment it first closes, and never again."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, horizon: str | None = None) -> None:
         self.folder = folder
+        self.horizon = horizon
         schema = f"{KEY_SCHEMA}, seq bigint, end_time bigint, {AMOUNT_SCHEMA}, received_at timestamp"
         self.table = Table(spark, f"{folder}/closed", schema)
 
     def start(self, records: DataFrame, trigger: runner.Trigger = runner.LIVE) -> StreamingQuery:
         """Process a stream of records in ``seq`` order."""
-        rows = first_closes(messages.accepted(messages.decode(records), "received_at"))
+        rows = first_closes(messages.accepted(messages.decode(records), "received_at"), self.horizon)
         return runner.start_batches(rows, runner.into(self.table), f"{self.folder}/checkpoint", trigger, "update")
 
 
-def roll_up(revisions: DataFrame, minutes: int) -> DataFrame:
+def roll_up(revisions: DataFrame, minutes: int, horizon: str | None = None) -> DataFrame:
     """Candles of so many minutes from one-minute revisions, for a stream in update mode or for a batch.
 
     The aggregate has one slot per minute that holds its newest revision, so a revised minute is replaced
@@ -64,13 +66,13 @@ def roll_up(revisions: DataFrame, minutes: int) -> DataFrame:
         for name in VOLUMES
     ]
     return (
-        whole_minutes(revisions)
-        .selectExpr("symbol", "start_time", f"(start_time div {MINUTE}) % {minutes} AS slot", f"{revision} AS revision")
-        .groupBy("symbol", F.expr(f"start_time - slot * {MINUTE} AS start_time"))
+        runner.with_clock(whole_minutes(revisions), floor_to(F.col("start_time"), minutes * MINUTE), horizon)
+        .selectExpr("symbol", "clock", f"(start_time div {MINUTE}) % {minutes} AS slot", f"{revision} AS revision")
+        .groupBy("symbol", "clock")
         .agg(F.expr(f"array_compact(array({slots})) AS parts"))
         .selectExpr(
             "symbol",
-            "start_time",
+            "unix_millis(clock) AS start_time",
             "parts[0].open AS open",
             "element_at(parts, -1).close AS close",
             "array_max(parts.high) AS high",
@@ -85,9 +87,10 @@ def roll_up(revisions: DataFrame, minutes: int) -> DataFrame:
 class CandleRollup:
     """Keeps coarser candles current in ``table``; each batch upserts only the ones that it touched."""
 
-    def __init__(self, spark: SparkSession, folder: str, minutes: int = 30) -> None:
+    def __init__(self, spark: SparkSession, folder: str, minutes: int = 30, horizon: str | None = None) -> None:
         self.folder = folder
         self.minutes = minutes
+        self.horizon = horizon
         schema = (
             f"symbol string, start_time bigint, {declare(PRICES, PRICE_TYPE)}, {declare(VOLUMES, _TOTAL_TYPE)}, "
             "minutes bigint, closed boolean"
@@ -96,11 +99,11 @@ class CandleRollup:
 
     def start(self, records: DataFrame, trigger: runner.Trigger = runner.LIVE) -> StreamingQuery:
         """Process a stream of records in any order."""
-        rows = roll_up(messages.accepted(messages.decode(records)), self.minutes)
+        rows = roll_up(messages.accepted(messages.decode(records)), self.minutes, self.horizon)
         return runner.start_batches(rows, runner.into(self.table), f"{self.folder}/checkpoint", trigger, "update")
 
 
-def match_levels(closed: DataFrame, apart_minutes: int = 10) -> DataFrame:
+def match_levels(closed: DataFrame, apart_minutes: int = 10, horizon: str | None = None) -> DataFrame:
     """Pair closed one-minute candles with the five-minute candles that contain them and arrived about then.
 
     A five-minute candle, even off the grid, reaches into at most two grid spans. Joining on the span makes
@@ -116,8 +119,9 @@ def match_levels(closed: DataFrame, apart_minutes: int = 10) -> DataFrame:
         *[f"{name} AS coarse_{name}" for name in ("high", "low", "received_at")],
         "start_time AS coarse_start",
     )
+    fine, coarse = (runner.with_clock(side, F.col("span") * length, horizon).drop("span") for side in (fine, coarse))
     return (
-        fine.join(coarse, ["symbol", "span"])
+        fine.join(coarse, ["symbol", "clock"])
         .where(f"start_time - coarse_start BETWEEN 0 AND {length - 1}")
         .where(f"abs(unix_micros(received_at) - unix_micros(coarse_received_at)) <= {apart_minutes * MINUTE * 1_000}")
         .withColumn("out_of_range", F.expr("high > coarse_high OR low < coarse_low"))
@@ -127,8 +131,9 @@ def match_levels(closed: DataFrame, apart_minutes: int = 10) -> DataFrame:
 class LevelCheck:
     """Flags in ``table`` the minutes whose prices leave the range of their five-minute candle."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, horizon: str | None = None) -> None:
         self.folder = folder
+        self.horizon = horizon
         prices = declare(["high", "low", "coarse_high", "coarse_low"], PRICE_TYPE)
         schema = f"symbol string, start_time bigint, coarse_start bigint, {prices}, out_of_range boolean"
         merge = partial(last_write, key=["symbol", "start_time", "coarse_start"])
@@ -136,4 +141,5 @@ class LevelCheck:
 
     def start(self, closed: DataFrame, trigger: runner.Trigger = runner.LIVE) -> StreamingQuery:
         """Process a stream of closed candles, such as ``ClosedCandles.table.follow()``."""
-        return runner.start_batches(match_levels(closed), runner.into(self.table), f"{self.folder}/checkpoint", trigger)
+        rows = match_levels(closed, horizon=self.horizon)
+        return runner.start_batches(rows, runner.into(self.table), f"{self.folder}/checkpoint", trigger)

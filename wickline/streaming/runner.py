@@ -1,8 +1,10 @@
 """Starting streams the same way everywhere: checkpointed, and either live or until the input is used up."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -53,6 +55,19 @@ def into(table: Table, prepare: Callable[[DataFrame], DataFrame] | None = None)
     return write
 
 
+def side_by_side(spark: SparkSession, writes: Sequence[Callable[[], object]]) -> None:
+    """Run the independent writes of a batch at the same time; stopping the stream cancels them too."""
+    with ThreadPoolExecutor() as pool:
+        for done in [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]:
+            done.result()
+
+
+def with_clock(rows: DataFrame, millis: Column, horizon: str | None) -> DataFrame:
+    """Add the event time ``clock``. With a ``horizon``, state keyed by it expires and older rows are dropped."""
+    clocked = rows.withColumn("clock", F.timestamp_millis(millis))
+    return clocked.withWatermark("clock", horizon) if horizon else clocked
+
+
 def without_repeats(rows: DataFrame, remember_for: str = "1 hour") -> DataFrame:
     """Pass each ``seq`` once.
 

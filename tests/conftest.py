@@ -16,7 +16,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         "wickline-tests",
         {
-            "spark.master": "local[*]",
+            # A failed task is tried once more, as on a cluster.
+            "spark.master": "local[*,2]",
             "spark.default.parallelism": 2,
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": 8,
@@ -35,7 +36,7 @@ def splitting_spark(spark: SparkSession) -> SparkSession:
     """A session that cuts even short series into blocks and short feeds into batches, outside UTC."""
     session = spark.newSession()
     session.conf.set(settings.MIN_BLOCK_ROWS, 16)
-    session.conf.set(settings.REPLAY_BATCH_RECORDS, 400)
+    session.conf.set(settings.REPLAY_FILE_RECORDS, 200)
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 37)
     session.conf.set("spark.sql.session.timeZone", "America/New_York")
     return session

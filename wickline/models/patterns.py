@@ -93,7 +93,8 @@ def similar_histories(
     filed = patterns.selectExpr("*", f"{signs} AS cell", "xxhash64(symbol, start_time) AS id")
 
     # Flat stretches crowd one cell, so every cell is dealt into as many pieces as its size calls for.
-    cells = materialize(filed.groupBy("cell").agg(F.expr(f"count(*) div {piece_patterns} + 1 AS pieces")), "cells")
+    sizes = [F.expr(f"count(*) div {piece_patterns} + 1 AS pieces"), F.min("start_time").alias("earliest")]
+    cells = materialize(filed.groupBy("cell").agg(*sizes), "cells")
     pieces = (
         Blocks.plan(filed, ["cell"], "id")
         .join(filed, cells)
@@ -113,6 +114,7 @@ def similar_histories(
     visits = (
         _cells_in_reach(probes.join(radii, "symbol", "left").withColumn("reach", reach), bits)
         .join(cells, "cell")
+        .where("earliest < start_time")
         .withColumn("piece", F.expr("explode(sequence(0L, pieces - 1))"))
         .where("cell != home OR piece > 0")
     )

@@ -7,7 +7,7 @@ from wickline.functions.keys import candle_key
 from wickline.jobs.upkeep import repair_late
 from wickline.models import direction
 from wickline.operators.signals import PAYLOAD_SCHEMA
-from wickline.plans.shared import drain, feed_stream, stored_candles
+from wickline.plans.shared import drain, feed_stream, stored_candles, wide_feed_stream
 from wickline.schemas import CANDLE_KEY, CANDLE_VALUES, INDICATORS
 from wickline.sinks.senders import OutageDrill, Sender, discard
 from wickline.sources.replay import Inbox
@@ -28,7 +28,7 @@ def _finished_live_job(spark: SparkSession, data_dir: str, sender: Sender = disc
 def kline_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records of the enabled topics, landed in dated folders."""
     job = Landing(spark, fresh_folder(spark, "landing"), read_table(spark, data_dir, "subscriptions"))
-    drain(job.start, feed_stream(spark, data_dir))
+    drain(job.start, wide_feed_stream(spark, data_dir))
     return job.read().select("seq", "topic", "value", "received_date")
 
 
@@ -85,14 +85,14 @@ def late_message_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_closed_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candle once, as it was when it first closed."""
     job = ClosedCandles(spark, fresh_folder(spark, "closed"))
-    drain(job.start, feed_stream(spark, data_dir))
+    drain(job.start, wide_feed_stream(spark, data_dir))
     return job.table.read().drop("received_at")
 
 
 def stream_candle_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """30-minute candles kept current from the live one-minute revisions."""
     job = CandleRollup(spark, fresh_folder(spark, "rollup"))
-    drain(job.start, feed_stream(spark, data_dir))
+    drain(job.start, wide_feed_stream(spark, data_dir))
     return job.table.read()
 
 
@@ -100,7 +100,7 @@ def stream_level_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live one-minute candles beside the five-minute candle that contains them."""
     closed = ClosedCandles(spark, fresh_folder(spark, "closed"))
     check = LevelCheck(spark, fresh_folder(spark, "levels"))
-    drain(closed.start, feed_stream(spark, data_dir))
+    drain(closed.start, wide_feed_stream(spark, data_dir))
     drain(check.start, closed.table.follow())
     return check.table.read()
 
@@ -125,12 +125,12 @@ def stream_direction_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's traffic and reject counts in sliding ten-minute windows."""
     job = FeedHealth(spark, fresh_folder(spark, "health"))
-    drain(job.start, feed_stream(spark, data_dir))
+    drain(job.start, wide_feed_stream(spark, data_dir))
     return job.table.read()
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's spells of activity, which end after more than 90 seconds of silence."""
     job = FeedSessions(spark, fresh_folder(spark, "sessions"))
-    drain(job.start, feed_stream(spark, data_dir))
+    drain(job.start, wide_feed_stream(spark, data_dir))
     return job.table.read()

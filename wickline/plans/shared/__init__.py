@@ -44,10 +44,15 @@ def distinct_revisions(spark: SparkSession, data_dir: str, columns: list[str]) -
 
 
 def feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw records of the feed as a stream in ``seq`` order."""
+    """The raw records of the feed as a stream in ``seq`` order, in batches of bounded size."""
     return replay(spark, table_path(data_dir, "kline_messages"), fresh_folder(spark, "inbox"))
 
 
+def wide_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same in batches that grow with the cluster, for jobs that never hold a series in one task."""
+    return replay(spark, table_path(data_dir, "kline_messages"), fresh_folder(spark, "inbox"), most_files=None)
+
+
 def drain(start: Callable[[DataFrame, Trigger], StreamingQuery], stream: DataFrame) -> None:
     """Run a streaming job until it has used up its input."""
     spark = stream.sparkSession

@@ -1,12 +1,15 @@
 """Session settings that size the work. None of them changes a result."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 MIN_BLOCK_ROWS = "spark.wickline.minBlockRows"
-REPLAY_BATCH_RECORDS = "spark.wickline.replayBatchRecords"
+REPLAY_FILE_RECORDS = "spark.wickline.replayFileRecords"
+
+_CHANGING = threading.RLock()
 
 
 def min_block_rows(spark: SparkSession) -> int:
@@ -14,9 +17,9 @@ def min_block_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_BLOCK_ROWS, "65536"))
 
 
-def replay_batch_records(spark: SparkSession) -> int:
-    """About how many records one micro-batch holds when a recorded feed is replayed."""
-    return int(spark.conf.get(REPLAY_BATCH_RECORDS, "1000000"))
+def replay_file_records(spark: SparkSession) -> int:
+    """About how many records each core gets per micro-batch when a recorded feed is replayed."""
+    return int(spark.conf.get(REPLAY_FILE_RECORDS, "125000"))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -25,16 +28,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def applied(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    """Set session settings for the length of a ``with`` block, then put the earlier ones back."""
-    earlier = {name: spark.conf.get(name, None) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, str(value))
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def applied(spark: SparkSession, values: Mapping[str, object], override: bool = True) -> Iterator[None]:
+    """Change session settings for the length of a ``with`` block; without ``override``, only the unset ones."""
+    with _CHANGING:
+        present = {name: spark.conf.get(name, None) for name in values}
+        earlier = {name: value for name, value in present.items() if override or value is None}
+        try:
+            for name in earlier:
+                spark.conf.set(name, str(values[name]))
+            yield
+        finally:
+            for name, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

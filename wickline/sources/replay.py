@@ -12,21 +12,31 @@ from wickline.schemas import RECORD_SCHEMA
 from wickline.sizing import fills_cluster
 from wickline.storage.folders import Folder
 
-MAX_FILES_PER_BATCH = 128
+# Jobs with state per series give all of a series' messages in a batch to one task, which bounds their batches.
+MAX_BATCH_FILES = 16
+
+
+def _files_per_batch(spark: SparkSession, most: int | None) -> int:
+    cores = spark.sparkContext.defaultParallelism
+    return min(cores, most or cores)
 
 
 class Inbox:
-    """A folder of record files that a stream takes in the order in which they were put there."""
+    """A folder of record files that a stream takes in the order in which they were put there.
+
+    A batch takes one file per core, and at most ``most_files``; None lets batches grow with the cluster.
+    """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, most_files: int | None = MAX_BATCH_FILES) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.folder.make("ready")
-        self.files_per_batch = min(spark.sparkContext.defaultParallelism, MAX_FILES_PER_BATCH)
+        self.files_per_batch = _files_per_batch(spark, most_files)
 
     def append(self, records: DataFrame) -> None:
         """Make records available after those already here, cut into files by ranges of ``seq``."""
-        batches = max(math.ceil(records.count() / settings.replay_batch_records(self.spark)), 1)
+        files = records.count() / settings.replay_file_records(self.spark)
+        batches = max(math.ceil(files / self.files_per_batch), 1)
         staged = f"staged-{uuid.uuid4().hex}"
         # Copies of one record would all fall into one file, however many there are.
         ranged = records.distinct().repartitionByRange(batches * self.files_per_batch, "seq")
@@ -45,14 +55,14 @@ class Inbox:
         return reader.parquet(self.folder / "ready")
 
 
-def replay(spark: SparkSession, path: str, inbox_path: str) -> DataFrame:
+def replay(spark: SparkSession, path: str, inbox_path: str, most_files: int | None = MAX_BATCH_FILES) -> DataFrame:
     """Stream the Parquet records at ``path``, which may be in any order.
 
     A recording that fits one batch is read where it lies. A larger one is first sorted into an inbox.
     """
     records = spark.read.schema(RECORD_SCHEMA).parquet(path)
-    if records.count() > settings.replay_batch_records(spark):
-        inbox = Inbox(spark, inbox_path)
+    if records.count() > _files_per_batch(spark, most_files) * settings.replay_file_records(spark):
+        inbox = Inbox(spark, inbox_path, most_files)
         if not inbox.folder.has("filled"):
             inbox.append(records)
             inbox.folder.make("filled")

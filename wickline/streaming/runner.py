@@ -29,9 +29,7 @@ _DEFAULTS = {
 
 def start(rows: DataFrame, writer: DataStreamWriter, checkpoint: str, trigger: Trigger) -> StreamingQuery:
     """Start a writer of ``rows``, or resume it from the read position and state saved at ``checkpoint``."""
-    spark = rows.sparkSession
-    unset = {name: value for name, value in _DEFAULTS.items() if spark.conf.get(name, None) is None}
-    with settings.applied(spark, unset):
+    with settings.applied(rows.sparkSession, _DEFAULTS, override=False):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 

@@ -20,6 +20,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.master": "local[*,2]",
             "spark.default.parallelism": 2,
             "spark.driver.memory": "6g",
+            # Results must not depend on the JVM's charset or locale.
+            "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII -Duser.language=de -Duser.country=DE",
             "spark.sql.shuffle.partitions": 8,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.enabled": False,

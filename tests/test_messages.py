@@ -124,3 +124,23 @@ def test_raw_fields_show_what_a_reject_held(spark):
     bad_price, trade = messages.raw_fields(frame(spark, records * 2, "kline_messages")).orderBy("seq").collect()
     assert (bad_price.close, bad_price.start_time, bad_price.end_time) == ("n/a", str(START), str(START + 59_999))
     assert (trade.event_type, trade.symbol, trade.close) == ("trade", "BBB", None)
+
+
+def test_the_census_tells_names_and_types_apart_and_goes_two_levels_deep(spark):
+    values = ['{"e":"Ω","\\u00e9":null,"k":{"t":1e3,"T":[],"t ":{"deeper":1}}}', '{"k":"{}","e":true}', "[{}]"]
+    census = messages.field_census(frame(spark, feed(values) * 2, "kline_messages"))
+    assert sorted(census.drop("first_seq", "last_seq").collect()) == [
+        ("", "", "e", "boolean", 1),
+        ("", "", "k", "string", 1),
+        ("Ω", "", "e", "string", 1),
+        ("Ω", "", "k", "object", 1),
+        ("Ω", "", "é", "null", 1),
+        ("Ω", "k", "T", "array", 1),
+        ("Ω", "k", "t", "number", 1),
+        ("Ω", "k", "t ", "object", 1),
+    ]
+
+
+def test_half_a_surrogate_pair_does_not_fail_the_job(spark):
+    values = [changed('"AAA"', symbol) for symbol in ('"\\ud800"', '"\\ud800x"', '"x\\udc00y"')]
+    assert len(decoded(spark, values).collect()) == 3

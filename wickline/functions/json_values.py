@@ -1,4 +1,8 @@
-"""Strict, case-sensitive JSON reading on Spark's variant type. Arguments and results are SQL expressions."""
+"""Strict, case-sensitive JSON reading on Spark's variant type. Arguments and results are SQL expressions.
+
+Variants tell the JSON types apart, but they decode text in the JVM's default charset. Whatever may not be
+ASCII is therefore read from the JSON itself.
+"""
 
 _FIELDS = "map<string,variant>"
 
@@ -24,11 +28,16 @@ def object_fields(variant: str) -> str:
 
 
 def text_of_type(variant: str, spark_type: str) -> str:
-    """A scalar as text if it has the given type, so that ``"1"`` never passes for ``1``; else null."""
+    """An ASCII scalar as text if it has the given type, so that ``"1"`` never passes for ``1``; else null."""
     return f"if(schema_of_variant({variant}) = '{spark_type}', try_cast({variant} AS string), NULL)"
 
 
+def free_text(variant: str, text: str, path: str) -> str:
+    """The string at ``path`` of a JSON text, given the variant at that path; null for any other JSON type."""
+    return f"if(schema_of_variant({variant}) = 'STRING', get_json_object({text}, '{path}'), NULL)"
+
+
 def json_type(variant: str) -> str:
     """The JSON type of a value: string, number, boolean, object, array or null."""
     names = "map('STRING', 'string', 'BOOLEAN', 'boolean', 'OBJECT', 'object', 'ARRAY', 'array', 'VOID', 'null')"
-    return f"coalesce({names}[substring_index(schema_of_variant({variant}), '<', 1)], 'number')"
+    return f"coalesce({names}[substring_index(coalesce(schema_of_variant({variant}), 'VOID'), '<', 1)], 'number')"

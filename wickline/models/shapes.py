@@ -108,5 +108,5 @@ class ShapeModel:
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per cluster with its size and centre."""
-        rows = list(zip(range(len(self.sizes)), self.sizes.tolist(), self.centres.tolist()))
-        return spark.createDataFrame(rows, "cluster int, size bigint, centre array<double>")
+        columns = {"cluster": np.arange(len(self.sizes)), "size": self.sizes, "centre": self.centres.tolist()}
+        return spark.createDataFrame(pa.table(columns), "cluster int, size bigint, centre array<double>").coalesce(1)

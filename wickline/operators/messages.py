@@ -12,7 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.formats import PRICE_PATTERN, VOLUME_PATTERN
-from wickline.functions.json_values import json_type, object_fields, parse_sealed, sealed_object, text_of_type
+from wickline.functions.json_values import (
+    free_text,
+    json_type,
+    object_fields,
+    parse_sealed,
+    sealed_object,
+    text_of_type,
+)
 from wickline.functions.times import LAST_MILLISECOND
 from wickline.schemas import CANDLE_KEY, CANDLE_VALUES, PRICE_TYPE, VOLUME_TYPE
 
@@ -85,8 +92,14 @@ def _usual_layout_texts() -> str:
 
 def _parsed_texts() -> str:
     """The field texts of a parsed message; null where a field is missing or of another JSON type."""
-    values = [f"_message['{_SYMBOL.name}']", *[f"_candle['{field.name}']" for field in CANDLE_FIELDS]]
-    texts = [text_of_type(value, _WIRE_TYPES[field.sql_type][0]) for value, field in zip(values, _FIELDS)]
+
+    def text(fields: str, path: str, field: Field) -> str:
+        variant = f"{fields}['{field.name}']"
+        if field.sql_type == "string":
+            return free_text(variant, "value", f"{path}.{field.name}")
+        return text_of_type(variant, _WIRE_TYPES[field.sql_type][0])
+
+    texts = [text("_message", "$", _SYMBOL), *[text("_candle", "$.k", field) for field in CANDLE_FIELDS]]
     return f"array({', '.join(texts)})"
 
 
@@ -149,21 +162,23 @@ def without_valid_text(decoded: DataFrame) -> DataFrame:
 
 
 def _objects(records: DataFrame) -> DataFrame:
-    """The records that are one JSON object, with its fields and those of its nested object."""
+    """The records that are one JSON object, with their ``event_type`` if that is a string."""
     return (
-        records.withColumn("sealed", F.expr(parse_sealed("value")))
-        .withColumn("fields", F.expr(f"explode(array({sealed_object('sealed', 'value')}))"))
-        .where("fields IS NOT NULL")
-        .withColumn("event_type", F.expr(text_of_type("fields['e']", "STRING")))
-        .withColumn("nested", F.expr(object_fields("fields['k']")))
+        records.withColumn("_sealed", F.expr(parse_sealed("value")))
+        .withColumn("_message", F.expr(f"explode(array({sealed_object('_sealed', 'value')}))"))
+        .where("_message IS NOT NULL")
+        .selectExpr(*records.columns, free_text("_message['e']", "value", "$.e") + " AS event_type")
     )
 
 
 def raw_fields(records: DataFrame) -> DataFrame:
     """The kline fields of every JSON object as unchecked text, to see what a reject really held."""
-    symbol = f"try_cast(fields['{_SYMBOL.name}'] AS string) AS {_SYMBOL.column}"
-    nested = [f"try_cast(nested['{field.name}'] AS string) AS {field.column}" for field in CANDLE_FIELDS]
-    return _objects(records.select("seq", "value").distinct()).selectExpr("seq", "event_type", symbol, *nested)
+    nested = [f"k['{field.name}'] AS {field.column}" for field in CANDLE_FIELDS]
+    return (
+        _objects(records.select("seq", "value").distinct())
+        .selectExpr("seq", "event_type", "inline(array(from_json(value, 's string, k map<string,string>')))")
+        .selectExpr("seq", "event_type", "s AS symbol", *nested)
+    )
 
 
 def field_census(records: DataFrame) -> DataFrame:
@@ -182,6 +197,8 @@ def field_census(records: DataFrame) -> DataFrame:
     return (
         _objects(shapes)
         .fillna("", "event_type")
+        .withColumn("fields", F.from_json("value", "map<string,variant>"))
+        .withColumn("nested", F.from_json("value", "k map<string,variant>")["k"])
         .selectExpr(*tally, "event_type", "explode(map('', fields, 'k', nested)) AS (parent, fields)")
         .selectExpr(*tally, "event_type", "parent", "explode(fields) AS (field, value)")
         .groupBy("event_type", "parent", "field", F.expr(json_type("value")).alias("json_type"))

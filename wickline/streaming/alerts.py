@@ -9,12 +9,17 @@ from wickline.functions.smoothing import DEFAULT_PERIODS, Periods
 from wickline.models import direction
 from wickline.operators import messages
 from wickline.operators.candles import last_write
+from wickline.operators.indicators import INDICATOR_INPUTS
 from wickline.schemas import CANDLE_KEY, KEY_SCHEMA, PRICE_TYPE
 from wickline.storage.table import Table
 from wickline.streaming import runner
 from wickline.streaming.series_state import live_revisions
 
 
+def _indicator_inputs(records: DataFrame) -> DataFrame:
+    return messages.accepted(messages.decode(records)).select("seq", *INDICATOR_INPUTS)
+
+
 class CrossoverAlerts:
     """Appends one alert to ``table`` when a candle closes with its MACD on the other side of the signal line."""
 
@@ -28,7 +33,7 @@ class CrossoverAlerts:
     def start(self, records: DataFrame, trigger: runner.Trigger = runner.LIVE) -> StreamingQuery:
         """Process a stream of records in ``seq`` order."""
         crossings = (
-            live_revisions(messages.decode(records).where("reject_reason IS NULL"), self.periods)
+            live_revisions(_indicator_inputs(records), self.periods)
             .where(F.col("closed") & is_crossover(self.periods))
             .withColumn("direction", side())
             .select(*self.table.schema.names)
@@ -58,7 +63,7 @@ class DirectionScores:
 
     def start(self, records: DataFrame, trigger: runner.Trigger = runner.LIVE) -> StreamingQuery:
         """Process a stream of records in ``seq`` order."""
-        minutes = messages.decode(records).where(F.col("kline_level") == direction.LEVEL)
+        minutes = _indicator_inputs(records).where(F.col("kline_level") == direction.LEVEL)
         signals = live_revisions(minutes).where("is_signal AND closed").withColumn("gain", gain())
         rows = self.model.score(direction.with_features(signals)).select(*self.table.schema.names)
         return runner.start_batches(rows, runner.into(self.table), f"{self.folder}/checkpoint", trigger)

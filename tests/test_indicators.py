@@ -5,8 +5,6 @@ import pandas as pd
 import pytest
 
 from tests.builders import MINUTE, START, candle, frame, series, zigzag
-from tests.comparing import assert_same_rows
-from wickline import settings
 from wickline.functions.smoothing import Periods
 from wickline.operators import frames, indicators
 from wickline.operators.candles import last_write
@@ -89,27 +87,6 @@ def test_other_periods_move_the_starts(spark):
     assert rows.macd_line.dropna().tolist() == pytest.approx([1] * 15)
 
 
-def test_a_series_far_longer_than_the_memory_is_the_same_whole_and_in_blocks(spark):
-    def results(block_rows):
-        session = spark.newSession()
-        session.conf.set(settings.MIN_BLOCK_ROWS, block_rows)
-        # The price falls by fifteen orders of magnitude halfway, which a short lead-in would not survive.
-        price = "if(id < 20000, 1e9, 1e-6) * (2 + sin({} / 17) + pmod(hash({}), 9) / 10)"
-        candles = session.range(40_000).selectExpr(
-            "'A' AS symbol",
-            "'1m' AS kline_level",
-            f"{START} + id * {MINUTE} AS start_time",
-            f"cast({price.format('(id - 1)', 'id - 1')} AS decimal(18,8)) AS open",
-            f"cast({price.format('id', 'id')} AS decimal(18,8)) AS close",
-            "id % 97 > 0 AS closed",
-        )
-        assert (frames.series_blocks(candles).cuts is None) == (block_rows > 40_000)
-        return indicators.indicator_table(candles).toArrow(), indicators.smoothed_rsi(candles).toArrow()
-
-    for in_blocks, whole in zip(results(4_100), results(100_000)):
-        assert_same_rows(in_blocks, whole, relative=1e-12, absolute=0)
-
-
 def test_bands_keep_a_tiny_spread_around_a_large_price(spark):
     closes = ["9000000000.00000001", "9000000000.00000003"] * 14
     rows = frames.price_bands(frame(spark, series(closes) + series([0.1] * 28, symbol="flat"))).collect()

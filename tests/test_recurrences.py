@@ -16,9 +16,9 @@ untimed = settings(deadline=None, database=None)
 @untimed
 @given(prices, st.integers(1, 30))
 def test_an_average_starts_as_a_mean_and_then_steps(values, period):
-    levels = smooth(values, period, 0.25)[1:]
+    levels = smooth(values, period)[1:]
     for index in range(period - 1, len(values)):
-        stepped = (values[index] - levels[index - 1]) * 0.25 + levels[index - 1]
+        stepped = (values[index] - levels[index - 1]) * (2 / (period + 1)) + levels[index - 1]
         assert levels[index] == (stepped if index >= period else pytest.approx(values[:period].mean()))
 
 

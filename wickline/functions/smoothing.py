@@ -1,6 +1,7 @@
 """Exponential averages over arrays: the one step of the indicators that no window frame expresses."""
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import accumulate
 from typing import NamedTuple
@@ -60,19 +61,34 @@ def weight(period: int) -> float:
     return 2 / (period + 1)
 
 
-def smooth(inputs: np.ndarray, period: int, share: float, seen: int = 0, level: float = 0.0) -> np.ndarray:
+# Makes the next level of an average from its last level and a new input.
+Step = Callable[[float, float], float]
+
+
+def ema_step(period: int) -> Step:
+    """The step of an EMA. Its arithmetic is that of the expression ``next_average``, so both agree to the bit."""
+    share = weight(period)
+    return lambda last, value: (value - last) * share + last
+
+
+def wilder_step(period: int) -> Step:
+    """The step of Wilder's smoothing, in which a new input counts as one of ``period``."""
+    return lambda last, value: ((period - 1) * last + value) / period
+
+
+def smooth(
+    inputs: np.ndarray, period: int, seen: int = 0, level: float = 0.0, kind: Callable[[int], Step] = ema_step
+) -> np.ndarray:
     """Levels of an average that is seeded with the mean of its first ``period`` inputs.
 
     ``seen`` earlier inputs have left it at ``level``. The result starts with that level and has one more
-    entry per input. The arithmetic is that of ``next_average``, step for step, so both agree to the bit.
+    entry per input.
     """
     summed = max(period - seen, 0)
     levels = list(accumulate(inputs[:summed].tolist(), initial=float(level)))
     if 0 < summed <= len(inputs):
         levels[-1] /= period
-    levels[-1:] = accumulate(
-        inputs[summed:].tolist(), lambda last, value: (value - last) * share + last, initial=levels[-1]
-    )
+    levels[-1:] = accumulate(inputs[summed:].tolist(), kind(period), initial=levels[-1])
     return np.array(levels)
 
 
@@ -80,14 +96,14 @@ def signal_levels(lines: np.ndarray, periods: Periods, start: Averages) -> np.nd
     """Levels of the signal line, given fast minus slow after each candle. It sets in after the slow seed."""
     idle = min(max(periods.slow - start.count, 0), len(lines))
     seen = max(start.count - periods.slow, 0)
-    levels = smooth(lines[idle:], periods.signal, weight(periods.signal), seen, start.signal)
+    levels = smooth(lines[idle:], periods.signal, seen, start.signal)
     return np.concatenate([np.zeros(idle), levels])
 
 
 def macd_levels(closes: np.ndarray, periods: Periods, start: Averages) -> np.ndarray:
     """Fast, slow and signal levels in three rows; column ``i`` is their state after ``i`` of the closes."""
-    fast = smooth(closes, periods.fast, weight(periods.fast), start.count, start.fast)
-    slow = smooth(closes, periods.slow, weight(periods.slow), start.count, start.slow)
+    fast = smooth(closes, periods.fast, start.count, start.fast)
+    slow = smooth(closes, periods.slow, start.count, start.slow)
     return np.stack([fast, slow, signal_levels((fast - slow)[1:], periods, start)])
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.functions.measures import NOISE_SHARE, TICKS_PER_UNIT, gain_ticks
-from wickline.functions.smoothing import DEFAULT_PERIODS, Averages, Periods, signal_levels, smooth, weight
+from wickline.functions.smoothing import DEFAULT_PERIODS, Averages, Periods, signal_levels, smooth
 from wickline.operators.blocks import Blocks
 from wickline.operators.frames import previous_closed, series_blocks
 from wickline.operators.scans import in_block, scan
@@ -24,7 +24,7 @@ def _holdings(grid: Sequence[Periods], state: tuple | None, closes: np.ndarray)
     """Whether each setting holds after each close. Settings that share a price average compute it once."""
     count, levels = state or (0, {})
     lengths = {length for setting in grid for length in (setting.fast, setting.slow)}
-    averages = {length: smooth(closes, length, weight(length), count, levels.get(length, 0.0)) for length in lengths}
+    averages = {length: smooth(closes, length, count, levels.get(length, 0.0)) for length in lengths}
     held = []
     for setting in grid:
         slow = averages[setting.slow][1:]

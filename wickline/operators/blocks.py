@@ -7,7 +7,7 @@ groups of ordinary size stay whole and cost nothing extra.
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -34,7 +34,10 @@ _BLOCK_OF_SLICE = f"coalesce(_slice div {SLICES_PER_BLOCK}, 0)"
 
 
 def _one_in(spacing: int, positions: DataFrame) -> DataFrame:
-    """Pick landmarks by hash. Unlike ``sample``, this filter is pushed below aggregates and into the scan."""
+    """Pick landmarks by hash. They only place the cuts; every row still takes part in the work.
+
+    Unlike ``sample``, this filter is pushed below aggregates and into the scan.
+    """
     return positions.where(F.xxhash64(*positions.columns) <= 2**64 // spacing - 2**63 - 1)
 
 
@@ -61,27 +64,32 @@ class Blocks:
             return cls(keys, order, smallest)
 
         spacing = max(smallest // (4 * SLICES_PER_BLOCK), 1)
-        lengths = _one_in(spacing, positions).groupBy(*keys).agg((F.count("*") * spacing).alias("length"))
-        total, longest = lengths.agg(F.sum("length"), F.max("length")).first()
-        wanted = min(BLOCKS_PER_TASK * settings.shuffle_partitions(spark), MAX_BLOCKS)
-        size = max((total or 0) // wanted, smallest)
-        if (longest or 0) <= 2 * size:
-            return cls(keys, order, size)
-
-        spacing = max(size // SLICES_PER_BLOCK, 1)
+        landmarks = _one_in(spacing, positions).persist()
+        try:
+            lengths = landmarks.groupBy(*keys).agg((F.count("*") * spacing).alias("length"))
+            total, longest = (value or 0 for value in lengths.agg(F.sum("length"), F.max("length")).first())
+            wanted = min(BLOCKS_PER_TASK * settings.shuffle_partitions(spark), MAX_BLOCKS)
+            whole = cls(keys, order, max(total // wanted, smallest))
+            return whole if longest <= 2 * whole.size else whole._cut_at(landmarks)
+        finally:
+            landmarks.unpersist()
+
+    def _cut_at(self, landmarks: DataFrame) -> "Blocks":
+        """Thin the landmarks out to one per slice, and keep those of the groups that fill more than a block."""
+        spacing = max(self.size // SLICES_PER_BLOCK, 1)
         cuts = (
-            _one_in(spacing, positions)
-            .groupBy(*keys)
-            .agg(F.sort_array(F.collect_set(order)).alias("_cuts"))
-            .where(F.size("_cuts") > size // spacing)
+            _one_in(spacing, landmarks)
+            .groupBy(*self.keys)
+            .agg(F.sort_array(F.collect_set(self.order)).alias("_cuts"))
+            .where(F.size("_cuts") > self.size // spacing)
         )
         found = cuts.toArrow()
         counts = [len(group_cuts) for group_cuts in found["_cuts"]]
         if sum(counts) > MAX_CUTS:
             raise RuntimeError(f"{sum(counts)} cuts are too many to broadcast; raise {settings.MIN_BLOCK_ROWS}")
         if not counts:
-            return cls(keys, order, size)
-        return cls(keys, order, size, spark.createDataFrame(found, cuts.schema), max(counts))
+            return self
+        return replace(self, cuts=cuts.sparkSession.createDataFrame(found, cuts.schema), most_cuts=max(counts))
 
     @property
     def window(self) -> WindowSpec:

@@ -1,8 +1,8 @@
 """EMA, MACD and RSI for every candle.
 
 The work has two halves. The first attaches the state that the *earlier* candles of the series left behind;
-a batch gets it from a scan, a stream from its state store. The second, ``with_indicators``,
-takes one step from that state. Both share it, so they agree to the bit, and revisions never compound.
+a batch gets it from a scan, a stream from its state store. The second, ``with_indicators``, takes one step
+from that state. Both share it, so they agree to the bit, and revisions never compound.
 """
 
 from functools import partial
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.measures import RSI_PERIOD, gain_ticks, next_average, relative_strength
 from wickline.functions.series_tail import PRIOR_STATE_SCHEMA, Candles, Tail, walk
-from wickline.functions.smoothing import DEFAULT_PERIODS, Averages, Periods, memory, smooth
+from wickline.functions.smoothing import DEFAULT_PERIODS, Averages, Periods, memory, smooth, wilder_step
 from wickline.functions.times import interval_ms
 from wickline.operators.blocks import LAYOUT
 from wickline.operators.frames import earlier, framed, owned, previous_closed, with_simple_rsi
@@ -87,8 +87,8 @@ def _smoothed_moves(
     seen, rise, fall = state or (0, 0.0, 0.0)
     # The first candle of a block has no change.
     known = changes if state else changes[1:]
-    rises = smooth(np.maximum(known, 0), period, 1 / period, seen, rise)
-    falls = smooth(np.maximum(-known, 0), period, 1 / period, seen, fall)
+    rises = smooth(np.maximum(known, 0), period, seen, rise, wilder_step)
+    falls = smooth(np.maximum(-known, 0), period, seen, fall, wilder_step)
     return (seen + len(known), rises[-1], falls[-1]), (rises[-len(changes) :], falls[-len(changes) :])
 
 

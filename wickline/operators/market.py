@@ -29,6 +29,7 @@ def snapshot(indicators: DataFrame) -> DataFrame:
     latest = materialize(latest, "snapshot")
     level_ends = latest.groupBy("kline_level").agg(F.max("series_end").alias("level_end"))
 
+    # Most series share one level, so the rank is built from positions in blocks: a tie takes the last place given.
     signals = latest.where("start_time IS NOT NULL")
     blocks = Blocks.plan(signals, ["kline_level"], "standing")
     placed = blocks.spread(signals.withColumn("candles_since", F.expr("length - n")).drop("n"), before=1)
@@ -67,7 +68,7 @@ def breadth(indicators: DataFrame) -> DataFrame:
 
 
 def exact_median(rows: DataFrame, keys: list[str], value: str, tiebreak: str) -> DataFrame:
-    """The ``median`` of the non-null values per group, by position, so that no task holds a whole group."""
+    """The ``median`` of the non-null values per group. If a group is too large for a task, it is found by position."""
     known = rows.where(F.isnotnull(value)).select(*keys, value, F.struct(value, tiebreak).alias("_rank"))
     blocks = Blocks.plan(known, keys, "_rank")
     if blocks.cuts is None:

@@ -70,8 +70,8 @@ class Table:
 
     def hidden_paths(self) -> list[str]:
         """Replaced and abandoned folders, which housekeeping may remove while no read or write is running."""
-        current = self._list_parts()
-        newest = current[-1].last if current else -1
+        current = set(self._list_parts())
+        newest = max((part.last for part in current), default=-1)
         hidden = [part for part in self._named_parts() if part not in current and part.last <= newest]
         return [self.folder / part.name for part in hidden]
 
@@ -79,6 +79,10 @@ class Table:
         """The table as it is now; later writes do not change the returned frame."""
         return self._read(self._list_parts())
 
+    def read_as_writer(self) -> DataFrame:
+        """The same for the table's writer, who knows the parts without listing the folder again."""
+        return self._read(self._known_parts())
+
     def follow(self) -> DataFrame:
         """A log as a stream. The rows of a write that had to be repeated may come twice."""
         self.folder.make("")
@@ -128,10 +132,14 @@ class Table:
                 parts.append(part)
         return parts
 
-    def _next_number(self) -> int:
+    def _known_parts(self) -> list[Part]:
         if self._written is None:
             self._written = self._list_parts()
-        return self._written[-1].last + 1 if self._written else 0
+        return self._written
+
+    def _next_number(self) -> int:
+        parts = self._known_parts()
+        return parts[-1].last + 1 if parts else 0
 
     def _crowded(self) -> bool:
         # The oldest part may be a bulk load, so only ``compact`` rewrites it.

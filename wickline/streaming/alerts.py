@@ -46,7 +46,7 @@ class CrossoverAlerts:
         try:
             oldest = crossings.agg(F.min("start_time")).first()[0]
             if oldest is not None:
-                raised = self.table.read().where(F.col("start_time") >= oldest)
+                raised = self.table.read_as_writer().where(F.col("start_time") >= oldest)
                 self.table.add(last_write(crossings, "~seq").join(raised, CANDLE_KEY, "left_anti"), batch_id)
         finally:
             crossings.unpersist()

@@ -52,6 +52,26 @@ def test_a_table_is_loaded_merged_and_compacted(spark, run, paths, tmp_path, cap
     assert CandleStore(spark, f"{tmp_path}/store").read().where("macd IS NOT NULL").count() == 41 - 6
 
 
+@pytest.mark.parametrize(
+    ("lines", "written"),
+    [
+        (["land --folder {out} --subscriptions {data}/subscriptions.parquet {feed}"], "records"),
+        (["watch sessions --folder {out} {feed}"], "sessions"),
+        (["candles closed --folder {out}/c {feed}", "check-levels --folder {out} --closed {out}/c --drain"], "pairs"),
+        (["train --archive {archive} --model {out}/m", "score --folder {out} --model {out}/m {feed}"], "scores"),
+        (["backfill cells --records {data}/kline_messages.parquet --output {out}"], "cells"),
+        (["import-cells --cells {data}/store_cells.parquet --output {out}"], "candles"),
+        (["redeliver --attempts {attempts} --archive {archive} --output {out} --dry-run"], "deliveries"),
+    ],
+)
+def test_the_other_commands_write_their_tables(spark, run, odd_dir, tmp_path, lines, written):
+    inputs = {"archive": table_path(odd_dir, "candle_archive"), "attempts": table_path(odd_dir, "delivery_attempts")}
+    source = f"--replay {table_path(odd_dir, 'kline_messages')} --drain"
+    for line in lines:
+        run(line.format(out=tmp_path, data=odd_dir, feed=source, **inputs))
+    assert spark.read.parquet(f"{tmp_path}/{written}/*/part-*").count() > 0
+
+
 def test_a_query_is_shown(run, paths, tmp_path, capsys):
     run(f"query warmup_phase --data {tmp_path}/data")
     assert "collecting" in capsys.readouterr().out

@@ -75,8 +75,9 @@ def correlated_pairs(candles: DataFrame, least_correlation: float = 0.7, least_s
     gains = minute_gains(candles)
     symbols, minutes = gains.agg(F.approx_count_distinct("symbol"), F.approx_count_distinct("start_time")).first()
     tiles = max(math.ceil(symbols / TILE_SYMBOLS), LEAST_TILES)
-    tasks = settings.shuffle_partitions(candles.sparkSession)
-    lanes = max(min(4 * tasks // math.comb(tiles + 1, 2), minutes // LANE_MINUTES), 1)
+    tile_pairs, partitions = math.comb(tiles + 1, 2), settings.shuffle_partitions(candles.sparkSession)
+    lanes = max(min(4 * partitions // tile_pairs, minutes // LANE_MINUTES), 1)
+    tasks = min(partitions, 2 * tile_pairs * lanes)
 
     roster = gains.select("symbol", F.expr(f"pmod(xxhash64(symbol), {tiles}) AS tile")).distinct()
     in_tile = Window.partitionBy("tile").orderBy("symbol")

@@ -33,7 +33,7 @@ _DISTANCE = np.arange(STRIDE, WINDOW) - np.arange(WINDOW)[:, None]
 _VISIBLE = _DISTANCE >= 0
 
 _STEP_WINDOWS = 496
-_LEARNING_RATE = 0.1
+_LEARNING_RATE = 0.2
 
 
 @dataclass(frozen=True)

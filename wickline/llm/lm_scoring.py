@@ -42,7 +42,9 @@ class Subwords:
     def pack(self, texts: pa.Array) -> pa.Array:
         """The ids of each text as packed integers. Each distinct word of the batch is tokenized once."""
         if self._encoding is None:
-            self._encoding = tiktoken.Encoding("", pat_str=_SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={})
+            self._encoding = tiktoken.Encoding(
+                "subwords", pat_str=_SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={}
+            )
         words = Words.of(pc.ascii_lower(texts))
         distinct = words.strings().dictionary_encode()
         ids = self._encoding.encode_to_numpy(" ".join(["", *distinct.dictionary.to_pylist()]), disallowed_special=())

@@ -58,7 +58,8 @@ def unigram_scores(docs: DataFrame, learn_from: Column, common_words: int = 2**1
     one more token standing for all unseen ones. ``common_words`` bounds the broadcast and changes no result.
     """
     learned = F.nvl(learn_from, F.lit(False))
-    counted = map_slices(docs.select(text_of(), learned), _count_words, "word long, uses long, count long", _SLICE_BYTES)
+    texts = docs.select(text_of(), learned)
+    counted = map_slices(texts, _count_words, "word long, uses long, count long", _SLICE_BYTES)
     sums = [F.sum(name).alias(name) for name in ("uses", "count")]
     vocabulary = stored(counted.groupBy("word").agg(*sums), "vocabulary")
     known, ends = vocabulary.where("count > 0"), docs.where(learned).count()

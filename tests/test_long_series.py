@@ -1,4 +1,4 @@
-"""A series far longer than any average's memory gives the same results whole and in blocks."""
+"""A long series with flat and zero-price stretches gives the same results whole and in blocks."""
 
 import pytest
 
@@ -10,17 +10,18 @@ from wickline.models.tuning import sweep_periods
 from wickline.operators.frames import series_blocks
 from wickline.operators.indicators import indicator_table, smoothed_rsi
 
-LENGTH = 40_000
+LENGTH = 260_000
 
 
 def long_series(spark, block_rows):
-    """The price falls by fifteen orders of magnitude halfway, which a short lead-in would not survive."""
+    """The price falls by fifteen orders of magnitude and is then flat for 100,000 candles and zero for as many."""
     session = spark.newSession()
     session.conf.set(settings.MIN_BLOCK_ROWS, block_rows)
 
     def price(row):
         wave = f"2 + sin({row} / 17) + pmod(hash({row}), 9) / 10"
-        return f"cast(if(id < {LENGTH // 2}, 1e9, 1e-6) * ({wave}) AS decimal(18,8))"
+        still = f"WHEN {row} BETWEEN 40000 AND 139999 THEN 5 WHEN {row} BETWEEN 150000 AND 249999 THEN 0"
+        return f"cast(CASE {still} ELSE if(id < 20000, 1e9, 1e-6) * ({wave}) END AS decimal(18,8))"
 
     return session.range(LENGTH).selectExpr(
         "'A' AS symbol",
@@ -35,7 +36,7 @@ def long_series(spark, block_rows):
 
 @pytest.mark.parametrize("job", [indicator_table, smoothed_rsi, sweep_periods, fit_volume_smoothing, fit_volatility])
 def test_blocks_change_nothing(spark, job):
-    in_blocks, whole = long_series(spark, 4_100), long_series(spark, 100_000)
+    in_blocks, whole = long_series(spark, 12_100), long_series(spark, LENGTH)
     assert series_blocks(in_blocks).cuts is not None
     assert series_blocks(whole).cuts is None
     assert_same_rows(job(in_blocks).toArrow(), job(whole).toArrow(), relative=1e-12, absolute=0)

@@ -6,7 +6,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from wickline.functions.series_tail import Candles, Tail, walk
-from wickline.functions.smoothing import Averages, Periods, decayed_sums, macd_levels, smooth
+from wickline.functions.smoothing import Averages, Periods, decayed_sums, ema_steps, macd_levels, smooth, wilder_steps
+from wickline.operators.carries import Recurrence
 
 prices = st.lists(st.floats(0, 1e10), min_size=1, max_size=90).map(np.array)
 periods = st.builds(Periods, st.integers(1, 12), st.integers(12, 30), st.integers(1, 10))
@@ -22,6 +23,14 @@ def test_an_average_starts_as_a_mean_and_then_steps(values, period):
         assert levels[index] == (stepped if index >= period else pytest.approx(values[:period].mean()))
 
 
+@pytest.mark.parametrize("period", [1, 26, 500])
+@pytest.mark.parametrize("kind", [ema_steps, wilder_steps])
+def test_lanes_give_the_bits_of_one_step_after_another(kind, period):
+    values = np.random.default_rng(0).lognormal(0, 3, 100_003)
+    values[20_000:30_000], values[50_000:70_000] = 0.1, 0
+    assert smooth(values, period, period, 7.0, kind).tolist() == [7.0, *kind(period, 7.0, values.tolist())]
+
+
 @untimed
 @given(prices, periods, st.integers(1, 40))
 def test_walking_in_pieces_gives_the_same_bits_as_walking_at_once(values, lengths, piece):
@@ -45,9 +54,27 @@ def test_decayed_sums_equal_a_plain_loop(values):
     np.testing.assert_allclose(decayed_sums(values, decays, expected[0]), expected, atol=1e-9)
 
 
-def test_the_largest_price_has_faded_out_of_the_normal_doubles_within_the_memory():
-    closes = np.append(np.full(100, 1e10), np.zeros(Periods().memory))
-    assert np.abs(macd_levels(closes, Periods(), Averages())[:, -1]).max() < np.finfo(float).tiny
+def chained(closes, lengths, block):
+    averages = Recurrence(3, lambda count, start, own: macd_levels(own, lengths, Averages(count, *start))[:, -1])
+    levels = np.zeros(3)
+    for count in range(0, len(closes), block):
+        own = closes[count : count + block]
+        levels = averages.hand_on(count, levels, len(own), averages.advance(count, np.zeros(3), own))
+    return levels
+
+
+@untimed
+@given(prices, periods, st.integers(1, 40))
+def test_chained_responses_of_blocks_give_the_levels_of_the_whole(values, lengths, block):
+    whole = macd_levels(values, lengths, Averages())[:, -1]
+    assert chained(values, lengths, block) == pytest.approx(whole, rel=1e-13, abs=1e-13 * values.max() + 1e-320)
+
+
+def test_levels_that_have_come_to_rest_above_zero_stay_there_across_blocks():
+    closes = np.append(np.full(100, 1e10), np.zeros(100_000))
+    whole = macd_levels(closes, Periods(), Averages())[:, -1]
+    assert whole.all()
+    assert chained(closes, Periods(), 30_000).tolist() == whole.tolist()
 
 
 @pytest.mark.parametrize("lengths", [(0, 26, 9), (27, 26, 9), (12, 26, 0)])

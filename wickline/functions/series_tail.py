@@ -1,6 +1,6 @@
 """All that the past of a series means for its next candles, in a state that never grows.
 
-A batch carries this state from one Arrow batch to the next; a stream keeps it in its state store.
+A batch carries such a state from one Arrow batch to the next; a stream keeps it in its state store.
 """
 
 from typing import NamedTuple
@@ -47,18 +47,21 @@ class Tail(NamedTuple):
     candles: Candles = Candles()
 
 
-def walk(start: Averages, candles: Candles, step: int, periods: Periods) -> tuple[Tail, list[np.ndarray]]:
-    """Go through candles that begin with a tail. Gives the new tail, and ``PRIOR_STATE`` for every candle.
+def prior_state(candles: Candles, levels: np.ndarray, step: int) -> list[np.ndarray]:
+    """``PRIOR_STATE`` for consecutive candles, given the levels before each and the interval of the series.
 
-    ``step`` is the interval of the series. The state of the tail's own candles is complete only for its last.
+    It is complete for a candle if the 13 before it are there, or all that its series has.
     """
-    ticks, count = candles.ticks, len(candles.ticks)
-    levels = macd_levels(candles.price, periods, start)
+    ticks = candles.ticks
     gate = np.append(False, (np.diff(candles.start_time) == step) & candles.closed[:-1])
     frame = np.append(0.0, np.ones(RSI_PERIOD - 1))
-    rise, fall = (np.convolve(np.maximum(moves, 0), frame)[:count] for moves in (ticks, -ticks))
-    told = [gate, *levels[:, :-1], rise, fall, np.append(0.0, ticks[:-1]), np.append(False, gate[:-1])]
+    rise, fall = (np.convolve(np.maximum(moves, 0), frame)[: len(ticks)] for moves in (ticks, -ticks))
+    return [gate, *levels, rise, fall, np.append(0.0, ticks[:-1]), np.append(False, gate[:-1])]
+
 
-    settled = max(count - TAIL_CANDLES, 0)
-    averages = Averages(start.count + settled, *levels[:, settled].tolist())
-    return Tail(averages, candles.take(slice(settled, None))), told
+def walk(start: Averages, candles: Candles, step: int, periods: Periods) -> tuple[Tail, list[np.ndarray]]:
+    """Go through candles that begin with a tail. Gives the new tail, and ``PRIOR_STATE`` for every candle."""
+    levels = macd_levels(candles.price, periods, start)
+    settled = max(len(candles.price) - TAIL_CANDLES, 0)
+    averages = Averages.of(start.count + settled, *levels[:, settled])
+    return Tail(averages, candles.take(slice(settled, None))), prior_state(candles, levels[:, :-1], step)

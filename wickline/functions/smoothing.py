@@ -1,24 +1,16 @@
 """Exponential averages over arrays: the one step of the indicators that no window frame expresses."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from itertools import accumulate
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 
-# Decimal digits between the largest price and the smallest double.
-_ALL_DIGITS = 334
-
-
-def memory(decay: float, digits: int = _ALL_DIGITS) -> int:
-    """After how many inputs the weight of an average's starting value has shrunk by ``digits`` digits.
-
-    With the default, what is left of any price is below the smallest double. An average that starts so
-    many rows early therefore holds everything that an average over the whole series can hold.
-    """
-    return math.ceil(digits / -math.log10(decay)) if decay > 0 else 1
+_LANE_LENGTH = 256
+_LEAST_LANES = 96
+_SWEEPS = 4
 
 
 @dataclass(frozen=True, order=True)
@@ -38,11 +30,6 @@ class Periods:
         """Position of the first candle that can carry a signal: the one after the signal line's seed."""
         return self.slow + self.signal + 1
 
-    @property
-    def memory(self) -> int:
-        """How many earlier candles can still affect the MACD of a candle."""
-        return self.first_signal + sum(memory(1 - weight(period)) for period in (self.slow, self.signal))
-
 
 DEFAULT_PERIODS = Periods()
 
@@ -55,29 +42,52 @@ class Averages(NamedTuple):
     slow: float = 0.0
     signal: float = 0.0
 
+    @classmethod
+    def of(cls, count: float, *levels: float) -> "Averages":
+        """The averages from four doubles, as they are stored and carried."""
+        return cls(int(count), *map(float, levels))
+
 
 def weight(period: int) -> float:
     """The share that a new input takes in an exponential average of the given length."""
     return 2 / (period + 1)
 
 
-# Makes the next level of an average from its last level and a new input.
-Step = Callable[[float, float], float]
+def ema_steps(period: int, level: float | np.ndarray, inputs: Iterable) -> list:
+    """The levels of an EMA, or of many side by side. The arithmetic is that of ``next_average``, to the bit."""
+    share = weight(period)
+    return [level := (value - level) * share + level for value in inputs]
 
 
-def ema_step(period: int) -> Step:
-    """The step of an EMA. Its arithmetic is that of the expression ``next_average``, so both agree to the bit."""
-    share = weight(period)
-    return lambda last, value: (value - last) * share + last
+def wilder_steps(period: int, level: float | np.ndarray, inputs: Iterable) -> list:
+    """The same for Wilder's smoothing, in which a new input counts as one of ``period``."""
+    kept, whole = float(period - 1), float(period)
+    return [level := (kept * level + value) / whole for value in inputs]
 
 
-def wilder_step(period: int) -> Step:
-    """The step of Wilder's smoothing, in which a new input counts as one of ``period``."""
-    return lambda last, value: ((period - 1) * last + value) / period
+def _in_lanes(steps: Callable[..., list], level: float, inputs: np.ndarray) -> np.ndarray:
+    """Exactly what ``steps`` gives after each input, with long inputs cut into lanes that advance side by side.
+
+    Each sweep starts a lane where its predecessor ended in the sweep before. An average forgets its start, so
+    the lanes soon join up to the bit. Any that has not, and the inputs that fill no lanes, are stepped through.
+    """
+    lanes = len(inputs) // _LANE_LENGTH
+    if lanes < _LEAST_LANES:
+        return np.array(steps(level, inputs.tolist()))
+    laid, rest = np.split(inputs, [lanes * _LANE_LENGTH])
+    grid, ends = laid.reshape(lanes, -1).T.copy(), np.full(lanes, level)
+    for _ in range(_SWEEPS):
+        starts = np.append(level, ends[:-1])
+        *_, ends = rows = steps(starts, grid)
+    levels = np.column_stack(rows)
+    for lane in range(1, lanes):
+        if starts[lane] != levels[lane - 1, -1]:
+            levels[lane] = steps(float(levels[lane - 1, -1]), grid[:, lane].tolist())
+    return np.append(levels, steps(float(levels[-1, -1]), rest.tolist()))
 
 
 def smooth(
-    inputs: np.ndarray, period: int, seen: int = 0, level: float = 0.0, kind: Callable[[int], Step] = ema_step
+    inputs: np.ndarray, period: int, seen: int = 0, level: float = 0.0, kind: Callable[..., list] = ema_steps
 ) -> np.ndarray:
     """Levels of an average that is seeded with the mean of its first ``period`` inputs.
 
@@ -85,11 +95,10 @@ def smooth(
     entry per input.
     """
     summed = max(period - seen, 0)
-    levels = list(accumulate(inputs[:summed].tolist(), initial=float(level)))
+    sums = np.cumsum(np.append(float(level), inputs[:summed]))
     if 0 < summed <= len(inputs):
-        levels[-1] /= period
-    levels[-1:] = accumulate(inputs[summed:].tolist(), kind(period), initial=levels[-1])
-    return np.array(levels)
+        sums[-1] /= period
+    return np.append(sums, _in_lanes(partial(kind, period), float(sums[-1]), inputs[summed:]))
 
 
 def signal_levels(lines: np.ndarray, periods: Periods, start: Averages) -> np.ndarray:

@@ -7,7 +7,7 @@ from wickline.functions.measures import gain
 from wickline.functions.smoothing import DEFAULT_PERIODS, Periods
 from wickline.operators import messages
 from wickline.operators.candles import last_write
-from wickline.operators.frames import framed, history_depth, history_of, history_slot, owned
+from wickline.operators.frames import HISTORY_SLOTS, history_depth, history_of, history_slot, owned
 from wickline.operators.indicators import INDICATOR_INPUTS, compute, with_indicators, with_prior_state
 from wickline.operators.signals import payload, select_signals
 from wickline.schemas import CANDLE_KEY, CANDLE_VALUES, INDICATORS
@@ -28,7 +28,7 @@ def backfill_indicators(records: DataFrame, output: str, periods: Periods = DEFA
 
     Candles are taken in the order of their start times, so a late message lands where it belongs.
     """
-    rows = with_prior_state(framed(validated_candles(records, output), periods.memory), periods)
+    rows = with_prior_state(validated_candles(records, output), periods, before=HISTORY_SLOTS)
     derived = {
         "key": candle_key(),
         "gain": gain(),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wickline.functions.measures import RSI_PERIOD
 from wickline.functions.smoothing import DEFAULT_PERIODS, Periods
 from wickline.operators.candles import classify_changes, last_write, newest
-from wickline.operators.frames import framed, owned, series_blocks
+from wickline.operators.frames import owned, series_blocks
 from wickline.operators.indicators import compute, with_indicators, with_prior_state
 from wickline.schemas import CANDLE_COLUMNS, CANDLE_KEY, PRIOR_AVERAGES, SERIES
 from wickline.storage.candle_store import CandleStore, without_indicators
@@ -51,7 +51,8 @@ def _recompute_from(stored: DataFrame, changed: DataFrame, points: DataFrame, pe
 
     recent = blocks.join(versions, materialize(starts, "starts")).where("start_time >= resume.start_time")
     tails = materialize(last_write(recent, "version", [*CANDLE_KEY, "point", "resume"]), "tails")
-    rows = owned(with_prior_state(framed(tails, periods.memory), periods, resume="resume"))
+    resume = F.expr("array(double(resume.count), resume.fast, resume.slow, resume.signal)")
+    rows = owned(with_prior_state(tails, periods, resume=resume))
     return with_indicators(rows.where("start_time >= point"), periods)
 
 

@@ -8,15 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.measures import gain
-from wickline.functions.smoothing import DEFAULT_PERIODS, decayed_sums, memory, weight
-from wickline.operators.frames import series_blocks
+from wickline.functions.smoothing import DEFAULT_PERIODS, decayed_sums, weight
+from wickline.operators.carries import Recurrence, with_carry
+from wickline.operators.frames import earlier, series_blocks
 from wickline.operators.scans import score_candidates
 from wickline.schemas import CANDLE_KEY, SERIES
 from wickline.storage.scratch import materialize
 
-# Volumes span 28 digits and a double holds 17, so older inputs cannot show in an error.
-_VISIBLE_DIGITS = 45
-
 # A variance that keeps more than this share of its past no longer returns to its mean.
 MAX_PERSISTENCE = 0.999
 
@@ -25,15 +23,16 @@ def _array(values: np.ndarray) -> str:
     return f"array({', '.join(f'{value!r}D' for value in values.tolist())})"
 
 
-def _squared_errors(
-    alphas: np.ndarray, state: tuple | None, volumes: np.ndarray, owned: np.ndarray
-) -> tuple[tuple, np.ndarray]:
+def _fading_sums(decays: np.ndarray) -> Recurrence:
+    return Recurrence(len(decays), lambda _, totals, inputs: decayed_sums(inputs, decays, totals)[-1])
+
+
+def _squared_errors(alphas: np.ndarray, state: np.ndarray | None, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
     """The summed squared forecast error of each weight, followed by the number of candles."""
+    carries, owned, changes = columns
     # Each error is the change in volume plus the part of the last error that the average did not take up.
-    last_volume, last_errors = state or (volumes[0], np.zeros(len(alphas)))
-    errors = decayed_sums(np.diff(volumes, prepend=last_volume), 1 - alphas, last_errors)[1:]
-    counted = errors[owned]
-    return (volumes[-1], errors[-1]), np.append(np.einsum("ij,ij->j", counted, counted), len(counted))
+    errors = decayed_sums(changes[owned], 1 - alphas, carries[0][1:] if state is None else state)
+    return errors[-1], np.append(np.einsum("ij,ij->j", errors[1:], errors[1:]), len(errors) - 1)
 
 
 def fit_volume_smoothing(candles: DataFrame, steps: int = 100, least_candles: int = 30) -> DataFrame:
@@ -44,9 +43,12 @@ def fit_volume_smoothing(candles: DataFrame, steps: int = 100, least_candles: in
     alphas = np.append(np.arange(1, steps + 1) / steps, weight(DEFAULT_PERIODS.fast))
     default_at, count_at = steps, steps + 1
     volumes = candles.where("closed AND volume IS NOT NULL").select(*CANDLE_KEY, F.col("volume").cast("double"))
-    rows = series_blocks(candles).spread(volumes, memory(1 - alphas.min(), _VISIBLE_DIGITS))
+    blocks, change = series_blocks(candles), F.coalesce(F.col("volume") - earlier("volume"), F.lit(0.0))
+    rows = blocks.spread(volumes, before=1).withColumn("change", change)
+    rows = with_carry(rows, blocks, _fading_sums(1 - alphas), F.col("change"))
+    inputs = [F.col("carry"), F.col("owned"), F.col("change")]
     return (
-        score_candidates(rows, partial(_squared_errors, alphas), [F.col("volume"), F.col("owned")])
+        score_candidates(rows, partial(_squared_errors, alphas), inputs, len(alphas))
         .groupBy(*SERIES)
         .agg(
             F.expr(f"bigint(max(if(candidate = {count_at}, total, NULL))) AS candles"),
@@ -65,21 +67,17 @@ def fit_volume_smoothing(candles: DataFrame, steps: int = 100, least_candles: in
 
 
 def _variance_losses(
-    alphas: np.ndarray,
-    betas: np.ndarray,
-    state: np.ndarray | None,
-    squares: np.ndarray,
-    owned: np.ndarray,
-    is_last: np.ndarray,
+    alphas: np.ndarray, betas: np.ndarray, state: np.ndarray | None, *columns: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The summed loss of each pair of weights, followed by each pair's variance after the series' last candle.
 
     Squares and variances are in units of the mean square. A variance is then one, plus alpha times the
     earlier surprises as they fade at the rate beta.
     """
+    carries, owned, squares, is_last = columns
     rates, rate_at = np.unique(betas, return_inverse=True)
-    surprises = decayed_sums(squares - 1, rates, np.zeros(len(rates)) if state is None else state)
-    variances = 1 + alphas * surprises[:-1][owned][:, rate_at]
+    surprises = decayed_sums(squares[owned] - 1, rates, carries[0][1:] if state is None else state)
+    variances = 1 + alphas * surprises[:-1, rate_at]
     losses = (np.log(variances) + squares[owned, None] / variances).sum(axis=0)
     upcoming = (1 + alphas * surprises[-1, rate_at]) * is_last[-1]
     return surprises[-1], np.concatenate([losses, upcoming])
@@ -99,10 +97,11 @@ def fit_volatility(candles: DataFrame, steps: int = 20, least_candles: int = 50)
         .agg(F.count("*").alias("candles"), F.avg("square").alias("mean_square"))
         .where(f"candles >= {least_candles} AND mean_square > 0")
     )
-    rows = blocks.spread(blocks.join(squares, series), memory(betas.max(), _VISIBLE_DIGITS))
-    inputs = [F.expr("square / mean_square"), F.col("owned"), F.expr("owned AND n = candles")]
+    relative = F.expr("square / mean_square")
+    rows = with_carry(blocks.spread(blocks.join(squares, series)), blocks, _fading_sums(np.unique(betas)), relative - 1)
+    inputs = [F.col("carry"), F.col("owned"), relative, F.expr("owned AND n = candles")]
     return (
-        score_candidates(rows, partial(_variance_losses, alphas, betas), inputs)
+        score_candidates(rows, partial(_variance_losses, alphas, betas), inputs, len(alphas))
         .repartition(*SERIES)
         .groupBy(*SERIES, F.expr(f"candidate % {len(alphas)} AS pair"))
         .agg(F.min_by("total", "candidate").alias("loss"), F.max_by("total", "candidate").alias("upcoming"))

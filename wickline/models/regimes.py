@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.functions.measures import RSI_PERIOD, TICKS_PER_UNIT, gain_ticks
-from wickline.functions.smoothing import DEFAULT_PERIODS
 from wickline.models.arrays import sum_over_batches
 from wickline.operators.frames import owned, series_blocks
 from wickline.operators.indicators import INDICATOR_INPUTS, with_indicators, with_prior_state
@@ -52,7 +51,7 @@ def feature_sequences(candles: DataFrame) -> DataFrame:
     usual = sized.groupBy(*SERIES).agg(
         F.expr("avg(nullif(move, 0)) AS usual_move"), F.expr("avg(turnover) AS usual_turnover")
     )
-    rows = with_indicators(owned(with_prior_state(blocks.spread(sized, DEFAULT_PERIODS.memory))), gate=False)
+    rows = with_indicators(owned(with_prior_state(sized, blocks=blocks)), gate=False)
 
     def sequence_at(shift: int) -> str:
         return f"greatest(n - 1 + {shift}, 0) div {SEQUENCE_CANDLES}"

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from wickline.functions.measures import NOISE_SHARE, TICKS_PER_UNIT, gain_ticks
 from wickline.functions.smoothing import DEFAULT_PERIODS, Averages, Periods, signal_levels, smooth
-from wickline.operators.blocks import Blocks
+from wickline.operators.blocks import LAYOUT, Blocks
+from wickline.operators.carries import Recurrence, with_carry
 from wickline.operators.frames import previous_closed, series_blocks
 from wickline.operators.scans import in_block, scan
 from wickline.schemas import CANDLE_KEY, SERIES, declare
@@ -20,31 +21,48 @@ DEFAULT_GRID = tuple(Periods(fast, slow, signal) for fast in (8, 12) for slow in
 SETTING = ["fast_period", "slow_period", "signal_period"]
 
 
-def _holdings(grid: Sequence[Periods], state: tuple | None, closes: np.ndarray) -> tuple[tuple, list[np.ndarray]]:
-    """Whether each setting holds after each close. Settings that share a price average compute it once."""
-    count, levels = state or (0, {})
-    lengths = {length for setting in grid for length in (setting.fast, setting.slow)}
-    averages = {length: smooth(closes, length, count, levels.get(length, 0.0)) for length in lengths}
-    held = []
-    for setting in grid:
-        slow = averages[setting.slow][1:]
-        lines = averages[setting.fast][1:] - slow
-        averages[setting] = signal_levels(lines, setting, Averages(count, signal=levels.get(setting, 0.0)))
-        held.append(lines - averages[setting][1:] > NOISE_SHARE * np.abs(slow))
-    return (count + len(closes), {name: values[-1] for name, values in averages.items()}), held
+def _price_periods(grid: Sequence[Periods]) -> list[int]:
+    """Settings that share a price average compute it once."""
+    return sorted({length for setting in grid for length in (setting.fast, setting.slow)})
+
+
+def _grid_levels(grid: Sequence[Periods], count: int, levels: Sequence[float], closes: np.ndarray) -> np.ndarray:
+    """The price averages and then each setting's signal line, before the closes and after each of them."""
+    prices = {length: smooth(closes, length, count, level) for length, level in zip(_price_periods(grid), levels)}
+    signals = [
+        signal_levels((prices[setting.fast] - prices[setting.slow])[1:], setting, Averages(count, signal=level))
+        for setting, level in zip(grid, levels[len(prices) :])
+    ]
+    return np.array([*prices.values(), *signals])
+
+
+def _holdings(grid: Sequence[Periods], state: tuple | None, *columns: np.ndarray) -> tuple[tuple, list[np.ndarray]]:
+    """Whether each setting holds after each close."""
+    carries, owned, closes = columns
+    count, *start = state or carries[0]
+    levels = _grid_levels(grid, int(count), start, closes[owned])[:, np.cumsum(owned)]
+    prices = dict(zip(_price_periods(grid), levels))
+    held = [
+        prices[setting.fast] - prices[setting.slow] - signal > NOISE_SHARE * np.abs(prices[setting.slow])
+        for setting, signal in zip(grid, levels[len(prices) :])
+    ]
+    return (count + owned.sum(), *levels[:, -1]), held
 
 
 def _scored_candles(candles: DataFrame, blocks: Blocks, grid: Sequence[Periods]) -> DataFrame:
     """The candles that all settings can score, with the next gain and a ``held<index>`` flag per setting."""
     first = max(setting.first_signal for setting in grid)
     rows = (
-        blocks.spread(candles, max(setting.memory for setting in grid), 1)
+        blocks.spread(candles, 1, 1)
         .withColumns({"prev_closed": previous_closed(), "next_ticks": F.lead(gain_ticks()).over(in_block())})
         .withColumn("is_scored", F.expr(f"owned AND n >= {first} AND prev_closed AND next_ticks IS NOT NULL"))
-        .select(*CANDLE_KEY, "block", "opens", "is_scored", "next_ticks", F.col("close").cast("double"))
+        .select(*CANDLE_KEY, *LAYOUT, "is_scored", "next_ticks", F.col("close").cast("double"))
     )
+    averages = Recurrence(len(_price_periods(grid)) + len(grid), lambda *state: _grid_levels(grid, *state)[:, -1])
+    rows = with_carry(rows, blocks, averages, F.col("close"))
     flags = declare([f"held{index}" for index in range(len(grid))], "boolean")
-    return scan(rows, partial(_holdings, grid), [F.col("close")], flags).where("is_scored").drop("close", "opens")
+    held = scan(rows, partial(_holdings, grid), [F.col("carry"), F.col("owned"), F.col("close")], flags)
+    return held.where("is_scored").drop("close", "opens", "owned")
 
 
 def _per_setting(scored: DataFrame, keys: list[str], grid: Sequence[Periods]) -> DataFrame:

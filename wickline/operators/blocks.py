@@ -2,8 +2,8 @@
 
 A window puts a whole group into one task, and one series may hold a third of all rows. ``Blocks`` finds
 the groups that are too long for a task and cuts them along their order column, so that windows,
-recurrences and joins run on many blocks side by side. Where the cuts fall never changes a result, and
-groups of ordinary size stay whole and cost nothing extra.
+recurrences and joins run on many blocks side by side. Where the cuts fall changes at most the rounding of
+doubles, and groups of ordinary size stay whole and cost nothing extra.
 """
 
 from collections.abc import Mapping
@@ -159,7 +159,7 @@ class Blocks:
 
         earlier_blocks = Window.partitionBy(*self.keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
         carried = (
-            self._in_long_groups(rows)
+            self.in_long_groups(rows)
             .groupBy(*self.keys, "block")
             .agg(*[combine(value).alias(f"_{name}") for name, (combine, value) in measures.items()])
             .withColumns(
@@ -189,7 +189,8 @@ class Blocks:
         )
         return salted.join(copies, [*self.keys, "_salt"], how).drop("_salt")
 
-    def _in_long_groups(self, rows: DataFrame) -> DataFrame:
+    def in_long_groups(self, rows: DataFrame) -> DataFrame:
+        """The rows of the groups that are cut."""
         return rows.join(F.broadcast(self.cuts.select(*self.keys)), self.keys, "left_semi")
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
@@ -207,7 +208,7 @@ class Blocks:
         first_block = f"greatest(_start - {after}, 0) div {self.size}"
         last_block = f"(least(_start + count + {before}, _length) - 1) div {self.size}"
         return (
-            self._with_slice(self._in_long_groups(rows))
+            self._with_slice(self.in_long_groups(rows))
             .groupBy(*self.keys, "_slice")
             .count()
             .withColumn("_start", F.sum("count").over(in_group.orderBy("_slice")) - F.col("count"))

@@ -9,7 +9,7 @@ from wickline.functions.keys import candle_key
 from wickline.functions.measures import gain
 from wickline.functions.smoothing import DEFAULT_PERIODS, Periods
 from wickline.operators.blocks import Blocks
-from wickline.operators.frames import HISTORY_MEASURES, HISTORY_SLOTS, framed, history_of, owned
+from wickline.operators.frames import HISTORY_MEASURES, HISTORY_SLOTS, history_of, owned
 from wickline.operators.indicators import with_indicators, with_prior_state
 from wickline.schemas import CANDLE_KEY, CANDLE_VALUES, INDICATORS, PRICE_TYPE, PRICES, VOLUME_TYPE, VOLUMES
 
@@ -145,7 +145,7 @@ def to_cells(candles: DataFrame, periods: Periods = DEFAULT_PERIODS) -> DataFram
         for at in range(HISTORY_SLOTS)
     ]
     cells = f"stack({len(layout)}, {', '.join(sorted(layout))}) AS (family, qualifier, cell_value, indicator)"
-    rows = with_indicators(with_prior_state(framed(candles, periods.memory), periods), periods)
+    rows = with_indicators(with_prior_state(candles, periods, before=HISTORY_SLOTS), periods)
     return (
         owned(rows.withColumns(texts).withColumn("history", history_of(slot)))
         .selectExpr(*CANDLE_KEY, "row_key", cells)

@@ -19,7 +19,7 @@ RSI_MARGIN = 1e-6
 
 
 def _crossings(candles: DataFrame, blocks: Blocks, periods: Periods) -> DataFrame:
-    rows = with_prior_state(blocks.spread(candles.select(*INDICATOR_INPUTS), periods.memory), periods)
+    rows = with_prior_state(candles.select(*INDICATOR_INPUTS), periods, blocks)
     return (
         with_indicators(rows, periods)
         .where(F.col("owned") & is_crossover(periods))

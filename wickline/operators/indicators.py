@@ -8,15 +8,16 @@ from that state. Both share it, so they agree to the bit, and revisions never co
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.measures import RSI_PERIOD, gain_ticks, next_average, relative_strength
-from wickline.functions.series_tail import PRIOR_STATE_SCHEMA, Candles, Tail, walk
-from wickline.functions.smoothing import DEFAULT_PERIODS, Averages, Periods, memory, smooth, wilder_step
+from wickline.functions.series_tail import PRIOR_STATE_SCHEMA, TAIL_CANDLES, Candles, prior_state
+from wickline.functions.smoothing import DEFAULT_PERIODS, Averages, Periods, macd_levels, smooth, wilder_steps
 from wickline.functions.times import interval_ms
-from wickline.operators.blocks import LAYOUT
-from wickline.operators.frames import earlier, framed, owned, previous_closed, with_simple_rsi
+from wickline.operators.blocks import LAYOUT, Blocks
+from wickline.operators.carries import Recurrence, with_carry
+from wickline.operators.frames import earlier, framed, owned, previous_closed, series_blocks, with_simple_rsi
 from wickline.operators.scans import scan
 from wickline.schemas import CANDLE_KEY, INDICATORS, SERIES
 
@@ -24,24 +25,41 @@ from wickline.schemas import CANDLE_KEY, INDICATORS, SERIES
 INDICATOR_INPUTS = [*CANDLE_KEY, "open", "close", "closed"]
 
 
-def _continue_series(periods: Periods, tail: Tail | None, *columns: np.ndarray) -> tuple[Tail, list[np.ndarray]]:
-    """The prior state of each candle, from the columns of ``Candles``, the interval and any resumed averages."""
-    candles, (steps, *resumed) = Candles(*columns[: len(Candles._fields)]), columns[len(Candles._fields) :]
-    tail = tail or Tail(Averages(*(values[0].item() for values in resumed)))
-    tail, told = walk(tail.averages, tail.candles.followed_by(candles), steps[0], periods)
-    return tail, [values[-len(steps) :] for values in told]
+def _advance_averages(periods: Periods, count: int, levels: np.ndarray, closes: np.ndarray) -> np.ndarray:
+    return macd_levels(closes, periods, Averages(count, *levels))[:, -1]
 
 
-def with_prior_state(rows: DataFrame, periods: Periods = DEFAULT_PERIODS, resume: str | None = None) -> DataFrame:
-    """Add ``PRIOR_STATE`` to candles that are framed with ``periods.memory`` rows.
+def _continue_series(periods: Periods, state: tuple | None, *columns: np.ndarray) -> tuple[tuple, list[np.ndarray]]:
+    """The prior state of each candle. The state is the last candles, and the averages after them."""
+    carries, is_owned, steps, *values = columns
+    earlier_candles, averages = state or (Candles(), Averages.of(*carries[0]))
+    arrived = Candles(*values)
+    candles, levels = earlier_candles.followed_by(arrived), macd_levels(arrived.price[is_owned], periods, averages)
+    before = np.zeros((len(levels), len(candles.price)))
+    before[:, len(earlier_candles.price) + np.flatnonzero(is_owned)] = levels[:, :-1]
+    state = candles.take(slice(-TAIL_CANDLES, None)), Averages.of(averages.count + is_owned.sum(), *levels[:, -1])
+    return state, [told[-len(steps) :] for told in prior_state(candles, before, steps[0])]
 
-    If the rows are only the later part of their series, ``resume`` names a struct column with the fields of
-    ``Averages``: the state before the first of them.
+
+def with_prior_state(
+    candles: DataFrame,
+    periods: Periods = DEFAULT_PERIODS,
+    blocks: Blocks | None = None,
+    before: int = 0,
+    resume: Column | None = None,
+) -> DataFrame:
+    """Lay one row per candle out in blocks, as ``framed`` does, and add ``PRIOR_STATE`` to the owned rows.
+
+    If the rows are only the later part of their series, ``resume`` is an array of the fields of ``Averages``:
+    the state before the first of them.
     """
-    inputs = [F.col("start_time"), F.expr("double(close)"), gain_ticks(), F.expr("closed IS TRUE"), interval_ms()]
-    if resume:
-        inputs += [F.col(f"{resume}.{field}") for field in Averages._fields]
-        rows = rows.withColumn("n", F.col("n") + F.col(f"{resume}.count"))
+    blocks, close = blocks or series_blocks(candles), F.expr("double(close)")
+    averages = Recurrence(3, partial(_advance_averages, periods))
+    rows = with_carry(blocks.spread(candles, max(before, TAIL_CANDLES)), blocks, averages, close, resume)
+    if resume is not None:
+        rows = rows.withColumn("n", F.col("n") + resume[0].cast("bigint"))
+    values = [F.col("start_time"), close, gain_ticks(), F.expr("closed IS TRUE")]
+    inputs = [F.col("carry"), F.col("owned"), interval_ms(), *values]
     return scan(rows, partial(_continue_series, periods), inputs, PRIOR_STATE_SCHEMA)
 
 
@@ -72,7 +90,7 @@ def compute(candles: DataFrame, periods: Periods = DEFAULT_PERIODS, gate: bool =
     The averages advance over every candle, gated or not. All columns of ``candles`` pass through a Python
     worker, so select only ``INDICATOR_INPUTS`` and what is wanted afterwards.
     """
-    return with_indicators(owned(with_prior_state(framed(candles, periods.memory), periods)), periods, gate)
+    return with_indicators(owned(with_prior_state(candles, periods)), periods, gate)
 
 
 def indicator_table(candles: DataFrame, periods: Periods = DEFAULT_PERIODS, gate: bool = True) -> DataFrame:
@@ -81,23 +99,28 @@ def indicator_table(candles: DataFrame, periods: Periods = DEFAULT_PERIODS, gate
     return rows.select(*CANDLE_KEY, "close", "n", "prev_closed", *INDICATORS)
 
 
-def _smoothed_moves(
-    period: int, state: tuple[int, float, float] | None, changes: np.ndarray
-) -> tuple[tuple[int, float, float], tuple[np.ndarray, np.ndarray]]:
-    seen, rise, fall = state or (0, 0.0, 0.0)
-    # The first candle of a block has no change.
-    known = changes if state else changes[1:]
-    rises = smooth(np.maximum(known, 0), period, seen, rise, wilder_step)
-    falls = smooth(np.maximum(-known, 0), period, seen, fall, wilder_step)
-    return (seen + len(known), rises[-1], falls[-1]), (rises[-len(changes) :], falls[-len(changes) :])
+def _wilder_levels(period: int, count: int, levels: np.ndarray, changes: np.ndarray) -> np.ndarray:
+    """The average rise and fall before and after each change. The 0 of a first candle only adds to the seed's sum."""
+    moves = np.maximum(changes, 0), np.maximum(-changes, 0)
+    return np.array([smooth(own, period, count - 1, level, wilder_steps) for own, level in zip(moves, levels)])
+
+
+def _smoothed_moves(period: int, state: tuple | None, *columns: np.ndarray) -> tuple[tuple, np.ndarray]:
+    carries, is_owned, changes = columns
+    count, *levels = state or carries[0]
+    moves = _wilder_levels(period, int(count), levels, changes[is_owned])
+    return (count + is_owned.sum(), *moves[:, -1]), moves[:, np.cumsum(is_owned)]
 
 
 def smoothed_rsi(candles: DataFrame, period: int = RSI_PERIOD) -> DataFrame:
     """Wilder's smoothed close-to-close RSI, which charts show, beside the simple RSI that is stored."""
-    rows = with_simple_rsi(framed(candles, period + 1 + memory(1 - 1 / period)), period)
-    change = (F.col("close") - earlier("close")).cast("double").alias("change")
-    rows = rows.select(*CANDLE_KEY, *LAYOUT, "n", "rsi", change)
-    rows = scan(rows, partial(_smoothed_moves, period), [F.col("change")], "rise double, fall double")
+    blocks = series_blocks(candles)
+    change = F.coalesce((F.col("close") - earlier("close")).cast("double"), F.lit(0.0)).alias("change")
+    rows = with_simple_rsi(blocks.spread(candles, period), period).select(*CANDLE_KEY, *LAYOUT, "n", "rsi", change)
+    moves = Recurrence(2, lambda *arguments: _wilder_levels(period, *arguments)[:, -1])
+    rows = with_carry(rows, blocks, moves, F.col("change"))
+    inputs = [F.col("carry"), F.col("owned"), F.col("change")]
+    rows = scan(rows, partial(_smoothed_moves, period), inputs, "rise double, fall double")
     smoothed = relative_strength("rise", "fall", period)
     return owned(rows).select(*CANDLE_KEY, smoothed.alias("smoothed_rsi"), F.col("rsi").alias("simple_rsi"))
 

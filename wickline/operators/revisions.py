@@ -11,7 +11,7 @@ from wickline.functions.series_tail import PRIOR_STATE
 from wickline.functions.smoothing import DEFAULT_PERIODS, Periods
 from wickline.operators.blocks import Blocks
 from wickline.operators.candles import last_write
-from wickline.operators.frames import framed, owned
+from wickline.operators.frames import owned
 from wickline.operators.indicators import INDICATOR_INPUTS, with_indicators, with_prior_state
 from wickline.schemas import CANDLE_KEY, CANDLE_VALUES, SERIES
 from wickline.storage.scratch import materialize
@@ -27,7 +27,7 @@ def with_lateness(revisions: DataFrame) -> DataFrame:
 def _with_live_indicators(revisions: DataFrame, periods: Periods) -> tuple[DataFrame, Blocks]:
     """Each candle's state comes from the last timely revisions before it, and goes to all of its own."""
     flagged = materialize(with_lateness(revisions.select("seq", *INDICATOR_INPUTS)), "lateness")
-    states = owned(with_prior_state(framed(last_write(flagged.where("NOT late")), periods.memory), periods))
+    states = owned(with_prior_state(last_write(flagged.where("NOT late")), periods))
     told = ["n", *PRIOR_STATE]
     per_candle = Blocks.plan(flagged, CANDLE_KEY, "seq")
     rows = per_candle.join(flagged, states.select(*CANDLE_KEY, *told), "left")

@@ -1,12 +1,12 @@
 """Recurrences along the blocks of a series, on Arrow batches.
 
-Spark shuffles and sorts; a task then sees one batch at a time and carries a small state to the next, so
+Spark shuffles and sorts; a task then sees a few batches at a time and carries a small state to the next, so
 its memory does not depend on the length of a block. The rows must come from ``Blocks.spread`` with no
 shuffle or filter in between.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
+from itertools import batched, pairwise
 from typing import Any
 
 import numpy as np
@@ -20,6 +20,9 @@ from wickline.schemas import SERIES
 # Takes the state (None at the start of a block) and one array per input; gives the new state and results.
 Step = Callable[..., tuple[Any, Any]]
 
+# Averages are vectorised only over long arrays, so this many Arrow batches are taken together.
+_BATCHES_AT_ONCE = 16
+
 
 def in_block() -> WindowSpec:
     """The candles of one block of a series, oldest first."""
@@ -35,11 +38,11 @@ def _arrange(rows: DataFrame, kept: Sequence[str], inputs: Sequence[Column]) ->
 
 
 def _walk(
-    batches: Iterator[pa.RecordBatch], step: Step, kept: int
+    batches: Iterator[pa.RecordBatch], step: Step, kept: int, at_once: int
 ) -> Iterator[tuple[pa.RecordBatch, list[int], list[Any]]]:
     """For each batch: its kept columns, where each stretch of one block begins, and that stretch's results."""
     state = None
-    for batch in filter(len, batches):
+    for batch in map(pa.concat_batches, batched(filter(len, batches), at_once)):
         first, *inputs = (column.to_numpy(zero_copy_only=False) for column in batch.columns[kept:])
         begins = np.union1d([0], np.flatnonzero(first)).tolist()
         results = []
@@ -50,30 +53,42 @@ def _walk(
 
 
 def scan(rows: DataFrame, step: Step, inputs: Sequence[Column], outputs: str) -> DataFrame:
-    """Add the columns declared in ``outputs``. For each of them ``step`` gives one value per row."""
-    schema = StructType(rows.schema.fields + StructType.fromDDL(outputs).fields)
-    kept, names = len(rows.columns), schema.names
+    """Add the columns declared in ``outputs``. For each of them ``step`` gives one value per row.
+
+    A column ``carry`` is only an input, and is used up.
+    """
+    passed = rows.drop("carry").schema
+    schema = StructType(passed.fields + StructType.fromDDL(outputs).fields)
+    kept, names = len(passed), schema.names
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, _, results in _walk(batches, step, kept):
+        for batch, _, results in _walk(batches, step, kept, _BATCHES_AT_ONCE):
             added = [pa.array(np.concatenate(pieces)) for pieces in zip(*results)]
             yield pa.RecordBatch.from_arrays(batch.columns + added, names)
 
-    return _arrange(rows, rows.columns, inputs).mapInArrow(extend, schema)
+    return _arrange(rows, passed.names, inputs).mapInArrow(extend, schema)
 
 
-def score_candidates(rows: DataFrame, step: Step, inputs: Sequence[Column]) -> DataFrame:
-    """Sum per series the vectors that ``step`` gives, as rows of ``candidate`` (the index) and ``total``."""
-    names = [*SERIES, "totals"]
+def stretch_results(rows: DataFrame, step: Step, inputs: Sequence[Column], *kept: str, width: int) -> DataFrame:
+    """The vector that ``step`` gives for each stretch of a block as ``result``, with its series and ``kept``.
+
+    A step that holds ``width`` numbers per row gets shorter stretches.
+    """
+    names, at_once = [*SERIES, *kept], max(_BATCHES_AT_ONCE // width, 1)
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, begins, results in _walk(batches, step, len(SERIES)):
-            yield pa.RecordBatch.from_arrays([*batch.take(begins).columns, pa.array(results)], names)
+        for batch, begins, results in _walk(batches, step, len(names), at_once):
+            yield batch.take(begins).append_column("result", pa.array(results))
 
+    schema = f"{rows.select(*names).schema.toDDL()}, result array<double>"
+    return _arrange(rows, names, inputs).mapInArrow(summarize, schema)
+
+
+def score_candidates(rows: DataFrame, step: Step, inputs: Sequence[Column], candidates: int) -> DataFrame:
+    """Sum per series the vectors that ``step`` gives, as rows of ``candidate`` (the index) and ``total``."""
     return (
-        _arrange(rows, SERIES, inputs)
-        .mapInArrow(summarize, "symbol string, kline_level string, totals array<double>")
-        .select(*SERIES, F.posexplode("totals").alias("candidate", "total"))
+        stretch_results(rows, step, inputs, width=candidates)
+        .select(*SERIES, F.posexplode("result").alias("candidate", "total"))
         .groupBy(*SERIES, "candidate")
         .agg(F.sum("total").alias("total"))
     )

@@ -1,4 +1,4 @@
-"""Session settings that size the work. None of them changes a result."""
+"""Session settings that size the work. They change at most the rounding of doubles in a result."""
 
 import threading
 from collections.abc import Iterator, Mapping

@@ -11,12 +11,17 @@ from wickline.schemas import AMOUNTS, CANDLE_KEY
 from wickline.sources.tables import SCHEMAS, table_path
 
 
-def defined(name: str, data_dir: str) -> pa.Table:
-    """What the SQL definition of a query gives on a data folder."""
+def from_sql(sql: str, data_dir: str) -> pa.Table:
+    """What a statement gives on the tables of a data folder."""
     with duckdb.connect() as database:
         for table in SCHEMAS:
             database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{table_path(data_dir, table)}'")
-        return pa.table(database.sql(definition(name)))
+        return pa.table(database.sql(sql))
+
+
+def defined(name: str, data_dir: str) -> pa.Table:
+    """What the SQL definition of a query gives on a data folder."""
+    return from_sql(definition(name), data_dir)
 
 
 def defined_frame(name: str, data_dir: str) -> pd.DataFrame:

@@ -3,7 +3,9 @@
 import pytest
 
 from tests.builders import amount, feed, record, write_tables, zigzag
+from tests.receivers import Mailbox
 from wickline import cli
+from wickline.sinks.senders import OutageDrill
 from wickline.sources.tables import table_path
 from wickline.storage.candle_store import CandleStore
 from wickline.streaming.live import LiveJob
@@ -47,9 +49,43 @@ def test_a_table_is_loaded_merged_and_compacted(spark, run, paths, tmp_path, cap
     archive, records = paths
     run(f"load --archive {archive} --store {tmp_path}/store --periods 3,5,2")
     run(f"merge --records {records} --store {tmp_path}/store --output {tmp_path}/merge --periods 3,5,2")
-    run(f"compact --store {tmp_path}/store")
-    assert len(capsys.readouterr().out.split()) == 2
-    assert CandleStore(spark, f"{tmp_path}/store").read().where("macd IS NOT NULL").count() == 41 - 6
+    run(f"compact --store {tmp_path}/store --output {tmp_path}/compacted")
+    assert spark.read.parquet(f"{tmp_path}/compacted/loads").count() == 41
+    assert CandleStore(spark, f"{tmp_path}/compacted").read().where("macd IS NOT NULL").count() == 41 - 6
+
+
+def test_the_live_jobs_own_failures_are_sent_again(run, tmp_path, monkeypatch):
+    mailbox, job = Mailbox(tmp_path), tmp_path / "job"
+    monkeypatch.setattr(cli, "HttpSender", {"flaky": OutageDrill(minutes=(36, 37)), "sound": mailbox.sender}.get)
+    records = table_path(write_tables(tmp_path / "data", kline_messages=feed(zigzag())), "kline_messages")
+    run(f"live --folder {job} --replay {records} --receiver flaky --drain")
+    run(f"redeliver --attempts {job}/deliveries --archive {job}/candles/revisions --output {tmp_path} --receiver sound")
+    assert sorted(post["body"]["key"][-12:] for post in mailbox.posts()) == ["00:36:00 UTC", "00:37:00 UTC"]
+
+
+def test_the_live_table_is_read_by_key_and_by_recency(spark, run, paths, tmp_path, capsys):
+    def read(line):
+        run(f"{line} --store {tmp_path}/job/candles --output {tmp_path}/report")
+        return spark.read.parquet(capsys.readouterr().out.strip())
+
+    archive, records = paths
+    run(f"live --folder {tmp_path}/job --replay {records} --warm-start {archive} --dry-run --drain")
+    asked = [{"request_id": 1, "candle_key": "AAA;2024-01-01 00:37:00 UTC", "kline_level": "1m"}, {"request_id": 2}]
+    requests = table_path(write_tables(tmp_path / "asked", lookup_requests=asked), "lookup_requests")
+    assert read(f"lookup --requests {requests}").select("request_id", "close").collect() == [(1, 99)]
+    assert sorted(row.n for row in read("read newest --symbol AAA").collect()) == list(range(17, 42))
+    assert sorted(row.n for row in read("read macd-lines").collect()) == list(range(33, 42))
+    assert read("read all --symbol AA").count() == 0
+
+
+def test_consumer_settings_reach_the_broker_source(run, tmp_path, monkeypatch):
+    def read_broker(spark, *arguments):
+        raise LookupError(*arguments)
+
+    monkeypatch.setattr(cli, "read_broker", read_broker)
+    with pytest.raises(LookupError) as call:
+        run(f"live --folder {tmp_path} --brokers b:1 --topics a --kafka-option kafka.group.id=x=y --dry-run")
+    assert call.value.args == ("b:1", ["a"], {"kafka.group.id": "x=y"})
 
 
 @pytest.mark.parametrize(
@@ -69,7 +105,7 @@ def test_the_other_commands_write_their_tables(spark, run, odd_dir, tmp_path, li
     source = f"--replay {table_path(odd_dir, 'kline_messages')} --drain"
     for line in lines:
         run(line.format(out=tmp_path, data=odd_dir, feed=source, **inputs))
-    assert spark.read.parquet(f"{tmp_path}/{written}/*/part-*").count() > 0
+    assert spark.read.parquet(f"{tmp_path}/{written}").count() > 0
 
 
 def test_a_query_is_shown(run, paths, tmp_path, capsys):

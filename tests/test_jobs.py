@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.dataset as ds
 import pyarrow.parquet as pq
 
-from tests.builders import amount, candle, feed, frame, zigzag
+from tests.builders import MINUTE, START, amount, candle, feed, frame, zigzag
 from tests.comparing import assert_same_rows, defined_frame
 from wickline.jobs import backfill, migration, upkeep
 from wickline.operators.indicators import indicator_table
@@ -14,12 +14,11 @@ from wickline.plans.feed import signal_backfill
 from wickline.plans.signals import signal_payload
 from wickline.schemas import CANDLE_KEY, CANDLE_VALUES
 from wickline.storage.candle_store import CandleStore, without_indicators
-from wickline.storage.table import Table
+from wickline.storage.outputs import published
 
 
 def current_folder(spark, path) -> Path:
-    [folder] = Table(spark, path, "unread string").paths()
-    return Path(folder)
+    return Path(published(spark, path))
 
 
 def stored(spark, path) -> list[dict]:
@@ -57,13 +56,24 @@ def test_payloads_read_back_as_the_unrounded_signals(spark, odd_dir):
 
 def test_merging_the_same_candles_again_changes_nothing(spark, tmp_path):
     store = CandleStore(spark, tmp_path)
-    store.replace(without_indicators(frame(spark, [candle(1), candle(2, seq=99, high=None), candle(3)])))
+    store.add(without_indicators(frame(spark, [candle(1), candle(2, seq=99, high=None), candle(3)])))
     incoming = frame(spark, [candle(2), candle(3), candle(4)])
     actions = [dict(upkeep.merge_candles(store, incoming).select("seq", "action").collect()) for _ in range(2)]
     assert actions == [{2: "updated", 3: "unchanged", 4: "inserted"}, dict.fromkeys([2, 3, 4], "unchanged")]
     assert_same_rows(store.candles().toArrow(), frame(spark, [candle(n) for n in range(1, 5)]).toArrow())
 
 
+def test_a_change_reads_only_its_dates_and_series(spark, tmp_path, capsys):
+    store, yesterday = CandleStore(spark, tmp_path), candle(1, start_time=START - MINUTE)
+    store.add(without_indicators(frame(spark, [yesterday, candle(1), candle(1, symbol="BBB")])))
+    change = frame(spark, [candle(2)])
+    touched = store.read(near=change, series_of=change)
+    assert touched.select("symbol", "start_time").collect() == [("AAA", START)]
+    assert all("date=2024-01-01" in file for file in touched.inputFiles())
+    touched.explain("formatted")
+    assert "EqualTo(symbol,AAA)" in capsys.readouterr().out
+
+
 def test_refreshes_rewrite_only_from_the_change_and_end_with_the_bits_of_a_full_build(spark, tmp_path):
     store, candles = CandleStore(spark, tmp_path), zigzag(80)
     upkeep.load_store(store, frame(spark, candles[:19] + candles[20:60]))

@@ -1,4 +1,4 @@
-"""Tables of parts, and scratch space."""
+"""Stored tables, batch outputs and scratch space."""
 
 from functools import partial
 from types import SimpleNamespace
@@ -6,8 +6,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
+from wickline.functions.times import DAY
 from wickline.operators.candles import last_write
-from wickline.storage import table as tables
+from wickline.storage.folders import Folder
+from wickline.storage.outputs import publish, published
 from wickline.storage.scratch import materialize, shared_root
 from wickline.storage.table import Table
 
@@ -19,7 +21,7 @@ def rows(spark, ids, value):
 
 
 def keyed(spark, path):
-    return Table(spark, path, SCHEMA, partial(last_write, key=["id"]))
+    return Table(spark, path, SCHEMA, f"id * {DAY}", partial(last_write, key=["id"]))
 
 
 def test_the_last_upsert_wins_even_with_a_null_and_earlier_reads_stay_as_they_were(spark, tmp_path):
@@ -32,32 +34,46 @@ def test_the_last_upsert_wins_even_with_a_null_and_earlier_reads_stay_as_they_we
     assert dict(earlier.collect()) == {0: 5, 1: 5}
 
 
-def test_a_batch_is_appended_once(spark, tmp_path):
-    for batch_id in (0, 3, 3):
-        Table(spark, tmp_path, SCHEMA).add(rows(spark, (0, 1), batch_id), batch_id)
-    assert sorted(row.value for row in Table(spark, tmp_path, SCHEMA).read().collect()) == [0, 3]
+def test_a_key_is_appended_once_to_a_plain_dated_dataset(spark, tmp_path):
+    for ids, value in [((0, 1), 0), ((0, 2), 3), ((0, 2), 4)]:
+        Table(spark, tmp_path, SCHEMA, f"id * {DAY}", hourly=True).add_new(rows(spark, ids, value), ["id"])
+    plain = spark.read.parquet(str(tmp_path)).selectExpr("value", "string(date)", "hour")
+    assert sorted(plain.collect()) == [(0, "1970-01-01", 0), (3, "1970-01-02", 0)]
 
 
 def test_a_write_that_fails_midway_is_never_seen(spark, tmp_path):
     table = keyed(spark, tmp_path)
     table.add(rows(spark, (0, 2), 1))
     with pytest.raises(PySparkException, match="stopped on purpose"):
-        table.replace(rows(spark, (0, 9), "if(id < 8, 2, raise_error('stopped on purpose'))"))
+        table.add(rows(spark, (0, 9), "if(id < 8, 2, raise_error('stopped on purpose'))"))
+    # This one has moved its files into place, and stopped before it could take its marker away.
+    table.add(rows(spark, (0, 2), 3))
+    (tmp_path / "_pending" / str(table.writes().groupBy().max("version").first()[0])).mkdir()
     assert dict(keyed(spark, tmp_path).read().collect()) == {0: 1, 1: 1}
-    assert dict(keyed(spark, tmp_path).replace(rows(spark, (5, 6), 3)).collect()) == {5: 3}
-    assert len(table.paths()) == 1
+    keyed(spark, tmp_path).add(rows(spark, (1, 2), 4))
+    assert dict(table.read().collect()) == {0: 1, 1: 4}
 
 
-def test_parts_are_merged_as_they_pile_up(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MERGE_WIDTH", 2)
-    table = keyed(spark, tmp_path)
+def test_a_read_makes_as_many_file_system_calls_after_many_writes_as_after_one(spark, tmp_path, monkeypatch):
+    table, entry, calls, counts = keyed(spark, tmp_path), Folder._entry, [], []
+    monkeypatch.setattr(Folder, "_entry", lambda *arguments: calls.append(1) or entry(*arguments))
     for number in range(6):
         table.add(rows(spark, (number, number + 2), number))
-    expected = {0: 0, 1: 1, 2: 2, 3: 3, 4: 4, 5: 5, 6: 5}
-    assert (len(table.paths()), dict(table.read().collect())) == (3, expected)
-    table.compact()
-    assert (len(table.paths()), dict(table.read().collect())) == (1, expected)
-    assert sorted(table.paths() + table.hidden_paths()) == sorted(map(str, tmp_path.iterdir()))
+        calls.clear()
+        latest = table.read()
+        counts.append(len(calls))
+    assert len(set(counts)) == 1
+    assert dict(latest.collect()) == {0: 0, 1: 1, 2: 2, 3: 3, 4: 4, 5: 5, 6: 5}
+    assert len(table.read(near=rows(spark, (3, 4), 0)).inputFiles()) == 2
+
+
+def test_the_newest_finished_run_is_the_output(spark, tmp_path):
+    assert published(spark, tmp_path) is None
+    for value in (1, 2):
+        publish(rows(spark, (0, 1), value), tmp_path)
+    with pytest.raises(PySparkException, match="stopped on purpose"):
+        publish(rows(spark, (0, 1), "raise_error('stopped on purpose')"), tmp_path)
+    assert spark.read.parquet(published(spark, tmp_path)).collect() == [(0, 2)]
 
 
 def test_materialized_rows_lie_in_the_shared_folder(spark):

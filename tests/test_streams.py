@@ -1,10 +1,9 @@
 """The other streams across restarts and very late messages."""
 
-from functools import partial
-
 import pytest
 
 from tests.builders import MINUTE, START, amount, candle, feed, frame, instant, record, zigzag
+from tests.restarts import forget_last_commit
 from wickline.plans.shared import drain
 from wickline.sources.replay import Inbox
 from wickline.streaming.alerts import CrossoverAlerts
@@ -15,12 +14,13 @@ YEAR = 365 * 24 * 60 * MINUTE
 
 
 def run_in_turns(spark, folder, make_job, *parts):
-    """Start a new job in the same folder for each part of the records."""
+    """Start a new job in the same folder for each part of the records. Each must repeat the batch before it."""
     inbox = Inbox(spark, f"{folder}/inbox")
     for part in parts:
         inbox.append(frame(spark, part, "kline_messages"))
         job = make_job(spark, f"{folder}/job")
         drain(job.start, inbox.stream())
+        forget_last_commit(folder / "job")
     return job
 
 
@@ -40,20 +40,21 @@ def test_a_revised_minute_replaces_its_share_of_the_half_hour(spark, tmp_path):
     assert rows.collect() == [(99, 101, 291, 30, True), (100, 101, 10, 1, False)]
 
 
-@pytest.mark.parametrize("job_type", [ClosedCandles, CandleRollup])
-def test_with_a_horizon_candles_far_behind_are_ignored(spark, tmp_path, job_type):
+@pytest.mark.parametrize(("job_type", "rows_each"), [(ClosedCandles, 1), (CandleRollup, 1), (FeedHealth, 2)])
+def test_a_message_a_year_late_counts_although_no_state_is_kept(spark, tmp_path, job_type, rows_each):
     starts = [START + YEAR, START + YEAR + 30 * MINUTE, START]
-    parts = [[record(seq, candle(1, start_time=start))] for seq, start in enumerate(starts)]
-    job = run_in_turns(spark, tmp_path, partial(job_type, horizon="2 days"), *parts)
-    assert sorted(row.start_time for row in job.table.read().collect()) == starts[:2]
+    parts = [[record(seq, candle(1, start_time=start), received_at=instant(start))] for seq, start in enumerate(starts)]
+    assert run_in_turns(spark, tmp_path, job_type, *parts).table.read().count() == 3 * rows_each
+    assert not list(tmp_path.rglob("state"))
 
 
 def test_a_minute_waits_across_a_restart_for_its_five_minute_candle(spark, tmp_path):
     for part in (feed([candle(2, close=102)]), feed([candle(1, kline_level="5m"), candle(3)], first_seq=2)):
         closed = run_in_turns(spark, tmp_path, ClosedCandles, part)
-        check = LevelCheck(spark, f"{tmp_path}/check", horizon="1 hour")
+        check = LevelCheck(spark, f"{tmp_path}/check")
         drain(check.start, closed.table.follow())
     assert [row.out_of_range for row in check.table.read().orderBy("start_time").collect()] == [True, False]
+    assert not list(tmp_path.rglob("state"))
 
 
 def test_an_alert_is_not_raised_again_for_a_resend_after_a_restart(spark, tmp_path):

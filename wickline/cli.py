@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 
 from wickline import schemas
 from wickline.functions.smoothing import DEFAULT_PERIODS, Periods
-from wickline.jobs import backfill, migration, redelivery, upkeep
+from wickline.jobs import backfill, migration, reads, recording, redelivery, upkeep
 from wickline.models import direction
 from wickline.operators.candles import last_write
 from wickline.plans.catalog import QUERIES
 from wickline.session import build_session
 from wickline.sinks.senders import HttpSender, discard
-from wickline.sources.broker import read_broker, topic_list
+from wickline.sources.broker import read_backlog, read_broker, topic_list
 from wickline.sources.replay import Inbox, replay
 from wickline.sources.tables import read_records
 from wickline.storage.candle_store import CandleStore
-from wickline.storage.table import Table
+from wickline.storage.outputs import publish, published
 from wickline.streaming import runner
 from wickline.streaming.alerts import CrossoverAlerts, DirectionScores
 from wickline.streaming.candle_events import CandleRollup, ClosedCandles, LevelCheck
@@ -29,14 +29,16 @@ Arguments = argparse.Namespace
 
 _CANDLE_STREAMS = {"closed": ClosedCandles, "rollup": CandleRollup}
 _WATCHERS = {"alerts": CrossoverAlerts, "health": FeedHealth, "sessions": FeedSessions}
+_READS = {"all": CandleStore.read, "newest": reads.newest_candles, "macd-lines": reads.newest_macd_lines}
 _BACKFILLS = {
     "indicators": backfill.backfill_indicators,
     "signals": backfill.backfill_signals,
     "cells": migration.export_cells,
 }
 _PATHS = {
-    "archive": "Parquet log of candle writes",
-    "attempts": "Parquet log of posts to the receiver",
+    "archive": "Parquet log of candle writes, such as a live job's candles/revisions",
+    "attempts": "Parquet log of posts to the receiver, such as a live job's deliveries",
+    "brokers": "Kafka bootstrap servers",
     "cells": "Parquet dump of the wide-column store",
     "closed": "folder of a job started with 'candles closed'",
     "data": "folder that holds the input tables",
@@ -44,7 +46,8 @@ _PATHS = {
     "model": "folder of the direction model",
     "output": "folder to write to",
     "records": "Parquet feed records",
-    "store": "folder of the candle table",
+    "requests": "Parquet lookup requests",
+    "store": "folder of the candle table, such as a live job's candles",
     "subscriptions": "Parquet list of topics and whether each is enabled",
 }
 
@@ -55,7 +58,7 @@ def _archive(spark: SparkSession, path: str) -> DataFrame:
 
 def _feed(spark: SparkSession, arguments: Arguments) -> DataFrame:
     if arguments.brokers:
-        return read_broker(spark, arguments.brokers, arguments.topics)
+        return read_broker(spark, arguments.brokers, arguments.topics, dict(arguments.kafka_option))
     if arguments.inbox:
         records = Inbox(spark, arguments.inbox).stream()
     else:
@@ -80,9 +83,16 @@ def _land(spark: SparkSession, arguments: Arguments) -> None:
     job.start(_feed(spark, arguments), arguments.trigger).awaitTermination()
 
 
+def _record(spark: SparkSession, arguments: Arguments) -> None:
+    """Merge what is on the broker's topics into one recording to replay."""
+    consumed = read_backlog(spark, arguments.brokers, arguments.topics, dict(arguments.kafka_option))
+    recording.merge_partitions(consumed, arguments.output)
+    print(published(spark, f"{arguments.output}/recording"))
+
+
 def _candles(spark: SparkSession, arguments: Arguments) -> None:
     """Follow the feed for each candle's first close, or for 30-minute roll-ups."""
-    job = _CANDLE_STREAMS[arguments.what](spark, arguments.folder, horizon=arguments.horizon)
+    job = _CANDLE_STREAMS[arguments.what](spark, arguments.folder)
     job.start(_feed(spark, arguments), arguments.trigger).awaitTermination()
 
 
@@ -95,7 +105,7 @@ def _watch(spark: SparkSession, arguments: Arguments) -> None:
 def _check_levels(spark: SparkSession, arguments: Arguments) -> None:
     """Follow the closed candles and flag minutes outside the range of their five-minute candle."""
     closed = ClosedCandles(spark, arguments.closed).table.follow()
-    LevelCheck(spark, arguments.folder, arguments.horizon).start(closed, arguments.trigger).awaitTermination()
+    LevelCheck(spark, arguments.folder).start(closed, arguments.trigger).awaitTermination()
 
 
 def _train(spark: SparkSession, arguments: Arguments) -> None:
@@ -143,10 +153,20 @@ def _repair(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _compact(spark: SparkSession, arguments: Arguments) -> None:
-    """Rewrite a candle table as one part, and print the folders that it no longer needs."""
-    store = CandleStore(spark, arguments.store)
-    store.compact()
-    print(*store.hidden_paths(), sep="\n")
+    """Copy a candle table to a new folder, with only the current version of each candle."""
+    CandleStore(spark, arguments.output).add(CandleStore(spark, arguments.store).read())
+
+
+def _read(spark: SparkSession, arguments: Arguments) -> None:
+    """Read all candles of a table, or each series' newest candles or MACD lines."""
+    rows = _READS[arguments.what](CandleStore(spark, arguments.store))
+    _report(rows if arguments.symbol is None else rows.where(F.col("symbol") == arguments.symbol), arguments.output)
+
+
+def _lookup(spark: SparkSession, arguments: Arguments) -> None:
+    """Fetch the candles of a table that requests name by key."""
+    requests = spark.read.schema(schemas.REQUEST_SCHEMA).parquet(arguments.requests)
+    _report(reads.by_key(CandleStore(spark, arguments.store), requests), arguments.output)
 
 
 def _redeliver(spark: SparkSession, arguments: Arguments) -> None:
@@ -164,9 +184,8 @@ def _report(rows: DataFrame, output: str | None) -> None:
     if output is None:
         rows.show(truncate=False)
         return
-    table = Table(rows.sparkSession, output, rows.schema)
-    table.replace(rows)
-    print(*table.paths())
+    publish(rows, output)
+    print(published(rows.sparkSession, output))
 
 
 def _add_trigger(parser: argparse.ArgumentParser) -> None:
@@ -181,12 +200,28 @@ def _add_trigger(parser: argparse.ArgumentParser) -> None:
     parser.set_defaults(trigger=runner.LIVE)
 
 
+def _add_topics(parser: argparse.ArgumentParser) -> None:
+    def option(text: str) -> tuple[str, str]:
+        name, value = text.split("=", 1)
+        return name, value
+
+    parser.add_argument("--topics", nargs="+", default=[], help="topics to read; files default to all")
+    parser.add_argument(
+        "--kafka-option",
+        type=option,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="an option of Spark's Kafka source, such as kafka.group.id=candles; may be repeated",
+    )
+
+
 def _add_feed(parser: argparse.ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
-    source.add_argument("--brokers", help="Kafka bootstrap servers")
+    source.add_argument("--brokers", help=_PATHS["brokers"])
     source.add_argument("--replay", help="Parquet feed records to replay")
     source.add_argument("--inbox", help="inbox folder that record files are appended to")
-    parser.add_argument("--topics", nargs="+", default=[], help="topics to read; files default to all")
+    _add_topics(parser)
     _add_trigger(parser)
 
 
@@ -203,10 +238,6 @@ def _add_periods(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--periods", type=periods, default=DEFAULT_PERIODS, help="MACD periods (default: 12,26,9)")
 
 
-def _add_horizon(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--horizon", help="forget and ignore candles this far behind the newest, as in '2 days'")
-
-
 def _add_report(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--output", help="folder to write the result to; without it the first rows are shown")
 
@@ -229,9 +260,10 @@ def build_parser() -> argparse.ArgumentParser:
     live = command(_live, "folder", _add_feed, _add_receiver, _add_periods)
     live.add_argument("--warm-start", metavar="ARCHIVE", help="on the first run, go on from these candles")
     command(_land, "folder subscriptions", _add_feed)
-    command(_candles, "folder", _add_feed, _add_horizon).add_argument("what", choices=_CANDLE_STREAMS)
+    command(_record, "brokers output", _add_topics)
+    command(_candles, "folder", _add_feed).add_argument("what", choices=_CANDLE_STREAMS)
     command(_watch, "folder", _add_feed).add_argument("what", choices=_WATCHERS)
-    command(_check_levels, "folder closed", _add_trigger, _add_horizon)
+    command(_check_levels, "folder closed", _add_trigger)
     command(_train, "archive model")
     command(_score, "folder model", _add_feed)
     command(_backfill, "records output", _add_periods).add_argument("what", choices=_BACKFILLS)
@@ -240,7 +272,11 @@ def build_parser() -> argparse.ArgumentParser:
     merge = command(_merge, "records store output", _add_periods)
     merge.add_argument("--candles-only", action="store_true", help="leave the stored indicators alone")
     command(_repair, "folder", _add_periods, _add_report)
-    command(_compact, "store")
+    command(_compact, "store output")
+    read = command(_read, "store", _add_report)
+    read.add_argument("what", choices=_READS)
+    read.add_argument("--symbol", help="read only this symbol")
+    command(_lookup, "store requests", _add_report)
     command(_redeliver, "attempts archive output", _add_receiver)
 
     query = command(_query, "data", _add_report)

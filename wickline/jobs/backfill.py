@@ -11,8 +11,8 @@ from wickline.operators.frames import HISTORY_SLOTS, history_depth, history_of,
 from wickline.operators.indicators import INDICATOR_INPUTS, compute, with_indicators, with_prior_state
 from wickline.operators.signals import payload, select_signals
 from wickline.schemas import CANDLE_KEY, CANDLE_VALUES, INDICATORS
+from wickline.storage.outputs import publish
 from wickline.storage.scratch import materialize
-from wickline.storage.table import publish
 
 
 def validated_candles(records: DataFrame, output: str) -> DataFrame:

@@ -6,8 +6,8 @@ from wickline.functions.smoothing import DEFAULT_PERIODS, Periods
 from wickline.jobs.backfill import validated_candles
 from wickline.operators import cells
 from wickline.schemas import CANDLE_KEY
+from wickline.storage.outputs import publish
 from wickline.storage.scratch import materialize
-from wickline.storage.table import publish
 
 
 def import_cells(store_cells: DataFrame, output: str) -> DataFrame:

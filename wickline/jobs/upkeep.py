@@ -16,9 +16,15 @@ from wickline.storage.candle_store import CandleStore, without_indicators
 from wickline.storage.scratch import materialize
 
 
-def load_store(store: CandleStore, candles: DataFrame, periods: Periods = DEFAULT_PERIODS) -> DataFrame:
-    """Make ``candles`` and their indicators the whole content of the store, and read it back."""
-    return store.replace(compute(candles.select(*CANDLE_COLUMNS), periods))
+def load_store(store: CandleStore, candles: DataFrame, periods: Periods = DEFAULT_PERIODS) -> None:
+    """Write whole series of candles to the store, with their indicators."""
+    store.add(compute(candles.select(*CANDLE_COLUMNS), periods))
+
+
+def _changes(store: CandleStore, incoming: DataFrame) -> DataFrame:
+    """The incoming candles with their ``action``, found by reading only their dates and series."""
+    incoming = materialize(incoming, "incoming")
+    return materialize(classify_changes(store.read(near=incoming, series_of=incoming), incoming), "changes")
 
 
 def merge_candles(store: CandleStore, incoming: DataFrame) -> DataFrame:
@@ -26,7 +32,7 @@ def merge_candles(store: CandleStore, incoming: DataFrame) -> DataFrame:
 
     Stored indicators stay as they are; ``refresh_indicators`` merges and keeps those right as well.
     """
-    changes = materialize(classify_changes(store.read(), incoming), "changes")
+    changes = _changes(store, incoming)
     store.add(without_indicators(changes.where("action != 'unchanged'")))
     return changes
 
@@ -34,8 +40,8 @@ def merge_candles(store: CandleStore, incoming: DataFrame) -> DataFrame:
 def _recompute_from(stored: DataFrame, changed: DataFrame, points: DataFrame, periods: Periods) -> DataFrame:
     """The candles from each series' ``point`` on, with ``changed`` candles merged in and fresh indicators.
 
-    The averages resume from what is stored a few candles before the point, so the cost follows the size of
-    the change and not the length of the series. A series without stored averages there starts over.
+    ``stored`` holds these series only. The averages resume from what is stored a few candles before the point,
+    and nothing earlier is computed again. A series without stored averages there starts over.
     """
     versions = stored.selectExpr(*CANDLE_COLUMNS, "0 AS version")
     versions = versions.union(changed.selectExpr(*CANDLE_COLUMNS, "1 AS version"))
@@ -52,8 +58,8 @@ def _recompute_from(stored: DataFrame, changed: DataFrame, points: DataFrame, pe
     recent = blocks.join(versions, materialize(starts, "starts")).where("start_time >= resume.start_time")
     tails = materialize(last_write(recent, "version", [*CANDLE_KEY, "point", "resume"]), "tails")
     resume = F.expr("array(double(resume.count), resume.fast, resume.slow, resume.signal)")
-    rows = owned(with_prior_state(tails, periods, resume=resume))
-    return with_indicators(rows.where("start_time >= point"), periods)
+    rows = owned(with_prior_state(tails, periods, resume=resume)).where("start_time >= point")
+    return materialize(with_indicators(rows, periods).select(*stored.columns), "rewritten")
 
 
 def _first_start(rows: DataFrame) -> DataFrame:
@@ -65,9 +71,10 @@ def refresh_indicators(store: CandleStore, incoming: DataFrame, periods: Periods
 
     Returns the rewritten rows as stored, and whether each candle ``was_stored`` before.
     """
-    stored = store.read()
-    changed = materialize(classify_changes(stored, incoming).where("action != 'unchanged'"), "changes")
-    rewritten = store.add(_recompute_from(stored, changed, _first_start(changed), periods))
+    changed = _changes(store, incoming).where("action != 'unchanged'")
+    stored = materialize(store.read(series_of=changed), "touched")
+    rewritten = _recompute_from(stored, changed, _first_start(changed), periods)
+    store.add(rewritten)
     return (
         rewritten.join(changed.select(*CANDLE_KEY, "action"), CANDLE_KEY, "left")
         .withColumn("was_stored", F.expr("action IS DISTINCT FROM 'inserted'"))
@@ -80,9 +87,10 @@ def repair_late(store: CandleStore, revisions: DataFrame, periods: Periods = DEF
 
     The live job stores a late message's candle but leaves all indicators alone. ``revisions`` is its log.
     """
-    live = store.read()
-    late = revisions.where("late").groupBy(*CANDLE_KEY).agg(F.count("*").alias("late_messages"))
-    repaired = store.add(_recompute_from(live, live.limit(0), _first_start(late), periods))
+    late = materialize(revisions.where("late").groupBy(*CANDLE_KEY).agg(F.count("*").alias("late_messages")), "late")
+    live = materialize(store.read(series_of=late), "touched")
+    repaired = _recompute_from(live, live.limit(0), _first_start(late), periods)
+    store.add(repaired)
     return (
         repaired.join(live.selectExpr(*CANDLE_KEY, "rsi AS live_rsi", "macd AS live_macd"), CANDLE_KEY)
         .join(late, CANDLE_KEY, "left")

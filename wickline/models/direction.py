@@ -14,8 +14,8 @@ from wickline.functions.times import MINUTE
 from wickline.operators.blocks import Blocks
 from wickline.operators.indicators import INDICATOR_INPUTS, compute
 from wickline.schemas import CANDLE_KEY
+from wickline.storage.outputs import publish, published
 from wickline.storage.scratch import materialize
-from wickline.storage.table import Table
 
 LEVEL = "1m"
 
@@ -79,15 +79,15 @@ class DirectionModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "DirectionModel":
         """The model last saved at ``path``."""
-        weights = dict(Table(spark, path, _WEIGHT_SCHEMA).read().collect())
-        if not weights:
+        folder = published(spark, path)
+        if folder is None:
             raise FileNotFoundError(f"no direction model is saved at {path}")
-        return cls(weights)
+        return cls(dict(spark.read.schema(_WEIGHT_SCHEMA).parquet(folder).collect()))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the weights as a small table, in place of any earlier model."""
         weights = pa.table({"feature": list(self.weights), "weight": list(self.weights.values())})
-        Table(spark, path, _WEIGHT_SCHEMA).replace(spark.createDataFrame(weights).coalesce(1))
+        publish(spark.createDataFrame(weights).coalesce(1), path)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the ``probability`` of a rise to batch or streaming rows with features."""

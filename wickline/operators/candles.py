@@ -54,18 +54,22 @@ def previous_keys(requests: DataFrame) -> DataFrame:
     return parts.select("request_id", "symbol", "start_time", earlier.alias("previous_key"))
 
 
-def lookup(candles: DataFrame, requests: DataFrame) -> DataFrame:
-    """Answer each request that names a stored candle with the columns in ``wanted`` (all if it is empty).
+def requested(candles: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each distinct request that names a candle, with all columns of that candle.
 
     Readers crowd on a few recent candles, so the requests for a hot candle are spread over many tasks.
     """
     asked = with_key_parts(requests).select("request_id", *CANDLE_KEY, "wanted").dropna(subset=CANDLE_KEY).distinct()
+    return Blocks.plan(asked, CANDLE_KEY, "request_id").join(asked, candles)
+
+
+def lookup(candles: DataFrame, requests: DataFrame) -> DataFrame:
+    """Answer each request that names a stored candle with the columns in ``wanted`` (all if it is empty)."""
     chosen = [
         f"if(wanted IS NULL OR size(wanted) = 0 OR array_contains(wanted, '{name}'), {name}, NULL) AS {name}"
         for name in [*AMOUNTS, "closed"]
     ]
-    answers = Blocks.plan(asked, CANDLE_KEY, "request_id").join(asked, candles)
-    return answers.selectExpr("request_id", *CANDLE_KEY, *chosen)
+    return requested(candles, requests).selectExpr("request_id", *CANDLE_KEY, *chosen)
 
 
 def classify_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from wickline.operators.indicators import INDICATOR_INPUTS
 from wickline.operators.revisions import live_indicators
 from wickline.plans.shared import distinct_revisions, feed_records, feed_revisions
 from wickline.schemas import CANDLE_KEY, INDICATORS
+from wickline.storage.outputs import publish
 from wickline.storage.scratch import fresh_folder
-from wickline.storage.table import publish
 
 
 def kline_parse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,8 @@ from wickline.operators import frames, indicators, resample
 from wickline.operators.candles import newest
 from wickline.plans.shared import stored_candles, stored_indicators
 from wickline.schemas import CANDLE_KEY, MACD_COLUMNS
+from wickline.storage.outputs import publish
 from wickline.storage.scratch import fresh_folder, materialize
-from wickline.storage.table import publish
 
 
 def candle_gain(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,8 @@ from wickline.models.autoregression import fit_autoregression
 from wickline.models.regimes import RegimeModel, feature_sequences
 from wickline.models.shapes import ShapeModel, unit_shapes
 from wickline.plans.shared import stored_candles
+from wickline.storage.outputs import publish
 from wickline.storage.scratch import fresh_folder
-from wickline.storage.table import publish
 
 
 def macd_period_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.functions.keys import candle_key
+from wickline.jobs import reads
 from wickline.jobs.upkeep import repair_late
 from wickline.models import direction
 from wickline.operators.signals import PAYLOAD_SCHEMA
-from wickline.plans.shared import drain, feed_stream, stored_candles, wide_feed_stream
+from wickline.plans.shared import drain, feed_stream, stored_candles
 from wickline.schemas import CANDLE_KEY, CANDLE_VALUES, INDICATORS
 from wickline.sinks.senders import OutageDrill, Sender, discard
 from wickline.sources.replay import Inbox
@@ -25,10 +26,17 @@ def _finished_live_job(spark: SparkSession, data_dir: str, sender: Sender = disc
     return job
 
 
+def _warm_live_job(spark: SparkSession, data_dir: str) -> LiveJob:
+    job = LiveJob(spark, fresh_folder(spark, "live"))
+    job.warm_start(stored_candles(spark, data_dir))
+    drain(job.start, feed_stream(spark, data_dir))
+    return job
+
+
 def kline_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records of the enabled topics, landed in dated folders."""
     job = Landing(spark, fresh_folder(spark, "landing"), read_table(spark, data_dir, "subscriptions"))
-    drain(job.start, wide_feed_stream(spark, data_dir))
+    drain(job.start, feed_stream(spark, data_dir))
     return job.read().select("seq", "topic", "value", "received_date")
 
 
@@ -70,10 +78,24 @@ def stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live job started on top of the archive's candles, so that no series warms up again."""
-    job = LiveJob(spark, fresh_folder(spark, "live"))
-    job.warm_start(stored_candles(spark, data_dir))
-    drain(job.start, feed_stream(spark, data_dir))
-    return job.revisions.read().select("seq", *CANDLE_KEY, "late", "n", "prev_closed", *INDICATORS, "is_signal")
+    revisions = _warm_live_job(spark, data_dir).revisions.read()
+    return revisions.select("seq", *CANDLE_KEY, "late", "n", "prev_closed", *INDICATORS, "is_signal")
+
+
+def live_store_reads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reads of the table that a warm-started live job keeps: by key, newest candles, and newest MACD lines."""
+    store, requests = _warm_live_job(spark, data_dir).candles, read_table(spark, data_dir, "lookup_requests")
+    values = ["open", "close", "volume", "closed", *INDICATORS]
+
+    def answers(kind: str, rows: DataFrame, request: str = "0L", recency: str = "recency") -> DataFrame:
+        labels = [f"'{kind}' AS read_kind", f"{request} AS request_id"]
+        return rows.selectExpr(*labels, *CANDLE_KEY, f"{recency} AS recency", *values)
+
+    return (
+        answers("lookup", reads.by_key(store, requests), "request_id", "int(NULL)")
+        .union(answers("newest", reads.newest_candles(store)))
+        .union(answers("macd_lines", reads.newest_macd_lines(store)))
+    )
 
 
 def late_message_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,14 +107,14 @@ def late_message_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_closed_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candle once, as it was when it first closed."""
     job = ClosedCandles(spark, fresh_folder(spark, "closed"))
-    drain(job.start, wide_feed_stream(spark, data_dir))
+    drain(job.start, feed_stream(spark, data_dir))
     return job.table.read().drop("received_at")
 
 
 def stream_candle_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """30-minute candles kept current from the live one-minute revisions."""
     job = CandleRollup(spark, fresh_folder(spark, "rollup"))
-    drain(job.start, wide_feed_stream(spark, data_dir))
+    drain(job.start, feed_stream(spark, data_dir))
     return job.table.read()
 
 
@@ -100,7 +122,7 @@ def stream_level_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live one-minute candles beside the five-minute candle that contains them."""
     closed = ClosedCandles(spark, fresh_folder(spark, "closed"))
     check = LevelCheck(spark, fresh_folder(spark, "levels"))
-    drain(closed.start, wide_feed_stream(spark, data_dir))
+    drain(closed.start, feed_stream(spark, data_dir))
     drain(check.start, closed.table.follow())
     return check.table.read()
 
@@ -125,12 +147,12 @@ def stream_direction_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's traffic and reject counts in sliding ten-minute windows."""
     job = FeedHealth(spark, fresh_folder(spark, "health"))
-    drain(job.start, wide_feed_stream(spark, data_dir))
+    drain(job.start, feed_stream(spark, data_dir))
     return job.table.read()
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's spells of activity, which end after more than 90 seconds of silence."""
     job = FeedSessions(spark, fresh_folder(spark, "sessions"))
-    drain(job.start, wide_feed_stream(spark, data_dir))
+    drain(job.start, feed_stream(spark, data_dir))
     return job.table.read()

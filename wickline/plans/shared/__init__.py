@@ -12,7 +12,7 @@ from wickline.operators.indicators import INDICATOR_INPUTS, compute
 from wickline.sources.replay import replay
 from wickline.sources.tables import read_records, read_table, table_path
 from wickline.storage.scratch import fresh_folder, materialize
-from wickline.streaming.runner import DRAIN, Trigger
+from wickline.streaming.runner import DRAIN, Streams, Trigger
 
 # The symbol that leads the market, and the default of the queries that take one.
 LEAD_SYMBOL = "ZELQOR"
@@ -48,12 +48,7 @@ def feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(spark, table_path(data_dir, "kline_messages"), fresh_folder(spark, "inbox"))
 
 
-def wide_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same in batches that grow with the cluster, for jobs that never hold a series in one task."""
-    return replay(spark, table_path(data_dir, "kline_messages"), fresh_folder(spark, "inbox"), most_files=None)
-
-
-def drain(start: Callable[[DataFrame, Trigger], StreamingQuery], stream: DataFrame) -> None:
+def drain(start: Callable[[DataFrame, Trigger], StreamingQuery | Streams], stream: DataFrame) -> None:
     """Run a streaming job until it has used up its input."""
     spark = stream.sparkSession
     # Streams never merge small partitions, and each one has a state store to commit in every batch.

@@ -11,8 +11,8 @@ from wickline.plans.shared import LEAD_SYMBOL, feed_records, stored_candles
 from wickline.schemas import CANDLE_KEY, CANDLE_VALUES, INDICATORS
 from wickline.sources.tables import read_table
 from wickline.storage.candle_store import CandleStore, without_indicators
+from wickline.storage.outputs import publish
 from wickline.storage.scratch import fresh_folder
-from wickline.storage.table import publish
 
 
 def candle_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def candle_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's table after the feed is merged in, with what the merge did to each candle."""
     output = fresh_folder(spark, "merge")
     store = CandleStore(spark, f"{output}/candles")
-    store.replace(without_indicators(stored_candles(spark, data_dir)))
+    store.add(without_indicators(stored_candles(spark, data_dir)))
     changes = upkeep.merge_candles(store, validated_candles(feed_records(spark, data_dir), output))
     merged = store.read().select(*CANDLE_KEY, *CANDLE_VALUES)
     return merged.join(changes.select(*CANDLE_KEY, "action"), CANDLE_KEY, "left").fillna("kept", "action")

@@ -38,6 +38,9 @@ AMOUNT_SCHEMA = f"{declare(PRICES, PRICE_TYPE)}, {declare(VOLUMES, VOLUME_TYPE)}
 CANDLE_SCHEMA = f"{KEY_SCHEMA}, seq bigint, end_time bigint, {AMOUNT_SCHEMA}, closed boolean"
 
 RECORD_SCHEMA = "seq bigint, topic string, msg_key string, received_at timestamp, value string"
+# Both sources of a stream give each ``seq`` once. It orders the records of one ``lane``: a broker's partition, or
+# the whole of a recording that names no lanes.
+STREAM_SCHEMA = f"{RECORD_SCHEMA}, lane int"
 CELL_SCHEMA = "put_seq bigint, row_key string, family string, qualifier string, cell_value string"
 REQUEST_SCHEMA = (
     "request_id bigint, candle_key string, kline_level string, minutes_back int, wanted array<string>"

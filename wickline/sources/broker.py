@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickline.operators.blocks import Blocks
+
 # ``seq`` packs a record's offset, the place of its topic in the list, and its partition into 63 bits.
 MAX_TOPICS = 2**10
 MAX_PARTITIONS = 2**12
@@ -41,21 +43,38 @@ def reader_options(servers: str, topics: Sequence[str]) -> dict[str, str]:
 def to_records(consumed: DataFrame, topics: Sequence[str]) -> DataFrame:
     """Kafka's rows in the record schema of a replay.
 
-    ``seq`` is unique and rises within a partition. Offsets of different partitions say nothing about
-    arrival order, so a series must stay in one partition, as it does when producers key by symbol.
+    ``seq`` is unique and rises within a partition, which ``lane`` numbers. Offsets of different partitions say
+    nothing about arrival order, so the live job compares ``seq`` only within a lane.
+    Add new topics at the end of the list.
     """
     place = F.array_position(F.lit(list(topics)), F.col("topic")) - 1
     too_many = F.raise_error(f"a topic may have at most {MAX_PARTITIONS} partitions")
     partition = F.when(F.col("partition") < MAX_PARTITIONS, F.col("partition")).otherwise(too_many)
+    lane = place * MAX_PARTITIONS + partition
     return consumed.select(
-        ((F.col("offset") * MAX_TOPICS + place) * MAX_PARTITIONS + partition).alias("seq"),
+        (F.col("offset") * MAX_TOPICS * MAX_PARTITIONS + lane).alias("seq"),
         "topic",
         F.col("key").cast("string").alias("msg_key"),
         F.col("timestamp").alias("received_at"),
         F.col("value").cast("string"),
+        lane.cast("int").alias("lane"),
     )
 
 
+def with_broker_time(records: DataFrame, partition: list[str], offset: str) -> DataFrame:
+    """Add the latest ``received_at`` of a record's partition so far. It orders partitions and swaps nothing in one."""
+    blocks = Blocks.plan(records, partition, offset)
+    timed = blocks.running(blocks.assign(records), maxima={"broker_time": F.col("received_at")}, inclusive=True)
+    return timed.select(*records.columns, "broker_time")
+
+
+def read_backlog(
+    spark: SparkSession, servers: str, topics: Sequence[str], options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Kafka's own rows for everything that is on ``topics`` now, as a batch."""
+    return spark.read.format("kafka").options(**{**reader_options(servers, topics), **(options or {})}).load()
+
+
 def read_broker(
     spark: SparkSession, servers: str, topics: Sequence[str], options: Mapping[str, str] | None = None
 ) -> DataFrame:

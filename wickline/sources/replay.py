@@ -1,74 +1,76 @@
-"""Recorded feed records as a stream, in ``seq`` order and in batches of bounded size."""
+"""Recorded feed records as a stream: each ``seq`` once, in arrival order, and in batches of bounded size."""
 
 import math
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wickline import settings
 from wickline.functions.times import SECOND
-from wickline.schemas import RECORD_SCHEMA
-from wickline.sizing import fills_cluster
+from wickline.schemas import STREAM_SCHEMA
+from wickline.sources.broker import with_broker_time
 from wickline.storage.folders import Folder
 
-# Jobs with state per series give all of a series' messages in a batch to one task, which bounds their batches.
-MAX_BATCH_FILES = 16
-
-
-def _files_per_batch(spark: SparkSession, most: int | None) -> int:
-    cores = spark.sparkContext.defaultParallelism
-    return min(cores, most or cores)
+# Jobs with state per series give all of a series' messages in a batch to one task. Batches grow with the cluster
+# until the busiest producer key has about this many records in each.
+MAX_KEY_RECORDS = 1_000_000
 
 
 class Inbox:
-    """A folder of record files that a stream takes in the order in which they were put there.
+    """A folder of record files that a stream takes in the order in which they were put there, one file per core."""
 
-    A batch takes one file per core, and at most ``most_files``; None lets batches grow with the cluster.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, most_files: int | None = MAX_BATCH_FILES) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.folder.make("ready")
-        self.files_per_batch = _files_per_batch(spark, most_files)
+        self.files_per_batch = spark.sparkContext.defaultParallelism
 
     def append(self, records: DataFrame) -> None:
-        """Make records available after those already here, cut into files by ranges of ``seq``."""
-        files = records.count() / settings.replay_file_records(self.spark)
-        batches = max(math.ceil(files / self.files_per_batch), 1)
+        """Add, in one step and after all others, the records whose ``seq`` was never here before."""
+        held = self.spark.read.schema(STREAM_SCHEMA).option("recursiveFileLookup", True).parquet(self.folder / "ready")
+        files_held = len(held.inputFiles())
+        fresh = held.limit(0).unionByName(records, allowMissingColumns=True).fillna(0, "lane")
+        if files_held:
+            first, last = records.agg(F.min("seq"), F.max("seq")).first()
+            fresh = fresh.join(held.where(F.col("seq").between(first, last)), "seq", "left_anti")
+        keys = fresh.groupBy("msg_key", "lane").count()
+        total, busiest, in_lanes = keys.selectExpr("sum(count)", "max(count)", "min(lane) < max(lane)").first()
+        if not total:
+            return
+
+        batch_records = self.files_per_batch * settings.replay_file_records(self.spark)
+        files = self.files_per_batch * math.ceil(max(total / batch_records, busiest / MAX_KEY_RECORDS))
+        ordered, order = fresh.distinct(), ["seq"]
+        if in_lanes:
+            ordered, order = with_broker_time(ordered, ["lane"], "seq"), ["broker_time", "seq"]
         staged = f"staged-{uuid.uuid4().hex}"
-        # Copies of one record would all fall into one file, however many there are.
-        ranged = records.distinct().repartitionByRange(batches * self.files_per_batch, "seq")
+        ranged = ordered.repartitionByRange(files, *order).select(*held.columns)
         ranged.write.option("maxRecordsPerFile", 0).parquet(self.folder / staged)
+        self._release(staged, time.time_ns() // 1_000_000 + files_held * SECOND)
 
-        # Spark's file source takes files by modification time, which parallel writers leave in any order.
+    def _release(self, staged: str, first_ms: int) -> None:
+        """Spark's file source takes files by modification time, which parallel writers leave in any order."""
         names = [name for name in self.folder.names(staged) if name.startswith("part-")]
         names.sort(key=lambda name: int(name.split("-")[1]))
-        now = time.time_ns() // 1_000_000
-        for number, name in enumerate(names, len(self.folder.names("ready"))):
-            self.folder.publish(f"{staged}/{name}", f"ready/{number:012d}.parquet", now + number * SECOND)
+        times = range(first_ms, first_ms + len(names) * SECOND, SECOND)
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(self.folder.stamp, [f"{staged}/{name}" for name in names], times))
+        self.folder.move(staged, f"ready/{staged}")
 
     def stream(self) -> DataFrame:
         """All records here, now and later."""
-        reader = self.spark.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(self.folder / "ready")
+        reader = self.spark.readStream.schema(STREAM_SCHEMA).option("maxFilesPerTrigger", self.files_per_batch)
+        return reader.option("recursiveFileLookup", True).parquet(self.folder / "ready")
 
 
-def replay(spark: SparkSession, path: str, inbox_path: str, most_files: int | None = MAX_BATCH_FILES) -> DataFrame:
-    """Stream the Parquet records at ``path``, which may be in any order.
+def replay(spark: SparkSession, path: str, inbox_path: str) -> DataFrame:
+    """Stream the Parquet records at ``path``, which may be in any order, through an inbox.
 
-    A recording that fits one batch is read where it lies. A larger one is first sorted into an inbox.
+    Every call adds what the recording has gained since the last one, so a restarted job goes on with that.
     """
-    records = spark.read.schema(RECORD_SCHEMA).parquet(path)
-    if records.count() > _files_per_batch(spark, most_files) * settings.replay_file_records(spark):
-        inbox = Inbox(spark, inbox_path, most_files)
-        if not inbox.folder.has("filled"):
-            inbox.append(records)
-            inbox.folder.make("filled")
-        return inbox.stream()
-
-    # The file source takes a single file only in the form of a pattern.
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    stream = spark.readStream.schema(RECORD_SCHEMA).parquet(f"{parent}{slash}{{{name}}}")
-    return stream if fills_cluster(records) else stream.repartition(spark.sparkContext.defaultParallelism, "seq")
+    inbox = Inbox(spark, inbox_path)
+    inbox.append(spark.read.schema(STREAM_SCHEMA).parquet(path))
+    return inbox.stream()

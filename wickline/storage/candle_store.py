@@ -1,10 +1,11 @@
 """The stored candle table: one row per candle, with the indicators written for it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wickline.operators.candles import newest_values
-from wickline.operators.frames import history_rows
+from wickline.operators.frames import history_rows, series_blocks
 from wickline.schemas import (
     CANDLE_COLUMNS,
     CANDLE_KEY,
@@ -12,14 +13,19 @@ from wickline.schemas import (
     CANDLE_VALUES,
     INDICATORS,
     PRIOR_AVERAGES,
+    SERIES,
     declare,
 )
-from wickline.storage.table import Table
+from wickline.storage.table import StreamLog, Table
 
 # These are written together, nulls included. A write whose ``n`` is null leaves all of them alone.
 DERIVED = ["n", "prev_closed", *INDICATORS, *PRIOR_AVERAGES]
 
 STORE_SCHEMA = f"{CANDLE_SCHEMA}, n bigint, prev_closed boolean, {declare(INDICATORS + PRIOR_AVERAGES, 'double')}"
+REVISION_SCHEMA = f"{STORE_SCHEMA}, version bigint, late boolean, is_signal boolean, run int"
+
+# Up to this many symbols are named in a filter, which reaches the file scan. More are joined.
+MAX_LISTED_SYMBOLS = 1_000
 
 
 def merge_writes(writes: DataFrame, order: str) -> DataFrame:
@@ -36,11 +42,30 @@ def without_indicators(candles: DataFrame) -> DataFrame:
     return candles.selectExpr(*CANDLE_COLUMNS, *blanks)
 
 
-class CandleStore(Table):
-    """The table that the live job and the maintenance jobs keep current."""
+class CandleStore:
+    """The table that the live job and the maintenance jobs keep current.
+
+    They upsert by appending, to the datasets ``revisions`` and ``loads``, both filed by the candles' dates.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, STORE_SCHEMA, merge_writes, order_by=CANDLE_KEY)
+        self.loads = Table(spark, f"{path}/loads", STORE_SCHEMA, "start_time")
+        self.revisions = StreamLog(spark, f"{path}/revisions", REVISION_SCHEMA, "start_time")
+
+    def add(self, rows: DataFrame) -> None:
+        """Upsert one row per candle, all at once."""
+        self.loads.add(rows)
+
+    def read(self, near: DataFrame | None = None, series_of: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, or its part with the dates of ``near`` and the series of ``series_of``."""
+        loads = self.loads.writes(near)
+        writes = loads.unionByName(self.revisions.read(near).select(*loads.columns))
+        if series_of is not None:
+            symbols = [row.symbol for row in series_of.select("symbol").distinct().take(MAX_LISTED_SYMBOLS + 1)]
+            if len(symbols) <= MAX_LISTED_SYMBOLS:
+                writes = writes.where(F.col("symbol").isin(symbols))
+            writes = series_blocks(writes).join(writes, series_of.select(*SERIES).distinct())
+        return merge_writes(writes, "version")
 
     def candles(self) -> DataFrame:
         """The stored candles without their indicators."""

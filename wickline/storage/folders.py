@@ -4,6 +4,8 @@ They go through Hadoop's file system layer, so every location that Spark can wri
 """
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -44,8 +46,18 @@ class Folder:
         self._files.deleteOnExit(self._entry(name))
         return self / name
 
-    def publish(self, name: str, new_name: str, modified_ms: int) -> None:
-        """Move a file within this folder and stamp it with a modification time."""
+    @contextmanager
+    def marked(self, name: str) -> Iterator[None]:
+        """Keep a new, empty folder for the length of a ``with`` block. It stays if the block fails."""
+        self.make(name)
+        yield
+        self._files.delete(self._entry(name), False)
+
+    def stamp(self, name: str, modified_ms: int) -> None:
+        """Set the modification time of a file."""
+        self._files.setTimes(self._entry(name), modified_ms, -1)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or folder within this folder."""
         if not self._files.rename(self._entry(name), self._entry(new_name)):
             raise OSError(f"could not move {self / name} to {self / new_name}")
-        self._files.setTimes(self._entry(new_name), modified_ms, -1)

@@ -1,172 +1,108 @@
-"""Tables on plain files that can be added to, upserted and replaced while others read them.
+"""Stored tables: plain Parquet datasets in dated folders, which are only ever appended to.
 
-Every write goes to a folder of its own, a *part*, which counts once Spark has left its ``_SUCCESS`` marker
-there. A write that stops midway is thus never seen, and no file is changed or removed. A part is named
-after the range of write numbers that it covers, and hides the parts inside that range. A table has one
-writer at a time.
+Any Parquet reader finds their rows. No file is changed or removed, and a table has one writer at a time.
 """
 
-import math
-import re
-import uuid
+import time
 from collections.abc import Callable, Sequence
-from functools import reduce
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from wickline.functions.times import HOUR, LAST_MILLISECOND, utc_date
 from wickline.storage.folders import Folder
 
 # Reduces rows to one per key, given the name of the column that tells later writes from earlier ones.
 Merge = Callable[[DataFrame, str], DataFrame]
 
-# So many parts of like size are merged into one, which keeps the number of parts per read small. Merging
-# stops at the top tier, so that it never holds a stream up for long.
-MERGE_WIDTH = 16
-TOP_TIER = 3
+_PENDING = "_pending"
 
-_PART_NAME = re.compile(r"(\d+)-(\d+)-[0-9a-f]+")
 
-
-class Part(NamedTuple):
-    """A finished folder that holds the writes ``first`` to ``last``."""
-
-    first: int
-    last: int
-    name: str
-
-    @property
-    def tier(self) -> int:
-        """How many merges it takes to cover this many writes."""
-        return int(math.log2(self.last - self.first + 1) // math.log2(MERGE_WIDTH))
+def _calendar(millis: str) -> dict[str, Column]:
+    """The UTC date and hour of a time. A null time, or one outside the calendar, is filed at its nearer end."""
+    moment = f"least(greatest({millis}, 0), {LAST_MILLISECOND})"
+    return {"date": utc_date(F.expr(f"timestamp_millis({moment})")), "hour": F.expr(f"{moment} div {HOUR} % 24")}
 
 
 class Table:
-    """Rows with a declared schema. With ``merge`` the table is keyed; without it, it is a log."""
+    """Rows filed under the date, and if ``hourly`` the hour, of ``millis``, an expression that is fixed for a key.
+
+    Every write stamps its rows with a ``version`` from the writer's clock. With ``merge`` the table is keyed, and
+    reading it reduces the versions of a key. A marker hides a write from ``read`` until it has finished.
+    """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        merge: Merge | None = None,
-        order_by: Sequence[str] = (),
-        file_format: str = "parquet",
+        self, spark: SparkSession, path: str, schema: str, millis: str, merge: Merge | None = None, hourly: bool = False
     ) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = StructType.fromDDL(schema)
         self.merge = merge
-        self.order_by = order_by
-        self.file_format = file_format
-        # What this writer knows to be current, which spares a stream one listing per batch.
-        self._written: list[Part] | None = None
-
-    def paths(self) -> list[str]:
-        """The folders that make up the table now, oldest first."""
-        return [self.folder / part.name for part in self._list_parts()]
-
-    def hidden_paths(self) -> list[str]:
-        """Replaced and abandoned folders, which housekeeping may remove while no read or write is running."""
-        current = set(self._list_parts())
-        newest = max((part.last for part in current), default=-1)
-        hidden = [part for part in self._named_parts() if part not in current and part.last <= newest]
-        return [self.folder / part.name for part in hidden]
-
-    def read(self) -> DataFrame:
-        """The table as it is now; later writes do not change the returned frame."""
-        return self._read(self._list_parts())
-
-    def read_as_writer(self) -> DataFrame:
-        """The same for the table's writer, who knows the parts without listing the folder again."""
-        return self._read(self._known_parts())
+        self._partitions = {name: value for name, value in _calendar(millis).items() if hourly or name == "date"}
+        self._stored_schema = f"{schema}, version bigint"
+
+    def writes(self, near: DataFrame | None = None) -> DataFrame:
+        """The rows of all finished writes. With ``near``, only the folders that its rows belong in are opened."""
+        names = [""] if near is None else self._folders_of(near)
+        unfinished = self.folder.names(_PENDING)
+        paths = [self.folder / name for name in names if self.folder.has(name)]
+        rows = self.spark.read.schema(self._stored_schema).parquet(*paths)
+        unfinished += self.folder.names(_PENDING)
+        return rows.where(~F.col("version").isin([*map(int, unfinished)])).select(*self.schema.names, "version")
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The table, or its part ``near`` some rows, as it is now; later writes do not change the returned frame."""
+        rows = self.writes(near)
+        return (self.merge(rows, "version") if self.merge else rows).drop("version")
 
     def follow(self) -> DataFrame:
-        """A log as a stream. The rows of a write that had to be repeated may come twice."""
+        """The written rows as a stream. Those of a write that had to be repeated may come twice."""
         self.folder.make("")
-        reader = self.spark.readStream.schema(self.schema).format(self.file_format)
-        return reader.option("recursiveFileLookup", True).load(self.folder.path)
-
-    def read_once(self) -> DataFrame:
-        """A table of one part as a stream that gives all of it in its first batch."""
-        [path] = self.paths()
-        return self.spark.readStream.schema(self.schema).format(self.file_format).load(path)
-
-    def holds(self, batch_id: int) -> bool:
-        """Whether the stream that owns the table has already written this batch."""
-        return batch_id < self._next_number()
-
-    def add(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Append to a log, or upsert one row per key into a keyed table, and return what was written.
-
-        A stream that owns the table passes its ``batch_id``; a batch that is already in is then skipped.
-        """
-        number = self._next_number() if batch_id is None else batch_id
-        if self.holds(number):
-            return self._read([])
-        part = self._write(rows, number, number)
-        while self.merge and self._crowded():
-            self._rewrite(self._written[-MERGE_WIDTH:])
-        return self._read([part])
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table in one step, and return them read back."""
-        return self._read([self._write(rows, 0, self._next_number())])
-
-    def compact(self) -> None:
-        """Rewrite the table as a single part, which is read without a shuffle."""
-        self._written = self._list_parts()
-        if len(self._written) > 1:
-            self._rewrite(self._written)
-
-    def _named_parts(self) -> list[Part]:
-        matches = filter(None, map(_PART_NAME.fullmatch, self.folder.names()))
-        return [Part(int(match[1]), int(match[2]), match[0]) for match in matches]
-
-    def _list_parts(self) -> list[Part]:
-        parts: list[Part] = []
-        for part in sorted(self._named_parts(), key=lambda part: (part.first, -part.last)):
-            if (not parts or part.first > parts[-1].last) and self.folder.has(f"{part.name}/_SUCCESS"):
-                parts.append(part)
-        return parts
-
-    def _known_parts(self) -> list[Part]:
-        if self._written is None:
-            self._written = self._list_parts()
-        return self._written
-
-    def _next_number(self) -> int:
-        parts = self._known_parts()
-        return parts[-1].last + 1 if parts else 0
-
-    def _crowded(self) -> bool:
-        # The oldest part may be a bulk load, so only ``compact`` rewrites it.
-        recent = self._written[1:][-MERGE_WIDTH:]
-        return len(recent) == MERGE_WIDTH and recent[0].tier <= recent[-1].tier < TOP_TIER
-
-    def _read(self, parts: list[Part]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema).format(self.file_format)
-        if self.merge is None or len(parts) < 2:
-            return reader.load([self.folder / part.name for part in parts])
-        numbered = [reader.load(self.folder / part.name).withColumn("_part", F.lit(part.last)) for part in parts]
-        return self.merge(reduce(DataFrame.union, numbered), "_part").select(*self.schema.names)
-
-    def _write(self, rows: DataFrame, first: int, last: int) -> Part:
-        part = Part(first, last, f"{first:010d}-{last:010d}-{uuid.uuid4().hex[:12]}")
-        rows = rows.select(*self.schema.names)
-        if self.order_by:
-            rows = rows.sortWithinPartitions(*self.order_by)
-        writer = rows.write.format(self.file_format)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(self.folder / part.name)
-        self._written = [kept for kept in self._written if kept.last < first] + [part]
-        return part
-
-    def _rewrite(self, parts: list[Part]) -> None:
-        self._write(self._read(parts), parts[0].first, parts[-1].last)
-
-
-def publish(rows: DataFrame, path: str, order_by: Sequence[str] = (), file_format: str = "parquet") -> DataFrame:
-    """Make ``rows`` the content of the table at ``path``, in place of any earlier run's, and read them back."""
-    return Table(rows.sparkSession, path, rows.schema, None, order_by, file_format).replace(rows)
+        return self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True).parquet(self.folder.path)
+
+    def add(self, rows: DataFrame) -> None:
+        """Append to a log, or upsert one row per key into a keyed table."""
+        version, order = time.time_ns(), [*self._partitions, self.schema.names[0]]
+        filed = rows.select(*self.schema.names, F.lit(version).alias("version")).withColumns(self._partitions)
+        filed = filed.hint("rebalance", *self._partitions).sortWithinPartitions(*order)
+        with self.folder.marked(f"{_PENDING}/{version}"):
+            filed.write.partitionBy(*self._partitions).mode("append").parquet(self.folder.path)
+
+    def add_new(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Append the rows whose key is not stored yet, however long ago it was. ``rows`` is read twice."""
+        self.add(rows.join(self.writes(near=rows), list(key), "left_anti"))
+
+    def _folders_of(self, rows: DataFrame) -> list[str]:
+        touched = rows.select(*(value.cast("string").alias(name) for name, value in self._partitions.items()))
+        return ["/".join(map("=".join, row.asDict().items())) for row in touched.distinct().collect()]
+
+
+class StreamLog:
+    """What a stream appends through Spark's file sink, which counts each batch exactly once, filed by date."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, millis: str) -> None:
+        self.spark = spark
+        self.folder = Folder(spark, path)
+        self.schema = StructType.fromDDL(schema)
+        self._date = _calendar(millis)["date"].alias("date")
+        self._stored_schema = f"{schema}, date date"
+
+    def writer(self, rows: DataFrame) -> DataStreamWriter:
+        """The writer that appends a stream's rows."""
+        self.folder.make("_spark_metadata")
+        writer = rows.select(*self.schema.names, self._date).writeStream.format("parquet")
+        return writer.partitionBy("date").option("path", self.folder.path)
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The rows of all finished batches. With ``near``, only the dates that its rows belong to are read."""
+        paths = [self.folder.path] if self.folder.has("") else []
+        rows = self.spark.read.schema(self._stored_schema).parquet(*paths)
+        if paths and near is not None:
+            rows = rows.where(F.col("date").isin([row.date for row in near.select(self._date).distinct().collect()]))
+        return rows.drop("date")
+
+    def follow(self) -> DataFrame:
+        """The same as a stream."""
+        return self.spark.readStream.schema(self._stored_schema).parquet(self.folder.path).drop("date")

@@ -11,13 +11,13 @@ from wickline.operators import messages
 from wickline.operators.candles import last_write
 from wickline.operators.indicators import INDICATOR_INPUTS
 from wickline.schemas import CANDLE_KEY, KEY_SCHEMA, PRICE_TYPE
-from wickline.storage.table import Table
+from wickline.storage.table import StreamLog, Table
 from wickline.streaming import runner
-from wickline.streaming.series_state import live_revisions
+from wickline.streaming.series_state import ARRIVAL, live_revisions
 
 
 def _indicator_inputs(records: DataFrame) -> DataFrame:
-    return messages.accepted(messages.decode(records)).select("seq", *INDICATOR_INPUTS)
+    return messages.accepted(messages.decode(records), *ARRIVAL).select("seq", *INDICATOR_INPUTS, *ARRIVAL)
 
 
 class CrossoverAlerts:
@@ -27,8 +27,7 @@ class CrossoverAlerts:
         self.folder = folder
         self.periods = periods
         schema = f"{KEY_SCHEMA}, seq bigint, direction string, close {PRICE_TYPE}, rsi double, macd double"
-        # No candle is written twice, so merging parts only gathers small files.
-        self.table = Table(spark, f"{folder}/alerts", schema, merge=lambda rows, _: rows, order_by=["start_time"])
+        self.table = Table(spark, f"{folder}/alerts", schema, "start_time", hourly=True)
 
     def start(self, records: DataFrame, trigger: runner.Trigger = runner.LIVE) -> StreamingQuery:
         """Process a stream of records in ``seq`` order."""
@@ -38,18 +37,10 @@ class CrossoverAlerts:
             .withColumn("direction", side())
             .select(*self.table.schema.names)
         )
-        return runner.start_batches(crossings, self.write, f"{self.folder}/checkpoint", trigger)
+        return runner.start_batches(crossings, self._write, f"{self.folder}/checkpoint", trigger)
 
-    def write(self, crossings: DataFrame, batch_id: int) -> None:
-        """Append each candle's first crossing unless it has an alert; only recent alerts are read to tell."""
-        crossings.persist()
-        try:
-            oldest = crossings.agg(F.min("start_time")).first()[0]
-            if oldest is not None:
-                raised = self.table.read_as_writer().where(F.col("start_time") >= oldest)
-                self.table.add(last_write(crossings, "~seq").join(raised, CANDLE_KEY, "left_anti"), batch_id)
-        finally:
-            crossings.unpersist()
+    def _write(self, crossings: DataFrame, _: int) -> None:
+        self.table.add_new(last_write(crossings, "~seq"), CANDLE_KEY)
 
 
 class DirectionScores:
@@ -59,11 +50,11 @@ class DirectionScores:
         self.folder = folder
         self.model = direction.DirectionModel.load(spark, model_path)
         schema = "seq bigint, symbol string, start_time bigint, gain double, probability double"
-        self.table = Table(spark, f"{folder}/scores", schema)
+        self.table = StreamLog(spark, f"{folder}/scores", schema, "start_time")
 
     def start(self, records: DataFrame, trigger: runner.Trigger = runner.LIVE) -> StreamingQuery:
         """Process a stream of records in ``seq`` order."""
         minutes = _indicator_inputs(records).where(F.col("kline_level") == direction.LEVEL)
         signals = live_revisions(minutes).where("is_signal AND closed").withColumn("gain", gain())
-        rows = self.model.score(direction.with_features(signals)).select(*self.table.schema.names)
-        return runner.start_batches(rows, runner.into(self.table), f"{self.folder}/checkpoint", trigger)
+        rows = self.model.score(direction.with_features(signals))
+        return runner.start(rows, self.table.writer(rows), f"{self.folder}/checkpoint", trigger)

@@ -1,9 +1,8 @@
 """Streams of whole candles: each first close, half-hour roll-ups, and minutes against their five minutes.
 
-All are aggregates and joins on fine keys: a busy symbol is combined before the shuffle and spread over all
-tasks after it. By default a message counts however late it comes, which takes one small RocksDB entry per
-candle or half hour for good. A ``horizon`` such as ``"2 days"`` bounds that state instead, and ignores
-candles that lie further than that behind the newest one seen.
+None of them keeps state in the stream. A batch is set against the stored hours that it touches, so a message
+counts however late it comes, and the cost of a batch does not grow with the age of the job. All work is on fine
+keys: a busy symbol is combined before the shuffle and spread over all tasks after it.
 """
 
 from functools import partial
@@ -12,117 +11,88 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wickline.functions.times import MINUTE, floor_to, interval_ms
+from wickline.functions.times import MINUTE, floor_to
 from wickline.operators import messages
 from wickline.operators.candles import last_write
-from wickline.operators.resample import whole_minutes
-from wickline.schemas import AMOUNT_SCHEMA, AMOUNTS, CANDLE_KEY, KEY_SCHEMA, PRICE_TYPE, PRICES, VOLUMES, declare
+from wickline.operators.resample import resample, whole_minutes
+from wickline.schemas import AMOUNT_SCHEMA, CANDLE_KEY, CANDLE_SCHEMA, KEY_SCHEMA, PRICE_TYPE, PRICES, VOLUMES, declare
 from wickline.storage.table import Table
 from wickline.streaming import runner
 
-_TOTAL_TYPE = "decimal(38,8)"
+_CLOSED_SCHEMA = f"{KEY_SCHEMA}, seq bigint, end_time bigint, {AMOUNT_SCHEMA}, received_at timestamp"
+_COARSE_LENGTH = 5 * MINUTE
 
-
-def first_closes(revisions: DataFrame, horizon: str | None = None) -> DataFrame:
-    """Each candle's closed message with the lowest ``seq``, once, for a stream in update mode.
-
-    Update mode passes a candle on in every batch that touches it; only the batch that first saw it is kept.
-    """
-    firsts = [F.expr(f"min_by({name}, seq) AS {name}") for name in ["seq", "end_time", *AMOUNTS, "received_at"]]
-    return (
-        runner.with_clock(revisions.where("closed"), F.col("start_time") + interval_ms(), horizon)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*CANDLE_KEY, "clock")
-        .agg(*firsts, F.expr("min(batch_time) = max(batch_time) AS is_new"))
-        .where("is_new")
-    )
+_hourly_table = partial(Table, millis="start_time", hourly=True)
 
 
 class ClosedCandles:
     """Appends each candle to ``table`` at the moment it first closes, and never again."""
 
-    def __init__(self, spark: SparkSession, folder: str, horizon: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
-        self.horizon = horizon
-        schema = f"{KEY_SCHEMA}, seq bigint, end_time bigint, {AMOUNT_SCHEMA}, received_at timestamp"
-        self.table = Table(spark, f"{folder}/closed", schema)
+        self.table = _hourly_table(spark, f"{folder}/closed", _CLOSED_SCHEMA)
 
     def start(self, records: DataFrame, trigger: runner.Trigger = runner.LIVE) -> StreamingQuery:
         """Process a stream of records in ``seq`` order."""
-        rows = first_closes(messages.accepted(messages.decode(records), "received_at"), self.horizon)
-        return runner.start_batches(rows, runner.into(self.table), f"{self.folder}/checkpoint", trigger, "update")
-
-
-def roll_up(revisions: DataFrame, minutes: int, horizon: str | None = None) -> DataFrame:
-    """Candles of so many minutes from one-minute revisions, for a stream in update mode or for a batch.
+        closes = messages.accepted(messages.decode(records), "received_at").where("closed")
+        return runner.start_batches(closes, self._write, f"{self.folder}/checkpoint", trigger)
 
-    The aggregate has one slot per minute that holds its newest revision, so a revised minute is replaced
-    and never added twice.
-    """
-    revision = f"struct(seq, {', '.join(AMOUNTS)}, closed)"
-    slots = ", ".join(f"max(if(slot = {slot}, revision, NULL))" for slot in range(minutes))
-    totals = [
-        f"aggregate(parts.{name}, 0::{_TOTAL_TYPE}, (total, part) -> total::decimal(37,8) + part) AS {name}"
-        for name in VOLUMES
-    ]
-    return (
-        runner.with_clock(whole_minutes(revisions), floor_to(F.col("start_time"), minutes * MINUTE), horizon)
-        .selectExpr("symbol", "clock", f"(start_time div {MINUTE}) % {minutes} AS slot", f"{revision} AS revision")
-        .groupBy("symbol", "clock")
-        .agg(F.expr(f"array_compact(array({slots})) AS parts"))
-        .selectExpr(
-            "symbol",
-            "unix_millis(clock) AS start_time",
-            "parts[0].open AS open",
-            "element_at(parts, -1).close AS close",
-            "array_max(parts.high) AS high",
-            "array_min(parts.low) AS low",
-            *totals,
-            "bigint(size(parts)) AS minutes",
-            f"size(parts) = {minutes} AND array_min(parts.closed) AS closed",
-        )
-    )
+    def _write(self, closes: DataFrame, _: int) -> None:
+        self.table.add_new(last_write(closes, "~seq"), CANDLE_KEY)
 
 
 class CandleRollup:
-    """Keeps coarser candles current in ``table``; each batch upserts only the ones that it touched."""
+    """Keeps coarser candles current in ``table``; each batch upserts only the ones that it touched.
 
-    def __init__(self, spark: SparkSession, folder: str, minutes: int = 30, horizon: str | None = None) -> None:
+    They are summed anew from the newest stored revision of each minute, so a revised minute never counts twice.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, minutes: int = 30) -> None:
+        if not 0 < minutes < 1_000:
+            raise ValueError(f"a roll-up spans 1 to 999 minutes, not {minutes}")
         self.folder = folder
         self.minutes = minutes
-        self.horizon = horizon
-        schema = (
-            f"symbol string, start_time bigint, {declare(PRICES, PRICE_TYPE)}, {declare(VOLUMES, _TOTAL_TYPE)}, "
-            "minutes bigint, closed boolean"
-        )
-        self.table = Table(spark, f"{folder}/candles", schema, partial(last_write, key=["symbol", "start_time"]))
+        amounts = f"{declare(PRICES, PRICE_TYPE)}, {declare(VOLUMES, 'decimal(38,8)')}"
+        schema = f"symbol string, start_time bigint, {amounts}, minutes bigint, closed boolean"
+        newest = partial(last_write, key=["symbol", "start_time"])
+        self.table = _hourly_table(spark, f"{folder}/candles", schema, merge=newest)
+        self._revisions = _hourly_table(spark, f"{folder}/minutes", CANDLE_SCHEMA)
 
     def start(self, records: DataFrame, trigger: runner.Trigger = runner.LIVE) -> StreamingQuery:
         """Process a stream of records in any order."""
-        rows = roll_up(messages.accepted(messages.decode(records)), self.minutes, self.horizon)
-        return runner.start_batches(rows, runner.into(self.table), f"{self.folder}/checkpoint", trigger, "update")
+        revisions = whole_minutes(messages.accepted(messages.decode(records)))
+        return runner.start_batches(revisions, self._write, f"{self.folder}/checkpoint", trigger)
+
+    def _write(self, revisions: DataFrame, _: int) -> None:
+        self._revisions.add(last_write(revisions))
+        span = floor_to(F.col("start_time"), self.minutes * MINUTE).alias("span")
+        touched = revisions.select("symbol", span).distinct()
+        within = F.explode(F.sequence("span", F.col("span") + (self.minutes - 1) * MINUTE, F.lit(MINUTE)))
+        stored = self._revisions.read(near=touched.select("span").distinct().select(within.alias("start_time")))
+        minutes = last_write(stored.select("*", span).join(touched, ["symbol", "span"], "left_semi"))
+        self.table.add(resample(minutes, [f"{self.minutes}m"]))
 
 
-def match_levels(closed: DataFrame, apart_minutes: int = 10, horizon: str | None = None) -> DataFrame:
+def match_levels(closed: DataFrame, apart_minutes: int = 10, is_new: str = "true") -> DataFrame:
     """Pair closed one-minute candles with the five-minute candles that contain them and arrived about then.
 
     A five-minute candle, even off the grid, reaches into at most two grid spans. Joining on the span makes
-    the range condition a lookup among a handful of rows.
+    the range condition a lookup among a handful of rows. The condition ``is_new`` must hold for one of the two.
     """
-    length = 5 * MINUTE
+    length = _COARSE_LENGTH
     fine = closed.where("kline_level = '1m'").selectExpr(
-        "symbol", f"start_time div {length} AS span", "start_time", "high", "low", "received_at"
+        "symbol", f"start_time div {length} AS span", "start_time", "high", "low", "received_at", f"{is_new} AS is_new"
     )
     coarse = closed.where("kline_level = '5m'").selectExpr(
         "symbol",
         f"explode(sequence(start_time div {length}, (start_time + {length - 1}) div {length})) AS span",
         *[f"{name} AS coarse_{name}" for name in ("high", "low", "received_at")],
         "start_time AS coarse_start",
+        f"{is_new} AS coarse_is_new",
     )
-    fine, coarse = (runner.with_clock(side, F.col("span") * length, horizon).drop("span") for side in (fine, coarse))
     return (
-        fine.join(coarse, ["symbol", "clock"])
-        .where(f"start_time - coarse_start BETWEEN 0 AND {length - 1}")
+        fine.join(coarse, ["symbol", "span"])
+        .where(f"(is_new OR coarse_is_new) AND start_time - coarse_start BETWEEN 0 AND {length - 1}")
         .where(f"abs(unix_micros(received_at) - unix_micros(coarse_received_at)) <= {apart_minutes * MINUTE * 1_000}")
         .withColumn("out_of_range", F.expr("high > coarse_high OR low < coarse_low"))
     )
@@ -131,15 +101,20 @@ def match_levels(closed: DataFrame, apart_minutes: int = 10, horizon: str | None
 class LevelCheck:
     """Flags in ``table`` the minutes whose prices leave the range of their five-minute candle."""
 
-    def __init__(self, spark: SparkSession, folder: str, horizon: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
-        self.horizon = horizon
         prices = declare(["high", "low", "coarse_high", "coarse_low"], PRICE_TYPE)
         schema = f"symbol string, start_time bigint, coarse_start bigint, {prices}, out_of_range boolean"
-        merge = partial(last_write, key=["symbol", "start_time", "coarse_start"])
-        self.table = Table(spark, f"{folder}/pairs", schema, merge)
+        once = partial(last_write, key=["symbol", "start_time", "coarse_start"])
+        self.table = _hourly_table(spark, f"{folder}/pairs", schema, merge=once)
+        self._seen = _hourly_table(spark, f"{folder}/seen", f"{_CLOSED_SCHEMA}, batch bigint")
 
     def start(self, closed: DataFrame, trigger: runner.Trigger = runner.LIVE) -> StreamingQuery:
         """Process a stream of closed candles, such as ``ClosedCandles.table.follow()``."""
-        rows = match_levels(closed, horizon=self.horizon)
-        return runner.start_batches(rows, runner.into(self.table), f"{self.folder}/checkpoint", trigger)
+        candles = closed.where("kline_level IN ('1m', '5m')")
+        return runner.start_batches(candles, self._write, f"{self.folder}/checkpoint", trigger)
+
+    def _write(self, closed: DataFrame, batch_id: int) -> None:
+        self._seen.add(closed.withColumn("batch", F.lit(batch_id).cast("bigint")))
+        reach = f"explode(array(start_time - {_COARSE_LENGTH}, start_time + {_COARSE_LENGTH})) AS start_time"
+        self.table.add(match_levels(self._seen.read(near=closed.selectExpr(reach)), is_new=f"batch = {batch_id}"))

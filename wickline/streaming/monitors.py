@@ -1,6 +1,7 @@
-"""Streams about the feed itself: landing its raw records, and watching its health and its silences."""
+"""Streams about the feed itself: landing its raw records, and watching its health and its silences.
 
-from functools import partial
+None of them keeps state. The sources give each record once, and a batch that comes again replaces its own rows.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 from wickline.functions.times import utc_date
 from wickline.operators import messages
 from wickline.operators.candles import last_write
-from wickline.schemas import RECORD_SCHEMA, declare
+from wickline.schemas import STREAM_SCHEMA, declare
 from wickline.sources.broker import enabled_topics
 from wickline.storage.folders import Folder
 from wickline.storage.table import Table
 from wickline.streaming import runner
 
 _MICROS = 1_000_000
+_COUNTS = ["records", "valid", *messages.REJECT_REASONS, "value_bytes"]
 
 
 class Landing:
@@ -29,14 +31,14 @@ class Landing:
     def start(self, records: DataFrame, trigger: runner.Trigger = runner.LIVE) -> StreamingQuery:
         """Process a stream of records; Spark's file sink makes each batch count exactly once."""
         self.folder.make("records")
-        subscribed = runner.without_repeats(records.join(self.topics, "topic", "left_semi"))
+        subscribed = records.join(self.topics, "topic", "left_semi")
         rows = subscribed.withColumn("received_date", utc_date("received_at"))
         writer = rows.writeStream.format("parquet").partitionBy("received_date").option("path", self.folder / "records")
         return runner.start(rows, writer, self.folder / "checkpoint", trigger)
 
     def read(self) -> DataFrame:
         """The landed records."""
-        return self.spark.read.schema(f"{RECORD_SCHEMA}, received_date date").parquet(self.folder / "records")
+        return self.spark.read.schema(f"{STREAM_SCHEMA}, received_date date").parquet(self.folder / "records")
 
 
 def window_counts(verdicts: DataFrame, length: str, slide: str) -> DataFrame:
@@ -53,27 +55,32 @@ def window_counts(verdicts: DataFrame, length: str, slide: str) -> DataFrame:
     )
 
 
+def _summed_over_batches(counts: DataFrame, order: str) -> DataFrame:
+    once = last_write(counts, order, ["topic", "window_start", "batch"])
+    return once.groupBy("topic", "window_start").agg(*[F.sum(name).alias(name) for name in _COUNTS])
+
+
 class FeedHealth:
     """Keeps each topic's traffic and reject counts per sliding window in ``table``.
 
-    There is no watermark on arrival times, so a late record still updates its windows. The state is one row
-    per topic and window.
+    Each batch adds its own counts and the table sums them, so a late record still updates its windows.
     """
 
     def __init__(self, spark: SparkSession, folder: str, length: str = "10 minutes", slide: str = "5 minutes") -> None:
         self.folder = folder
         self.window = (length, slide)
-        counts = declare(["window_start", "records", "valid", *messages.REJECT_REASONS, "value_bytes"], "bigint")
-        merge = partial(last_write, key=["topic", "window_start"])
-        self.table = Table(spark, f"{folder}/windows", f"topic string, {counts}", merge)
+        schema = f"topic string, {declare(['window_start', 'batch', *_COUNTS], 'bigint')}"
+        self.table = Table(spark, f"{folder}/windows", schema, "window_start", _summed_over_batches)
 
     def start(self, records: DataFrame, trigger: runner.Trigger = runner.LIVE) -> StreamingQuery:
         """Process a stream of records in any order."""
         verdicts = messages.decode(records.where("received_at IS NOT NULL")).selectExpr(
-            "seq", "topic", "received_at", "reject_reason", "coalesce(octet_length(value), 0) AS bytes"
+            "topic", "received_at", "reject_reason", "coalesce(octet_length(value), 0) AS bytes"
         )
-        rows = window_counts(runner.without_repeats(verdicts), *self.window)
-        return runner.start_batches(rows, runner.into(self.table), f"{self.folder}/checkpoint", trigger, "update")
+        return runner.start_batches(verdicts, self._write, f"{self.folder}/checkpoint", trigger)
+
+    def _write(self, verdicts: DataFrame, batch_id: int) -> None:
+        self.table.add(window_counts(verdicts, *self.window).withColumn("batch", F.lit(batch_id).cast("bigint")))
 
 
 def join_spells(spells: DataFrame, gap_seconds: int) -> DataFrame:
@@ -108,20 +115,25 @@ class FeedSessions:
 
     def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = 90) -> None:
         self.folder = folder
-        self.join = partial(join_spells, gap_seconds=gap_seconds)
-        schema = (
-            "symbol string, first_received timestamp, last_received timestamp, messages bigint, closed_messages bigint"
-        )
-        self.table = Table(spark, f"{folder}/sessions", schema, merge=lambda spells, _: self.join(spells))
+        self.gap_seconds = gap_seconds
+        counts = declare(["messages", "closed_messages", "batch"], "bigint")
+        schema = f"symbol string, first_received timestamp, last_received timestamp, {counts}"
+        self.table = Table(spark, f"{folder}/sessions", schema, "unix_millis(first_received)", self._merge)
 
     def start(self, records: DataFrame, trigger: runner.Trigger = runner.LIVE) -> StreamingQuery:
         """Process a stream of records in any order."""
         valid = messages.accepted(messages.decode(records.where("received_at IS NOT NULL")), "received_at")
-        spells = runner.without_repeats(valid.select("seq", "symbol", "received_at", "closed")).selectExpr(
+        spells = valid.selectExpr(
             "symbol",
             "received_at AS first_received",
             "received_at AS last_received",
             "1L AS messages",
             "bigint(closed) AS closed_messages",
         )
-        return runner.start_batches(spells, runner.into(self.table, self.join), f"{self.folder}/checkpoint", trigger)
+        return runner.start_batches(spells, self._write, f"{self.folder}/checkpoint", trigger)
+
+    def _write(self, spells: DataFrame, batch_id: int) -> None:
+        self.table.add(join_spells(spells, self.gap_seconds).withColumn("batch", F.lit(batch_id).cast("bigint")))
+
+    def _merge(self, spells: DataFrame, order: str) -> DataFrame:
+        return join_spells(last_write(spells, order, ["symbol", "first_received", "batch"]), self.gap_seconds)

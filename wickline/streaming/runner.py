@@ -1,15 +1,12 @@
 """Starting streams the same way everywhere: checkpointed, and either live or until the input is used up."""
 
-from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wickline import settings
-from wickline.storage.table import Table
 
 # Arguments of ``DataStreamWriter.trigger``.
 Trigger = Mapping[str, object]
@@ -34,43 +31,49 @@ def start(rows: DataFrame, writer: DataStreamWriter, checkpoint: str, trigger: T
 
 
 def start_batches(
-    rows: DataFrame, write: Callable[[DataFrame, int], object], checkpoint: str, trigger: Trigger, mode: str = "append"
+    rows: DataFrame, write: Callable[[DataFrame, int], object], checkpoint: str, trigger: Trigger
 ) -> StreamingQuery:
-    """Hand every micro-batch and its number to ``write``, which must bear being given a batch twice."""
-    return start(rows, rows.writeStream.outputMode(mode).foreachBatch(write), checkpoint, trigger)
-
-
-def into(table: Table, prepare: Callable[[DataFrame], DataFrame] | None = None) -> Callable[[DataFrame, int], None]:
-    """A batch writer that adds each batch to ``table`` exactly once."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if table.holds(batch_id):
-            # A stream commits its state only when the batch is consumed.
-            batch.write.format("noop").mode("append").save()
-        else:
-            table.add(prepare(batch) if prepare else batch, batch_id)
-
-    return write
-
-
-def side_by_side(spark: SparkSession, writes: Sequence[Callable[[], object]]) -> None:
-    """Run the independent writes of a batch at the same time; stopping the stream cancels them too."""
-    with ThreadPoolExecutor() as pool:
-        for done in [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]:
-            done.result()
-
-
-def with_clock(rows: DataFrame, millis: Column, horizon: str | None) -> DataFrame:
-    """Add the event time ``clock``. With a ``horizon``, state keyed by it expires and older rows are dropped."""
-    clocked = rows.withColumn("clock", F.timestamp_millis(millis))
-    return clocked.withWatermark("clock", horizon) if horizon else clocked
-
-
-def without_repeats(rows: DataFrame, remember_for: str = "1 hour") -> DataFrame:
-    """Pass each ``seq`` once.
-
-    The clock is that of processing, not of the records, so no record is dropped for being late, and yet the
-    state holds only the recent past.
-    """
-    stamped = rows.withColumn("_seen_at", F.current_timestamp()).withWatermark("_seen_at", remember_for)
-    return stamped.dropDuplicatesWithinWatermark(["seq"]).drop("_seen_at")
+    """Hand every micro-batch with rows, and its number, to ``write``, which must bear being given a batch twice."""
+
+    def write_cached(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            if batch.count():
+                write(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return start(rows, rows.writeStream.foreachBatch(write_cached), checkpoint, trigger)
+
+
+@dataclass
+class Streams:
+    """The streams of one job, handled like a single ``StreamingQuery``. ``afterwards`` starts one more at their end."""
+
+    queries: list[StreamingQuery]
+    afterwards: Callable[[], StreamingQuery] | None = None
+
+    @property
+    def isActive(self) -> bool:
+        """Whether all of them are running."""
+        return all(query.isActive for query in self.queries)
+
+    def processAllAvailable(self) -> None:
+        """Wait until each in turn has caught up."""
+        for query in self.queries:
+            query.processAllAvailable()
+
+    def awaitTermination(self) -> None:
+        """Wait for all to end. If one fails, stop the others and raise its error."""
+        try:
+            while not all([query.awaitTermination(1) for query in self.queries]):
+                pass
+        finally:
+            self.stop()
+        if self.afterwards:
+            self.afterwards().awaitTermination()
+
+    def stop(self) -> None:
+        """Stop all of them."""
+        for query in self.queries:
+            query.stop()

@@ -4,6 +4,7 @@ from random import Random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tests.builders import candle, frame, series
@@ -48,6 +49,12 @@ def test_the_market_factor_is_the_leading_singular_vector(request, spark, folder
     assert found.explained.to_numpy() == pytest.approx(values[0] ** 2 / len(found), rel=1e-8)
 
 
+def test_a_factor_that_has_not_converged_is_never_returned(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(factor, "MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="not converged"):
+        factor.market_factor(stored_candles(spark, odd_dir), direct_symbols=0)
+
+
 @pytest.mark.parametrize(
     ("folder", "slack", "piece_patterns"), [("data_dir", 1.1, 8_192), ("data_dir", 1.1, 100), ("odd_dir", 1.0, 20)]
 )
@@ -57,7 +64,7 @@ def test_similar_histories_are_within_the_slack_of_the_true_neighbours(
     monkeypatch.setattr(patterns, "WAVE_PROBES", 20)
     folder = request.getfixturevalue(folder)
     known = all_patterns(folder)
-    found = patterns.similar_histories(stored_candles(spark, folder), 5, slack, piece_patterns).toPandas()
+    found = patterns.similar_histories(stored_candles(spark, folder), 5, slack, 1.0, piece_patterns).toPandas()
     for (symbol, start_time), probe in known.groupby("symbol").tail(1).iterrows():
         candidates = known.query("symbol != @symbol and start_time < @start_time")
         distances = np.sqrt(((candidates - probe) ** 2).sum(axis=1))
@@ -68,6 +75,33 @@ def test_similar_histories_are_within_the_slack_of_the_true_neighbours(
         assert (matches.distance.to_numpy() <= slack * np.sort(distances)[:5] + 1e-12).all()
 
 
+def test_probes_compare_a_falling_share_of_the_patterns_and_still_meet_the_slack(spark):
+    def table(points, first):
+        numbers = np.arange(first, first + len(points))
+        columns = {"symbol": numbers.astype(str), "start_time": numbers, "pattern": [*points]}
+        return spark.createDataFrame(pa.table(columns))
+
+    shares, asked = [], np.random.default_rng(0).normal(size=(400, 26))
+    for total in (2_000, 50_000):
+        known = np.random.default_rng(total).normal(size=(total, 26))
+        index, probes = patterns.PatternIndex.build(table(known, 0)), table(asked, total)
+        reach = index.reach_needed(probes, 5, 1.1, 0.98)
+        shares.append(index.visits(probes, reach).groupBy().sum("size").first()[0] / total / len(asked))
+        found = index.search(probes, 5, reach).toPandas().sort_values(["start_time", "distance"])
+        true = np.ravel([np.sort(np.linalg.norm(known - probe, axis=1))[:5] for probe in asked])
+        assert (found.groupby("start_time").head(5).distance <= 1.1 * true).mean() > 0.94
+    assert shares[1] < min(shares[0] / 2, 0.1)
+
+
+def test_every_shape_moves_its_centre(spark):
+    groups = np.arange(60_000) % 8
+    points = 10 * np.eye(26)[groups] + np.random.default_rng(0).normal(0, 0.01, (len(groups), 26))
+    model = shapes.ShapeModel.fit(spark.createDataFrame(pa.table({"shape": [*points]})))
+    means = [points[groups == centre.argmax()].mean(axis=0) for centre in model.centres]
+    assert model.sizes.tolist() == [7_500] * 8
+    np.testing.assert_allclose(model.centres, means, rtol=0, atol=1e-10)
+
+
 def test_history_clusters_have_settled(market):
     known = all_patterns(market[1])
     known = known[known.any(axis=1)]
@@ -80,8 +114,7 @@ def test_history_clusters_have_settled(market):
     assert 0.997 <= after_one_more_step / (found.distance**2).sum() <= 1 + 1e-12
 
 
-def test_rare_shapes_get_their_own_cluster_and_there_are_no_more_than_shapes(spark, monkeypatch):
-    monkeypatch.setattr(shapes, "REHEARSAL_SHAPES", 3)
+def test_rare_shapes_get_their_own_cluster_and_there_are_no_more_than_shapes(spark):
     steady = [candle(n, 100, 100 + step, symbol=f"by {step}") for step in (1, 3) for n in range(1, 100)]
     unit = shapes.unit_shapes(frame(spark, steady + series([1, 2] * 14) + series([5] * 40, symbol="flat")))
     model = shapes.ShapeModel.fit(unit)

@@ -73,13 +73,16 @@ def _pair_sums(
 def correlated_pairs(candles: DataFrame, least_correlation: float = 0.7, least_shared: int = 30) -> DataFrame:
     """All pairs of symbols whose closed one-minute gains correlate over the minutes that both have."""
     gains = minute_gains(candles)
-    symbols, minutes = gains.agg(F.approx_count_distinct("symbol"), F.approx_count_distinct("start_time")).first()
+    # A symbol with too few gains, or with only one value of them, correlates with none.
+    can_pair = F.expr(f"count(*) >= {least_shared} AND min(ticks) < max(ticks) AS can_pair")
+    candidates = materialize(gains.groupBy("symbol").agg(can_pair).where("can_pair"), "candidates")
+    symbols, minutes = candidates.count(), gains.agg(F.approx_count_distinct("start_time")).first()[0]
     tiles = max(math.ceil(symbols / TILE_SYMBOLS), LEAST_TILES)
     tile_pairs, partitions = math.comb(tiles + 1, 2), settings.shuffle_partitions(candles.sparkSession)
     lanes = max(min(4 * partitions // tile_pairs, minutes // LANE_MINUTES), 1)
     tasks = min(partitions, 2 * tile_pairs * lanes)
 
-    roster = gains.select("symbol", F.expr(f"pmod(xxhash64(symbol), {tiles}) AS tile")).distinct()
+    roster = candidates.select("symbol", F.expr(f"pmod(xxhash64(symbol), {tiles}) AS tile"))
     in_tile = Window.partitionBy("tile").orderBy("symbol")
     roster = materialize(roster.withColumn("column", F.row_number().over(in_tile) - 1), "roster")
     width = (roster.agg(F.max("column")).first()[0] or 0) + 1

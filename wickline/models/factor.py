@@ -76,15 +76,16 @@ def _iterated(gains: DataFrame, symbols: DataFrame) -> tuple[float, DataFrame]:
         vectors = vectors.withColumns(mixed).withColumn("residual", F.col("loading_image") - value * F.col("loading"))
         residual, total = vectors.selectExpr("sqrt(sum(residual * residual))", "sum(loading)").first()
         if residual <= RESIDUAL_SHARE * value:
-            break
+            return value, vectors.withColumn("loading", F.col("loading") * (1 if total >= 0 else -1))
         vectors, names = with_image(vectors, "residual"), ["loading", "residual", "step"]
-    return value, vectors.withColumn("loading", F.col("loading") * (1 if total >= 0 else -1))
+    raise RuntimeError(f"the market factor has not converged in {MAX_PASSES} passes; no single factor stands out")
 
 
 def market_factor(candles: DataFrame, least_candles: int = 30, direct_symbols: int = DIRECT_SYMBOLS) -> DataFrame:
     """Each symbol's ``loading`` on the market factor, and the share of all movement that it has ``explained``.
 
     A symbol's gains are scaled to unit length without centring, and a missing minute counts as no move.
+    Beyond ``direct_symbols`` the vector is iterated, and one that does not converge is an error.
     """
     gains = minute_gains(candles)
     symbols = (

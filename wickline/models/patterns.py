@@ -1,11 +1,13 @@
 """Patterns, the 26 gains in a one-minute candle's full history, and the search for similar ones.
 
-Patterns are filed into cells by the signs of their newest gains, with more signs as the data grows. A cell
-is at least as far from a probe as the probe's gains on which their signs differ. The probe's own cell gives
-a first answer, and only cells that could still beat that answer are searched after it.
+Patterns are filed into cells around learned centres, with more cells as the data grows, and a probe searches only
+the cells nearest to it. How many it takes is measured in every run: a few probes are also compared with all
+patterns, and the others visit as many cells as these needed.
 """
 
 import math
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.measures import TICKS_PER_UNIT, gain_ticks
 from wickline.models.arrays import matrix
+from wickline.models.centres import remoteness, tally, with_nearest
 from wickline.operators.blocks import Blocks
 from wickline.operators.candles import newest
 from wickline.operators.frames import HISTORY_SLOTS, with_history
@@ -26,8 +29,13 @@ PIECE_PATTERNS = 8_192
 WAVE_PROBES = 65_536
 _PROBES_PER_PRODUCT = 256
 
+# There are about as many centres as the root of the number of patterns. The most take 3.4 MB.
+MAX_CELLS = 16_384
+TRIAL_PROBES = 128
+_CENTRE_STEPS = 2
+
 _PATTERN = ["symbol", "start_time", "pattern"]
-_MATCH_SCHEMA = "symbol string, start_time bigint, match_symbol string, match_start bigint, distance double"
+_MATCH_SCHEMA = "symbol string, start_time bigint, turn int, match_symbol string, match_start bigint, distance double"
 
 
 def gain_patterns(candles: DataFrame) -> DataFrame:
@@ -57,6 +65,7 @@ def _nearest(count: int, probes: pa.Table, patterns: pa.Table) -> pa.Table:
         {
             "symbol": probes["symbol"].take(probe),
             "start_time": probes["start_time"].take(probe),
+            "turn": probes["turn"].take(probe),
             "match_symbol": patterns["symbol"].take(match),
             "match_start": patterns["start_time"].take(match),
             "distance": distance,
@@ -69,55 +78,87 @@ def _best(matches: DataFrame, count: int) -> DataFrame:
     return matches.withColumn("place", F.row_number().over(by_distance)).where(F.col("place") <= count)
 
 
-def _cells_in_reach(probes: DataFrame, bits: int) -> DataFrame:
-    """One row per probe and cell that may hold a pattern at a squared distance below the probe's ``reach``."""
-    rows = probes.selectExpr(*_PATTERN, "reach", "cell AS home", "cell", "0D AS bound").where("bound < reach")
-    for bit in range(bits):
-        keep_or_flip = f"stack(2, cell, bound, cell ^ {1 << bit}, bound + pattern[{bit}] * pattern[{bit}])"
-        rows = rows.selectExpr(*_PATTERN, "reach", "home", f"{keep_or_flip} AS (cell, bound)").where("bound < reach")
-    return rows
+def _learn_centres(patterns: DataFrame) -> np.ndarray:
+    """Start from one pattern of each hash bucket, and move each centre to the mean of all patterns near it."""
+    cells = min(math.isqrt(patterns.count()), MAX_CELLS)
+    if cells == 0:
+        return np.zeros((1, HISTORY_SLOTS))
+    seeds = patterns.groupBy(F.pmod("id", F.lit(cells))).agg(F.min("id").alias("id")).select("id")
+    centres = matrix(patterns.join(F.broadcast(seeds), "id").toArrow().sort_by("id")["pattern"].combine_chunks())
+    for _ in range(_CENTRE_STEPS):
+        *_, centres = tally(patterns, "pattern", centres)
+    return centres
+
+
+@dataclass(frozen=True)
+class PatternIndex:
+    """An inverted file: the centres, each cell's ``size`` and number of ``pieces``, and the patterns by piece."""
+
+    centres: np.ndarray
+    cells: DataFrame
+    filed: DataFrame
+
+    @classmethod
+    def build(cls, patterns: DataFrame, piece_patterns: int = PIECE_PATTERNS) -> "PatternIndex":
+        """File all patterns. Flat stretches crowd one cell, so each has as many pieces as its size calls for."""
+        patterns = patterns.select(*_PATTERN, F.xxhash64("symbol", "start_time").alias("id"))
+        centres = _learn_centres(patterns)
+        filed = materialize(with_nearest(patterns, "pattern", centres).withColumnRenamed("cluster", "cell"), "filed")
+        sizes = [F.count("*").alias("size"), F.expr(f"count(*) div {piece_patterns} + 1 AS pieces")]
+        cells = materialize(filed.groupBy("cell").agg(*sizes, F.min("start_time").alias("earliest")), "cells")
+        pieces = filed.join(F.broadcast(cells), "cell").selectExpr(*_PATTERN, "cell", "pmod(id, pieces) AS piece")
+        return cls(centres, cells, pieces)
+
+    def visits(self, probes: DataFrame, reach: int) -> DataFrame:
+        """One row per probe and cell, with its ``turn``, for the ``reach`` nearest cells if they hold earlier rows."""
+        centres = self.centres
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                for block in remoteness(matrix(batch["pattern"]), centres):
+                    routes = pa.array(list(np.argsort(block)[:, :reach].astype(np.int32)))
+                    yield batch[: len(block)].append_column("route", routes)
+                    batch = batch[len(block) :]
+
+        probes = probes.select(*_PATTERN)
+        routed = probes.mapInArrow(route, f"{probes.schema.toDDL()}, route array<int>")
+        stops = routed.select(*_PATTERN, F.posexplode("route").alias("turn", "cell"))
+        return stops.join(F.broadcast(self.cells), "cell").where("earliest < start_time")
+
+    def search(self, probes: DataFrame, count: int, reach: int = MAX_CELLS) -> DataFrame:
+        """The ``count`` best matches from each piece that a probe visits."""
+        keys, waves = ["cell", "piece", "wave"], probes.count() // WAVE_PROBES + 1
+        placing = ["explode(sequence(0L, pieces - 1)) AS piece", f"pmod(xxhash64(symbol), {waves}) AS wave"]
+        visits = self.visits(probes, reach).selectExpr(*_PATTERN, "turn", "cell", *placing)
+        pieces = self.filed.withColumn("wave", F.expr(f"explode(sequence(0L, {waves - 1}))"))
+        meetings = visits.groupBy(*keys).cogroup(pieces.groupBy(*keys))
+        return materialize(meetings.applyInArrow(partial(_nearest, count), _MATCH_SCHEMA), "matches")
+
+    def reach_needed(self, probes: DataFrame, count: int, slack: float, share: float) -> int:
+        """After how many cells a ``share`` of the trial probes' answers is within ``slack`` of the true ones."""
+        matches = self.search(probes.orderBy(F.xxhash64("symbol")).limit(TRIAL_PROBES), count)
+        bounds = _best(matches, count).select("symbol", "place", (slack * F.col("distance")).alias("bound"))
+        found = F.row_number().over(Window.partitionBy("symbol", "place").orderBy("turn"))
+        good = matches.join(F.broadcast(bounds), "symbol").where("distance <= bound").withColumn("found", found)
+        turns = good.where(f"found <= {count}").where("found = place").select("turn").collect()
+        return 1 + int(np.quantile(turns or [0], share, method="higher"))
 
 
 def similar_histories(
-    candles: DataFrame, count: int = 5, slack: float = 1.1, piece_patterns: int = PIECE_PATTERNS
+    candles: DataFrame, count: int = 5, slack: float = 1.1, share: float = 0.98, piece_patterns: int = PIECE_PATTERNS
 ) -> DataFrame:
     """For each symbol's newest pattern, the ``count`` most similar earlier patterns of other symbols.
 
-    Every distance is at most ``slack`` times that of the true neighbour at its place; 1 makes it exact.
+    In about a ``share`` of the rows, the distance is at most ``slack`` times that of the true neighbour at its
+    place. A probe that finds too few patterns nearby searches all cells, so none gets fewer than there are.
     """
     patterns = materialize(gain_patterns(candles), "patterns")
-    total, symbols = patterns.agg(F.count("*"), F.approx_count_distinct("symbol")).first()
-    bits = min((total // piece_patterns).bit_length(), HISTORY_SLOTS)
-    waves = symbols // WAVE_PROBES + 1
-    signs = " + ".join(["0", *[f"if(pattern[{bit}] > 0, {1 << bit}, 0)" for bit in range(bits)]])
-    filed = patterns.selectExpr("*", f"{signs} AS cell", "xxhash64(symbol, start_time) AS id")
-
-    # Flat stretches crowd one cell, so every cell is dealt into as many pieces as its size calls for.
-    sizes = [F.expr(f"count(*) div {piece_patterns} + 1 AS pieces"), F.min("start_time").alias("earliest")]
-    cells = materialize(filed.groupBy("cell").agg(*sizes), "cells")
-    pieces = (
-        Blocks.plan(filed, ["cell"], "id")
-        .join(filed, cells)
-        .selectExpr(*_PATTERN, "cell", "pmod(id, pieces) AS piece", f"explode(sequence(0L, {waves - 1})) AS wave")
-    )
-
-    def search(visits: DataFrame) -> DataFrame:
-        keys = ["cell", "piece", "wave"]
-        visits = visits.selectExpr(*_PATTERN, "cell", "piece", f"pmod(xxhash64(symbol), {waves}) AS wave")
-        meetings = visits.groupBy(*keys).cogroup(pieces.groupBy(*keys))
-        return meetings.applyInArrow(partial(_nearest, count), _MATCH_SCHEMA)
-
-    probes = materialize(newest(filed, 1).select(*_PATTERN, "cell"), "probes")
-    first = materialize(search(probes.selectExpr("*", "0L AS piece")), "matches")
-    radii = first.groupBy("symbol").agg(F.expr(f"if(count(*) = {count}, max(distance), NULL) AS radius"))
-    reach = F.coalesce(F.pow(F.col("radius") / slack, 2), F.lit(math.inf))
-    visits = (
-        _cells_in_reach(probes.join(radii, "symbol", "left").withColumn("reach", reach), bits)
-        .join(cells, "cell")
-        .where("earliest < start_time")
-        .withColumn("piece", F.expr("explode(sequence(0L, pieces - 1))"))
-        .where("cell != home OR piece > 0")
-    )
-    return _best(first.unionByName(search(visits)), count).selectExpr(
+    index, probes = PatternIndex.build(patterns, piece_patterns), materialize(newest(patterns, 1), "probes")
+    matches = index.search(probes, count, index.reach_needed(probes, count, slack, share))
+    served = matches.groupBy("symbol").count().where(F.col("count") >= count)
+    wanting = probes.join(served, "symbol", "left_anti")
+    if not wanting.isEmpty():
+        matches = matches.join(served, "symbol", "left_semi").unionByName(index.search(wanting, count))
+    return _best(matches, count).selectExpr(
         "symbol", "place", "start_time", "match_symbol", "match_start", f"distance / {TICKS_PER_UNIT} AS distance"
     )

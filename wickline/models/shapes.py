@@ -1,22 +1,18 @@
 """Typical shapes of the 26-candle history, by k-means over all patterns scaled to unit length."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.models.arrays import matrix, sum_over_batches
+from wickline.models.centres import tally, with_nearest
 from wickline.models.patterns import gain_patterns
 from wickline.storage.scratch import materialize
 
-# The first centres are rehearsed on this many shapes, which saves passes over all of them.
-REHEARSAL_SHAPES = 8_192
-REHEARSAL_STEPS = 25
-
 # Shapes closer than this differ only by float noise.
 SAME_SHAPE = 1e-7
 
@@ -31,42 +27,12 @@ def unit_shapes(candles: DataFrame) -> DataFrame:
     return materialize(scaled, "shapes")
 
 
-def _assign(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The nearest centre of each point, and its distance."""
-    nearest = np.argmin((centres * centres).sum(axis=1) - 2 * points @ centres.T, axis=1)
-    return nearest, np.linalg.norm(points - centres[nearest], axis=1)
-
-
-def _tally(centres: np.ndarray, points: np.ndarray) -> np.ndarray:
-    """Per centre: its number of points, their summed squared distance, and their sum."""
-    nearest, distances = _assign(points, centres)
-    return np.eye(len(centres))[nearest].T @ np.column_stack([np.ones(len(points)), distances**2, points])
-
-
-def _tally_batch(centres: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
-    return _tally(centres, matrix(batch["shape"]))
-
-
-def _rehearse(points: np.ndarray, clusters: int) -> np.ndarray:
-    """Starting centres: k-means++ and a few steps on a bounded number of points."""
-    random, centres = np.random.default_rng(0), points[:1]
-    while len(centres) < clusters and (distances := _assign(points, centres)[1]).max() > SAME_SHAPE:
-        centres = np.vstack([centres, random.choice(points, p=distances**2 / (distances**2).sum())])
-    for _ in range(REHEARSAL_STEPS):
-        tally = _tally(centres, points)
-        tally = tally[tally[:, 0] > 0]
-        centres = tally[:, 2:] / tally[:, :1]
-    return centres
-
-
-def _label(shapes: DataFrame, centres: np.ndarray) -> DataFrame:
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            nearest, distances = _assign(matrix(batch["shape"]), centres)
-            batch = batch.append_column("cluster", pa.array(nearest, pa.int32()))
-            yield batch.append_column("distance", pa.array(distances))
-
-    return shapes.mapInArrow(extend, f"{shapes.schema.toDDL()}, cluster int, distance double")
+def _starting_centres(shapes: DataFrame, clusters: int) -> np.ndarray:
+    """MLlib's k-means over all shapes, without centres that differ only by noise."""
+    features = shapes.select(array_to_vector("shape").alias("features"))
+    centres = np.array(KMeans(k=max(clusters, 2), maxIter=10, seed=0).fit(features).clusterCenters())
+    repeats = np.tril(np.linalg.norm(centres[:, None] - centres, axis=2) <= SAME_SHAPE, -1).any(axis=1)
+    return centres[~repeats][:clusters]
 
 
 @dataclass(frozen=True)
@@ -80,31 +46,28 @@ class ShapeModel:
     def fit(cls, shapes: DataFrame, clusters: int = 8, tolerance: float = 0.003) -> "ShapeModel":
         """Move the centres until one more step would lower the squared distances by at most ``tolerance``.
 
-        No cluster ends up empty, and there are fewer only if there are fewer distinct shapes.
+        Each is a mean over all shapes that chose it. No cluster ends up empty, and there are fewer only if there
+        are fewer distinct shapes.
         """
-        drawn = shapes.orderBy(F.xxhash64("symbol", "start_time")).limit(REHEARSAL_SHAPES).toArrow()
-        if len(drawn) == 0:
+        if shapes.isEmpty():
             return cls(np.zeros((0, 0)), np.zeros(0, int))
-        centres = _rehearse(matrix(drawn["shape"].combine_chunks()), clusters)
-        points, last, last_cost = shapes.select("shape"), None, 0.0
+        *_, centres = tally(shapes, "shape", _starting_centres(shapes, clusters))
+        last, last_cost = None, 0.0
         while True:
-            tally = sum_over_batches(points, partial(_tally_batch, centres), centres.size + 2 * len(centres))
-            tally = tally.reshape(len(centres), -1)
-            centres, tally = centres[tally[:, 0] > 0], tally[tally[:, 0] > 0]
-            cost = tally[:, 1].sum()
+            sizes, cost, means = tally(shapes, "shape", centres)
             if last is not None and last_cost - cost <= tolerance * last_cost + SAME_SHAPE**2:
                 return last
-            if len(centres) < clusters:
-                farthest = _label(points, centres).orderBy(F.desc("distance")).first()
+            last, last_cost = cls(centres[sizes > 0], sizes[sizes > 0]), cost
+            if len(means) < clusters:
+                farthest = with_nearest(shapes, "shape", last.centres).orderBy(F.desc("distance")).first()
                 if farthest.distance > SAME_SHAPE:
-                    centres, last = np.vstack([centres, farthest.shape]), None
-                    continue
-            last, last_cost = cls(centres, tally[:, 0].astype(int)), cost
-            centres = tally[:, 2:] / tally[:, :1]
+                    *_, means = tally(shapes, "shape", np.vstack([last.centres, farthest.shape]))
+                    last = None
+            centres = means
 
     def label(self, shapes: DataFrame) -> DataFrame:
         """Replace each ``shape`` with its nearest ``cluster`` and the ``distance`` to that centre."""
-        return _label(shapes, self.centres).drop("shape")
+        return with_nearest(shapes, "shape", self.centres).drop("shape")
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per cluster with its size and centre."""

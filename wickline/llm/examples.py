@@ -15,8 +15,10 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int) ->
     that comes twice gives one example, with its greatest label and text. Only the chosen ids are broadcast.
     """
     known = labels.select("doc_id", "label").dropna().groupBy("doc_id").agg(F.max("label").alias("label"))
-    present = known.join(docs.select("doc_id").distinct(), "doc_id")
-    chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    present = stored(known.join(docs.select("doc_id").distinct(), "doc_id"), "labels")
+    # Only the lowest hashes, about twice as many as are wanted, go to the one task that ranks them.
+    draw, share = F.xxhash64("doc_id") / 2.0**64 + 0.5, (2 * max_examples + 100) / max(present.count(), 1)
+    chosen = present.where(draw <= share).orderBy(draw, "doc_id").limit(max_examples)
     texts = docs.select("doc_id", text_of().alias("text")).join(F.broadcast(chosen), "doc_id")
     tasks = min(settings.shuffle_partitions(docs.sparkSession), 1 + max_examples // 1_000)
     examples = texts.repartition(tasks, "doc_id").groupBy("doc_id", "label").agg(F.max("text").alias("text"))

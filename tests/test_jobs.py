@@ -5,16 +5,17 @@ from pathlib import Path
 
 import pyarrow.dataset as ds
 import pyarrow.parquet as pq
+import pytest
 
 from tests.builders import MINUTE, START, amount, candle, feed, frame, zigzag
 from tests.comparing import assert_same_rows, defined_frame
-from wickline.jobs import backfill, migration, upkeep
+from wickline.jobs import backfill, migration, retention, upkeep
 from wickline.operators.indicators import indicator_table
 from wickline.plans.feed import signal_backfill
 from wickline.plans.signals import signal_payload
 from wickline.schemas import CANDLE_KEY, CANDLE_VALUES
 from wickline.storage.candle_store import CandleStore, without_indicators
-from wickline.storage.outputs import published
+from wickline.storage.outputs import publish, published
 
 
 def current_folder(spark, path) -> Path:
@@ -85,6 +86,21 @@ def test_refreshes_rewrite_only_from_the_change_and_end_with_the_bits_of_a_full_
     assert_same_rows(store.read().select(expected.columns).toArrow(), expected.toArrow(), relative=0, absolute=0)
 
 
+def test_expiry_can_be_stopped_and_repeated_and_keeps_the_indicators_going(spark, tmp_path, monkeypatch):
+    hourly = [row | {"kline_level": "1h", "start_time": START + n * 60 * MINUTE} for n, row in enumerate(zigzag(96))]
+    publish(frame(spark, hourly), tmp_path / "hot")
+    job = retention.Retention(spark, tmp_path / "hot", tmp_path / "cold")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(retention, "publish", lambda *_, **__: 1 / 0)
+        job.expire(days=2)
+    for days, expired in [(2, 48), (1, 70), (1, 70)]:
+        job.expire(days)
+        assert (job.cold.read().count(), job.kept().count()) == (expired, 96 - expired)
+    assert len(list((tmp_path / "hot").iterdir())) == 3
+    whole, [report] = indicator_table(frame(spark, hourly)).where("n = 96").first(), job.report().collect()
+    assert (report.rsi, report.macd) == (whole.rsi, whole.macd)
+
+
 def test_exported_cells_are_ordered_text_and_import_as_the_same_candles(spark, tmp_path):
     candles = zigzag() + [candle(1, 0, "0.00000001", kline_level="5m", closed=False)]
     cells = migration.export_cells(frame(spark, feed(candles), "kline_messages"), tmp_path / "export")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wickline import schemas
 from wickline.functions.smoothing import DEFAULT_PERIODS, Periods
 from wickline.jobs import backfill, migration, reads, recording, redelivery, upkeep
+from wickline.jobs.retention import Retention
 from wickline.models import direction
 from wickline.operators.candles import last_write
 from wickline.plans.catalog import QUERIES
@@ -39,8 +40,10 @@ _PATHS = {
     "archive": "Parquet log of candle writes, such as a live job's candles/revisions",
     "attempts": "Parquet log of posts to the receiver, such as a live job's deliveries",
     "brokers": "Kafka bootstrap servers",
+    "candles": "output folder of a batch job that wrote candles",
     "cells": "Parquet dump of the wide-column store",
     "closed": "folder of a job started with 'candles closed'",
+    "cold": "folder of the expired candles",
     "data": "folder that holds the input tables",
     "folder": "folder for the job's checkpoint and tables",
     "model": "folder of the direction model",
@@ -157,6 +160,11 @@ def _compact(spark: SparkSession, arguments: Arguments) -> None:
     CandleStore(spark, arguments.output).add(CandleStore(spark, arguments.store).read())
 
 
+def _expire(spark: SparkSession, arguments: Arguments) -> None:
+    """Move the old candles of a batch job's candle table to a cold table, and save each series' averages."""
+    Retention(spark, arguments.candles, arguments.cold, arguments.periods).expire(arguments.days)
+
+
 def _read(spark: SparkSession, arguments: Arguments) -> None:
     """Read all candles of a table, or each series' newest candles or MACD lines."""
     rows = _READS[arguments.what](CandleStore(spark, arguments.store))
@@ -212,7 +220,7 @@ def _add_topics(parser: argparse.ArgumentParser) -> None:
         action="append",
         default=[],
         metavar="NAME=VALUE",
-        help="an option of Spark's Kafka source, such as kafka.group.id=candles; may be repeated",
+        help="an option of Spark's Kafka source, such as groupIdPrefix=candles; may be repeated",
     )
 
 
@@ -273,6 +281,8 @@ def build_parser() -> argparse.ArgumentParser:
     merge.add_argument("--candles-only", action="store_true", help="leave the stored indicators alone")
     command(_repair, "folder", _add_periods, _add_report)
     command(_compact, "store output")
+    expire = command(_expire, "candles cold", _add_periods)
+    expire.add_argument("--days", type=int, default=1, help="UTC days to keep (default: 1)")
     read = command(_read, "store", _add_report)
     read.add_argument("what", choices=_READS)
     read.add_argument("--symbol", help="read only this symbol")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickline.jobs.redelivery import redeliver
 from wickline.operators import asof, events
+from wickline.operators.portfolio import backtest_portfolio
 from wickline.operators.round_trips import round_trips
 from wickline.operators.signals import payload, select_signals
 from wickline.plans.shared import stored_candles, stored_indicators
@@ -48,6 +49,11 @@ def signal_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return round_trips(stored_indicators(spark, data_dir))
 
 
+def portfolio_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The value, turnover and drawdown of holding all symbols whose MACD is up, in equal parts."""
+    return backtest_portfolio(stored_candles(spark, data_dir))
+
+
 def multi_level_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each one-minute signal with the indicators of the last finished 5-minute and 30-minute candles."""
     return asof.with_coarse_indicators(stored_candles(spark, data_dir))

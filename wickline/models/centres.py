@@ -1,4 +1,4 @@
-"""The steps of k-means over a column of equally long arrays, with the centres on the driver."""
+"""The steps of k-means over a column of equally long arrays, for centres that fit in memory."""
 
 from collections.abc import Iterator
 from functools import partial

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from wickline.functions.measures import TICKS_PER_UNIT, gain_ticks
 from wickline.models.arrays import matrix
 from wickline.models.centres import remoteness, tally, with_nearest
-from wickline.operators.blocks import Blocks
 from wickline.operators.candles import newest
 from wickline.operators.frames import HISTORY_SLOTS, with_history
 from wickline.schemas import CANDLE_KEY

@@ -48,6 +48,11 @@ def feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(spark, table_path(data_dir, "kline_messages"), fresh_folder(spark, "inbox"))
 
 
+def wide_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same in batches that grow with the cluster, for jobs that never hold a series in one task."""
+    return replay(spark, table_path(data_dir, "kline_messages"), fresh_folder(spark, "inbox"), key_records=None)
+
+
 def drain(start: Callable[[DataFrame, Trigger], StreamingQuery | Streams], stream: DataFrame) -> None:
     """Run a streaming job until it has used up its input."""
     spark = stream.sparkSession

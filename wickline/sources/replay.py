@@ -20,10 +20,14 @@ MAX_KEY_RECORDS = 1_000_000
 
 
 class Inbox:
-    """A folder of record files that a stream takes in the order in which they were put there, one file per core."""
+    """A folder of record files that a stream takes in the order in which they were put there, one file per core.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    ``key_records`` bounds the busiest key's part of a batch; None lets batches grow with the cluster alone.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key_records: int | None = MAX_KEY_RECORDS) -> None:
         self.spark = spark
+        self.key_records = key_records or math.inf
         self.folder = Folder(spark, path)
         self.folder.make("ready")
         self.files_per_batch = spark.sparkContext.defaultParallelism
@@ -42,7 +46,7 @@ class Inbox:
             return
 
         batch_records = self.files_per_batch * settings.replay_file_records(self.spark)
-        files = self.files_per_batch * math.ceil(max(total / batch_records, busiest / MAX_KEY_RECORDS))
+        files = self.files_per_batch * math.ceil(max(total / batch_records, busiest / self.key_records))
         ordered, order = fresh.distinct(), ["seq"]
         if in_lanes:
             ordered, order = with_broker_time(ordered, ["lane"], "seq"), ["broker_time", "seq"]
@@ -66,11 +70,11 @@ class Inbox:
         return reader.option("recursiveFileLookup", True).parquet(self.folder / "ready")
 
 
-def replay(spark: SparkSession, path: str, inbox_path: str) -> DataFrame:
+def replay(spark: SparkSession, path: str, inbox_path: str, key_records: int | None = MAX_KEY_RECORDS) -> DataFrame:
     """Stream the Parquet records at ``path``, which may be in any order, through an inbox.
 
     Every call adds what the recording has gained since the last one, so a restarted job goes on with that.
     """
-    inbox = Inbox(spark, inbox_path)
+    inbox = Inbox(spark, inbox_path, key_records)
     inbox.append(spark.read.schema(STREAM_SCHEMA).parquet(path))
     return inbox.stream()

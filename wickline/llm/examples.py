@@ -8,13 +8,14 @@ from wickline.llm.columns import text_of
 from wickline.llm.groups import stored
 
 
-def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+def labelled_examples(docs: DataFrame, labels: DataFrame, label_type: str, max_examples: int) -> DataFrame:
     """The ``doc_id``, ``text`` and ``label`` of at most ``max_examples`` documents, chosen by a hash of the id.
 
     ``labels`` has ``doc_id`` and ``label``. Null labels, null ids and ids without a document are ignored. An id
     that comes twice gives one example, with its greatest label and text. Only the chosen ids are broadcast.
     """
-    known = labels.select("doc_id", "label").dropna().groupBy("doc_id").agg(F.max("label").alias("label"))
+    typed = labels.select("doc_id", F.col("label").cast(label_type)).dropna()
+    known = typed.groupBy("doc_id").agg(F.max("label").alias("label"))
     present = stored(known.join(docs.select("doc_id").distinct(), "doc_id"), "labels")
     # Only the lowest hashes, about twice as many as are wanted, go to the one task that ranks them.
     draw, share = F.xxhash64("doc_id") / 2.0**64 + 0.5, (2 * max_examples + 100) / max(present.count(), 1)

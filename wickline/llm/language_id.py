@@ -52,7 +52,8 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def fit_text_model(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> TextModel:
     """Count trigrams in at most ``max_examples`` of the documents whose language ``labels`` gives as ``label``."""
-    examples = labelled_examples(docs, labels.where(F.col("label") != UNDETERMINED), max_examples)
+    named = labels.where(F.col("label").cast("string") != UNDETERMINED)
+    examples = labelled_examples(docs, named, "string", max_examples)
     languages = sorted(row.label for row in examples.select("label").distinct().collect())
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"the labels name {len(languages)} languages; at most {MAX_LANGUAGES} are supported")

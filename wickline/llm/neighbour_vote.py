@@ -74,13 +74,13 @@ def fit_neighbours(
 ) -> NeighbourModel:
     """Learn from at most ``max_examples`` of the documents that ``labels`` (``doc_id``, ``label``) marks 1 or 0.
 
-    That bounds the driver's memory (4 kB per example) and the broadcast (8 bytes per example and dimension).
+    That bounds the fit's memory (4 kB per example) and the broadcast (8 bytes per example and dimension).
     """
 
     def apply(texts: pa.Array) -> dict:
         return {"frequencies": lists_of(term_frequencies(texts).ravel(), np.full(len(texts), TERMS))}
 
-    examples = labelled_examples(docs, labels, max_examples)
+    examples = labelled_examples(docs, labels, "int", max_examples)
     table = with_fields(examples, batch_udf(apply, "frequencies array<float>")("text")).drop("text").toArrow()
     table = table.sort_by("doc_id")
     frequencies = table["frequencies"].combine_chunks().flatten().to_numpy().reshape(-1, TERMS)

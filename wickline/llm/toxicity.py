@@ -163,7 +163,7 @@ def fit_toxicity(
 
     The model keeps at most ``max_terms`` terms. Without toxic examples it calls nothing toxic.
     """
-    examples = _one_per_family(labelled_examples(docs, labels, max_examples))
+    examples = _one_per_family(labelled_examples(docs, labels, "int", max_examples))
     counted = map_slices(examples, _count_terms, "term long, toxic double, total double", _SLICE_BYTES)
     counted = stored(counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total")), "terms")
     toxic_share = counted.selectExpr("(nvl(sum(toxic), 0) + 1) / (nvl(sum(total), 0) + 2)").first()[0]

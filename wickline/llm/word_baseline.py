@@ -4,6 +4,8 @@ The vocabulary grows with the corpus and stays a distributed table. Its commones
 occurrences of the others are shuffled to meet it; no such word is frequent enough to crowd a partition.
 """
 
+from itertools import accumulate
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -30,9 +32,17 @@ def _count_words(texts: pa.Array, learned: pa.Array) -> dict:
     return {"word": distinct.dictionary, "uses": np.bincount(numbers), "count": counts}
 
 
+def _commonest(vocabulary: DataFrame, most: int) -> pa.Table:
+    """As many whole frequency bands from the top as hold at most ``most`` words. No task has to rank them all."""
+    band = F.floor(8 * F.log2("uses"))
+    sizes = sorted(vocabulary.groupBy(band).count().collect(), reverse=True)
+    fitting = [number for (number, _), total in zip(sizes, accumulate(size for _, size in sizes)) if total <= most]
+    return vocabulary.where(band.isin(fitting)).toArrow()
+
+
 def _common_words(vocabulary: DataFrame, number: int) -> Column:
     """For each text, the sums over its common words, and its ``rare`` words."""
-    common = vocabulary.where("uses > 1").orderBy(F.desc("uses"), "word").limit(number).toArrow()
+    common = _commonest(vocabulary, number)
     keys, values = common["word"].to_numpy(), common["count"].to_numpy()
 
     def apply(texts: pa.Array) -> dict:

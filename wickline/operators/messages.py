@@ -156,6 +156,12 @@ def rejected(decoded: DataFrame) -> DataFrame:
     return rejects.select("seq", "topic", "value", "reject_reason").distinct()
 
 
+def only_rejects(records: DataFrame) -> DataFrame:
+    """The rejected records with their reason. Messages in the usual layout are valid at sight and are not decoded."""
+    unusual = records.where(f"(value RLIKE r'{_usual_layout()}') IS NOT TRUE")
+    return decode(unusual).where("reject_reason IS NOT NULL")
+
+
 def without_valid_text(decoded: DataFrame) -> DataFrame:
     """Blank the raw text of valid messages, which is most of their size and no longer needed."""
     return decoded.withColumn("value", F.when(F.col("reject_reason").isNotNull(), F.col("value")))

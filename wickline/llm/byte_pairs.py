@@ -12,15 +12,13 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.llm.columns import batch_udf, text_of, text_slices, with_fields
+from wickline.llm.word_splitter import SPLIT_PATTERN, WordSplitter
 from wickline.llm.words import bounds_of, lists_of, owners_of, places_of, utf8
 
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 # The recursion rewrites a whole word per merge, which is quadratic. Longer words take the same steps from a heap.
 LONGEST_RECURSIVE_WORD = 1_024
 
@@ -70,7 +68,7 @@ class Vocabulary:
     tokens: pa.Table
     merges: pa.Table
     byte_tokens: np.ndarray
-    pattern: str
+    splitter: WordSplitter
 
     @classmethod
     def from_ranks(cls, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> "Vocabulary":
@@ -85,7 +83,7 @@ class Vocabulary:
             pa.table({"token": pa.array(ranks.values(), pa.int32()), "bytes": pa.array(list(ranks), pa.binary())}),
             pa.table({"pair": pa.array(list(merges), pa.int64()), "rank": pa.array(merges.values(), pa.int32())}),
             np.array([ranks[bytes([byte])] for byte in range(256)], np.int32),
-            pattern,
+            WordSplitter.of(pattern),
         )
 
 
@@ -127,8 +125,7 @@ class _Codec:
         self.database.close()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        split = regex.compile(self.vocabulary.pattern).findall
-        per_text = [pa.array(split(text.as_py(), concurrent=False), pa.binary()) for text in texts]
+        per_text = self.vocabulary.splitter.split(texts)
         words = pa.concat_arrays(per_text).dictionary_encode()
         word_bounds = bounds_of([len(found) for found in per_text])
         tokens = self._encode_words(words.dictionary).take(words.indices)

@@ -11,7 +11,8 @@ import pytest
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, sample_and_odd_texts, write_corpus
 from wickline.llm import attention, lm_scoring, queries
-from wickline.llm.attention import CLASSES, STRIDE, ForwardPass, Windows
+from wickline.llm.attention import CLASSES, INPUTS, STRIDE, ForwardPass, Windows
+from wickline.llm.subword_classes import SubwordClasses
 from wickline.llm.tokenizer_files import read_ranks
 from wickline.llm.word_baseline import unigram_scores
 
@@ -82,6 +83,18 @@ def test_subwords_spell_the_normalised_text():
     assert spelled == [b" ".join([b"", *text.encode().lower().split()]) + b"<end>" for text in texts]
 
 
+def test_the_members_of_a_class_share_its_chance_by_what_followed_the_subword_before():
+    ids, lengths = np.array([7, 400] * 4 + [7, 402, 9, 402]), np.array([12])
+    classes = SubwordClasses.of(np.ones(640), opens_word=np.arange(640) % 2 == 1)
+    shares = classes.pair_shares(np.bincount(classes.pairs(ids, lengths), minlength=INPUTS**2))
+    after = np.exp(shares.reshape(INPUTS, INPUTS)[np.ix_(classes.rows, classes.rows)] + classes.row_shares)
+    # Equal counts give classes of 20 subwords. Two kinds of pairs give up 0.75 each, and the prior adds 0.1.
+    assert after[7, [400, 402, 404]] == pytest.approx((np.array([3.25, 0.25, 0]) + 1.6 / 20) / 5.1)
+    assert after[11, [400, 402, 404]] == pytest.approx(1 / 20)
+    for before in (7, 9, 11):
+        assert np.bincount(classes.row_classes[classes.rows], after[before]) == pytest.approx(np.ones(CLASSES))
+
+
 def test_the_model_learns_word_order_and_is_a_distribution(session):
     phrases = ["the red fox runs home", "a small bird sings loudly", "we like green tea"]
     subwords = lm_scoring.Subwords(read_ranks())
@@ -94,7 +107,11 @@ def test_the_model_learns_word_order_and_is_a_distribution(session):
     assert 1 < forwards["perplexity"] < 3 and backwards["perplexity"] > 15
 
     every = np.arange(subwords.end + 1)
-    assert (10 ** model.log10_chances(every, np.ones_like(every))).sum() == pytest.approx(1, rel=1e-4)
+    as_first = 10 ** model.log10_chances(every, np.ones_like(every))
+    assert as_first.sum() == pytest.approx(1, rel=1e-4)
+    first = subwords.ranks[b" red"]
+    pairs = np.column_stack([np.full_like(every, first), every]).ravel()
+    assert (10 ** model.log10_chances(pairs, np.full_like(every, 2))).sum() == pytest.approx(as_first[first], rel=1e-4)
 
 
 def test_scores_of_the_sample_corpus(session, data_dir, tmp_path):
@@ -105,7 +122,7 @@ def test_scores_of_the_sample_corpus(session, data_dir, tmp_path):
     assert [{name: row[name] for name in expected[0]} for row in rows] == expected
     assert [not row["held_out"] for row in rows] == learned
     assert all(-math.inf < row["score"] < 0 for row in rows)
-    assert np.median([row["perplexity"] for row in rows if row["held_out"]]) < 150
+    assert np.median([row["perplexity"] for row in rows if row["held_out"]]) < 90
 
 
 @pytest.mark.parametrize("learned_rows", [0, 10])

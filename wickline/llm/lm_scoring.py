@@ -1,13 +1,13 @@
 """Scoring texts with a causal self-attention language model that is trained on the corpus itself.
 
-The model predicts the class of the next subword, and the subword within its class by its count in the corpus
-(Goodman, 2001). That is a proper distribution over the whole vocabulary at the cost of a small softmax. Every task
-trains a copy on its own documents, and Spark averages the copies after each of a few growing shares of the corpus
-(McDonald, Hall and Mann, 2010), so every training token is learned from exactly once.
+Attention predicts the class of the next subword. Which member of the class it is follows from how often each came
+after the subword before (Goodman, 2001). That is a proper distribution over the whole vocabulary at the cost of a
+small softmax. Every task trains a copy on its own documents, and Spark averages the copies after each of a few
+growing shares of the corpus (McDonald, Hall and Mann, 2010), so every training token is learned from exactly once.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -18,14 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.llm import attention
-from wickline.llm.columns import batch_udf, map_slices, text_of, text_slices, with_fields
+from wickline.llm.columns import batch_udf, text_of, text_slices, with_fields
+from wickline.llm.subword_classes import SubwordClasses
 from wickline.llm.words import Words, bounds_of, run_sums, utf8
+from wickline.models.arrays import sum_over_batches
 
 # Runs are cut at 64 characters, which keeps tokenizing linear in the length of a word.
 _SPLIT_PATTERN = r" ?\p{L}{1,64}| ?\p{N}{1,64}| ?[^ \p{L}\p{N}]{1,64}"
 # The copies are averaged when so many 64ths of the training documents have been seen.
 _AVERAGING_POINTS = (0, 2, 12, 64)
-_SHARED_INPUTS = attention.INPUTS // 4
 _SLICE_BYTES = 6 * 2**20
 
 
@@ -64,22 +65,18 @@ def unpack(packed: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Per subword: its input row, its class and its log share of that class; and the attention layer's weights."""
+    """The classes of the subwords, the attention layer's weights, and the log share of each pair within its class."""
 
     dtype: np.dtype
-    inputs: np.ndarray
-    classes: np.ndarray
-    log_shares: np.ndarray
+    classes: SubwordClasses
     weights: np.ndarray
-
-    def windows(self, ids: np.ndarray, lengths: np.ndarray) -> attention.Windows:
-        """The texts as the attention layer reads them."""
-        return attention.Windows.of(self.inputs[ids], self.classes[ids], lengths)
+    pair_shares: np.ndarray
 
     def log10_chances(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The decimal logarithm of the probability of each text."""
-        of_classes = attention.log_chances(self.weights, self.windows(ids, lengths), lengths)
-        return (of_classes + run_sums(self.log_shares[ids], lengths)) / np.log(10)
+        of_classes = attention.log_chances(self.weights, self.classes.windows(ids, lengths), lengths)
+        of_members = self.pair_shares[self.classes.pairs(ids, lengths)] + self.classes.row_shares[ids]
+        return (of_classes + run_sums(of_members, lengths)) / np.log(10)
 
 
 def tokenize(docs: DataFrame, subwords: Subwords) -> DataFrame:
@@ -88,55 +85,37 @@ def tokenize(docs: DataFrame, subwords: Subwords) -> DataFrame:
     return with_fields(docs, pack(text_of()))
 
 
-def _equal_mass_classes(counts: np.ndarray, number: int) -> np.ndarray:
-    """Cut falling counts into classes of about equal sums, none of them empty before the last."""
-    places = np.arange(len(counts))
-    wanted = (number * (np.cumsum(counts) - counts) / counts.sum()).astype(np.int64)
-    return places + np.minimum.accumulate(wanted - places)
-
-
-def _untrained_model(tokenized: DataFrame, subwords: Subwords) -> LanguageModel:
-    """Classes and inputs from the subword counts of all training texts, each count raised by one half."""
-    dtype, size = subwords.dtype, subwords.end + 1
+def _count(tokenized: DataFrame, dtype: np.dtype, number: Callable, size: int) -> np.ndarray:
+    """Over all texts, how many tokens get each ``number(ids, lengths)`` below ``size``."""
 
-    def count(packed: pa.Array) -> dict:
-        counts = np.bincount(unpack(packed, dtype)[0])
-        return {"id": np.flatnonzero(counts), "count": counts[counts > 0]}
+    def count(batch: pa.RecordBatch) -> np.ndarray:
+        counts = np.zeros(size)
+        for rows in text_slices(batch["subwords"]):
+            np.add.at(counts, number(*unpack(batch["subwords"][rows], dtype)), 1.0)
+        return counts
 
-    counted = map_slices(tokenized.select("subwords"), count, "id long, count long").groupBy("id").sum("count")
-    counts = np.bincount(*(column.to_numpy() for column in counted.toArrow().columns), size) + 0.5
-    order, classes, half = np.argsort(-counts, kind="stable"), np.zeros(size, np.int32), attention.CLASSES // 2
-    for side in (0, 1):
-        members = order[subwords.opens_word[order] == side]
-        classes[members] = side * half + _equal_mass_classes(counts[members], half)
-    totals = np.bincount(classes, counts, attention.CLASSES)
-    # The commonest subwords have an input row of their own, and the others share the last rows.
-    ranks, own = np.argsort(order) + 1, attention.INPUTS - _SHARED_INPUTS
-    inputs = np.where(ranks < own, ranks, own + ranks % _SHARED_INPUTS).astype(np.int32)
-    weights = attention.initial_weights(np.maximum(totals / totals.sum(), 1e-30))
-    return LanguageModel(dtype, inputs, classes, np.log(counts / totals[classes]), weights)
+    return sum_over_batches(tokenized.select("subwords"), count, size)
 
 
-def _learn(share: DataFrame, model: LanguageModel, squares: np.ndarray) -> tuple[LanguageModel, np.ndarray]:
+def _learn(share: DataFrame, dtype: np.dtype, classes: SubwordClasses, start: attention.Trainer) -> attention.Trainer:
     """Train a copy per task, and average the weights and Adagrad's sums by the tokens that each copy saw."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trainer, tokens = attention.Trainer(model.weights, squares), 0
+        trainer, tokens = attention.Trainer(start.weights, start.squares), 0
         for batch in batches:
             for rows in text_slices(batch["subwords"]):
-                ids, lengths = unpack(batch["subwords"][rows], model.dtype)
-                trainer.learn(model.windows(ids, lengths))
+                ids, lengths = unpack(batch["subwords"][rows], dtype)
+                trainer.learn(classes.windows(ids, lengths))
                 tokens += len(ids)
         if tokens:
-            columns = [np.arange(len(squares)), trainer.weights, trainer.squares, np.full(len(squares), float(tokens))]
+            places = np.arange(len(trainer.weights))
+            columns = [places, trainer.weights, trainer.squares, np.full(len(places), float(tokens))]
             yield pa.record_batch(columns, names=["place", "weight", "square", "tokens"])
 
     copies = share.select("subwords").mapInArrow(train, "place long, weight float, square float, tokens double")
     means = [F.expr(f"float(sum({name} * tokens) / sum(tokens)) AS {name}") for name in ("weight", "square")]
     mean = copies.groupBy("place").agg(*means).toArrow().sort_by("place")
-    if len(mean) == 0:
-        return model, squares
-    return replace(model, weights=mean["weight"].to_numpy()), mean["square"].to_numpy()
+    return attention.Trainer(mean["weight"].to_numpy(), mean["square"].to_numpy()) if len(mean) else start
 
 
 def fit_language_model(tokenized: DataFrame, subwords: Subwords) -> LanguageModel:
@@ -145,11 +124,15 @@ def fit_language_model(tokenized: DataFrame, subwords: Subwords) -> LanguageMode
     Repeated rows count as often as they come. Without rows, all subwords are about equally likely. The weights
     depend slightly on how the table is partitioned, but not on retries of tasks.
     """
-    model = _untrained_model(tokenized, subwords)
-    squares, turn = np.ones_like(model.weights), F.pmod(F.xxhash64("subwords"), _AVERAGING_POINTS[-1])
+    dtype = subwords.dtype
+    classes = SubwordClasses.of(_count(tokenized, dtype, lambda ids, _: ids, subwords.end + 1), subwords.opens_word)
+    weights = attention.initial_weights(classes.class_shares())
+    trainer = attention.Trainer(weights, np.ones_like(weights))
+    turn = F.pmod(F.xxhash64("subwords"), _AVERAGING_POINTS[-1])
     for first, stop in pairwise(_AVERAGING_POINTS):
-        model, squares = _learn(tokenized.where(turn.between(first, stop - 1)), model, squares)
-    return model
+        trainer = _learn(tokenized.where(turn.between(first, stop - 1)), dtype, classes, trainer)
+    pair_counts = _count(tokenized, dtype, classes.pairs, attention.INPUTS**2)
+    return LanguageModel(dtype, classes, trainer.weights, classes.pair_shares(pair_counts))
 
 
 def score_texts(tokenized: DataFrame, model: LanguageModel) -> DataFrame:

@@ -1,0 +1,75 @@
+"""A vocabulary sorted into a few classes, so that a language model needs only a small softmax.
+
+Each subword has an input row of the attention layer, its own if it is common and else one that it shares with
+subwords of like frequency. Each row lies in one class. The chance of a subword is that of its class, times that of
+its row within the class, times its share of the row. All tables have a fixed size, whatever the corpus holds.
+"""
+
+from dataclasses import dataclass
+
+import numpy as np
+
+from wickline.llm.attention import CLASSES, INPUTS, Windows
+from wickline.llm.words import bounds_of
+
+# Every pair that was seen gives this much of its count to the unseen ones (Ney, Essen and Kneser, 1994).
+DISCOUNT = 0.75
+_PRIOR_PAIRS = 0.1
+
+
+def _equal_parts(masses: np.ndarray, number: int) -> np.ndarray:
+    """Cut falling masses into parts of about equal sums, none of them empty before the last."""
+    places = np.arange(len(masses))
+    wanted = (number * (np.cumsum(masses) - masses) / masses.sum()).astype(np.int64)
+    return places + np.minimum.accumulate(wanted - places)
+
+
+@dataclass(frozen=True)
+class SubwordClasses:
+    """Per subword, its row and its log share of that row; per row, its class and its count. Row 0 starts a text."""
+
+    rows: np.ndarray
+    row_shares: np.ndarray
+    row_classes: np.ndarray
+    row_counts: np.ndarray
+
+    @classmethod
+    def of(cls, counts: np.ndarray, opens_word: np.ndarray) -> "SubwordClasses":
+        """Sort subwords by their counts, each raised by one half. Those that open a word have classes of their own."""
+        counts, rows, row_classes = counts + 0.5, np.zeros(len(counts), np.int32), np.zeros(INPUTS, np.int32)
+        order, side_classes, side_rows = np.argsort(-counts, kind="stable"), CLASSES // 2, INPUTS // 2
+        for side in (0, 1):
+            members = order[opens_word[order] == side]
+            classes = _equal_parts(counts[members], side_classes)
+            rows[members] = 1 + side * side_rows + classes
+            rows[members] += _equal_parts(np.sqrt(counts[members]), side_rows - side_classes)
+            row_classes[rows[members]] = side * side_classes + classes
+        row_counts = np.bincount(rows, counts, INPUTS)
+        return cls(rows, np.log(counts / row_counts[rows]), row_classes, row_counts)
+
+    def class_shares(self) -> np.ndarray:
+        """The share of all tokens that each class has, never quite 0."""
+        return np.maximum(np.bincount(self.row_classes, self.row_counts, CLASSES) / self.row_counts.sum(), 1e-30)
+
+    def windows(self, ids: np.ndarray, lengths: np.ndarray) -> Windows:
+        """Texts, given by their ids laid end to end, as the attention layer reads them."""
+        rows = self.rows[ids]
+        return Windows.of(rows, self.row_classes[rows], lengths)
+
+    def pairs(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """For each token of such texts, none of them empty, one number for its row and the row before it."""
+        rows = self.rows[ids]
+        before = np.roll(rows, 1)
+        before[bounds_of(lengths)[:-1]] = 0
+        return before * INPUTS + rows
+
+    def pair_shares(self, pair_counts: np.ndarray) -> np.ndarray:
+        """For each of the ``pairs``, the log chance of its second row, given that row's class and the first row."""
+        pair_counts, shares = pair_counts.reshape(INPUTS, INPUTS), np.zeros((INPUTS, INPUTS), np.float32)
+        for number in range(CLASSES):
+            members = np.flatnonzero((self.row_classes == number) & (self.row_counts > 0))
+            seen, usual = pair_counts[:, members], self.row_counts[members]
+            kept, total = np.maximum(seen - DISCOUNT, 0), seen.sum(axis=1, keepdims=True) + _PRIOR_PAIRS
+            spare = total - kept.sum(axis=1, keepdims=True)
+            shares[:, members] = np.log((kept + spare * usual / usual.sum()) / total)
+        return shares.ravel()

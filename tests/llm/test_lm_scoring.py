@@ -63,6 +63,16 @@ def test_windows_score_each_token_once_from_earlier_tokens_only(layer):
     assert attention.log_chances(weights, Windows.of(inputs, classes, LENGTHS), LENGTHS) == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("shift", [-1_000, 1_000])
+def test_scores_beyond_the_range_of_exp_give_the_same_chances(layer, shift):
+    weights, inputs, classes = layer
+    windows, shifted = Windows.of(inputs, classes, LENGTHS), weights.copy()
+    for name in ("class_bias", "distance_bias"):
+        attention.parts(shifted)[name] += shift
+    expected = attention.log_chances(weights, windows, LENGTHS)
+    assert attention.log_chances(shifted, windows, LENGTHS) == pytest.approx(expected)
+
+
 def test_the_gradient_equals_finite_differences(layer):
     weights, inputs, classes = layer
     windows = Windows.of(inputs, classes, LENGTHS)

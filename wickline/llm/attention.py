@@ -27,13 +27,19 @@ _SHAPES = {
     "distance_bias": (WINDOW,),
 }
 _BOUNDS = bounds_of([np.prod(shape) for shape in _SHAPES.values()])
+_EMBEDDING_CELLS = np.arange(INPUTS * WIDTH).reshape(INPUTS, WIDTH)
 
 # How far each token of a window (rows) lies before each token of its second half (columns); negative: after it.
 _DISTANCE = np.arange(STRIDE, WINDOW) - np.arange(WINDOW)[:, None]
 _VISIBLE = _DISTANCE >= 0
 
-_STEP_WINDOWS = 496
+_STEP_WINDOWS = 472
 _LEARNING_RATE = 0.2
+_MASKED = -1e30
+_SAFE_EXPONENT = 30
+
+# A product with this matrix repeats the columns of one window for all windows of a step.
+_EVERY_WINDOW = np.tile(np.eye(STRIDE, dtype=np.float32), _STEP_WINDOWS)
 
 
 @dataclass(frozen=True)
@@ -78,10 +84,12 @@ def initial_weights(class_shares: np.ndarray, seed: int = 0) -> np.ndarray:
     return weights
 
 
-def _softmax(scores: np.ndarray) -> None:
-    scores -= scores.max(axis=0)
+def _exponentiate(scores: np.ndarray) -> np.ndarray:
+    """Turn scores into the numerators of a softmax down each column, and return one over its denominators."""
+    if scores.max() > _SAFE_EXPONENT or scores[0].min() < -_SAFE_EXPONENT:
+        scores -= scores.max(axis=0)
     np.exp(scores, out=scores)
-    scores *= 1 / scores.sum(axis=0)
+    return 1 / (np.ones(len(scores), scores.dtype) @ scores)
 
 
 def _by_window(columns: np.ndarray) -> np.ndarray:
@@ -97,52 +105,57 @@ def _side_by_side(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 class ForwardPass:
-    """The layer's values for a batch of windows. With one head, the query matrix also does the key matrix's work."""
+    """The layer's values for a step of windows. With one head, the query matrix also does the key matrix's work.
+
+    Neither softmax is divided out. Its ``scale`` goes to the narrower array that it is multiplied with.
+    """
 
     def __init__(self, model: dict[str, np.ndarray], windows: Windows) -> None:
         self.model, self.windows = model, windows
         self.embedded = model["embedding"].take(windows.inputs, axis=0)
-        self.current = self.embedded[:, STRIDE:].reshape(-1, WIDTH).T
-        self.queries = model["query"] @ self.current
-        self.attention = _side_by_side(self.embedded, _by_window(self.queries))
-        self.attention += np.tile(np.where(_VISIBLE, model["distance_bias"][_DISTANCE], -np.inf), len(windows.inputs))
-        _softmax(self.attention)
+        self.current = self.embedded[:, STRIDE:].reshape(-1, WIDTH).T.copy()
+        self.attention = _side_by_side(self.embedded, _by_window(model["query"] @ self.current))
+        by_distance = np.where(_VISIBLE, model["distance_bias"][_DISTANCE], _MASKED)
+        self.attention += by_distance @ _EVERY_WINDOW[:, : windows.targets.size]
+        self.attention_scale = _exponentiate(self.attention)
         self.context = _side_by_side(self.embedded.mT, _by_window(self.attention))
-        self.hidden = model["value"] @ self.context + self.current
-        self.chances = model["output"] @ self.hidden
-        self.chances += model["class_bias"][:, None]
-        _softmax(self.chances)
+        self.context *= self.attention_scale
+        self.hidden = model["value"] @ self.context
+        self.hidden += self.current
+        self.odds = model["output"] @ self.hidden
+        self.odds += model["class_bias"][:, None]
+        self.odds_scale = _exponentiate(self.odds)
         self.actual = windows.targets.ravel() * windows.targets.size + np.arange(windows.targets.size)
 
     def log_chances(self) -> np.ndarray:
         """The natural logarithm of the chance given to the class of each real token, in reading order."""
-        chances = self.chances.take(self.actual)[self.windows.real.ravel()]
+        chances = (self.odds.take(self.actual) * self.odds_scale)[self.windows.real.ravel()]
         return np.log(np.maximum(chances, np.finfo(np.float32).tiny))
 
     def gradient(self) -> np.ndarray:
         """The gradient of minus the sum of ``log_chances`` by the flat weights. This uses up the pass."""
-        model, logits = self.model, self.chances
-        logits.ravel()[self.actual] -= 1
-        logits *= self.windows.real.ravel().astype(logits.dtype)
-        hidden = model["output"].T @ logits
-        context = model["value"].T @ hidden
+        model, logits, scale = self.model, self.odds, self.odds_scale * self.windows.real.ravel()
+        logits.ravel()[self.actual] -= 1 / self.odds_scale
+        hidden = model["output"].T.copy() @ logits
+        hidden *= scale
+        context = model["value"].T.copy() @ hidden
+        context *= self.attention_scale
         scores = _side_by_side(self.embedded, _by_window(context))
-        scores -= (context * self.context).sum(axis=0)
+        scores -= np.einsum("ft,ft->t", context, self.context)
         scores *= self.attention
         queries = _side_by_side(self.embedded.mT, _by_window(scores))
-        embedded = _side_by_side(_by_window(context), _by_window(self.attention).mT)
-        embedded += _side_by_side(_by_window(self.queries), _by_window(scores).mT)
-        current = model["query"].T @ queries + hidden
-        embedded.reshape(-1, WINDOW)[:, STRIDE:] += current.reshape(-1, STRIDE)
-        rows = self.windows.inputs.ravel().astype(np.intp)
-        by_offset = np.ones(len(self.embedded), scores.dtype) @ scores.reshape(WINDOW, -1, STRIDE)
+        embedded = _by_window(self.attention) @ context.T.copy().reshape(-1, STRIDE, WIDTH)
+        embedded += _by_window(scores) @ (self.current.T @ model["query"].T.copy()).reshape(-1, STRIDE, WIDTH)
+        embedded[:, STRIDE:] += (queries.T @ model["query"] + hidden.T.copy()).reshape(-1, STRIDE, WIDTH)
+        embedding = np.zeros(INPUTS * WIDTH, logits.dtype)
+        np.add.at(embedding, _EMBEDDING_CELLS.take(self.windows.inputs, axis=0).ravel(), embedded.ravel())
         gradients = {
-            "embedding": np.column_stack([np.bincount(rows, feature, INPUTS) for feature in embedded]),
+            "embedding": embedding,
             "query": queries @ self.current.T,
             "value": hidden @ self.context.T,
-            "output": logits @ self.hidden.T,
-            "class_bias": logits @ np.ones(logits.shape[1], logits.dtype),
-            "distance_bias": np.bincount(_DISTANCE[_VISIBLE], by_offset[_VISIBLE], WINDOW),
+            "output": logits @ (self.hidden * scale).T,
+            "class_bias": logits @ scale,
+            "distance_bias": np.bincount(_DISTANCE[_VISIBLE], (scores @ _EVERY_WINDOW[:, : len(scale)].T)[_VISIBLE]),
         }
         return np.concatenate([gradients[name].ravel() for name in _SHAPES], dtype=logits.dtype)
 

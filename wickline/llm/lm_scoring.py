@@ -23,8 +23,8 @@ from wickline.llm.subword_classes import SubwordClasses
 from wickline.llm.words import Words, bounds_of, run_sums, utf8
 from wickline.models.arrays import sum_over_batches
 
-# Runs are cut at 64 characters, which keeps tokenizing linear in the length of a word.
-_SPLIT_PATTERN = r" ?\p{L}{1,64}| ?\p{N}{1,64}| ?[^ \p{L}\p{N}]{1,64}"
+# Words are cut at 64 characters, which keeps tokenizing linear in their length.
+_SPLIT_PATTERN = r" ?[^ ]{1,64}"
 # The copies are averaged when so many 64ths of the training documents have been seen.
 _AVERAGING_POINTS = (0, 2, 12, 64)
 _SLICE_BYTES = 6 * 2**20
@@ -48,7 +48,8 @@ class Subwords:
             )
         words = Words.of(pc.ascii_lower(texts))
         distinct = words.strings().dictionary_encode()
-        ids = self._encoding.encode_to_numpy(" ".join(["", *distinct.dictionary.to_pylist()]), disallowed_special=())
+        spaced, _ = utf8(pc.binary_join_element_wise("", distinct.dictionary, " "))
+        ids = self._encoding.encode_to_numpy(spaced.tobytes().decode(), disallowed_special=())
         edges = np.append(np.flatnonzero(self.opens_word[ids]), len(ids)).astype(np.int32)
         spelled = pa.ListArray.from_arrays(edges, ids.astype(self.dtype)).take(distinct.indices)
         bounds = spelled.offsets.to_numpy()[bounds_of(words.counts)]

@@ -8,7 +8,7 @@ meet in a few matrix products inside a task, and only sums leave it.
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from wickline import settings
 from wickline.functions.measures import gain_ticks
-from wickline.models.arrays import dense
 from wickline.operators.blocks import Blocks
 from wickline.operators.components import connected_components
 from wickline.schemas import declare
@@ -27,6 +26,9 @@ from wickline.storage.scratch import materialize
 TILE_SYMBOLS = 512
 LEAST_TILES = 4
 
+# A tile travels to the other tiles in sheets: rows that hold about this many minutes as flat arrays.
+SHEET_MINUTES = 128
+
 # With fewer pairs of tiles than tasks, time is split too, into lanes of at least this many minutes.
 LANE_MINUTES = 16_384
 
@@ -43,16 +45,40 @@ def minute_gains(candles: DataFrame) -> DataFrame:
     return materialize(closed.select("symbol", "start_time", gain_ticks().alias("ticks")), "gains")
 
 
+def _sheets(gains: DataFrame, number: int) -> DataFrame:
+    """Deal the minutes into so many sheets by hash, and pack the ``gains`` of each ``sheet`` and ``tile``."""
+    flat = """struct(
+        minutes.start_time AS times, transform(minutes, minute -> size(minute.entries)) AS sizes,
+        flatten(minutes.entries).column AS columns, flatten(minutes.entries).ticks AS ticks
+    ) AS gains"""
+    return (
+        gains.withColumn("sheet", F.pmod(F.xxhash64("start_time"), number))
+        .repartition("sheet", "tile")
+        .groupBy("sheet", "tile", "start_time")
+        .agg(F.collect_list(F.struct("column", "ticks")).alias("entries"))
+        .groupBy("sheet", "tile")
+        .agg(F.collect_list(F.struct("start_time", "entries")).alias("minutes"))
+        .selectExpr("sheet", "tile", flat)
+    )
+
+
+def _unpack(gains: pa.StructScalar, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The times of a sheet, and two matrices with a row for each: its gains, and 1 where there is a gain."""
+    times, sizes, columns, ticks = (gains[name].values.to_numpy() for name in ("times", "sizes", "columns", "ticks"))
+    rows, matrices = np.repeat(np.arange(len(times)), sizes), np.zeros((2, len(times), width))
+    matrices[0, rows, columns], matrices[1, rows, columns] = ticks, 1
+    return times, matrices
+
+
 def _products(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
-    """``_SUMS`` as six matrices for each stretch of minutes that belongs to one pair of tiles."""
-    for batch in filter(len, batches):
-        tiles = np.stack([batch["tile_a"].to_numpy(), batch["tile_b"].to_numpy()], axis=1)
-        changes = np.flatnonzero(np.diff(tiles, axis=0).any(axis=1)) + 1
-        for begin, end in pairwise([0, *changes.tolist(), len(batch)]):
-            a, has_a = dense(batch["entries_a"][begin:end], width)
-            b, has_b = dense(batch["entries_b"][begin:end], width)
+    """``_SUMS`` as six matrices for each sheet of each pair of tiles."""
+    for batch in batches:
+        for tile_a, tile_b, *sheets in zip(*batch.select(["tile_a", "tile_b", "gains_a", "gains_b"]).columns):
+            (times_a, all_a), (times_b, all_b) = (_unpack(gains, width) for gains in sheets)
+            _, in_a, in_b = np.intersect1d(times_a, times_b, assume_unique=True, return_indices=True)
+            (a, has_a), (b, has_b) = all_a[:, in_a], all_b[:, in_b]
             factors = [(has_a, has_b), (a, has_b), (has_a, b), (a * a, has_b), (has_a, b * b), (a, b)]
-            yield tuple(tiles[begin].tolist()), np.stack([left.T @ right for left, right in factors])
+            yield (tile_a.as_py(), tile_b.as_py()), np.stack([left.T @ right for left, right in factors])
 
 
 def _pair_sums(
@@ -86,22 +112,18 @@ def correlated_pairs(candles: DataFrame, least_correlation: float = 0.7, least_s
     in_tile = Window.partitionBy("tile").orderBy("symbol")
     roster = materialize(roster.withColumn("column", F.row_number().over(in_tile) - 1), "roster")
     width = (roster.agg(F.max("column")).first()[0] or 0) + 1
-    panels = (
-        Blocks.plan(gains, ["symbol"], "start_time")
-        .join(gains, roster)
-        .groupBy("start_time", "tile")
-        .agg(F.collect_list(F.struct("column", "ticks")).alias("entries"))
-    )
-    left, right = (panels.toDF("start_time", f"tile_{side}", f"entries_{side}") for side in "ab")
+    placed = Blocks.plan(gains, ["symbol"], "start_time").join(gains, roster)
+    sheets = _sheets(placed, max(math.ceil(minutes / SHEET_MINUTES), lanes))
+    left, right = (sheets.toDF("sheet", f"tile_{side}", f"gains_{side}") for side in "ab")
     names_a, names_b = (roster.toDF(f"name_{side}", f"tile_{side}", f"column_{side}") for side in "ab")
 
     # A task can rule a pair out only if it has seen all of the pair's minutes.
     screen = (least_shared, least_correlation) if lanes == 1 else (1, -1.0)
     correlation = "(shared * ab - a * b) / sqrt((shared * aa - a * a) * (shared * bb - b * b))"
     return (
-        left.join(right, "start_time")
+        left.join(right, "sheet")
         .where("tile_a <= tile_b")
-        .repartition(tasks, "tile_a", "tile_b", F.expr(f"pmod(xxhash64(start_time), {lanes})"))
+        .repartition(tasks, "tile_a", "tile_b", F.col("sheet") % lanes)
         .sortWithinPartitions("tile_a", "tile_b")
         .mapInArrow(partial(_pair_sums, width, *screen), _SUM_SCHEMA)
         .groupBy("tile_a", "tile_b", "column_a", "column_b")

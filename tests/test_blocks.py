@@ -70,3 +70,15 @@ def test_a_salted_join_equals_a_plain_one(splitting_spark, rows, blocks, how):
 def test_the_median_of_a_hot_group_is_exact(rows):
     expected = rows.groupBy("key").agg(F.median("value").alias("median"))
     assert_same_rows(exact_median(rows, ["key"], "value", "time").toArrow(), expected.toArrow())
+
+
+@pytest.mark.parametrize("session", ["spark", "splitting_spark"])
+def test_repeated_joins_give_every_row_its_group_and_leave_nothing_cached(request, session):
+    spark = request.getfixturevalue(session)
+    spark.catalog.clearCache()
+    rows = spark.range(600).selectExpr("id", "if(id < 400, 0, id % 5) AS key")
+    with Blocks.plan(rows, ["key"], "id").joins_to(rows) as join:
+        for factor in (2, 3):
+            joined = join(spark.range(5).selectExpr("id AS key", f"id * {factor} AS value")).select("id", "value")
+            assert sorted(joined.collect()) == [(n, 0 if n < 400 else n % 5 * factor) for n in range(600)]
+    assert "InMemoryRelation" not in joined.select("id")._jdf.queryExecution().withCachedData().toString()

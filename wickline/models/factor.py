@@ -1,5 +1,6 @@
 """The common factor behind one-minute gains: the leading singular vector of the minute-by-symbol matrix."""
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -53,16 +54,22 @@ def _best_mix(vectors: DataFrame, names: list[str]) -> tuple[float, np.ndarray]:
 
 
 def _iterated(gains: DataFrame, symbols: DataFrame) -> tuple[float, DataFrame]:
-    """The same for any number of symbols, by locally optimal conjugate gradients with vectors as tables."""
+    """The same for any number of symbols. The gains stay in place, by symbol and by minute, and only vectors move."""
     by_symbol, by_minute = Blocks.plan(gains, ["symbol"], "start_time"), Blocks.plan(gains, ["start_time"], "symbol")
+    with by_symbol.joins_to(gains) as join_symbols, by_minute.joins_to(gains) as join_minutes:
 
-    def with_image(vectors: DataFrame, name: str) -> DataFrame:
-        weighted = by_symbol.join(gains, vectors.selectExpr("symbol", f"{name} / length AS weight"))
-        factor = weighted.groupBy("start_time").agg(F.expr("sum(ticks * weight) AS factor"))
-        image = by_minute.join(gains, factor).groupBy("symbol").agg(F.expr("sum(ticks * factor) AS image"))
-        joined = vectors.join(image, "symbol").withColumn(f"{name}_image", F.expr("image / length"))
-        return materialize(joined.drop("image"), "factor")
+        def with_image(vectors: DataFrame, name: str) -> DataFrame:
+            weighted = join_symbols(vectors.selectExpr("symbol", f"{name} / length AS weight"))
+            factor = weighted.groupBy("start_time").agg(F.expr("sum(ticks * weight) AS factor"))
+            image = join_minutes(factor).groupBy("symbol").agg(F.expr("sum(ticks * factor) AS image"))
+            joined = vectors.join(image, "symbol").withColumn(f"{name}_image", F.expr("image / length"))
+            return materialize(joined.drop("image"), "factor")
 
+        return _conjugate_gradients(symbols, with_image)
+
+
+def _conjugate_gradients(symbols: DataFrame, with_image: Callable) -> tuple[float, DataFrame]:
+    """The locally optimal method, with vectors as columns. ``with_image`` adds a column's product with the matrix."""
     # An uneven start cannot be at right angles to the answer by symmetry.
     vectors = with_image(symbols.withColumn("loading", F.expr("1 + xxhash64(symbol) / power(2, 63)")), "loading")
     names = ["loading"]

@@ -6,7 +6,8 @@ recurrences and joins run on many blocks side by side. Where the cuts fall chang
 doubles, and groups of ordinary size stay whole and cost nothing extra.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -179,15 +180,32 @@ class Blocks:
         """Join a few rows per group to ``rows``, salting the long groups by block (inner or left join)."""
         if self.cuts is None:
             return rows.join(per_group, self.keys, how)
-        salt = F.expr(_BLOCK_OF_SLICE)
-        salted = self._with_slice(rows).withColumn("_salt", salt).drop("_slice")
+        return self._salted(rows).join(self._for_every_salt(per_group), [*self.keys, "_salt"], how).drop("_salt")
+
+    @contextmanager
+    def joins_to(self, rows: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+        """A function for many inner joins to the same ``rows``, which are shuffled once and cached for the block."""
+        keys = [*self.keys, "_salt"]
+        placed = self._salted(rows).repartition(settings.shuffle_partitions(rows.sparkSession), *keys).persist()
+        try:
+            yield lambda small: placed.join(self._for_every_salt(small).hint("shuffle_hash"), keys).drop("_salt")
+        finally:
+            placed.unpersist()
+
+    def _salted(self, rows: DataFrame) -> DataFrame:
+        if self.cuts is None:
+            return rows.withColumn("_salt", F.expr("0L"))
+        return self._with_slice(rows).withColumn("_salt", F.expr(_BLOCK_OF_SLICE)).drop("_slice")
+
+    def _for_every_salt(self, per_group: DataFrame) -> DataFrame:
+        if self.cuts is None:
+            return per_group.withColumn("_salt", F.expr("explode(array(0L))"))
         last_slices = self.cuts.select(*self.keys, F.size("_cuts").alias("_slice"))
-        copies = (
+        return (
             per_group.join(F.broadcast(last_slices), self.keys, "left")
-            .withColumn("_salt", F.explode(F.sequence(F.lit(0), salt)))
+            .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.expr(_BLOCK_OF_SLICE))))
             .drop("_slice")
         )
-        return salted.join(copies, [*self.keys, "_salt"], how).drop("_salt")
 
     def in_long_groups(self, rows: DataFrame) -> DataFrame:
         """The rows of the groups that are cut."""

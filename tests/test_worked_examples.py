@@ -2,11 +2,14 @@
 
 import pytest
 
-from tests.builders import MINUTE, START, amount, candle, series, write_tables
+from tests.builders import MINUTE, START, amount, candle, feed, instant, series, write_tables
 from wickline.plans.catalog import QUERIES
 
 MIDNIGHT = "AAA;2024-01-01 00:00:00 UTC"
 
+# Forty flat candles, a rise of 1/11 and a fall of 3/11, then a flat one: RSI goes from none to 100 and on to 25.
+SPIKE = [100] * 41 + [110, 80, 80]
+
 
 @pytest.fixture
 def run(spark, tmp_path):
@@ -20,6 +23,10 @@ def rows(result, order, *columns):
     return [tuple(row) for row in result.orderBy(order).selectExpr(*columns).collect()]
 
 
+def minutes(column):
+    return f"({column} - {START}) / {MINUTE}"
+
+
 def ramp(length):
     """Candle n closes at n."""
     return series(list(range(length + 1)))
@@ -103,3 +110,132 @@ def test_five_minutes_roll_up_and_close_only_when_all_are_there(run):
     found = run("candle_resample", candle_archive=candles).where("kline_level = '5m'")
     expected = [(4, 7, 9, 2, 40.5, 5, True), (7, 8, 8, 7, 10, 1, False)]
     assert rows(found, "start_time", "open", "close", "high", "low", "volume", "minutes", "closed") == expected
+
+
+def test_a_gap_is_rounded_up_and_costs_a_signal_only_after_the_warm_up(run):
+    candles = [*ramp(34), candle(37), candle(40, start_time=START + 38 * MINUTE + 1)]
+    found = rows(run("series_gaps", candle_archive=candles), "gap_end", minutes("gap_start"), "missing", "signal_lost")
+    assert found == [(34, 2, False), (37, 2, True)]
+
+
+def test_gaps_of_up_to_60_candles_are_filled_with_the_close_before(run):
+    found = run("gap_fill", candle_archive=[candle(1, close=7), candle(62), candle(124)]).where("filled")
+    expected = [(minute, 7, 7, 0) for minute in range(1, 61)]
+    assert rows(found, "start_time", minutes("start_time"), "open", "close", "volume") == expected
+
+
+def test_the_audit_names_every_problem_of_the_last_write(run):
+    candles = [candle(1, high=None, low=amount(102)), candle(2, 0, 1), candle(2, volume=None, seq=0)]
+    candles += [candle(3, volume=amount(-1), closed=False), candle(4, start_time=START + 3 * MINUTE + 1)]
+    candles += [candle(5), candle(6, end_time=0, closed=False)]
+    assert rows(run("candle_quality_audit", candle_archive=candles), ["seq", "problem"], "seq", "problem") == [
+        (1, "missing_value"),
+        (1, "price_range"),
+        (2, "non_positive_price"),
+        (3, "left_open"),
+        (3, "negative_volume"),
+        (4, "off_grid"),
+        (6, "wrong_end"),
+    ]
+
+
+def test_closed_coarse_candles_are_held_against_their_minutes(run):
+    coarse = {"kline_level": "5m", "volume": amount(50), "quote_volume": amount(5_000)}
+    candles = [*ramp(12), candle(1, 0, 5, **coarse), candle(6, 5, 11, **coarse) | {"volume": None}]
+    candles += [candle(11, **coarse), candle(16, **coarse), candle(21, closed=False, **coarse)]
+    found = rows(run("level_reconciliation", candle_archive=candles), "start_time", "minutes", "status", "differing")
+    assert found[:2] == [(5, "match", None), (5, "mismatch", "close,high,volume")]
+    assert found[2:] == [(2, "incomplete", None), (0, "no_minutes", None)]
+
+
+def test_a_candle_that_is_resent_closed_and_reopened_late(run):
+    first, smaller = candle(1, closed=False), candle(1, closed=False, volume=amount(5))
+    found = run("revision_audit", kline_messages=feed([first, first, candle(1), smaller, candle(2), smaller]) * 2)
+    columns = ["messages", "resends", "after_close", "volume_drops", "late_messages", "reopened"]
+    assert rows(found, "start_time", *columns) == [(5, 2, 2, 1, 1, True), (1, 0, 0, 0, 0, False)]
+
+
+def test_an_indicator_is_stale_if_it_was_last_written_before_its_candle_was_overwritten(run):
+    puts = [(seq, "kline_30m", "start_time", start) for seq, start in [(1, "100"), (3, "200"), (5, "200"), (6, "n/a")]]
+    puts += [(2, "indexes", "rsi", "40"), (2, "indexes", "ema12", "1"), (4, "indexes", "ema12", None)]
+    cells = [dict(zip(["put_seq", "family", "qualifier", "cell_value"], put), row_key=MIDNIGHT) for put in puts]
+    columns = ["candles", "surviving_start", "lost_start", "overwritten_at", "stale_indicators"]
+    assert rows(run("row_key_collisions", store_cells=cells * 2), "row_key", *columns) == [(2, 200, 100, 3, 1)]
+
+
+def test_an_outage_is_a_run_of_minutes_in_which_most_attempts_fail(run):
+    posts = [(0, "a", False), (0, "b", None), (0, "c", True), (1, "a", False), (2, "b", True), (2, "d", False)]
+    attempts = [
+        {"attempt_id": n, "signal_key": key, "seq": 1, "attempted_at": instant(START + at * MINUTE), "delivered": done}
+        for n, (at, key, done) in enumerate([*posts, (4, "d", False)])
+    ]
+    columns = [minutes("outage_start"), minutes("outage_end"), "attempts", "failures", "signals_hit", "signals_lost"]
+    found = rows(run("delivery_outages", delivery_attempts=attempts * 2), "outage_start", *columns)
+    assert found == [(0, 2, 4, 3, 2, 1), (4, 5, 1, 1, 1, 1)]
+
+
+def test_a_spike_crosses_up_and_then_down(run):
+    found = run("macd_crossovers", candle_archive=series(SPIKE))
+    up, down = rows(found, "start_time", minutes("start_time"), "direction", "candles_since", "macd")
+    assert up == (40, "up", None, pytest.approx(0.8 * 10 * (2 / 13 - 2 / 27)))
+    assert down[:3] == (41, "down", 1)
+
+
+def test_a_return_is_measured_only_where_the_later_candle_exists(run):
+    found = run("signal_forward_returns", candle_archive=series(SPIKE))
+    found = rows(found, ["horizon", "direction"], "crossovers", "measured", "mean_return", "share_rising")
+    assert found == [(1, 1, 0, 0), (1, 1, pytest.approx(-3 / 11), 0)] + [(1, 0, None, None)] * 6
+
+
+def test_a_spike_is_overbought_and_then_oversold(run):
+    found = run("rsi_zone_episodes", candle_archive=series(SPIKE))
+    expected = [("overbought", 1, pytest.approx(100), False), ("oversold", 2, pytest.approx(25), True)]
+    assert rows(found, "first_start", "zone", "candles", "extreme_rsi", "ongoing") == expected
+
+
+def test_a_higher_peak_with_a_lower_rsi_is_bearish(run):
+    found = run("price_rsi_divergences", candle_archive=series([100] * 21 + [110, 100, 100, 100, 120, 100, 100, 100]))
+    expected = [("bearish", 120, pytest.approx(100 * (1 / 11 + 1 / 6) / (2 / 11 + 1 / 6)), 110, pytest.approx(100))]
+    assert rows(found, "start_time", "kind", "close", "rsi", "earlier_close", "earlier_rsi") == expected
+
+
+def test_a_request_sees_only_signals_whose_candle_has_ended(run):
+    asked = [("00:41:00", "1m"), ("00:40:59", "1m"), ("23:00:00", "1m"), ("00:35:59", "1m"), ("00:41:00", None)]
+    requests = [
+        {"request_id": n, "candle_key": f"AAA;2024-01-01 {time} UTC", "kline_level": level}
+        for n, (time, level) in enumerate([*asked, ("soon", "1m")])
+    ]
+    found = run("indicator_asof_lookup", candle_archive=series(SPIKE), lookup_requests=requests * 2)
+    assert [close for [close] in rows(found, "request_id", "close")] == [110, 100, 80, None, None]
+
+
+def test_a_coarse_candle_is_a_partner_from_its_last_minute_on(run):
+    candles = [*series(SPIKE), candle(31, kline_level="5m"), candle(36, kline_level="5m")]
+    found = run("multi_level_signals", candle_archive=[*candles, candle(1, kline_level="30m", closed=False)])
+    starts = [start for [start] in rows(found, ["coarse_level", "start_time"], minutes("coarse_start"))]
+    assert starts == [None] * 8 + [30] * 4 + [35] * 4
+
+
+def test_the_snapshot_and_the_breadth_of_three_symbols(run):
+    candles = [*series(SPIKE), *series(SPIKE[:42], symbol="BBB"), candle(43, symbol="BBB")]
+    candles += series(SPIKE[:37], symbol="CCC")
+    found = rows(run("market_snapshot", candle_archive=candles), "symbol", "candles_since", "behind_ms", "rsi_rank")
+    assert found == [(0, 0, 2), (1, 2 * MINUTE, 1), (0, 7 * MINUTE, None)]
+    columns = ["symbols", "advancing", "declining", "macd_up", "overbought", "oversold", "advance_line"]
+    found = rows(run("market_breadth", candle_archive=candles), "start_time", *columns)
+    assert found[:5] == [(3, 0, 0, 0, 0, 0, 0)] + [(2, 0, 0, 0, 0, 0, 0)] * 4
+    assert found[5:] == [(2, 2, 0, 2, 2, 0, 2), (1, 0, 1, 0, 0, 1, 1), (1, 0, 0, 0, 0, 1, 1)]
+
+
+def test_tied_movers_rank_by_symbol_and_a_flat_one_is_on_neither_side(run):
+    closes = dict.fromkeys("ABCDEFGHIJ", 125) | {"X": 100, "Y": 50, "Z": 200}
+    found = run("top_movers", candle_archive=[candle(1, 100, close, symbol=name) for name, close in closes.items()])
+    expected = [(1, "Z", 0.5), *((place, name, 0.2) for place, name in enumerate("ABCDEFGHI", 2)), (1, "Y", -0.5)]
+    assert rows(found, ["side", "place"], "place", "symbol", "gain") == expected
+
+
+def test_beta_is_the_multiple_of_the_lead_symbols_moves(run):
+    kinds = [("ZELQOR", 1, 20), ("DOUBLE", 2, 20), ("FLAT", 0, 20), ("SHORT", 2, 19)]
+    candles = [candle(n + 1, 100, 100 - n % 3 * by, symbol=name) for name, by, length in kinds for n in range(length)]
+    found = rows(run("lead_symbol_beta", candle_archive=candles), "symbol", "pairs", "beta", "correlation")
+    assert found == [pytest.approx((20, 2, 1)), (20, pytest.approx(0), None)]

@@ -4,7 +4,9 @@ import hashlib
 import random
 from collections.abc import Iterable, Sequence
 from itertools import product
+from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +49,14 @@ def sample_table(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def corpus_sql(sql: str, data_dir: str | Path) -> pa.Table:
+    """What a DuckDB statement gives on the tables of a data folder."""
+    with duckdb.connect() as database:
+        for path in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
+        return pa.table(database.sql(sql))
+
+
 def sha256(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 

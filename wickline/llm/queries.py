@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from wickline.llm import byte_pairs, lm_scoring
 from wickline.llm.columns import content_key
 from wickline.llm.decontamination import find_contamination
+from wickline.llm.embedding_dedup import cosine_classes
 from wickline.llm.groups import join_groups, one_per_key, stored
 from wickline.llm.jaccard_join import jaccard_classes
 from wickline.llm.language_id import fit_text_model, identify_language, is_identified
+from wickline.llm.lexical_search import rank_documents
 from wickline.llm.line_frequency import MEASURES, remove_frequent_lines
 from wickline.llm.neighbour_vote import fit_neighbours, vote
 from wickline.llm.personal_data import KINDS, find_personal_data
@@ -24,6 +26,59 @@ from wickline.llm.web_pages import page_texts
 from wickline.llm.word_baseline import unigram_scores
 from wickline.storage.scratch import fresh_folder
 
+# Plain DuckDB SQL that states what two of the queries return, without any thought for scale.
+BEST_DOCUMENTS_SQL = r"""
+WITH
+    texts AS (SELECT doc_id, NULL AS item_id, text FROM documents UNION ALL SELECT NULL, item_id, text FROM benchmark),
+    terms AS (
+        SELECT doc_id, item_id, unnest(regexp_extract_all(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'
+        )) AS term
+        FROM texts
+    ),
+    postings AS (
+        SELECT
+            doc_id, term, count(*) AS tf,
+            sum(tf) OVER (PARTITION BY doc_id) AS n, count(*) OVER (PARTITION BY term) AS df
+        FROM terms WHERE doc_id IS NOT NULL GROUP BY doc_id, term
+    ),
+    corpus AS (SELECT count(DISTINCT doc_id) AS size, sum(tf) AS length FROM postings),
+    impacts AS (
+        SELECT doc_id, term, floor(1000 * ln((2 * size + 2) / (2 * df + 1)))::BIGINT
+            * (1000000000 * tf // (1000 * tf + 8 * (25 + 75 * n * size // length))) AS impact
+        FROM postings, corpus
+    )
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id) AS rank, doc_id, score
+FROM (
+    SELECT item_id, impacts.doc_id, sum(impact)::BIGINT AS score
+    FROM terms JOIN impacts USING (term) WHERE terms.doc_id IS NULL GROUP BY ALL HAVING score > 0
+)
+QUALIFY rank <= 10
+"""
+
+EMBEDDING_CLASSES_SQL = """
+WITH RECURSIVE
+    usable AS (
+        SELECT vec_id, label, embedding::DOUBLE[] AS vector FROM embeddings
+        WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+            AND len(list_filter(embedding, lambda x: x != 0)) > 0
+    ),
+    links AS MATERIALIZED (
+        SELECT a.vec_id, b.vec_id AS other FROM usable a JOIN usable b USING (label)
+        WHERE a.vec_id != b.vec_id
+            AND CASE WHEN len(a.vector) = len(b.vector) THEN list_cosine_similarity(a.vector, b.vector) >= 0.93 END
+    ),
+    reached AS (
+        SELECT vec_id, vec_id AS origin FROM embeddings ANTI JOIN (FROM links WHERE other < vec_id) USING (vec_id)
+        UNION
+        SELECT other, origin FROM reached JOIN links USING (vec_id)
+    )
+SELECT vec_id, coalesce(n_links, 0) AS n_links, component_id, vec_id = component_id AS kept
+FROM (SELECT vec_id, min(origin) AS component_id FROM reached GROUP BY vec_id)
+LEFT JOIN (SELECT vec_id, count(*) AS n_links FROM links GROUP BY vec_id) USING (vec_id)
+"""
+
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"))
@@ -133,3 +188,13 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by BM25 in whole numbers."""
+    return rank_documents(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
+def embedding_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's class of near duplicates within its label, at a cosine of 0.93, and whether it is kept."""
+    return cosine_classes(read_table(spark, data_dir, "embeddings"))

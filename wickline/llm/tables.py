@@ -9,7 +9,7 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of ``documents``, ``pages``, ``labels`` and ``benchmark``."""
+    """One of ``documents``, ``pages``, ``labels``, ``benchmark`` and ``embeddings``."""
     return spark.read.parquet(table_path(data_dir, name))
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from wickline.llm.columns import batch_udf, map_slices, with_fields
 from wickline.llm.cosine_tiles import ROUNDING, compare, unit_rows
-from wickline.llm.groups import join_groups, stored, summarize, with_group_values
+from wickline.llm.groups import join_groups, stored, with_group_values
 from wickline.llm.words import lists_of
 from wickline.operators.blocks import Blocks
 from wickline.operators.components import connected_components

@@ -6,7 +6,6 @@ characters to tiktoken, so they are split as such here too.
 
 import sys
 from dataclasses import dataclass
-from functools import cache
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,7 +18,6 @@ _LETTER_OR_DIGIT = r"[\p{L}\p{N}]"
 _NEVER_ASSIGNED = chr(0xFFFF)
 
 
-@cache
 def _newer_characters() -> str:
     """The letters and digits of ``regex`` that tiktoken takes for neither."""
     known = regex.findall(_LETTER_OR_DIGIT, "".join(map(chr, range(sys.maxunicode + 1))))

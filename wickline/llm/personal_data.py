@@ -67,9 +67,21 @@ _DETECTORS = (
     Detector("card", _NUMBER, _is_card),
     Detector("phone", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone),
 )
-# Who takes the trouble to disguise a number of this length means a phone number, even without a country code.
+# Who takes the trouble to disguise the digits of so long a number means a phone number, even without a country code.
 _DISGUISED_ONLY = (Detector("phone", _NUMBER, lambda number: _is_phone(number) and not _is_card(number)),)
 
+# A bare "at" is plain prose after a pronoun or a word that usually takes it, and before an article or its like.
+_BEFORE_AT = "me you us him her it them is are was were look looks looked work works worked available online here"
+_AFTER_AT = "a an the this that these those my your our his her its their some any every another"
+_PROSE_AT = rf"(?i)\A(?:{_BEFORE_AT.replace(' ', '|')}) at | at (?:{_AFTER_AT.replace(' ', '|')}) dot "
+
+
+def _is_deliberate(detector: Detector, source: str, plain: str) -> bool:
+    """Whether a stretch differs from its plain form by more than ordinary typography and turns of phrase."""
+    if detector in _DISGUISED_ONLY:
+        return len(re.findall("[0-9]", source)) < len(_digits(plain))
+    return source != plain and not re.search(_PROSE_AT, source)
+
 
 def _find(text: str, transducers: Sequence[Transducer]) -> list[tuple[str, int, int, bool]]:
     found = [(detector.kind, *span, False) for detector in _DETECTORS for span in detector.find(text)]
@@ -81,7 +93,8 @@ def _find(text: str, transducers: Sequence[Transducer]) -> list[tuple[str, int,
         for detector in _DETECTORS + _DISGUISED_ONLY:
             for span in detector.find(plain.text):
                 start, end = plain.source_span(*span)
-                if text[start:end] != plain.text[slice(*span)] and not known[detector.kind][start:end].all():
+                is_new = not known[detector.kind][start:end].all()
+                if is_new and _is_deliberate(detector, text[start:end], plain.text[slice(*span)]):
                     known[detector.kind][start:end] = True
                     found.append((detector.kind, start, end, True))
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))

@@ -53,6 +53,9 @@ def test_known_formats_are_found_and_only_their_values_masked(session, tmp_path)
     cases = {
         f"é gh{'p'}_{letters} é": ("service_token", "é [SECRET] é"),
         "see https://ann:opensesame@host.example/x": ("url_password", "see https://ann:[SECRET]@host.example/x"),
+        f"ftp://{'u' * 500}:{'p' * 5_000}@host": ("url_password", f"ftp://{'u' * 500}:[SECRET]@host"),
+        f"eyJ{letters * 100}.eyJ{letters}.{letters}": ("jwt", "[SECRET]"),
+        f"{'eyJ-' * 200_000} eyJ{letters}.eyJ{letters}.{letters}": ("jwt", f"{'eyJ-' * 200_000} [SECRET]"),
         f"Bearer {letters}": ("bearer", "Bearer [SECRET]"),
         f"eyJ{letters}.eyJ{letters}.{letters}!": ("jwt", "[SECRET]!"),
         f"-----BEGIN {armour}\n{letters}\nQQ==\n-----END {armour}.": ("private_key", "[SECRET]."),

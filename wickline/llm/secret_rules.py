@@ -17,8 +17,8 @@ def entropy(text: str) -> float:
 class Rule:
     """Leftmost non-overlapping matches of a pattern that both ``re`` and RE2 accept.
 
-    The secret is the group named ``secret``, or else the whole match. A match whose secret is too short or too
-    regular is dropped, and the search goes on after it.
+    The secret is the group named ``secret``, or else the whole match. A match whose secret is missing, too short or
+    too regular is dropped, and the search goes on after it.
     """
 
     kind: str
@@ -36,7 +36,7 @@ class Rule:
         pattern = re.compile(self.pattern, re.ASCII)
         group = pattern.groupindex.get("secret", 0)
         for match in pattern.finditer(text):
-            if len(match[group]) >= self.min_length and entropy(match[group]) >= self.min_entropy:
+            if len(match[group] or "") >= self.min_length and entropy(match[group]) >= self.min_entropy:
                 yield *match.span(), *match.span(group)
 
 
@@ -54,11 +54,12 @@ BASE_RULES = (
 FORMAT_RULES = (
     Rule(
         "private_key",
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:\s+[A-Za-z0-9+/=]{16,})+(?:[^-]{0,20}-----END[A-Z ]+-----)?",
+        r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:\s+[A-Za-z0-9+/=]{16,})+(?:[^-]{0,20}-----END[A-Z ]+-----)?",
     ),
-    Rule("jwt", r"\beyJ[\w-]{8,1000}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
+    # The second branch passes over a run that cannot begin a token, which keeps the search linear.
+    Rule("jwt", r"\b(?:(?P<secret>eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,})|eyJ[\w-]*)"),
     Rule("service_token", r"\b(?:gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|AIza|npm_)[\w-]{20,}", 24, 3.0),
-    Rule("url_password", r"://[^\s:/@]{1,64}:(?P<secret>[^\s/@\[\]]{3,128})@"),
+    Rule("url_password", r"://[^\s:/@]+:(?P<secret>[^\s/@\[\]]{3,})@"),
     Rule("bearer", r"\b(?:Bearer|Basic) +(?P<secret>[A-Za-z0-9+/_.=-]{20,})", min_entropy=4.0),
 )
 

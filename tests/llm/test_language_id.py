@@ -1,10 +1,13 @@
 """Each kind of evidence decides where the text cannot, and a clear text overrules them all."""
 
+import re
+from collections import defaultdict
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import by_id, frame, prose
+from tests.llm.corpora import by_id, frame, prose, sample_table
 from wickline.llm import queries
 from wickline.llm.language_id import fit_text_model, identify_language
 from wickline.llm.tables import read_table
@@ -64,11 +67,73 @@ def test_sample_pages_mostly_are_what_they_declare(session, data_dir):
     assert np.mean([row.language == row.declared for row in found if row.declared]) > 0.95
 
 
+def plain_buckets(text):
+    letters = b"\0" + re.sub(rb"[^a-z\x80-\xff]", b"\0", (text or "").lower().encode()) + b"\0"
+    trigrams = (letters[at - 1 : at + 2] for at in range(len(letters)) if letters[at])
+    return np.array([int.from_bytes(trigram) * 0x9E3779B1 % 2**32 >> 16 for trigram in trigrams], int)
+
+
+def plain_languages(documents, pages):
+    """Bayes' rule page by page, for distinct (text, host, declaration) under suffixes that name no country."""
+    names = [*sorted({row["lang"] for row in documents}), "und"]
+    counts = np.full((len(names), 2**16), 1e-9)
+    for row in documents:
+        np.add.at(counts[names.index(row["lang"])], plain_buckets(row["text"]), 1)
+    logs = np.log(0.95 * counts / counts.sum(axis=1, keepdims=True) + 0.05 / 2**16)
+
+    votes, levels, confirmed = defaultdict(float), {}, []
+    for page in pages:
+        text, host, claim = page
+        if len(buckets := plain_buckets(text)):
+            total, labels = logs[:, buckets].sum(axis=1) / 3, host.split(".")
+            likelihood = np.exp(total - total.max()) / np.exp(total - total.max()).sum()
+            levels[page] = ["corpus", ("suffix", labels[-1]), ("domain", *labels[-2:]), ("host", host), page]
+            for level in levels[page]:
+                votes[level] = votes[level] + likelihood
+            confirmed += [likelihood[names.index(claim) if claim in names else -1]] if claim else []
+    trust, verdicts = (sum(confirmed) + 9) / (len(confirmed) + 10), dict.fromkeys(pages, ("und", 0))
+    for page, chain in levels.items():
+        belief, claim = np.full(len(names), 1 / len(names)), page[2] if page[2] in [*names, None] else "und"
+        for level, below in zip(chain, chain[1:]):
+            belief = votes[level] - votes[below] + 10 * belief
+            belief /= belief.sum()
+        belief *= votes[page] * (trust * (np.array(names) == claim) + (1 - trust) / len(names))
+        verdicts[page] = names[belief.argmax()], pytest.approx(belief.max() / belief.sum(), abs=1e-4)
+    return verdicts
+
+
+def test_the_query_equals_bayes_rule_in_plain_python(session, data_dir):
+    pages = by_id(page_texts(read_table(session, data_dir, "pages")))
+    pages = [(row["text"], row["host"], row["declared"]) for row in pages]
+    expected = plain_languages(sample_table(data_dir, "documents"), set(pages))
+    found = queries.page_languages(session, data_dir).orderBy("page_id").collect()
+    assert [(row.language, row.probability) for row in found] == [expected[page] for page in pages]
+
+
+def test_short_texts_get_the_same_probabilities_from_priors_and_declarations(session, model):
+    documents = [{"lang": name, "text": " ".join(words)} for name, words in VOCABULARIES.items()]
+    texts, claims = ["hotel", "hotel hotel", "tel", "und", "avec", "ho", "42"], [None, "de", "fr", "sw", None]
+    pages = [(texts[n % 7], f"h{n % 4}.d{n % 6}.{'org' if n % 3 else 'net'}", claims[n % 5]) for n in range(60)]
+    docs = frame(session, [(doc_id, *page) for doc_id, page in enumerate(pages)], SCHEMA)
+    found = identify_language(docs, model, "host", "declared")
+    expected = plain_languages(documents, set(pages))
+    assert [(row["language"], row["probability"]) for row in by_id(found)] == [expected[page] for page in pages]
+
+
+def test_hundreds_of_languages_are_told_apart(session):
+    rows = [(n, prose(n, 60, [chr(0x4E00 + 64 * (n // 2) + at) for at in range(5)]), f"l{n // 2}") for n in range(400)]
+    docs = frame(session, rows, "doc_id long, text string, label string")
+    found = identify_language(docs.where("doc_id % 2 = 1"), fit_text_model(docs, docs.where("doc_id % 2 = 0")))
+    assert found.where("language = label").count() == 200
+
+
 def test_markup_and_addresses_are_read(session):
     pages = [
         (0, "HTTPS://ann@Shop.Example.co.uk.:8/a?b", '<html x="1" LANG=de-AT><script>"<p>"</script><p>Tag&amp;</p>'),
         (1, "example.fr/x", '<meta http-equiv="Content-Language" content="fr"><!-- <b> -->oui<style>open'),
         (2, None, None),
+        (3, "", ""),
+        (4, "a.example", f'<html class="{"x" * 2_000_000}" lang="es">{"<b></b>" * 200_000}fin'),
     ]
     texts = page_texts(frame(session, pages, "page_id long, url string, html string"))
     rows = texts.orderBy("doc_id").select("host", domain_of("host"), suffix_of("host"), "declared", F.trim("text"))
@@ -76,4 +141,6 @@ def test_markup_and_addresses_are_read(session):
         ("shop.example.co.uk", "example.co.uk", "uk", "de", "Tag"),
         ("example.fr", "example.fr", "fr", "fr", "oui"),
         (None,) * 5,
+        ("", "", "", None, ""),
+        ("a.example", "a.example", "example", "es", "fin"),
     ]

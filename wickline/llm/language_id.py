@@ -5,6 +5,7 @@ comes from the other documents of its host, smoothed towards those of its domain
 the corpus. These priors, and how far declarations can be trusted, are aggregated from the corpus itself.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +21,6 @@ from wickline.llm.web_pages import COUNTRY_LANGUAGES, domain_of, suffix_of
 from wickline.llm.words import lists_of, run_sums, translate, utf8
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 128
 
 # The weight, in documents, of each level's prior against the counts of the level below.
 SMOOTHING = 10.0
@@ -35,10 +35,21 @@ _LETTERS = bytes(byte if byte > 127 or chr(byte).isalpha() else 0 for byte in ra
 
 @dataclass(frozen=True)
 class TextModel:
-    """The log-likelihood of each hashed trigram per language. The last language stands for all unknown ones."""
+    """How often each language has shown each hashed trigram. The last language stands for all unknown ones.
+
+    Only the ``cells`` that were seen are kept, so the model's size follows its examples and not its languages.
+    """
 
     languages: tuple[str, ...]
-    log_likelihoods: np.ndarray
+    cells: np.ndarray
+    counts: np.ndarray
+
+    def log_likelihoods(self, language: int) -> np.ndarray:
+        """The table of one language. Without any trigram, it takes all for equally likely."""
+        own = slice(*np.searchsorted(self.cells, [language * _BUCKETS, (language + 1) * _BUCKETS]))
+        counts = np.full(_BUCKETS, 1e-9)
+        counts[self.cells[own] % _BUCKETS] = self.counts[own]
+        return np.log((1 - _STRAY_TRIGRAMS) * counts / counts.sum() + _STRAY_TRIGRAMS / _BUCKETS, dtype=np.float32)
 
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -55,20 +66,15 @@ def fit_text_model(docs: DataFrame, labels: DataFrame, max_examples: int = 20_00
     named = labels.where(F.col("label").cast("string") != UNDETERMINED)
     examples = labelled_examples(docs, named, "string", max_examples)
     languages = sorted(row.label for row in examples.select("label").distinct().collect())
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"the labels name {len(languages)} languages; at most {MAX_LANGUAGES} are supported")
 
     def count(texts: pa.Array, names: pa.Array) -> dict:
         buckets, sizes = _trigrams(texts)
-        counts = np.bincount(np.repeat(pc.index_in(names, pa.array(languages)), sizes) * _BUCKETS + buckets)
-        return {"cell": np.flatnonzero(counts), "count": counts[counts > 0]}
+        numbers = np.repeat(pc.index_in(names, pa.array(languages)).cast(pa.int64()), sizes)
+        return dict(zip(["cell", "count"], pc.value_counts(numbers * _BUCKETS + buckets).flatten()))
 
     cells = map_slices(examples.select("text", "label"), count, "cell long, count long").groupBy("cell").sum("count")
-    places, totals = cells.toArrow().columns
-    counts = np.full((len(languages) + 1, _BUCKETS), 1e-9)
-    counts.ravel()[places.to_numpy()] = totals.to_numpy()
-    shares = (1 - _STRAY_TRIGRAMS) * counts / counts.sum(axis=1, keepdims=True) + _STRAY_TRIGRAMS / _BUCKETS
-    return TextModel((*languages, UNDETERMINED), np.log(shares, dtype=np.float32))
+    places, totals = cells.toArrow().sort_by("cell").columns
+    return TextModel((*languages, UNDETERMINED), places.to_numpy(), totals.to_numpy())
 
 
 def _text_evidence(model: TextModel) -> Column:
@@ -76,8 +82,9 @@ def _text_evidence(model: TextModel) -> Column:
 
     def apply(texts: pa.Array) -> dict:
         buckets, sizes = _trigrams(texts)
+        tables = map(model.log_likelihoods, range(len(model.languages)))
         # Trigrams overlap, so each byte has been counted three times.
-        logs = np.column_stack([run_sums(table.take(buckets), sizes) for table in model.log_likelihoods]) / 3
+        logs = np.column_stack([run_sums(table.take(buckets), sizes) for table in tables]) / 3
         likelihood = np.exp(logs - logs.max(axis=1, keepdims=True))
         likelihood /= likelihood.sum(axis=1, keepdims=True)
         widths = np.full(len(texts), len(model.languages))
@@ -91,9 +98,16 @@ def _total(vector: Column) -> Column:
     return F.aggregate(vector, F.lit(0.0), lambda total, value: total + value)
 
 
+def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Bind a value to a lambda's variable, so that it is computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _scaled_to_one(vector: Column) -> Column:
-    # The lambda binds the vector to a variable, so that it is computed once.
-    return F.transform(F.array(vector), lambda values: F.transform(values, lambda value: value / _total(values)))[0]
+    def scaled(values: Column) -> Column:
+        return _with_value(_total(values), lambda total: F.transform(values, lambda value: value / total))
+
+    return _with_value(vector, scaled)
 
 
 def _summed(name: str, width: int) -> Column:

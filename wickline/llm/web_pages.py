@@ -20,8 +20,8 @@ _SUFFIXES = {
 COUNTRY_LANGUAGES = {suffix: language for language, suffixes in _SUFFIXES.items() for suffix in suffixes.split()}
 
 _NOT_PROSE = r"(?is)<!--.*?(?:-->|\z)|<(script|style|nav|footer)\b.*?(?:</\1\s*>|\z)|<[^<>]*+>|&#?\w{1,10};"
-_HTML_LANGUAGE = r"""(?i)<html\b[^<>]{0,500}?[\s:]lang\s*=\s*["']?([a-z]{2,3})(?![a-z])"""
-_META_LANGUAGE = r"""(?i)<meta\b[^<>]{0,100}?content-language["']?\s+content\s*=\s*["']?([a-z]{2,3})(?![a-z])"""
+_HTML_LANGUAGE = r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?([a-z]{2,3})(?![a-z])"""
+_META_LANGUAGE = r"""(?i)<meta\b[^<>]*?content-language["']?\s+content\s*=\s*["']?([a-z]{2,3})(?![a-z])"""
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 
 
@@ -38,7 +38,8 @@ def domain_of(host: Column | str) -> Column:
 def page_texts(pages: DataFrame) -> DataFrame:
     """From ``page_id``, ``url`` and ``html`` to ``doc_id``, ``host``, the ``declared`` language and the prose.
 
-    Scripts, styles, menus and footers are no prose. A page that declares no language has null.
+    Scripts, styles, menus and footers are no prose. A page that declares no language has null. Every row gives
+    one row, a repeated one too, and other columns are dropped. A null page has a null text, and a null address no host.
     """
     claims = (F.nullif(F.regexp_extract("html", pattern, 1), F.lit("")) for pattern in (_HTML_LANGUAGE, _META_LANGUAGE))
     return pages.select(

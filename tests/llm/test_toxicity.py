@@ -1,13 +1,17 @@
 """Maximal segments against their definition, and the scorer against held-out labels."""
 
+import math
 import random
+import zlib
+from collections import Counter
 from itertools import accumulate
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.llm.corpora import by_id, documents, frame, prose, sample_table
+from tests.llm.corpora import by_id, documents, frame, prose, sample_table, write_corpus
 from wickline.llm import queries
 from wickline.llm.segments import ExtremeValues, joint_surprise, maximal_segments
 from wickline.llm.toxicity import fit_toxicity, score_toxicity
@@ -59,6 +63,66 @@ def test_every_toxic_passage_is_found_however_late_it_comes(session):
     assert clean["passages"] == empty["passages"] == []
 
 
+def plain_segments(scores: list[float]) -> list[float]:
+    """The best stretch by trying all, and then the same to its left and to its right."""
+    rises = [at for at, score in enumerate(scores) if score > 0]
+    if not rises:
+        return []
+    best, first, last = max((sum(scores[a : b + 1]), a, b) for a in rises for b in rises if a <= b)
+    return [*plain_segments(scores[:first]), best, *plain_segments(scores[last + 1 :])]
+
+
+def plain_scores(texts: list[str], labels: dict[int, int]) -> list[float]:
+    """Learning and scoring word by word, for ASCII texts of which none is a near copy of another."""
+    words = [[{word, *((word[:n],) for n in (6, 7) if len(word) > n)} for word in text.split()] for text in texts]
+    total = Counter(term for doc in labels for term in set().union(*words[doc]))
+    toxic = Counter(term for doc in labels if labels[doc] for term in set().union(*words[doc]))
+    share = (toxic.total() + 1) / (total.total() + 2)
+    bar = 2 * share / (1 + share)
+
+    def worth(hits: int, holders: int) -> float:
+        certainty = ((hits - bar * holders) / math.sqrt((holders + 1) * bar * (1 - bar)) - 1.5) / 2
+        return math.log((hits / share + 2) / ((holders - hits) / (1 - share) + 2)) * min(max(certainty, 0), 1)
+
+    def segments(doc: int, left_out: bool) -> list[float]:
+        own = left_out and labels[doc]
+        odds = [[worth(toxic[t] - own, total[t] - left_out) for t in terms if toxic[t] > 1] for terms in words[doc]]
+        return plain_segments([max((value for value in values if value > 0), default=-0.02) for values in odds])
+
+    harmless = [score for doc in labels if not labels[doc] for score in segments(doc, True)]
+    decay = (len(harmless) + 1) / (sum(harmless) + 1)
+    density = (len(harmless) + 1) / (sum(len(words[doc]) for doc in labels if not labels[doc]) + 1)
+
+    def features(doc: int, left_out: bool) -> list[float]:
+        found = [decay * score - math.log(density * len(words[doc])) for score in segments(doc, left_out)]
+        return [math.log1p(joint_surprise(found)), 1]
+
+    inputs, curve = np.array([features(doc, True) for doc in labels]), np.zeros(2)
+    for _ in range(20_000):
+        curve -= 0.01 * (inputs.T @ (1 / (1 + np.exp(-inputs @ curve)) - [*labels.values()]) + (curve - (1, -2)) / 10)
+    return [1 / (1 + math.exp(-curve @ features(doc, False))) for doc in range(len(texts))]
+
+
+def test_the_query_equals_learning_and_scoring_in_plain_python(session, tmp_path):
+    chance, insults = random.Random(0), [*(f"grumphish{number}" for number in range(30)), "blarg", "fnord"]
+    toxic = {doc: int(doc % 4 == 0) for doc in range(240)}
+    words = [prose(doc, 40).split() + chance.choices(insults, k=3 * toxic[doc] + (doc % 9 == 0)) for doc in toxic]
+    texts = [" ".join(chance.sample(own, len(own))) for own in words] + [""]
+    folder = write_corpus(tmp_path, texts, labels=[{"doc_id": doc, "toxic": label} for doc, label in toxic.items()])
+    expected = plain_scores(texts, {doc: label for doc, label in toxic.items() if zlib.crc32(b"%d" % doc) % 5})
+    assert len(set(expected)) > 50
+    scored = by_id(queries.toxicity_scores(session, folder))
+    assert [row["score"] for row in scored] == pytest.approx(expected, rel=1e-5)
+
+
+def test_the_model_keeps_all_telling_terms_however_many(session):
+    insults = [f"{number:x}" for number in range(2**18 + 1_000)]
+    texts = [" ".join(random.Random(seed).sample(insults, len(insults))) for seed in range(3)]
+    texts += [" ".join(f"{letter}{word}" for word in insults) for letter in "ghijklmnopqrstuv"]
+    labels = frame(session, [(doc, int(doc < 3)) for doc in range(len(texts))], "doc_id long, label int")
+    assert len(fit_toxicity(documents(session, texts), labels).terms) == len(insults)
+
+
 def test_held_out_accuracy_on_the_sample_corpus(session, data_dir):
     scored = by_id(queries.toxicity_scores(session, data_dir))
     labels = [label for label in sample_table(data_dir, "labels") if scored[label["doc_id"]]["held_out"]]

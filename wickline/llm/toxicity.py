@@ -156,19 +156,26 @@ def _calibrate(scored: DataFrame) -> tuple[ExtremeValues, float, float]:
     return chance, *_fit_logistic(np.log1p(points["surprise"].to_numpy()), points["label"].to_numpy())
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, max_terms: int = 2**18
-) -> ToxicityModel:
+def _telling_terms(counted: DataFrame, toxic_share: float) -> pa.Table:
+    """Every term that can get a score, be it only when one harmless example is left out."""
+
+    def apply(toxic: pa.Array, total: pa.Array) -> pa.Array:
+        toxic, total = toxic.to_numpy(), total.to_numpy()
+        return pa.array(term_log_odds(toxic, np.maximum(total - 1, toxic), toxic_share) > 0)
+
+    return counted.where("toxic > 1").where(F.arrow_udf(apply, "boolean")("toxic", "total")).toArrow()
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 50_000) -> ToxicityModel:
     """Learn from at most ``max_examples`` of the documents that ``labels`` (``doc_id``, ``label``) marks 1 or 0.
 
-    The model keeps at most ``max_terms`` terms. Without toxic examples it calls nothing toxic.
+    The model keeps every telling term that two toxic examples share. Without toxic examples it calls nothing toxic.
     """
     examples = _one_per_family(labelled_examples(docs, labels, "int", max_examples))
     counted = map_slices(examples, _count_terms, "term long, toxic double, total double", _SLICE_BYTES)
     counted = stored(counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total")), "terms")
     toxic_share = counted.selectExpr("(nvl(sum(toxic), 0) + 1) / (nvl(sum(total), 0) + 2)").first()[0]
-    excess = (F.col("toxic") - toxic_share * F.col("total")) / F.sqrt("total")
-    table = counted.where((excess > 0) & (F.col("toxic") > 1)).orderBy(excess.desc(), "term").limit(max_terms).toArrow()
+    table = _telling_terms(counted, toxic_share)
     terms, counts = table["term"].to_numpy(), np.column_stack([table["toxic"], table["total"]])
 
     scored = with_fields(examples, _held_out_segments(terms, counts, toxic_share)("text", "label"))

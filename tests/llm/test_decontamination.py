@@ -2,6 +2,7 @@
 
 import re
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -35,17 +36,20 @@ def plain_hits(texts: list, items: list[tuple], size: int = 13) -> list[tuple]:
 
 @given(st.lists(st.text("abc", max_size=10), max_size=5), st.text("abcd", max_size=25))
 def test_longest_matches_equal_substring_search(sequences, stream):
+    sequences = [*sequences, *"abcd"]
     expected = [
         max(n for n in range(end + 1) if any(stream[end - n : end] in known for known in ["", *sequences]))
         for end in range(1, len(stream) + 1)
     ]
-    assert [matched for _, matched in SuffixAutomaton(sequences).longest_matches(stream)] == expected
+    automaton, tokens = SuffixAutomaton(known.encode() for known in sequences).flat(), np.array([*stream.encode()])
+    steps = automaton.longest_matches(tokens, np.array([0]), np.array([len(stream)])) if stream else []
+    assert [matched for _, _, lengths in steps for matched in lengths] == expected
 
 
-@pytest.mark.parametrize("automaton_bytes", [2**20, 400])
+@pytest.mark.parametrize("automaton_bytes", [2**20, 400, 40])
 def test_tangled_items_in_one_or_several_automata(session, automaton_bytes):
     items = [(seed % 35, prose(seed, seed % 12 + 3, "abc")) for seed in range(40)] + [(50, "d"), (51, "?!"), (52, None)]
-    texts = [prose(seed, seed % 30, "aaabbbcccde") for seed in range(100, 400)]
+    texts = [prose(seed, seed % 30, "aaabbbcccde") for seed in range(100, 400)] + [prose(7, 2_000, "abc")]
     found = find_contamination(documents(session, texts), frame(session, items, ITEMS), MatchLimits(6), automaton_bytes)
     assert [(row["n_words"], row["n_hit"], row["item_ids"]) for row in by_id(found)] == plain_hits(texts, items, 6)
 
@@ -67,3 +71,12 @@ def test_spans_are_cut_by_length_or_by_coverage(session):
     rows = by_id(find_contamination(documents(session, texts), items, MatchLimits(words=5, item_percent=75)))
     assert [row["clean_text"] for row in rows] == ["\U0001f600: ! z a b c d", "() y", texts[2], f" {rest}", None]
     assert [(row["item_ids"], row["contaminated"]) for row in rows] == [(["1"], True), ([], True), *[([], False)] * 3]
+
+
+def test_a_dozen_automata_are_searched_in_one_pass_without_a_shuffle(session, capsys):
+    items = [(seed, prose(seed, 300)) for seed in range(12)]
+    texts = [f"{prose(99, 250)} {text} {prose(98, 20)}" for _, text in items]
+    found = find_contamination(documents(session, texts), frame(session, items, ITEMS), automaton_bytes=2_400)
+    assert [(row["n_words"], row["n_hit"], row["item_ids"]) for row in by_id(found)] == plain_hits(texts, items)
+    found.explain()
+    assert "Exchange" not in capsys.readouterr().out

@@ -2,27 +2,40 @@
 
 The items' normalised words form a generalised suffix automaton. Each document streams through it, which gives
 the longest match that ends at every word. A match is a hit once it reaches the length limit or covers enough of
-an item. Documents are not shuffled unless the benchmark needs more than one automaton.
+an item. Tasks build the automata of a large benchmark side by side, and one pass over the documents searches many.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.llm.columns import batch_udf, content_key, text_of, with_fields
-from wickline.llm.groups import join_results, one_per_key, stored, summarize
-from wickline.llm.suffix_automaton import ROOT, SuffixAutomaton
+from wickline.llm.groups import join_results, one_per_key, stored
+from wickline.llm.suffix_automaton import FlatAutomaton, SuffixAutomaton
 from wickline.llm.words import ALPHANUMERIC, Words, bounds_of, covered, lists_of, owners_of, places_of
 
 _HITS = "hit_words array<int>, item_ids array<string>"
 _RESULT = "n_words long, n_hit long, item_ids array<string>, spans array<struct<start int, end int>>, clean_text string"
 
+# The windows that end in a state form a chain, which begins at its ``first_windows`` and follows ``next_windows``.
+_INDEX = (
+    "lengths array<int>, links array<int>, keys array<long>, targets array<int>, vocabulary array<string>, "
+    "first_windows array<int>, next_windows array<int>, window_sizes array<int>, window_items array<array<int>>, "
+    "item_ids array<string>"
+)
+_NO_WINDOW = -1
+
+# A long run of known words is streamed as overlapping stretches that each decide this many places.
+_STRETCH_WORDS = 96
+
 
 @dataclass(frozen=True)
 class MatchLimits:
@@ -50,58 +63,95 @@ def _runs(mask: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return np.flatnonzero(mask & ~continues), np.flatnonzero(mask & ~np.roll(continues, -1))
 
 
+def _build_index(limits: MatchLimits, items: pa.Table) -> pa.Table:
+    """The automaton of some items and their windows, as one row of ``_INDEX``."""
+    words = _words(items["text"].combine_chunks())
+    tokens = words.strings().dictionary_encode()
+    sequences = lists_of(tokens.indices, words.counts).to_pylist()
+    automaton = SuffixAutomaton(sequences)
+
+    holders: dict[tuple[int, int], list[int]] = {}
+    for item, sequence in enumerate(sequences):
+        size = limits.window(len(sequence))
+        for state in set(automaton.window_states(sequence, size)):
+            holders.setdefault((state, size), []).append(item)
+    own_windows: dict[int, list[int]] = {}
+    for number, (state, _) in enumerate(holders):
+        own_windows.setdefault(state, []).append(number)
+    firsts, nexts = [_NO_WINDOW] * len(automaton.links), [_NO_WINDOW] * len(holders)
+    for state in np.argsort(automaton.lengths)[1:].tolist():
+        firsts[state] = firsts[automaton.links[state]]
+        for number in own_windows.get(state, ()):
+            nexts[number], firsts[state] = firsts[state], number
+
+    chains = {"first_windows": firsts, "next_windows": nexts, "window_sizes": [size for _, size in holders]}
+    columns = {
+        **automaton.flat()._asdict(),
+        "vocabulary": tokens.dictionary,
+        **{name: np.array(values, np.int32) for name, values in chains.items()},
+        "window_items": pa.array(holders.values(), pa.list_(pa.int32())),
+        "item_ids": items["item_id"].combine_chunks(),
+    }
+    return pa.table({name: lists_of(values, [len(values)]) for name, values in columns.items()})
+
+
 class _ItemIndex:
-    """The automaton of some items, and for each state the windows that end there, as a length and a number."""
-
-    def __init__(self, items: pa.Table, limits: MatchLimits) -> None:
-        words = _words(items["text"].combine_chunks())
-        tokens = words.strings().dictionary_encode()
-        sequences = lists_of(tokens.indices, words.counts).to_pylist()
-        self.vocabulary, self.automaton = tokens.dictionary, SuffixAutomaton(sequences)
-
-        holders: dict[tuple[int, int], set[str]] = {}
-        for item_id, sequence in zip(items["item_id"].to_pylist(), sequences):
-            size = limits.window(len(sequence))
-            for state in self.automaton.window_states(sequence, size):
-                holders.setdefault((state, size), set()).add(item_id)
-        self.window_items = [tuple(item_ids - {None}) for item_ids in holders.values()]
-        self.shortest = min((size for _, size in holders), default=1)
-
-        self.windows: list[tuple] = [() for _ in self.automaton.lengths]
-        for number, (state, size) in enumerate(holders):
-            self.windows[state] += ((size, number),)
-        for state in np.argsort(self.automaton.lengths).tolist():
-            if state != ROOT:
-                self.windows[state] += self.windows[self.automaton.links[state]]
-
-    def search(self, words: Words) -> tuple[np.ndarray, list[set[str]]]:
-        """A mask of the words that are hit, and the items that hit each text."""
-        tokens = pc.index_in(words.strings(), self.vocabulary).fill_null(-1).to_numpy()
+    """One row of ``_INDEX``, ready for searching. Its arrays are not copied."""
+
+    def __init__(self, row: pa.RecordBatch) -> None:
+        self.automaton = FlatAutomaton(*(row[name].flatten().to_numpy() for name in FlatAutomaton._fields))
+        chains = ("first_windows", "next_windows", "window_sizes")
+        self.firsts, self.nexts, self.sizes = (row[name].flatten().to_numpy() for name in chains)
+        self.vocabulary, self.items = row["vocabulary"].flatten(), row["window_items"].flatten()
+        self.item_ids = row["item_ids"].flatten()
+
+    def windows_in(self, words: pa.Array, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The places at which windows end in some texts' words, and the numbers of those windows, in portions."""
+        if not len(self.sizes):
+            return
+        tokens, shortest = pc.index_in(words, self.vocabulary).fill_null(-1).to_numpy(), self.sizes.min()
         # An unknown word sends the automaton back to its root, so a short run of known ones can hold no hit.
-        firsts, lasts = _runs(tokens >= 0, words.counts)
-        runs = np.column_stack([owners_of(words.counts)[firsts], firsts, lasts])[lasts - firsts >= self.shortest - 1]
-        hits, met = [], [set() for _ in words.counts]
-        for text, first, last in runs.tolist():
-            matches = self.automaton.longest_matches(tokens[first : last + 1].tolist())
-            for place, (state, matched) in enumerate(matches, first):
-                for size, number in self.windows[state]:
-                    if size <= matched:
-                        hits.append((place - size + 1, place))
-                        met[text].add(number)
-        item_ids = [{item for number in numbers for item in self.window_items[number]} for numbers in met]
-        return covered(len(tokens), *np.array(hits, np.int64).reshape(-1, 2).T), item_ids
-
-
-def _hits(docs: DataFrame, index: _ItemIndex) -> DataFrame:
-    """The texts that one automaton hits, with the places of those words and the items' ids."""
+        firsts, lasts = _runs(tokens >= 0, counts)
+        stretches = np.maximum((lasts + 1 - firsts - shortest) // _STRETCH_WORDS + 1, 0)
+        firsts = np.repeat(firsts, stretches) + _STRETCH_WORDS * places_of(stretches)
+        stops = np.minimum(firsts + _STRETCH_WORDS + self.sizes.max() - 1, np.repeat(lasts, stretches) + 1)
+        steps = (step[:, step[2] >= shortest] for step in self.automaton.longest_matches(tokens, firsts, stops))
+        places, states, matched = np.hstack([np.zeros((3, 0), np.int64), *steps])
+        windows = self.firsts[states]
+        while (going := windows != _NO_WINDOW).any():
+            places, matched, windows = places[going], matched[going], windows[going]
+            fitting = self.sizes[windows] <= matched
+            yield places[fitting], windows[fitting]
+            windows = self.nexts[windows]
+
+
+def _search(words: Words, indexes: Broadcast) -> tuple[np.ndarray, list[set[str]]]:
+    """A mask of the words that any of the automata hits, and the items that hit each text."""
+    strings, owners = words.strings(), owners_of(words.counts)
+    hit, item_ids = np.zeros(len(owners), bool), [set() for _ in words.counts]
+    for index in map(_ItemIndex, indexes.value):
+        for places, windows in index.windows_in(strings, words.counts):
+            hit |= covered(len(hit), places - index.sizes[windows] + 1, places)
+            met = np.unique(owners[places] << 32 | windows)
+            items = index.items.take(met % 2**32)
+            met = np.unique((met >> 32)[pc.list_parent_indices(items)] << 32 | items.flatten().to_numpy())
+            for text, item_id in zip((met >> 32).tolist(), index.item_ids.take(met % 2**32).to_pylist()):
+                item_ids[text].add(item_id)
+    return hit, [own - {None} for own in item_ids]
+
+
+def _hits(docs: DataFrame, indexes: Broadcast) -> DataFrame:
+    """For each distinct text, the places of the words that some automata hit, and the items' ids."""
 
     def apply(texts: pa.Array) -> dict:
         words = _words(texts)
-        hit, item_ids = index.search(words)
+        hit, item_ids = _search(words, indexes)
         return {"hit_words": lists_of(places_of(words.counts)[hit], words.sums(hit)), "item_ids": item_ids}
 
     found = with_fields(docs.select(content_key().alias("key"), "text"), batch_udf(apply, _HITS)(text_of()))
-    return stored(one_per_key(found.where(F.size("hit_words") > 0), "hit_words", "item_ids"), "hits")
+    found = stored(one_per_key(found, "hit_words", "item_ids"), "hits")
+    indexes.unpersist()
+    return found
 
 
 def _cut(text: str, spans: list[dict]) -> str:
@@ -109,10 +159,10 @@ def _cut(text: str, spans: list[dict]) -> str:
     return "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
 
 
-def _conclude(texts: pa.Array, index: _ItemIndex, earlier_words: pa.ListArray, earlier_items: pa.ListArray) -> dict:
-    """Search with the last automaton, add the hits of the others, and cut them all out."""
+def _conclude(texts: pa.Array, indexes: Broadcast, earlier_words: pa.ListArray, earlier_items: pa.ListArray) -> dict:
+    """Search with the last automata, add the hits of the others, and cut them all out."""
     words = _words(texts)
-    hit, item_ids = index.search(words)
+    hit, item_ids = _search(words, indexes)
     hit[bounds_of(words.counts)[pc.list_parent_indices(earlier_words)] + earlier_words.flatten().to_numpy()] = True
     firsts, lasts = _runs(hit, words.counts)
     offsets = pa.StructArray.from_arrays(words.span_offsets(firsts, lasts), ["start", "end"])
@@ -127,7 +177,11 @@ def _conclude(texts: pa.Array, index: _ItemIndex, earlier_words: pa.ListArray, e
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, limits: MatchLimits = MatchLimits(), automaton_bytes: int = 2**20
+    docs: DataFrame,
+    benchmark: DataFrame,
+    limits: MatchLimits = MatchLimits(),
+    automaton_bytes: int = 2**20,
+    automata_per_pass: int = 12,
 ) -> DataFrame:
     """Add ``n_words``, ``n_hit``, ``item_ids``, the hit ``spans``, ``clean_text`` without them, and ``contaminated``.
 
@@ -135,25 +189,29 @@ def find_contamination(
     has ``item_id`` and ``text``; ids are listed once, as sorted strings. An item without an id hits but is not
     listed, and one without words hits nothing. A null text has no words and stays null.
 
-    The items are dealt into automata of about ``automaton_bytes`` of text each, and only one at a time is built
-    and sent to the tasks. Each costs a pass over the documents, and their number does not change the result.
+    The items are dealt into automata of about ``automaton_bytes`` of text each, which take about nine times as much
+    room. ``automata_per_pass`` of them are broadcast at a time, and documents are shuffled only if that makes several
+    passes. Neither number changes the result.
     """
     items = benchmark.select(F.col("item_id").cast("string"), text_of().alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 1
     count = math.ceil(size / automaton_bytes)
+    items = items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), count))
 
-    def index(number: int) -> _ItemIndex:
-        return _ItemIndex(items.where(F.pmod(F.xxhash64("item_id", "text"), count) == number).toArrow(), limits)
+    def indexes(first: int) -> Broadcast:
+        parts = items.where(F.col("part").between(first, first + automata_per_pass - 1))
+        built = parts.groupBy("part").applyInArrow(lambda part: _build_index(limits, part), _INDEX)
+        return docs.sparkSession.sparkContext.broadcast(built.toArrow().to_batches(1))
 
     earlier, helpers = F.lit(None).cast(f"struct<{_HITS}>"), []
-    if count > 1:
-        hits = reduce(DataFrame.union, (_hits(docs, index(number)) for number in range(1, count))).groupBy("key")
+    if count > automata_per_pass:
+        passes = (_hits(docs, indexes(first)) for first in range(automata_per_pass, count, automata_per_pass))
         merged = [F.flatten(F.collect_list(name)).alias(name) for name in ("hit_words", "item_ids")]
-        keys = summarize(docs.select(content_key().alias("key")), ["key"])
-        docs, name = join_results(docs, content_key(), keys.join(hits.agg(*merged), "key", "left"))
+        hits = reduce(DataFrame.union, passes).groupBy("key", "group_rows").agg(*merged)
+        docs, name = join_results(docs, content_key(), hits)
         earlier, helpers = F.col(name), [name]
 
-    last = index(0)
+    last = indexes(0)
     conclude = batch_udf(lambda texts, *hits: _conclude(texts, last, *hits), _RESULT)
     found = with_fields(docs, conclude(text_of(), earlier["hit_words"], earlier["item_ids"])).drop(*helpers)
     contaminated = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= limits.document_percent * F.col("n_words"))

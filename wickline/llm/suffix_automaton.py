@@ -1,10 +1,38 @@
 """A generalised suffix automaton: the smallest machine that knows every stretch of several sequences."""
 
 from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
 
 ROOT = 0
 
 
+class FlatAutomaton(NamedTuple):
+    """A finished automaton in arrays, which travel cheaply. A move's key is its state and token; keys are sorted."""
+
+    lengths: np.ndarray
+    links: np.ndarray
+    keys: np.ndarray
+    targets: np.ndarray
+
+    def longest_matches(self, tokens: np.ndarray, firsts: np.ndarray, stops: np.ndarray) -> Iterator[np.ndarray]:
+        """Stream many stretches of known tokens side by side. In a step, each reads a token or follows a suffix link.
+
+        Gives rows of places, states and lengths: for each token, the longest match within its stretch that ends there.
+        """
+        places, states, matched = firsts, np.full(len(firsts), ROOT), np.zeros(len(firsts), np.int64)
+        while len(places):
+            keys = states << 32 | tokens[places]
+            moves = np.searchsorted(self.keys[:-1], keys)
+            moved = self.keys[moves] == keys
+            states = np.where(moved, self.targets[moves], self.links[states]).astype(np.int64)
+            matched = np.where(moved, matched + 1, self.lengths[states])
+            yield np.stack([places, states, matched])[:, moved]
+            going = places + moved < stops
+            places, states, matched, stops = (values[going] for values in (places + moved, states, matched, stops))
+
+
 class SuffixAutomaton:
     """Built in linear time (Blumer et al., 1987).
 
@@ -49,17 +77,12 @@ class SuffixAutomaton:
             state = self.links[state]
         return shorter
 
-    def longest_matches(self, tokens: Iterable[int]) -> Iterator[tuple[int, int]]:
-        """After each token, the state and length of the longest known stretch that ends with it."""
-        lengths, links, moves = self.lengths, self.links, self.moves
-        state = matched = 0
-        for token in tokens:
-            while state != ROOT and token not in moves[state]:
-                state = links[state]
-                matched = lengths[state]
-            state = moves[state].get(token, ROOT)
-            matched = 0 if state == ROOT else matched + 1
-            yield state, matched
+    def flat(self) -> FlatAutomaton:
+        """The same machine for searching; tokens are numbers from 0 to 2^32 - 1."""
+        keys = np.fromiter((state << 32 | token for state, own in enumerate(self.moves) for token in own), np.int64)
+        targets = np.fromiter((target for own in self.moves for target in own.values()), np.int32)
+        order = np.argsort(keys)
+        return FlatAutomaton(*np.array([self.lengths, self.links], np.int32), keys[order], targets[order])
 
     def window_states(self, sequence: Sequence[int], size: int) -> Iterator[int]:
         """The state of each ``size`` consecutive tokens of one of the automaton's own sequences."""

@@ -47,10 +47,44 @@ def families() -> list:
 )
 def test_every_boundary_and_tiling_gives_all_links(session, monkeypatch, similarity, boundary):
     monkeypatch.setattr(overlap_tiles, "TILE_SETS", 3)
+    monkeypatch.setattr(overlap_tiles, "_LANE_TILES", 2)
     found = jaccard_classes(documents(session, families()), similarity, boundary)
     assert by_id(found) == all_pairs(families(), similarity)
 
 
+def near_copies(count: int) -> list[str]:
+    """Copies with two changed words each. Every change recurs in other copies, so none can stand in for another."""
+    words, changes = prose(80, 200).split(), random.Random(0).sample(list(combinations(range(5, 200, 6), 2)), count)
+    return [" ".join("changed" if at in places else word for at, word in enumerate(words)) for places in changes]
+
+
+def test_without_counting_links_the_same_components_cost_comparisons_in_proportion(session, monkeypatch):
+    compared, links = [], overlap_tiles._links
+
+    def counting(sets, places, pairs, percent):
+        compared[-1] += places.select("tile").distinct().count() + pairs.count()
+        return links(sets, places, pairs, percent)
+
+    monkeypatch.setattr(overlap_tiles, "TILE_SETS", 4)
+    monkeypatch.setattr(overlap_tiles, "_links", counting)
+    for texts in (near_copies(100), near_copies(400), families()):
+        compared.append(0)
+        found = by_id(jaccard_classes(documents(session, texts), count_links=False))
+        assert [row["component_id"] for row in found] == [row["component_id"] for row in all_pairs(texts)]
+    assert compared[1] < 5 * compared[0]
+
+
+def test_nulls_repeats_clashing_columns_very_long_texts_and_an_empty_table(session):
+    long = " ".join(f"word{number}" for number in range(150_000))
+    rows = [(1, long), (2, f"{long} more"), (3, None), (3, None), (4, ""), (None, long), (5, "a b"), (6, "A  b")]
+    docs = frame(session, rows, "doc_id long, text string").selectExpr("*", "0 AS n_links", "0 AS content", "0 AS node")
+    found = jaccard_classes(docs)
+    linked = [(1, 149_996, 1, 1), (2, 149_997, 1, 1), (3, 0, 3, 0), (4, 0, 4, 0), (5, 1, 5, 1), (6, 1, 5, 1)]
+    assert sorted(found.collect()) == linked
+    from_nothing = jaccard_classes(docs.limit(0))
+    assert (from_nothing.dtypes, from_nothing.collect()) == (found.dtypes, [])
+
+
 def test_the_sample_corpus(session, data_dir):
     texts = [row["text"] for row in sample_table(data_dir, "documents")]
     assert by_id(queries.near_duplicate_classes(session, data_dir)) == all_pairs(texts)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from wickline.llm.columns import batch_udf, text_of, with_fields
 from wickline.llm.groups import join_groups, stored, summarize, with_group_values
-from wickline.llm.overlap_tiles import tile_links
+from wickline.llm.overlap_tiles import spanning_tile_links, tile_links
 from wickline.llm.words import Words, lists_of, mix, once_per_text, owners_of, run_sums
 from wickline.operators.components import connected_components
 
@@ -166,14 +166,19 @@ def _set_results(prefixes: DataFrame, links: DataFrame, similarity: Similarity)
     return linked.select("set_id", F.nvl("component", "node").alias("component"), partners.alias("partners"))
 
 
-def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity(), boundary: int | None = None) -> DataFrame:
+def jaccard_classes(
+    docs: DataFrame, similarity: Similarity = Similarity(), boundary: int | None = None, count_links: bool = True
+) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
     ``n_links`` counts the other documents that it links with, and ``component_id`` is the least id that links lead
     to. Words end at ASCII white space, and A to Z count as lower case. A text of too few words is one shingle; a
     null or blank one has none and links with nothing. Rows that share an id are one document, with the text of
     greatest hash; rows without an id and all other columns are left out. ``boundary`` overrides the size up to
-    which sets are light, which never changes the result.
+    which sets are light, which never changes the result. An empty table gives no rows.
+
+    Counting the links within a group of near copies takes work that grows with the square of its size. Without
+    ``count_links`` there is no ``n_links``, and the same components cost work in proportion to that size.
     """
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", text_of().alias("text"))
     texts = texts.withColumn("content", F.xxhash64("text"))
@@ -186,21 +191,23 @@ def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity(), boun
     nodes = prefixes.where("set_id = node")
     signatures = _signatures(nodes, similarity, cheapest_boundary(nodes) if boundary is None else boundary)
     node_sets = sets.join(nodes.select("set_id", "node", "weight"), "set_id")
-    results = _set_results(prefixes, tile_links(node_sets, signatures, similarity.percent), similarity)
+    links = (tile_links if count_links else spanning_tile_links)(node_sets, signatures, similarity.percent)
+    results = _set_results(prefixes, links, similarity)
 
     equals = F.when(F.col("n_shingles") > 0, F.col("copies") - 1).otherwise(0)
     per_set = summarize(members, ["set_id"]).join(results, "set_id", "left")
-    return join_groups(members, per_set, ["set_id"], "doc_id").select(
+    classes = join_groups(members, per_set, ["set_id"], "doc_id").select(
         "doc_id",
         "n_shingles",
         F.when(F.col("n_shingles") > 0, F.nvl("component", "set_id")).otherwise(F.col("doc_id")).alias("component_id"),
         (equals + F.nvl("partners", F.lit(0))).alias("n_links"),
     )
+    return classes if count_links else classes.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep one row of the least id of each component, with all its columns, and every row without an id."""
-    firsts = jaccard_classes(docs, similarity).where("doc_id = component_id").select("doc_id")
+    firsts = jaccard_classes(docs, similarity, count_links=False).where("doc_id = component_id").select("doc_id")
     kept = docs.join(firsts.hint("shuffle_hash"), "doc_id", "left_semi")
     chosen = kept.groupBy("doc_id").agg(F.max_by(F.struct("*"), F.xxhash64(text_of())).alias("row"))
     return chosen.select("row.*").unionByName(docs.where(F.col("doc_id").isNull()))

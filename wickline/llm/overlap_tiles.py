@@ -3,17 +3,21 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.llm.columns import map_slices
+from wickline.llm.forest import Forest
 from wickline.llm.groups import join_groups, stored, summarize, with_group_values
 from wickline.llm.words import owners_of
+from wickline.operators.components import connected_components
 
 TILE_SETS = 1_024
 TILE_SHINGLES = 2**18
 
 _MATRIX_CELLS = 2**21
+# So many of the tiles that seek one signature are paired up in one task.
+_LANE_TILES = 64
 
 
 def _overlaps(shingles: np.ndarray, sizes: np.ndarray, rows: slice, columns: slice) -> np.ndarray:
@@ -31,18 +35,6 @@ def _overlaps(shingles: np.ndarray, sizes: np.ndarray, rows: slice, columns: sli
     return overlaps
 
 
-def _roots(nodes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The least node that each node reaches by the links between the positions ``left`` and ``right``."""
-    ordered, ranks = np.unique(nodes, return_inverse=True)
-    left, right, parents = ranks[left], ranks[right], np.arange(len(nodes))
-    while (apart := parents[left] != parents[right]).any():
-        ends = parents[left[apart]], parents[right[apart]]
-        np.minimum.at(parents, np.maximum(*ends), np.minimum(*ends))
-        while ((grandparents := parents[parents]) != parents).any():
-            parents = grandparents
-    return ordered[parents[ranks]]
-
-
 def _compare(tile: pa.StructArray, other: pa.StructArray | None, percent: int) -> np.ndarray:
     """The node, partners' weight and root of each set with a link to the other tile or, without one, in its own."""
     members = tile if other is None else pa.concat_arrays([tile, other])
@@ -56,23 +48,61 @@ def _compare(tile: pa.StructArray, other: pa.StructArray | None, percent: int) -
     partners = np.zeros(len(nodes), np.int64)
     np.add.at(partners, left, weights[right])
     np.add.at(partners, right, weights[left])
-    return np.stack([nodes, partners, _roots(nodes, left, right)])[:, partners > 0]
+    forest = Forest(nodes)
+    forest.link(left, right)
+    return np.stack([nodes, partners, forest.roots()])[:, partners > 0]
 
 
-def _place(sets: DataFrame, meetings: DataFrame) -> DataFrame:
-    """The ``tile`` of each node. Those that met the same least node share as few tiles as can hold them."""
-    anchors = meetings.groupBy("node").agg(F.min("first").alias("anchor"))
-    anchors = stored(anchors.join(sets.select("node", "n_shingles"), "node"), "anchors")
-    load = F.sum(F.greatest("n_shingles", F.lit(TILE_SHINGLES // TILE_SETS)))
-    counted = with_group_values(anchors, ["anchor"], "node", F.ceil(load / TILE_SHINGLES).alias("tiles"))
-    return stored(counted.select("node", F.xxhash64("anchor", F.pmod(F.hash("node"), "tiles")).alias("tile")), "places")
+def _tiles_filled() -> Column:
+    """An aggregate: how many tiles some sets fill, by their shingles or, if they are small, by their number."""
+    return F.sum(F.greatest("n_shingles", F.lit(TILE_SHINGLES // TILE_SETS))) / TILE_SHINGLES
+
+
+def _place(anchors: DataFrame) -> DataFrame:
+    """Add each node's ``tile``. Nodes with one ``anchor`` share as few ``tiles`` as can hold them."""
+    counted = with_group_values(anchors, ["anchor"], "node", F.ceil(_tiles_filled()).alias("tiles"))
+    return stored(counted.withColumn("tile", F.xxhash64("anchor", F.pmod(F.hash("node"), "tiles"))), "places")
 
 
 def _tile_pairs(meetings: DataFrame, places: DataFrame) -> DataFrame:
-    """The pairs of different tiles of which one seeks a signature that the other has."""
-    lists = meetings.join(places, "node").groupBy("signature", "tile").agg(F.bool_or("seeks").alias("seeks"))
-    met = lists.where("seeks").join(lists.select("signature", F.col("tile").alias("other")), "signature")
-    return met.where("tile != other").selectExpr("least(tile, other) tile", "greatest(tile, other) other").distinct()
+    """The pairs of tiles in different camps of which one seeks a signature that the other has.
+
+    Camps are paired before their tiles, so the tiles within one never become pairs. A long list is paired in lanes.
+    """
+    lists = meetings.join(places, "node").groupBy("signature", "camp", "tile").agg(F.bool_or("seeks").alias("seeks"))
+    on_list = Window.partitionBy("signature")
+    lanes = F.ceil(F.count("*").over(on_list) / _LANE_TILES)
+    mixed = F.min("camp").over(on_list) < F.max("camp").over(on_list)
+    lists = stored(lists.withColumns({"lanes": lanes, "mixed": mixed}).where("mixed"), "lists")
+    seekers = lists.where("seeks").select("signature", "camp", "tile", F.pmod("tile", "lanes").alias("lane"))
+    sought = lists.selectExpr("signature", "camp AS rival", "tile AS other", "explode(sequence(0, lanes - 1)) AS lane")
+    rivals = seekers.join(sought.drop("other").distinct(), ["signature", "lane"]).where("camp != rival")
+    met = rivals.join(sought, ["signature", "lane", "rival"])
+    return met.selectExpr("least(tile, other) tile", "greatest(tile, other) other").distinct()
+
+
+def _links(sets: DataFrame, places: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """Compare each tile with itself, and the ``pairs`` of tiles with each other."""
+    members = F.collect_list(F.struct(F.col("node").cast("long"), "weight", "shingles")).alias("members")
+    placed = sets.join(places.select("node", "tile"), "node")
+    tiles = stored(placed.repartition("tile").groupBy("tile").agg(members), "tiles")
+    pairs = pairs.join(tiles, "tile").join(tiles.toDF("other", "others"), "other")
+    work = pairs.select("members", "others").unionByName(tiles.select("members"), allowMissingColumns=True)
+
+    def compare(firsts: pa.ListArray, others: pa.ListArray) -> dict:
+        found = [_compare(tile.values, other.values, percent) for tile, other in zip(firsts, others)]
+        return dict(zip(["node", "partners", "root"], np.ascontiguousarray(np.hstack(found))))
+
+    return stored(map_slices(work, compare, "node long, partners long, root long"), "links")
+
+
+def _meet(sets: DataFrame, signatures: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The signatures on which sets meet, and a tile for each of those sets, anchored at the least node that it met."""
+    lists = summarize(signatures, ["signature"], F.min("node").alias("first"), F.bool_or("seeks").alias("sought"))
+    meetings = join_groups(signatures, lists.where("group_rows > 1 AND sought"), ["signature"], "node")
+    meetings = stored(meetings.drop("sought"), "meetings")
+    anchors = meetings.groupBy("node").agg(F.min("first").alias("anchor"))
+    return meetings, _place(stored(anchors.join(sets.select("node", "n_shingles"), "node"), "anchors"))
 
 
 def tile_links(sets: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
@@ -82,17 +112,28 @@ def tile_links(sets: DataFrame, signatures: DataFrame, percent: int) -> DataFram
     and ``seeks``. The result has a row per node and tile that it links into. ``partners`` is the weight of the sets
     that it links with there, and ``root`` a node of its component; these links to roots span every component.
     """
-    lists = summarize(signatures, ["signature"], F.min("node").alias("first"), F.bool_or("seeks").alias("sought"))
-    meetings = join_groups(signatures, lists.where("group_rows > 1 AND sought"), ["signature"], "node")
-    meetings = stored(meetings.drop("sought"), "meetings")
-    places = _place(sets, meetings)
-    members = F.collect_list(F.struct(F.col("node").cast("long"), "weight", "shingles"))
-    tiles = stored(sets.join(places, "node").repartition("tile").groupBy("tile").agg(members.alias("members")), "tiles")
-    pairs = _tile_pairs(meetings, places).join(tiles, "tile").join(tiles.toDF("other", "others"), "other")
-    work = pairs.select("members", "others").unionByName(tiles.select("members"), allowMissingColumns=True)
+    meetings, places = _meet(sets, signatures)
+    return _links(sets, places, _tile_pairs(meetings, places.withColumn("camp", F.col("tile"))), percent)
 
-    def compare(firsts: pa.ListArray, others: pa.ListArray) -> dict:
-        found = [_compare(tile.values, other.values, percent) for tile, other in zip(firsts, others)]
-        return dict(zip(["node", "partners", "root"], np.ascontiguousarray(np.hstack(found))))
 
-    return stored(map_slices(work, compare, "node long, partners long, root long"), "links")
+def spanning_tile_links(sets: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
+    """The same components for less work, but with ``partners`` that count nothing.
+
+    Where sets crowd more than two tiles, each of those first meets just one of them. Components that fill a tile by
+    then get tiles of their own, which form one camp: they meet all other candidates, but no longer each other. A group
+    of near copies so costs comparisons in proportion to its size.
+    """
+    meetings, places = _meet(sets, signatures)
+    crowded = places.where("tiles > 2")
+    if crowded.isEmpty():
+        return _links(sets, places, _tile_pairs(meetings, places.withColumn("camp", F.col("tile"))), percent)
+    spokes = crowded.select("anchor", "tile").distinct()
+    star = spokes.select("tile", F.min("tile").over(Window.partitionBy("anchor")).alias("other")).where("tile != other")
+    early = _links(sets, crowded, star, percent)
+
+    components = connected_components(early.where("node != root").select("node", "root").distinct())
+    sized = with_group_values(crowded.join(components, "node"), ["component"], "node", _tiles_filled().alias("filled"))
+    camps = sized.where("filled >= 1").select("node", F.xxhash64("component").alias("camp"))
+    anchors = places.join(camps, "node", "left").selectExpr("node", "n_shingles", "camp", "nvl(camp, anchor) AS anchor")
+    places = _place(stored(anchors, "anchors")).withColumn("camp", F.nvl("camp", "tile"))
+    return early.union(_links(sets, places, _tile_pairs(meetings, places), percent))

@@ -1,6 +1,7 @@
 """From raw documents to the token ids of a clean training corpus.
 
-Each stage takes what the one before it kept. All but the last return the columns of ``documents``.
+Each stage takes what the one before it kept. All but the last return the columns of ``documents``, and drop any
+others. Texts are processed whole, and an empty table gives an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from wickline.llm import byte_pairs
 from wickline.llm.decontamination import find_contamination
 from wickline.llm.groups import stored
 from wickline.llm.jaccard_join import drop_near_duplicates
-from wickline.llm.language_id import fit_text_model, identify_language, is_identified
+from wickline.llm.language_id import UNDETERMINED, fit_text_model, identify_language, is_identified
 from wickline.llm.secret_ledger import SecretLedger, redact_secrets
 from wickline.llm.tables import DOCUMENT_COLUMNS, read_table, spread
 from wickline.llm.tokenizer_files import read_ranks
@@ -24,30 +25,46 @@ def _rewritten(docs: DataFrame, changed: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose language is unknown or unsure. ``lang`` teaches the languages; a source is a host."""
+    """Drop the documents whose language is unknown or unsure. ``lang`` teaches the languages; a source is a host.
+
+    Texts without letters, null and empty ones too, have no language and go. A row's own ``lang`` may be null, null
+    sources are one host, and repeated rows share their fate. If no row has a ``lang``, there is nothing to judge by
+    and all rows stay.
+    """
     model = fit_text_model(docs, docs.select("doc_id", F.col("lang").alias("label")))
-    return identify_language(spread(docs), model, host="source").where(is_identified()).select(*DOCUMENT_COLUMNS)
+    if model.languages != (UNDETERMINED,):
+        docs = identify_language(spread(docs), model, host="source").where(is_identified())
+    return docs.select(*DOCUMENT_COLUMNS)
 
 
 def keep_one_per_duplicate_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the document with the least id."""
+    """Of each group of exact and near copies, keep the document with the least id.
+
+    Of rows that share an id, one stays. Null and blank texts are copies of nothing, and rows without an id all stay.
+    """
     return drop_near_duplicates(spread(docs).select(*DOCUMENT_COLUMNS))
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the contaminated documents, and cut the benchmark's passages out of those that hold only a little."""
+    """Drop the contaminated documents, and cut the benchmark's passages out of those that hold only a little.
+
+    Null and empty texts stay as they are, as does everything if the benchmark is empty. Repeated rows share their fate.
+    """
     found = find_contamination(spread(docs), read_table(spark, sf_dir, "benchmark"))
     return _rewritten(found.where("NOT contaminated").withColumn("text", F.col("clean_text")), "n_hit > 0")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by ``[SECRET]``."""
+    """Replace every secret by ``[SECRET]``. Every row stays, a repeated one too, and a null text stays null."""
     scanned = SecretLedger(spark, fresh_folder(spark, "secret-ledger")).scan(spread(docs))
     return _rewritten(redact_secrets(scanned), "size(secrets) > 0")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document's token ``ids``, their number, and whether they decode to its text again."""
+    """Give each document's token ``ids``, their number, and whether they decode to its text again.
+
+    Every row gives one row, a repeated one too. Null and empty texts have no tokens.
+    """
     encoded = byte_pairs.encode(spread(docs), byte_pairs.Vocabulary.from_ranks(read_ranks()), round_trip=True)
     restored = F.col("decoded") == F.nvl("text", F.lit("")).cast("binary")
     n_tokens = F.size("ids").cast("long").alias("n_tokens")

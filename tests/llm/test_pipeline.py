@@ -43,5 +43,12 @@ def test_what_each_stage_decides(session, tmp_path):
     assert encoded == [(encoding.encode_ordinary(text), True) for text in expected.values()]
 
 
+def test_a_corpus_without_any_language_label_is_not_emptied(session, tmp_path):
+    folder = write_corpus(tmp_path, [prose(seed, 50) for seed in range(5)])
+    docs = read_table(session, folder, "documents").drop("lang").selectExpr("*", "string(NULL) AS lang")
+    kept = corpus_pipeline.keep_known_languages(session, docs, folder)
+    assert (tuple(kept.columns), kept.count()) == (DOCUMENT_COLUMNS, 5)
+
+
 def test_an_empty_corpus(session, tmp_path):
     assert corpus_pipeline.run(session, write_corpus(tmp_path, [], benchmark=BENCHMARK)).collect() == []

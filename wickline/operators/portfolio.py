@@ -9,8 +9,7 @@ from wickline.functions.times import interval_ms
 from wickline.operators.blocks import Blocks
 from wickline.operators.frames import earlier, framed, owned
 from wickline.operators.indicators import INDICATOR_INPUTS, compute
-from wickline.operators.scans import in_block
-from wickline.schemas import CANDLE_KEY
+from wickline.schemas import CANDLE_KEY, SERIES
 from wickline.storage.scratch import materialize
 
 _MOMENT = ["kline_level", "start_time"]
@@ -21,10 +20,11 @@ def _signals(candles: DataFrame, periods: Periods) -> DataFrame:
     held = F.expr("closed IS TRUE AND close > 0") & (side() == "up")
     rows = compute(candles.select(*INDICATOR_INPUTS), periods)
     rows = materialize(rows.select(*CANDLE_KEY, "close", F.when(is_signal(periods), held).alias("held")), "stances")
-    next_start, next_close = (F.lead(name).over(in_block()) for name in ("start_time", "close"))
-    earns = F.col("held") & (F.try_subtract(next_start, "start_time") == interval_ms()) & (next_close > 0)
-    earning = F.when(earns, next_close.cast("double") / F.col("close").cast("double") - 1).otherwise(0.0)
-    return owned(framed(rows, 0, 1).withColumn("earning", earning)).where("held IS NOT NULL")
+    # A candle off the grid may lie in between, so the next one is found by its start time and not by its position.
+    one_earlier = F.try_subtract("start_time", interval_ms()).alias("start_time")
+    following = rows.where("close > 0").select(*SERIES, one_earlier, F.col("close").alias("next_close"))
+    earning = F.expr("if(held AND next_close IS NOT NULL, double(next_close) / double(close) - 1, 0)")
+    return rows.where("held IS NOT NULL").join(following, CANDLE_KEY, "left").withColumn("earning", earning)
 
 
 def _timeline(signals: DataFrame) -> DataFrame:

@@ -1,13 +1,14 @@
 WITH
+    stored AS MATERIALIZED @stored_indicators,
     signals AS MATERIALIZED (
         SELECT
-            symbol, kline_level, start_time,
-            closed IS TRUE AND close > 0 AND side = 'up' AS holds,
-            if(lead(start_time) OVER w - start_time = step AND lead(close) OVER w > 0 AND close > 0,
-               (lead(close) OVER w)::DOUBLE / close::DOUBLE - 1, 0) AS earning
-        FROM @stored_indicators
-        WINDOW w AS (PARTITION BY symbol, kline_level ORDER BY start_time)
-        QUALIFY is_signal
+            own.symbol, own.kline_level, own.start_time,
+            own.closed IS TRUE AND own.close > 0 AND own.side = 'up' AS holds,
+            if(later.close > 0 AND own.close > 0, later.close::DOUBLE / own.close::DOUBLE - 1, 0) AS earning
+        FROM stored AS own
+        LEFT JOIN stored AS later ON later.symbol = own.symbol AND later.kline_level = own.kline_level
+            AND later.start_time = own.start_time::HUGEINT + own.step
+        WHERE own.is_signal
     ),
     moments AS (
         SELECT

@@ -48,6 +48,12 @@ def zigzag(length: int = 40, **changes: object) -> list[dict]:
     return series([100 + 7 * n % 11 + n // 4 for n in range(length + 1)], **changes)
 
 
+def hourly(length: int, **changes: object) -> list[dict]:
+    """The zigzag in candles of an hour, so that it spans several days."""
+    starts = range(START, START + length * 60 * MINUTE, 60 * MINUTE)
+    return [row | {"kline_level": "1h", "start_time": start} for row, start in zip(zigzag(length, **changes), starts)]
+
+
 def message(row: dict) -> dict:
     """A candle as a kline message, with its fields in the usual order."""
     texts = {name: f"{row[name]:f}" for name in ("open", "close", "high", "low", "volume", "quote_volume")}

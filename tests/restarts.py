@@ -3,11 +3,21 @@
 from pathlib import Path
 
 
+def _forget_last_entry(log: Path) -> None:
+    last = max(int(entry.name) for entry in log.glob("[0-9]*"))
+    for name in (str(last), f".{last}.crc"):
+        (log / name).unlink(missing_ok=True)
+
+
 def forget_last_commit(folder: Path) -> None:
     """Leave each checkpoint below a test's folder as a crash would between writing a batch and recording that."""
     logs = list(folder.rglob("commits"))
     assert logs
     for commits in logs:
-        last = max(int(entry.name) for entry in commits.glob("[0-9]*"))
-        for name in (str(last), f".{last}.crc"):
-            (commits / name).unlink(missing_ok=True)
+        _forget_last_entry(commits)
+
+
+def interrupt_last_batch(checkpoint: Path, sink: Path) -> None:
+    """Leave a stream as a stop would in the middle of its last batch: its input is chosen, and nothing is written."""
+    forget_last_commit(checkpoint)
+    _forget_last_entry(sink / "_spark_metadata")

@@ -1,8 +1,12 @@
 """The command line, run in this process."""
 
+import json
+
 import pytest
 
+from tests.brokers import kafka_frame, kafka_stream, on_two_partitions
 from tests.builders import amount, feed, record, write_tables, zigzag
+from tests.live_runs import assert_store_equals_batch
 from tests.receivers import Mailbox
 from wickline import cli
 from wickline.sinks.senders import OutageDrill
@@ -49,9 +53,13 @@ def test_a_table_is_loaded_merged_and_compacted(spark, run, paths, tmp_path, cap
     archive, records = paths
     run(f"load --archive {archive} --store {tmp_path}/store --periods 3,5,2")
     run(f"merge --records {records} --store {tmp_path}/store --output {tmp_path}/merge --periods 3,5,2")
-    run(f"compact --store {tmp_path}/store --output {tmp_path}/compacted")
-    assert spark.read.parquet(f"{tmp_path}/compacted/loads").count() == 41
-    assert CandleStore(spark, f"{tmp_path}/compacted").read().where("macd IS NOT NULL").count() == 41 - 6
+    run(f"compact --store {tmp_path}/store")
+    assert CandleStore(spark, f"{tmp_path}/store").read().where("macd IS NOT NULL").count() == 41 - 6
+    obsolete = tuple(capsys.readouterr().out.split())
+    needed = [file for file in map(str, tmp_path.glob("store/hot/**/*.parquet")) if not file.startswith(obsolete)]
+    assert spark.read.parquet(*needed).count() == 41
+    run(f"expire --store {tmp_path}/store --days 0")
+    assert CandleStore(spark, f"{tmp_path}/store").cold().count() == 41 - 26
 
 
 def test_the_live_jobs_own_failures_are_sent_again(run, tmp_path, monkeypatch):
@@ -59,7 +67,7 @@ def test_the_live_jobs_own_failures_are_sent_again(run, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "HttpSender", {"flaky": OutageDrill(minutes=(36, 37)), "sound": mailbox.sender}.get)
     records = table_path(write_tables(tmp_path / "data", kline_messages=feed(zigzag())), "kline_messages")
     run(f"live --folder {job} --replay {records} --receiver flaky --drain")
-    run(f"redeliver --attempts {job}/deliveries --archive {job}/candles/revisions --output {tmp_path} --receiver sound")
+    run(f"redeliver --attempts {job}/deliveries --store {job}/candles --output {tmp_path} --receiver sound")
     assert sorted(post["body"]["key"][-12:] for post in mailbox.posts()) == ["00:36:00 UTC", "00:37:00 UTC"]
 
 
@@ -84,10 +92,41 @@ def test_consumer_settings_reach_the_broker_source(run, tmp_path, monkeypatch):
 
     monkeypatch.setattr(cli, "read_broker", read_broker)
     with pytest.raises(LookupError) as call:
-        run(f"live --folder {tmp_path} --brokers b:1 --topics a --kafka-option kafka.group.id=x=y --dry-run")
+        run(f"live --folder {tmp_path} --brokers b:1 --topics a --kafka-option kafka.group.id=x=y --keyed --dry-run")
     assert call.value.args == ("b:1", ["a"], {"kafka.group.id": "x=y"})
 
 
+def test_a_brokers_partitions_are_merged_on_their_way_to_the_live_job(spark, run, tmp_path, monkeypatch):
+    rows, options = on_two_partitions(zigzag()), {}
+
+    def consume(_, servers, topics, given):
+        options.update(given)
+        return kafka_stream(spark, tmp_path / "broker", [rows[1::2], rows[::2]])
+
+    monkeypatch.setattr(cli, "consume", consume)
+    run(f"live --folder {tmp_path}/job --brokers b:1 --topics feed --partitions 2 --kafka-option a=b --dry-run --drain")
+    assert options["a"] == "b"
+    assert_store_equals_batch(LiveJob(spark, f"{tmp_path}/job"), zigzag())
+
+
+def test_a_second_recording_reads_on_from_the_saved_offsets(spark, run, tmp_path, monkeypatch, capsys):
+    rows, starts = on_two_partitions(zigzag()), []
+
+    def read_backlog(_, servers, topics, options):
+        starts.append(json.loads(options["startingOffsets"])["feed"])
+        unread = [row for row in rows[: 25 * len(starts)] if row["offset"] >= starts[-1][str(row["partition"])]]
+        return kafka_frame(spark, unread)
+
+    monkeypatch.setattr(cli, "read_backlog", read_backlog)
+    for _ in range(2):
+        run(f"record --brokers b:1 --topics feed --partitions 3 --output {tmp_path}/feed")
+        run(f"live --folder {tmp_path}/job --replay {capsys.readouterr().out} --dry-run --drain")
+    assert starts == [{"0": -2, "1": -2, "2": -2}, {"0": 13, "1": 12, "2": -2}]
+    job = LiveJob(spark, f"{tmp_path}/job")
+    assert job.revisions.read().count() == 40
+    assert_store_equals_batch(job, zigzag())
+
+
 @pytest.mark.parametrize(
     ("lines", "written"),
     [

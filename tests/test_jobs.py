@@ -7,15 +7,16 @@ import pyarrow.dataset as ds
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import MINUTE, START, amount, candle, feed, frame, zigzag
+from tests.builders import MINUTE, START, amount, candle, feed, frame, hourly, zigzag
 from tests.comparing import assert_same_rows, defined_frame
 from wickline.jobs import backfill, migration, retention, upkeep
 from wickline.operators.indicators import indicator_table
 from wickline.plans.feed import signal_backfill
 from wickline.plans.signals import signal_payload
 from wickline.schemas import CANDLE_KEY, CANDLE_VALUES
+from wickline.storage import candle_store
 from wickline.storage.candle_store import CandleStore, without_indicators
-from wickline.storage.outputs import publish, published
+from wickline.storage.outputs import published
 
 
 def current_folder(spark, path) -> Path:
@@ -67,8 +68,8 @@ def test_merging_the_same_candles_again_changes_nothing(spark, tmp_path):
 def test_a_change_reads_only_its_dates_and_series(spark, tmp_path, capsys):
     store, yesterday = CandleStore(spark, tmp_path), candle(1, start_time=START - MINUTE)
     store.add(without_indicators(frame(spark, [yesterday, candle(1), candle(1, symbol="BBB")])))
-    change = frame(spark, [candle(2)])
-    touched = store.read(near=change, series_of=change)
+    change = frame(spark, [candle(1), candle(2)])
+    touched = store.snapshot().at_keys(change).read()
     assert touched.select("symbol", "start_time").collect() == [("AAA", START)]
     assert all("date=2024-01-01" in file for file in touched.inputFiles())
     touched.explain("formatted")
@@ -87,17 +88,21 @@ def test_refreshes_rewrite_only_from_the_change_and_end_with_the_bits_of_a_full_
 
 
 def test_expiry_can_be_stopped_and_repeated_and_keeps_the_indicators_going(spark, tmp_path, monkeypatch):
-    hourly = [row | {"kline_level": "1h", "start_time": START + n * 60 * MINUTE} for n, row in enumerate(zigzag(96))]
-    publish(frame(spark, hourly), tmp_path / "hot")
-    job = retention.Retention(spark, tmp_path / "hot", tmp_path / "cold")
+    store, candles = CandleStore(spark, tmp_path), hourly(96)
+    upkeep.load_store(store, frame(spark, candles))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(retention, "publish", lambda *_, **__: 1 / 0)
-        job.expire(days=2)
+        patch.setattr(candle_store, "publish", lambda *_, **__: 1 / 0)
+        retention.expire(store, days=2)
+    assert (store.cold().count(), store.read().count()) == (0, 96)
+    files = []
     for days, expired in [(2, 48), (1, 70), (1, 70)]:
-        job.expire(days)
-        assert (job.cold.read().count(), job.kept().count()) == (expired, 96 - expired)
-    assert len(list((tmp_path / "hot").iterdir())) == 3
-    whole, [report] = indicator_table(frame(spark, hourly)).where("n = 96").first(), job.report().collect()
+        assert retention.expire(store, days) == []
+        assert (store.cold().count(), store.read().count()) == (expired, 96 - expired)
+        assert [ds.dataset(tmp_path / part).count_rows() for part in ("cold", "hot")] == [expired, 96 - expired]
+        files.append(set(tmp_path.rglob("*")))
+    assert files[1] == files[2]
+    whole = indicator_table(frame(spark, candles)).where("n = 96").first()
+    [report] = retention.retention_report(store).collect()
     assert (report.rsi, report.macd) == (whole.rsi, whole.macd)
 
 

@@ -6,16 +6,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline import schemas
+from wickline import schemas, settings
 from wickline.functions.smoothing import DEFAULT_PERIODS, Periods
-from wickline.jobs import backfill, migration, reads, recording, redelivery, upkeep
-from wickline.jobs.retention import Retention
+from wickline.jobs import backfill, migration, reads, redelivery, retention, upkeep
+from wickline.jobs.recording import Recording
 from wickline.models import direction
 from wickline.operators.candles import last_write
 from wickline.plans.catalog import QUERIES
 from wickline.session import build_session
+from wickline.sinks.delivery import PostingLimits
 from wickline.sinks.senders import HttpSender, discard
-from wickline.sources.broker import read_backlog, read_broker, topic_list
+from wickline.sources.broker import consume, read_backlog, read_broker, topic_list
 from wickline.sources.replay import Inbox, replay
 from wickline.sources.tables import read_records
 from wickline.storage.candle_store import CandleStore
@@ -23,27 +24,25 @@ from wickline.storage.outputs import publish, published
 from wickline.streaming import runner
 from wickline.streaming.alerts import CrossoverAlerts, DirectionScores
 from wickline.streaming.candle_events import CandleRollup, ClosedCandles, LevelCheck
-from wickline.streaming.live import LiveJob
+from wickline.streaming.live import Compaction, LiveJob
 from wickline.streaming.monitors import FeedHealth, FeedSessions, Landing
 
 Arguments = argparse.Namespace
 
 _CANDLE_STREAMS = {"closed": ClosedCandles, "rollup": CandleRollup}
 _WATCHERS = {"alerts": CrossoverAlerts, "health": FeedHealth, "sessions": FeedSessions}
-_READS = {"all": CandleStore.read, "newest": reads.newest_candles, "macd-lines": reads.newest_macd_lines}
+_READS = {"all": reads.all_candles, "newest": reads.newest_candles, "macd-lines": reads.newest_macd_lines}
 _BACKFILLS = {
     "indicators": backfill.backfill_indicators,
     "signals": backfill.backfill_signals,
     "cells": migration.export_cells,
 }
 _PATHS = {
-    "archive": "Parquet log of candle writes, such as a live job's candles/revisions",
+    "archive": "Parquet log of candle writes",
     "attempts": "Parquet log of posts to the receiver, such as a live job's deliveries",
     "brokers": "Kafka bootstrap servers",
-    "candles": "output folder of a batch job that wrote candles",
     "cells": "Parquet dump of the wide-column store",
     "closed": "folder of a job started with 'candles closed'",
-    "cold": "folder of the expired candles",
     "data": "folder that holds the input tables",
     "folder": "folder for the job's checkpoint and tables",
     "model": "folder of the direction model",
@@ -69,12 +68,38 @@ def _feed(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return records.where(F.col("topic").isin(arguments.topics)) if arguments.topics else records
 
 
+def _partitions(arguments: Arguments) -> dict[str, int] | None:
+    return dict.fromkeys(arguments.topics, arguments.partitions) if arguments.partitions else None
+
+
+def _follow_in_order(spark: SparkSession, arguments: Arguments, start: Callable) -> None:
+    """Run a job that needs each series in order. A broker's partitions are merged on the way, unless it is keyed."""
+    if not arguments.brokers or arguments.keyed:
+        start(_feed(spark, arguments), arguments.trigger).awaitTermination()
+        return
+    batch_records = spark.sparkContext.defaultParallelism * settings.replay_file_records(spark)
+    options = {"maxOffsetsPerTrigger": str(batch_records), **dict(arguments.kafka_option)}
+    consumed = consume(spark, arguments.brokers, arguments.topics, options)
+    recording, inbox = Recording(spark, f"{arguments.folder}/feed"), Inbox(spark, f"{arguments.folder}/inbox")
+    # Spark rounds each partition's share of a limited batch, which so may fall somewhat short of the limit.
+    full_batch = int(options["maxOffsetsPerTrigger"]) // 2
+    recorder = recording.start(consumed, inbox, arguments.trigger, _partitions(arguments), full_batch)
+    if arguments.trigger == runner.DRAIN:
+        recorder.awaitTermination()
+    runner.Streams.of(start(inbox.stream(), arguments.trigger), *recorder.queries).awaitTermination()
+
+
+def _limits(arguments: Arguments) -> PostingLimits:
+    return PostingLimits(arguments.connections, arguments.posts_per_second)
+
+
 def _live(spark: SparkSession, arguments: Arguments) -> None:
     """Store candles and indicators from the feed, and post every signal."""
-    job = LiveJob(spark, arguments.folder, arguments.receiver, arguments.periods)
+    compaction = Compaction(arguments.compact_after)
+    job = LiveJob(spark, arguments.folder, arguments.receiver, arguments.periods, _limits(arguments), compaction)
     if arguments.warm_start and not job.has_run():
         job.warm_start(last_write(_archive(spark, arguments.warm_start)))
-    job.start(_feed(spark, arguments), arguments.trigger).awaitTermination()
+    _follow_in_order(spark, arguments, job.start)
 
 
 def _land(spark: SparkSession, arguments: Arguments) -> None:
@@ -87,22 +112,26 @@ def _land(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _record(spark: SparkSession, arguments: Arguments) -> None:
-    """Merge what is on the broker's topics into one recording to replay."""
-    consumed = read_backlog(spark, arguments.brokers, arguments.topics, dict(arguments.kafka_option))
-    recording.merge_partitions(consumed, arguments.output)
-    print(published(spark, f"{arguments.output}/recording"))
+    """Add what is new on the broker's topics to one recording to replay."""
+    recording, options = Recording(spark, arguments.output), dict(arguments.kafka_option)
+    if partitions := _partitions(arguments):
+        options["startingOffsets"] = recording.starting_offsets(partitions)
+    recording.extend(read_backlog(spark, arguments.brokers, arguments.topics, options))
+    print(recording.folder / "recording")
 
 
 def _candles(spark: SparkSession, arguments: Arguments) -> None:
     """Follow the feed for each candle's first close, or for 30-minute roll-ups."""
-    job = _CANDLE_STREAMS[arguments.what](spark, arguments.folder)
-    job.start(_feed(spark, arguments), arguments.trigger).awaitTermination()
+    _follow_in_order(spark, arguments, _CANDLE_STREAMS[arguments.what](spark, arguments.folder).start)
 
 
 def _watch(spark: SparkSession, arguments: Arguments) -> None:
     """Follow the feed for crossover alerts, feed health or sessions."""
     job = _WATCHERS[arguments.what](spark, arguments.folder)
-    job.start(_feed(spark, arguments), arguments.trigger).awaitTermination()
+    if isinstance(job, CrossoverAlerts):
+        _follow_in_order(spark, arguments, job.start)
+    else:
+        job.start(_feed(spark, arguments), arguments.trigger).awaitTermination()
 
 
 def _check_levels(spark: SparkSession, arguments: Arguments) -> None:
@@ -119,8 +148,7 @@ def _train(spark: SparkSession, arguments: Arguments) -> None:
 
 def _score(spark: SparkSession, arguments: Arguments) -> None:
     """Score live signals with a saved direction model."""
-    job = DirectionScores(spark, arguments.folder, arguments.model)
-    job.start(_feed(spark, arguments), arguments.trigger).awaitTermination()
+    _follow_in_order(spark, arguments, DirectionScores(spark, arguments.folder, arguments.model).start)
 
 
 def _backfill(spark: SparkSession, arguments: Arguments) -> None:
@@ -151,24 +179,24 @@ def _merge(spark: SparkSession, arguments: Arguments) -> None:
 
 def _repair(spark: SparkSession, arguments: Arguments) -> None:
     """Redo the indicators that late messages left wrong in the table of a stopped live job."""
-    job = LiveJob(spark, arguments.folder)
-    _report(upkeep.repair_late(job.candles, job.revisions.read(), arguments.periods), arguments.output)
+    _report(upkeep.repair_late(LiveJob(spark, arguments.folder).candles, arguments.periods), arguments.output)
 
 
 def _compact(spark: SparkSession, arguments: Arguments) -> None:
-    """Copy a candle table to a new folder, with only the current version of each candle."""
-    CandleStore(spark, arguments.output).add(CandleStore(spark, arguments.store).read())
+    """Store each candle of a table once, and list the folders that may be removed."""
+    store = CandleStore(spark, arguments.store)
+    store.compact()
+    print(*store.free_space(), sep="\n")
 
 
 def _expire(spark: SparkSession, arguments: Arguments) -> None:
-    """Move the old candles of a batch job's candle table to a cold table, and save each series' averages."""
-    Retention(spark, arguments.candles, arguments.cold, arguments.periods).expire(arguments.days)
+    """Compact a candle table, move its old candles to its cold table, and list the folders that may be removed."""
+    print(*retention.expire(CandleStore(spark, arguments.store), arguments.days), sep="\n")
 
 
 def _read(spark: SparkSession, arguments: Arguments) -> None:
     """Read all candles of a table, or each series' newest candles or MACD lines."""
-    rows = _READS[arguments.what](CandleStore(spark, arguments.store))
-    _report(rows if arguments.symbol is None else rows.where(F.col("symbol") == arguments.symbol), arguments.output)
+    _report(_READS[arguments.what](CandleStore(spark, arguments.store), symbol=arguments.symbol), arguments.output)
 
 
 def _lookup(spark: SparkSession, arguments: Arguments) -> None:
@@ -180,7 +208,8 @@ def _lookup(spark: SparkSession, arguments: Arguments) -> None:
 def _redeliver(spark: SparkSession, arguments: Arguments) -> None:
     """Recompute and post the signals that never reached the receiver."""
     attempts = spark.read.schema(schemas.ATTEMPT_SCHEMA).parquet(arguments.attempts)
-    redelivery.redeliver(attempts, _archive(spark, arguments.archive), arguments.receiver, arguments.output)
+    candles = CandleStore(spark, arguments.store) if arguments.store else _archive(spark, arguments.archive)
+    redelivery.redeliver(attempts, candles, arguments.receiver, arguments.output, arguments.periods, _limits(arguments))
 
 
 def _query(spark: SparkSession, arguments: Arguments) -> None:
@@ -214,6 +243,7 @@ def _add_topics(parser: argparse.ArgumentParser) -> None:
         return name, value
 
     parser.add_argument("--topics", nargs="+", default=[], help="topics to read; files default to all")
+    parser.add_argument("--partitions", type=int, help="how many each topic has, so that even silent ones are known")
     parser.add_argument(
         "--kafka-option",
         type=option,
@@ -229,6 +259,7 @@ def _add_feed(parser: argparse.ArgumentParser) -> None:
     source.add_argument("--brokers", help=_PATHS["brokers"])
     source.add_argument("--replay", help="Parquet feed records to replay")
     source.add_argument("--inbox", help="inbox folder that record files are appended to")
+    parser.add_argument("--keyed", action="store_true", help="each series stays in one partition; skip their merge")
     _add_topics(parser)
     _add_trigger(parser)
 
@@ -237,6 +268,8 @@ def _add_receiver(parser: argparse.ArgumentParser) -> None:
     target = parser.add_mutually_exclusive_group(required=True)
     target.add_argument("--receiver", type=HttpSender, metavar="URL", help="where to post signals")
     target.add_argument("--dry-run", dest="receiver", action="store_const", const=discard, help="post nothing")
+    parser.add_argument("--connections", type=int, help="most posts under way at once (default: 8 per core)")
+    parser.add_argument("--posts-per-second", type=float, help="most posts per second (default: no limit)")
 
 
 def _add_periods(parser: argparse.ArgumentParser) -> None:
@@ -267,6 +300,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     live = command(_live, "folder", _add_feed, _add_receiver, _add_periods)
     live.add_argument("--warm-start", metavar="ARCHIVE", help="on the first run, go on from these candles")
+    live.add_argument("--compact-after", type=int, default=Compaction.batches, help="batches between compactions")
     command(_land, "folder subscriptions", _add_feed)
     command(_record, "brokers output", _add_topics)
     command(_candles, "folder", _add_feed).add_argument("what", choices=_CANDLE_STREAMS)
@@ -280,14 +314,17 @@ def build_parser() -> argparse.ArgumentParser:
     merge = command(_merge, "records store output", _add_periods)
     merge.add_argument("--candles-only", action="store_true", help="leave the stored indicators alone")
     command(_repair, "folder", _add_periods, _add_report)
-    command(_compact, "store output")
-    expire = command(_expire, "candles cold", _add_periods)
+    command(_compact, "store")
+    expire = command(_expire, "store")
     expire.add_argument("--days", type=int, default=1, help="UTC days to keep (default: 1)")
     read = command(_read, "store", _add_report)
     read.add_argument("what", choices=_READS)
     read.add_argument("--symbol", help="read only this symbol")
     command(_lookup, "store requests", _add_report)
-    command(_redeliver, "attempts archive output", _add_receiver)
+    redeliver = command(_redeliver, "attempts output", _add_receiver, _add_periods)
+    candles = redeliver.add_mutually_exclusive_group(required=True)
+    candles.add_argument("--store", help="the table of the live job that made the attempts")
+    candles.add_argument("--archive", help="a Parquet log with every write of the candles")
 
     query = command(_query, "data", _add_report)
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")

@@ -33,6 +33,16 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date((floor_to(F.unix_millis(instant), DAY) / DAY).cast("int"))
 
 
+def within_calendar(millis: str) -> str:
+    """SQL for a time moved to the nearer end of the years 1970 to 9999 if it lies outside; null becomes their start."""
+    return f"least(greatest({millis}, 0), {LAST_MILLISECOND})"
+
+
+def calendar_date(millis: str) -> Column:
+    """The UTC date under which a time is filed."""
+    return F.expr(f"date_from_unix_date(int({within_calendar(millis)} div {DAY}))")
+
+
 def utc_text(millis: str) -> str:
     """SQL for a time as ``yyyy-MM-dd HH:mm:ss`` in UTC; null outside the years 1970 to 9999."""
     moment = f"timestampadd(SECOND, ({millis}) div {SECOND}, {_EPOCH})"

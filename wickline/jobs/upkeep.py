@@ -1,6 +1,7 @@
 """Keeping a stored candle table right: loading it, merging new messages, and redoing indicators.
 
 Each job changes the table in a single write, so one that stops midway changes nothing and can be run again.
+Stop the live job for them; when it starts again, it goes on from the changed table.
 """
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from wickline.functions.smoothing import DEFAULT_PERIODS, Periods
 from wickline.operators.candles import classify_changes, last_write, newest
 from wickline.operators.frames import owned, series_blocks
 from wickline.operators.indicators import compute, with_indicators, with_prior_state
-from wickline.schemas import CANDLE_COLUMNS, CANDLE_KEY, PRIOR_AVERAGES, SERIES
+from wickline.schemas import CANDLE_COLUMNS, CANDLE_KEY, PRIOR_AVERAGES, SERIES, STORE_COLUMNS
 from wickline.storage.candle_store import CandleStore, without_indicators
 from wickline.storage.scratch import materialize
 
@@ -24,13 +25,13 @@ def load_store(store: CandleStore, candles: DataFrame, periods: Periods = DEFAUL
 def _changes(store: CandleStore, incoming: DataFrame) -> DataFrame:
     """The incoming candles with their ``action``, found by reading only their dates and series."""
     incoming = materialize(incoming, "incoming")
-    return materialize(classify_changes(store.read(near=incoming, series_of=incoming), incoming), "changes")
+    return materialize(classify_changes(store.snapshot().at_keys(incoming).read(), incoming), "changes")
 
 
 def merge_candles(store: CandleStore, incoming: DataFrame) -> DataFrame:
     """Upsert candles, whatever the stored ``seq``, and return them with the ``action`` taken.
 
-    Stored indicators stay as they are; ``refresh_indicators`` merges and keeps those right as well.
+    Stored indicators stay as they are; ``refresh_indicators`` merges and makes those right as well.
     """
     changes = _changes(store, incoming)
     store.add(without_indicators(changes.where("action != 'unchanged'")))
@@ -59,21 +60,34 @@ def _recompute_from(stored: DataFrame, changed: DataFrame, points: DataFrame, pe
     tails = materialize(last_write(recent, "version", [*CANDLE_KEY, "point", "resume"]), "tails")
     resume = F.expr("array(double(resume.count), resume.fast, resume.slow, resume.signal)")
     rows = owned(with_prior_state(tails, periods, resume=resume)).where("start_time >= point")
-    return materialize(with_indicators(rows, periods).select(*stored.columns), "rewritten")
+    return materialize(with_indicators(rows, periods).select(*STORE_COLUMNS), "rewritten")
 
 
-def _first_start(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*SERIES).agg(F.min("start_time").alias("point"))
+def _redone(store: CandleStore, changed: DataFrame | None, periods: Periods) -> tuple[DataFrame, DataFrame]:
+    """The stored and the recomputed candles of each series from its first changed or stale one on."""
+    table = store.snapshot()
+    changed = table.scan([]) if changed is None else changed
+    starts = table.stale_starts().union(changed.select(*CANDLE_KEY))
+    points = materialize(starts.groupBy(*SERIES).agg(F.min("start_time").alias("point")), "points")
+    stored = materialize(table.since(points, RSI_PERIOD), "touched")
+    return stored, _recompute_from(stored, changed, points, periods)
+
+
+def current_indicators(store: CandleStore, keys: DataFrame, periods: Periods = DEFAULT_PERIODS) -> DataFrame:
+    """The stored candles with these keys as a repair would leave them. The table is not changed."""
+    candles = store.snapshot().at_keys(keys).read().join(keys.select(*CANDLE_KEY).distinct(), CANDLE_KEY)
+    candles = materialize(candles, "candles")
+    return _redone(store, candles, periods)[1].join(candles, CANDLE_KEY, "left_semi")
 
 
 def refresh_indicators(store: CandleStore, incoming: DataFrame, periods: Periods = DEFAULT_PERIODS) -> DataFrame:
-    """Merge candles in and rewrite each series from its earliest changed candle.
+    """Merge candles in, and rewrite each series from its earliest changed candle or unrepaired late message.
 
-    Returns the rewritten rows as stored, and whether each candle ``was_stored`` before.
+    All stored indicators are then those of a batch over all candles. Returns the rewritten rows as stored, and
+    whether each candle ``was_stored`` before.
     """
     changed = _changes(store, incoming).where("action != 'unchanged'")
-    stored = materialize(store.read(series_of=changed), "touched")
-    rewritten = _recompute_from(stored, changed, _first_start(changed), periods)
+    _, rewritten = _redone(store, changed, periods)
     store.add(rewritten)
     return (
         rewritten.join(changed.select(*CANDLE_KEY, "action"), CANDLE_KEY, "left")
@@ -82,18 +96,14 @@ def refresh_indicators(store: CandleStore, incoming: DataFrame, periods: Periods
     )
 
 
-def repair_late(store: CandleStore, revisions: DataFrame, periods: Periods = DEFAULT_PERIODS) -> DataFrame:
+def repair_late(store: CandleStore, periods: Periods = DEFAULT_PERIODS) -> DataFrame:
     """Redo the indicators that late messages left wrong, and report old and new values. Nothing is sent.
 
-    The live job stores a late message's candle but leaves all indicators alone. ``revisions`` is its log.
+    The live job stores a late message's candle but leaves all indicators alone, and so does ``merge_candles``. The
+    table remembers such writes until they are repaired, so no stretch is repaired twice.
     """
-    late = materialize(revisions.where("late").groupBy(*CANDLE_KEY).agg(F.count("*").alias("late_messages")), "late")
-    live = materialize(store.read(series_of=late), "touched")
-    repaired = _recompute_from(live, live.limit(0), _first_start(late), periods)
-    store.add(repaired)
-    return (
-        repaired.join(live.selectExpr(*CANDLE_KEY, "rsi AS live_rsi", "macd AS live_macd"), CANDLE_KEY)
-        .join(late, CANDLE_KEY, "left")
-        .fillna(0, "late_messages")
-        .select(*CANDLE_KEY, "late_messages", "live_rsi", "live_macd", "rsi", "macd")
-    )
+    live, repaired = _redone(store, None, periods)
+    if not repaired.isEmpty():
+        store.add(repaired)
+    before = live.selectExpr(*CANDLE_KEY, "stale_writes AS late_messages", "rsi AS live_rsi", "macd AS live_macd")
+    return before.join(repaired.select(*CANDLE_KEY, "rsi", "macd"), CANDLE_KEY)

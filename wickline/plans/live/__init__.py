@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from wickline.functions.keys import candle_key
 from wickline.jobs import reads
-from wickline.jobs.upkeep import repair_late
+from wickline.jobs.backfill import validated_candles
+from wickline.jobs.redelivery import redeliver
+from wickline.jobs.retention import expire
+from wickline.jobs.upkeep import refresh_indicators, repair_late
 from wickline.models import direction
 from wickline.operators.signals import PAYLOAD_SCHEMA
-from wickline.plans.shared import drain, feed_stream, stored_candles, wide_feed_stream
+from wickline.plans.shared import LEAD_SYMBOL, drain, feed_parts, feed_stream, stored_candles, wide_feed_stream
 from wickline.schemas import CANDLE_KEY, CANDLE_VALUES, INDICATORS
 from wickline.sinks.senders import OutageDrill, Sender, discard
 from wickline.sources.replay import Inbox
@@ -26,8 +29,15 @@ def _finished_live_job(spark: SparkSession, data_dir: str, sender: Sender = disc
     return job
 
 
-def _warm_live_job(spark: SparkSession, data_dir: str) -> LiveJob:
-    job = LiveJob(spark, fresh_folder(spark, "live"))
+def _stream_into(job: LiveJob, records: DataFrame) -> None:
+    """Start the job anew from what it has saved, and let it run through some more records."""
+    inbox = Inbox(job.spark, job.folder / "inbox")
+    inbox.append(records)
+    drain(job.start, inbox.stream())
+
+
+def _warm_live_job(spark: SparkSession, data_dir: str, sender: Sender = discard) -> LiveJob:
+    job = LiveJob(spark, fresh_folder(spark, "live"), sender)
     job.warm_start(stored_candles(spark, data_dir))
     drain(job.start, feed_stream(spark, data_dir))
     return job
@@ -98,10 +108,44 @@ def live_store_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def live_symbol_scan(spark: SparkSession, data_dir: str, symbol: str = LEAD_SYMBOL) -> DataFrame:
+    """One symbol's candles and indicators, read from its bucket of a warm-started live job's table."""
+    rows = reads.all_candles(_warm_live_job(spark, data_dir).candles, symbol)
+    return rows.select(*CANDLE_KEY, "open", "close", "volume", *INDICATORS)
+
+
+def live_store_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live table and its cold table after an upkeep halfway through the feed and another at its end."""
+    job = LiveJob(spark, fresh_folder(spark, "live"))
+    job.warm_start(stored_candles(spark, data_dir))
+    for half in feed_parts(spark, data_dir, 2):
+        _stream_into(job, half)
+        expire(job.candles)
+    return job.candles.read().union(job.candles.cold()).select(*CANDLE_KEY, "cold", *CANDLE_VALUES, *INDICATORS)
+
+
+def stream_store_resync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live job's rows when the feed's second quarter is merged in as a batch, and a repair follows the third."""
+    first, second, third, fourth = feed_parts(spark, data_dir, 4)
+    job = LiveJob(spark, fresh_folder(spark, "live"))
+    _stream_into(job, first)
+    refresh_indicators(job.candles, validated_candles(second, job.folder / "merge"))
+    _stream_into(job, third)
+    repair_late(job.candles)
+    _stream_into(job, fourth)
+    told = ["late", "n", "prev_closed", *INDICATORS, "is_signal"]
+    return job.revisions.read().selectExpr("seq", "if(run = 1, 1, run + 1) AS quarter", *CANDLE_KEY, *told)
+
+
+def live_signal_redelivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a warm-started live job could not post in minutes 29 and 59, recomputed from its table and sent again."""
+    job = _warm_live_job(spark, data_dir, OutageDrill())
+    return redeliver(job.deliveries.read(), job.candles, discard, job.folder / "redelivery")
+
+
 def late_message_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicators that the live job left wrong after late messages, before and after their repair."""
-    job = _finished_live_job(spark, data_dir)
-    return repair_late(job.candles, job.revisions.read())
+    return repair_late(_finished_live_job(spark, data_dir).candles)
 
 
 def stream_closed_candles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,12 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wickline import settings
 from wickline.operators import messages
+from wickline.operators.blocks import Blocks
 from wickline.operators.candles import last_write
 from wickline.operators.indicators import INDICATOR_INPUTS, compute
 from wickline.sources.replay import replay
@@ -43,6 +45,16 @@ def distinct_revisions(spark: SparkSession, data_dir: str, columns: list[str]) -
     return materialize(feed_revisions(spark, data_dir).select("seq", *columns).distinct(), "revisions")
 
 
+def feed_parts(spark: SparkSession, data_dir: str, count: int) -> list[DataFrame]:
+    """The raw records in ``count`` consecutive parts, with equally many distinct ``seq`` values in each."""
+    records = read_table(spark, data_dir, "kline_messages")
+    seqs = materialize(records.selectExpr("true AS feed", "seq").distinct(), "seqs")
+    part = F.expr(f"(n - 1) * {count} div {seqs.count() or 1}")
+    numbered = Blocks.plan(seqs, ["feed"], "seq").spread(seqs)
+    ends = {number: span for number, *span in numbered.groupBy(part).agg(F.min("seq"), F.max("seq")).collect()}
+    return [records.where(F.col("seq").between(*ends.get(number, (1, 0)))) for number in range(count)]
+
+
 def feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records of the feed as a stream in ``seq`` order, in batches of bounded size."""
     return replay(spark, table_path(data_dir, "kline_messages"), fresh_folder(spark, "inbox"))

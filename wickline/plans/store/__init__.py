@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wickline.functions import keys
 from wickline.jobs import migration, upkeep
 from wickline.jobs.backfill import validated_candles
-from wickline.jobs.retention import Retention
+from wickline.jobs.retention import expire, retention_report
 from wickline.operators import candles, cells
 from wickline.operators.indicators import INDICATOR_INPUTS, compute
 from wickline.plans.shared import LEAD_SYMBOL, feed_records, stored_candles
@@ -69,11 +69,10 @@ def indicator_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each series keeps, saves and goes on with when all but the archive's last day moves to a cold table."""
-    output = fresh_folder(spark, "retention")
-    publish(stored_candles(spark, data_dir), f"{output}/candles", order_by=CANDLE_KEY)
-    retention = Retention(spark, f"{output}/candles", f"{output}/cold")
-    retention.expire()
-    return retention.report()
+    store = CandleStore(spark, fresh_folder(spark, "candles"))
+    upkeep.load_store(store, stored_candles(spark, data_dir))
+    expire(store)
+    return retention_report(store)
 
 
 def formatted_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,10 @@ INDICATORS = [*MACD_COLUMNS, "rsi"]
 # The three averages as they stood before a candle. Stored with it, they let a job resume in mid-series.
 PRIOR_AVERAGES = ["prior_fast", "prior_slow", "prior_signal"]
 
+# The candle table stores these together, nulls included. A write whose ``n`` is null leaves all of them alone.
+DERIVED = ["n", "prev_closed", *INDICATORS, *PRIOR_AVERAGES]
+STORE_COLUMNS = [*CANDLE_COLUMNS, *DERIVED]
+
 PRICE_TYPE = "decimal(18,8)"
 VOLUME_TYPE = "decimal(28,8)"
 
@@ -36,11 +40,12 @@ def declare(columns: list[str], sql_type: str) -> str:
 KEY_SCHEMA = "symbol string, kline_level string, start_time bigint"
 AMOUNT_SCHEMA = f"{declare(PRICES, PRICE_TYPE)}, {declare(VOLUMES, VOLUME_TYPE)}"
 CANDLE_SCHEMA = f"{KEY_SCHEMA}, seq bigint, end_time bigint, {AMOUNT_SCHEMA}, closed boolean"
+STORE_SCHEMA = f"{CANDLE_SCHEMA}, n bigint, prev_closed boolean, {declare(INDICATORS + PRIOR_AVERAGES, 'double')}"
 
 RECORD_SCHEMA = "seq bigint, topic string, msg_key string, received_at timestamp, value string"
 # Both sources of a stream give each ``seq`` once. It orders the records of one ``lane``: a broker's partition, or
-# the whole of a recording that names no lanes.
-STREAM_SCHEMA = f"{RECORD_SCHEMA}, lane int"
+# the whole of a recording that names no lanes. ``place`` orders all records once their lanes have been merged.
+STREAM_SCHEMA = f"{RECORD_SCHEMA}, lane int, place bigint"
 CELL_SCHEMA = "put_seq bigint, row_key string, family string, qualifier string, cell_value string"
 REQUEST_SCHEMA = (
     "request_id bigint, candle_key string, kline_level string, minutes_back int, wanted array<string>"

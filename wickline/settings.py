@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 
 MIN_BLOCK_ROWS = "spark.wickline.minBlockRows"
 REPLAY_FILE_RECORDS = "spark.wickline.replayFileRecords"
+SYMBOL_BUCKETS = "spark.wickline.symbolBuckets"
+ROW_GROUP_ROWS = "spark.wickline.rowGroupRows"
 
 _CHANGING = threading.RLock()
 
@@ -22,6 +24,16 @@ def replay_file_records(spark: SparkSession) -> int:
     return int(spark.conf.get(REPLAY_FILE_RECORDS, "125000"))
 
 
+def symbol_buckets(spark: SparkSession) -> int:
+    """Into how many folders a candle table deals the symbols of a date or a batch. It may change at any time."""
+    return int(spark.conf.get(SYMBOL_BUCKETS, "8"))
+
+
+def row_group_rows(spark: SparkSession) -> int:
+    """How many compacted candles share a bloom filter, and so how many a lookup reads for one."""
+    return int(spark.conf.get(ROW_GROUP_ROWS, "131072"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks share the work after a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

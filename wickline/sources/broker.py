@@ -11,7 +11,8 @@ from wickline.operators.blocks import Blocks
 MAX_TOPICS = 2**10
 MAX_PARTITIONS = 2**12
 
-# The live job gives all messages of a series in one batch to one task, so batches are bounded.
+# A job that reads the broker directly gives all of a series' messages in a batch to one task, so its batches are
+# bounded. Those of a ``Recording`` grow with the cluster instead.
 MAX_BATCH_RECORDS = 1_000_000
 
 
@@ -44,8 +45,8 @@ def to_records(consumed: DataFrame, topics: Sequence[str]) -> DataFrame:
     """Kafka's rows in the record schema of a replay.
 
     ``seq`` is unique and rises within a partition, which ``lane`` numbers. Offsets of different partitions say
-    nothing about arrival order, so the live job compares ``seq`` only within a lane.
-    Add new topics at the end of the list.
+    nothing about arrival order, and a batch may hold more of one than of another. So this suits series that each stay
+    in one partition; a ``Recording`` puts others in order first. Add new topics at the end of the list.
     """
     place = F.array_position(F.lit(list(topics)), F.col("topic")) - 1
     too_many = F.raise_error(f"a topic may have at most {MAX_PARTITIONS} partitions")
@@ -58,6 +59,7 @@ def to_records(consumed: DataFrame, topics: Sequence[str]) -> DataFrame:
         F.col("timestamp").alias("received_at"),
         F.col("value").cast("string"),
         lane.cast("int").alias("lane"),
+        F.expr("bigint(NULL) AS place"),
     )
 
 
@@ -75,9 +77,15 @@ def read_backlog(
     return spark.read.format("kafka").options(**{**reader_options(servers, topics), **(options or {})}).load()
 
 
+def consume(
+    spark: SparkSession, servers: str, topics: Sequence[str], options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Kafka's own rows as a stream; ``options`` add to or override the reader's own."""
+    return spark.readStream.format("kafka").options(**{**reader_options(servers, topics), **(options or {})}).load()
+
+
 def read_broker(
     spark: SparkSession, servers: str, topics: Sequence[str], options: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """A stream of the records on ``topics``; ``options`` add to or override the reader's own."""
-    reader = spark.readStream.format("kafka").options(**{**reader_options(servers, topics), **(options or {})})
-    return to_records(reader.load(), topics)
+    """The same as a stream of records."""
+    return to_records(consume(spark, servers, topics, options), topics)

@@ -13,15 +13,21 @@ from wickline.functions.times import SECOND
 from wickline.schemas import STREAM_SCHEMA
 from wickline.sources.broker import with_broker_time
 from wickline.storage.folders import Folder
+from wickline.storage.outputs import finished_runs
 
 # Jobs with state per series give all of a series' messages in a batch to one task. Batches grow with the cluster
 # until the busiest producer key has about this many records in each.
 MAX_KEY_RECORDS = 1_000_000
 
+_RECORD_COLUMNS = ["seq", "topic", "msg_key", "received_at", "value", "lane"]
+
 
 class Inbox:
     """A folder of record files that a stream takes in the order in which they were put there, one file per core.
 
+    Each record gets its ``place`` in that order here, so where batches are cut never changes it. Within one addition,
+    lanes are merged by broker time, then by lane and ``seq``.
+
     ``key_records`` bounds the busiest key's part of a batch; None lets batches grow with the cluster alone.
     """
 
@@ -34,12 +40,19 @@ class Inbox:
 
     def append(self, records: DataFrame) -> None:
         """Add, in one step and after all others, the records whose ``seq`` was never here before."""
-        held = self.spark.read.schema(STREAM_SCHEMA).option("recursiveFileLookup", True).parquet(self.folder / "ready")
-        files_held = len(held.inputFiles())
-        fresh = held.limit(0).unionByName(records, allowMissingColumns=True).fillna(0, "lane")
-        if files_held:
-            first, last = records.agg(F.min("seq"), F.max("seq")).first()
-            fresh = fresh.join(held.where(F.col("seq").between(first, last)), "seq", "left_anti")
+        if self.folder.names("ready"):
+            reader = self.spark.read.schema(STREAM_SCHEMA).option("recursiveFileLookup", True)
+            near = F.col("seq").between(*records.agg(F.min("seq"), F.max("seq")).first())
+            records = records.join(reader.parquet(self.folder / "ready").where(near), "seq", "left_anti")
+        self.ship(records, uuid.uuid4().hex)
+
+    def ship(self, records: DataFrame, label: str) -> None:
+        """Add records that are known to be new, unless the last addition already had this label."""
+        files_held, last_label = max(self.folder.names("ready"), default="0-").split("-", 1)
+        if label == last_label:
+            return
+        fresh = self.spark.read.schema(STREAM_SCHEMA).parquet().unionByName(records, allowMissingColumns=True)
+        fresh = fresh.select(*_RECORD_COLUMNS).fillna(0, "lane")
         keys = fresh.groupBy("msg_key", "lane").count()
         total, busiest, in_lanes = keys.selectExpr("sum(count)", "max(count)", "min(lane) < max(lane)").first()
         if not total:
@@ -49,20 +62,22 @@ class Inbox:
         files = self.files_per_batch * math.ceil(max(total / batch_records, busiest / self.key_records))
         ordered, order = fresh.distinct(), ["seq"]
         if in_lanes:
-            ordered, order = with_broker_time(ordered, ["lane"], "seq"), ["broker_time", "seq"]
-        staged = f"staged-{uuid.uuid4().hex}"
-        ranged = ordered.repartitionByRange(files, *order).select(*held.columns)
-        ranged.write.option("maxRecordsPerFile", 0).parquet(self.folder / staged)
-        self._release(staged, time.time_ns() // 1_000_000 + files_held * SECOND)
+            ordered, order = with_broker_time(ordered, ["lane"], "seq"), ["broker_time", "lane", "seq"]
+        # Spark counts a file's rows up from its number times 2^33.
+        first_file, staged = int(files_held), f"staged-{uuid.uuid4().hex}"
+        place = (F.monotonically_increasing_id() + (first_file << 33)).alias("place")
+        ranged = ordered.repartitionByRange(files, *order).sortWithinPartitions(*order)
+        ranged.select(*_RECORD_COLUMNS, place).write.option("maxRecordsPerFile", 0).parquet(self.folder / staged)
+        self._stamp(staged, time.time_ns() // 1_000_000 + first_file * SECOND)
+        self.folder.move(staged, f"ready/{first_file + files:012d}-{label}")
 
-    def _release(self, staged: str, first_ms: int) -> None:
+    def _stamp(self, staged: str, first_ms: int) -> None:
         """Spark's file source takes files by modification time, which parallel writers leave in any order."""
         names = [name for name in self.folder.names(staged) if name.startswith("part-")]
         names.sort(key=lambda name: int(name.split("-")[1]))
         times = range(first_ms, first_ms + len(names) * SECOND, SECOND)
         with ThreadPoolExecutor() as pool:
             list(pool.map(self.folder.stamp, [f"{staged}/{name}" for name in names], times))
-        self.folder.move(staged, f"ready/{staged}")
 
     def stream(self) -> DataFrame:
         """All records here, now and later."""
@@ -73,8 +88,11 @@ class Inbox:
 def replay(spark: SparkSession, path: str, inbox_path: str, key_records: int | None = MAX_KEY_RECORDS) -> DataFrame:
     """Stream the Parquet records at ``path``, which may be in any order, through an inbox.
 
-    Every call adds what the recording has gained since the last one, so a restarted job goes on with that.
+    Every call adds what the recording has gained since the last one, so a restarted job goes on with that. Of a
+    folder of ``run=`` folders, as a ``Recording`` writes them, the finished ones are read.
     """
+    is_in_runs = any(name.startswith("run=") for name in Folder(spark, path).names())
+    paths = [f"{path}/{run}" for run in finished_runs(spark, path)] if is_in_runs else [path]
     inbox = Inbox(spark, inbox_path, key_records)
-    inbox.append(spark.read.schema(STREAM_SCHEMA).parquet(path))
+    inbox.append(spark.read.schema(STREAM_SCHEMA).parquet(*paths))
     return inbox.stream()

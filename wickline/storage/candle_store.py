@@ -1,38 +1,49 @@
-"""The stored candle table: one row per candle, with the indicators written for it."""
+"""The stored candle table: one row per candle, with the indicators written for it. All of it is plain Parquet.
 
+``revisions``      the live job's journal, which Spark's file sink appends to, by batch and symbol bucket
+``hot``, ``cold``  compacted candles by date and symbol bucket, sorted by key and with bloom filters on it
+``index``          which of those folders make up the table, and what each series has there (``day_index``)
+
+The table is the folders of the newest finished index, and the batches of the journal that came after it. A change
+writes new folders for just the dates and buckets that it touches and then a new index, so it counts in one step.
+"""
+
+from collections.abc import Iterable
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from wickline.operators.candles import newest_values
+from wickline import settings
+from wickline.functions.times import calendar_date
 from wickline.operators.frames import history_rows, series_blocks
-from wickline.schemas import (
-    CANDLE_COLUMNS,
-    CANDLE_KEY,
-    CANDLE_SCHEMA,
-    CANDLE_VALUES,
-    INDICATORS,
-    PRIOR_AVERAGES,
-    SERIES,
-    declare,
+from wickline.schemas import CANDLE_COLUMNS, CANDLE_KEY, DERIVED, SERIES, STORE_COLUMNS, STORE_SCHEMA
+from wickline.storage.day_index import ENTRY_COLUMNS, INDEX_SCHEMA, entries_of, index_of
+from wickline.storage.folders import Folder
+from wickline.storage.outputs import finished_runs, publish, published, run_name
+from wickline.storage.snapshot import DAY_SCHEMA, ROW_COLUMNS, Snapshot, key_hash, merge_writes, symbol_bucket
+from wickline.storage.table import StreamLog
+
+_JOURNAL_FOLDERS = ["batch", "buckets", "bucket"]
+REVISION_SCHEMA = (
+    f"{STORE_SCHEMA}, version bigint, late boolean, is_signal boolean, run int, batch bigint, buckets int, bucket int"
 )
-from wickline.storage.table import StreamLog, Table
-
-# These are written together, nulls included. A write whose ``n`` is null leaves all of them alone.
-DERIVED = ["n", "prev_closed", *INDICATORS, *PRIOR_AVERAGES]
-
-STORE_SCHEMA = f"{CANDLE_SCHEMA}, n bigint, prev_closed boolean, {declare(INDICATORS + PRIOR_AVERAGES, 'double')}"
-REVISION_SCHEMA = f"{STORE_SCHEMA}, version bigint, late boolean, is_signal boolean, run int"
 
-# Up to this many symbols are named in a filter, which reaches the file scan. More are joined.
-MAX_LISTED_SYMBOLS = 1_000
+_DAY_FOLDERS = ["date", "bucket"]
+_BLOOM_FILTER = {
+    "parquet.bloom.filter.enabled#key_hash": "true",
+    "parquet.enable.dictionary#key_hash": "false",
+    # Each row group gets the smallest of ten filter sizes that holds its keys.
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.candidates.number#key_hash": "10",
+    "parquet.bloom.filter.fpp#key_hash": "0.0001",
+}
 
 
-def merge_writes(writes: DataFrame, order: str) -> DataFrame:
-    """Per candle, the candle columns of its last write and the indicators of its last write that had any."""
-    return writes.groupBy(*CANDLE_KEY).agg(
-        *newest_values(["seq", *CANDLE_VALUES], order), *newest_values(DERIVED, f"if(n IS NULL, NULL, {order})")
-    )
+class ConcurrentWrite(RuntimeError):
+    """Two jobs changed a table at once. The one that raises this has left it as the other made it."""
 
 
 def without_indicators(candles: DataFrame) -> DataFrame:
@@ -45,32 +56,141 @@ def without_indicators(candles: DataFrame) -> DataFrame:
 class CandleStore:
     """The table that the live job and the maintenance jobs keep current.
 
-    They upsert by appending, to the datasets ``revisions`` and ``loads``, both filed by the candles' dates.
+    Reads and ``compact`` may run beside the live job; ``add`` needs it stopped.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.loads = Table(spark, f"{path}/loads", STORE_SCHEMA, "start_time")
-        self.revisions = StreamLog(spark, f"{path}/revisions", REVISION_SCHEMA, "start_time")
-
-    def add(self, rows: DataFrame) -> None:
-        """Upsert one row per candle, all at once."""
-        self.loads.add(rows)
-
-    def read(self, near: DataFrame | None = None, series_of: DataFrame | None = None) -> DataFrame:
-        """The table as it is now, or its part with the dates of ``near`` and the series of ``series_of``."""
-        loads = self.loads.writes(near)
-        writes = loads.unionByName(self.revisions.read(near).select(*loads.columns))
-        if series_of is not None:
-            symbols = [row.symbol for row in series_of.select("symbol").distinct().take(MAX_LISTED_SYMBOLS + 1)]
-            if len(symbols) <= MAX_LISTED_SYMBOLS:
-                writes = writes.where(F.col("symbol").isin(symbols))
-            writes = series_blocks(writes).join(writes, series_of.select(*SERIES).distinct())
-        return merge_writes(writes, "version")
+        self.spark = spark
+        self.folder = Folder(spark, path)
+        self.revisions = StreamLog(spark, self.folder / "revisions", REVISION_SCHEMA, partition_by=_JOURNAL_FOLDERS)
+        self._own_runs: set[str] = set()
+
+    def snapshot(self) -> Snapshot:
+        """The table as it is now: every finished batch and write, and nothing that finishes later."""
+        edition = published(self.spark, self.folder / "index")
+        index = self.spark.read.schema(INDEX_SCHEMA).parquet(*filter(None, [edition]))
+        batches, upserts = edition and index.where("recent").select("batches", "upserts").first() or (0, 0)
+        waiting = range(batches, self.revisions.batches())
+        journal = self.revisions.read() if waiting else self.spark.read.schema(REVISION_SCHEMA).parquet()
+        pending = journal.where(F.col("batch").between(waiting.start, waiting.stop - 1)).withColumns(
+            {"stale_writes": F.expr("bigint(late)"), "cold": F.lit(False), "key_hash": key_hash()}
+        )
+        return Snapshot(self.folder.path, edition, index, pending, waiting, upserts)
+
+    def read(self) -> DataFrame:
+        """The candles that have not expired."""
+        table = self.snapshot()
+        return table.read(~F.col("cold") | F.col("date").isin(*table.pending_dates())).where("NOT cold")
+
+    def cold(self) -> DataFrame:
+        """The expired candles. A late message reaches them as it does any other."""
+        return self.snapshot().read(F.col("cold")).where("cold")
 
     def candles(self) -> DataFrame:
-        """The stored candles without their indicators."""
+        """The candles that have not expired, without their indicators."""
         return self.read().select(*CANDLE_COLUMNS)
 
     def history(self) -> DataFrame:
         """Each candle's 26-slot history. It follows from the candles, so it is derived instead of copied."""
-        return history_rows(self.candles())
+        return history_rows(self.snapshot().read().select(*CANDLE_COLUMNS))
+
+    def journal_writer(self, revisions: DataFrame) -> DataStreamWriter:
+        """The writer through which the live job upserts. Each batch records into how many buckets it was dealt."""
+        buckets = settings.symbol_buckets(self.spark)
+        dealt = revisions.withColumns({"buckets": F.lit(buckets), "bucket": symbol_bucket("symbol", buckets)})
+        return self.revisions.writer(dealt)
+
+    def add(self, rows: DataFrame) -> None:
+        """Upsert one row per candle, all at once and after all live revisions so far. ``rows`` is read twice."""
+        table = self.snapshot()
+        writes = rows.selectExpr(*STORE_COLUMNS, "bigint(n IS NULL)", "false", f"{2**63 - 1}L")
+        self._rewrite(table, table.pending.select(*ROW_COLUMNS, "version").union(writes), table.upserts + 1)
+
+    def compact(self, first_kept: DataFrame | None = None) -> None:
+        """Fold the pending revisions into their days, so that each candle is stored once. No candle changes.
+
+        ``first_kept`` gives that start time per series, and earlier candles then move to the cold folders. Where
+        nothing is pending and nothing expires, nothing is written.
+        """
+        table, expiring = self.snapshot(), {}
+        if first_kept is not None:
+            entries = table.index.where("NOT cold").join(first_kept, SERIES)
+            expiring = table.folders(entries.where("first_start < first_kept"))
+        if table.pending_batches or expiring:
+            self._rewrite(table, table.pending, table.upserts, first_kept, expiring)
+
+    def obsolete(self, grace_seconds: float = 0) -> list[str]:
+        """The folders that no read has needed since that long ago, what stopped writes left behind included."""
+        edition = next(finished_runs(self.spark, self.folder / "index", grace_seconds), None)
+        if edition is None:
+            return []
+        index = self.spark.read.schema(INDEX_SCHEMA).parquet(self.folder / f"index/{edition}")
+        leaves = {row.folder for row in index.select("folder").distinct().collect()}
+        branches = {leaf.rsplit("/", depth)[0] for leaf in leaves for depth in (1, 2)}
+
+        def unused(name: str) -> list[str]:
+            if name not in branches:
+                return [] if name in leaves else [name]
+            return [found for child in self.folder.names(name) if "=" in child for found in unused(f"{name}/{child}")]
+
+        runs = [(part, run) for part in ("hot", "cold", "index") for run in self.folder.names(part) if "=" in run]
+        return [name for part, run in runs if run < edition for name in unused(f"{part}/{run}")]
+
+    def free_space(self, grace_seconds: float = 0) -> list[str]:
+        """Remove the obsolete folders that this very object wrote, and return the paths of the others.
+
+        Those are left to the operator, as are the batches of the journal, which posting and redelivery still read.
+        """
+        others = []
+        for name in self.obsolete(grace_seconds):
+            if name.split("/")[1] in self._own_runs:
+                self.folder.remove(name)
+            else:
+                others.append(self.folder / name)
+        return others
+
+    def _filed(self, rows: DataFrame, millis: str = "start_time") -> DataFrame:
+        bucket = symbol_bucket("symbol", settings.symbol_buckets(self.spark))
+        return rows.withColumns({"date": calendar_date(millis), "bucket": bucket})
+
+    def _rewrite(
+        self,
+        table: Snapshot,
+        writes: DataFrame,
+        upserts: int,
+        first_kept: DataFrame | None = None,
+        expiring: Iterable[str] = (),
+    ) -> None:
+        """Replace the folders in which ``writes`` fall or candles are ``expiring``, and publish the new index."""
+        run = run_name(after=table.edition)
+        self._own_runs.add(run)
+        touched = self._filed(writes).select(*_DAY_FOLDERS).distinct()
+        hit = self._filed(table.index, "first_start").join(touched, _DAY_FOLDERS, "left_semi")
+        replaced = sorted({*table.folders(hit), *expiring})
+
+        rows = merge_writes(table.scan(replaced), writes)
+        if first_kept is not None:
+            rows = series_blocks(rows).join(rows, first_kept, "left")
+            rows = rows.withColumn("cold", F.expr("(cold OR start_time < first_kept) IS TRUE"))
+        if first_kept is None and not any(name.startswith("cold/") for name in replaced):
+            entries = self._write(rows, f"hot/{run}")
+        else:
+            entries = self._write(rows.where("NOT cold"), f"hot/{run}")
+            entries = entries.union(self._write(rows.where("cold"), f"cold/{run}"))
+
+        gone = self.spark.createDataFrame(pa.table({"folder": pa.array(replaced, pa.string())}))
+        entries = entries.union(table.index.join(gone, "folder", "left_anti").select(*ENTRY_COLUMNS))
+        if published(self.spark, self.folder / "index") != table.edition:
+            raise ConcurrentWrite(f"another job has changed {self.folder.path} meanwhile; run this one again")
+        index = index_of(entries, table.pending_batches.stop, upserts)
+        publish(index, self.folder / "index", order_by=["recent", "date"], partition_by=["recent"], run=run)
+
+    def _write(self, rows: DataFrame, name: str) -> DataFrame:
+        """Write candles below a new folder, and return their index entries. Ranges of keys split a hot series."""
+        order = [*_DAY_FOLDERS, *CANDLE_KEY]
+        filed = self._filed(rows.select(*ROW_COLUMNS, key_hash().alias("key_hash")))
+        writer = filed.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy(*_DAY_FOLDERS)
+        writer.options(**_BLOOM_FILTER).option("parquet.block.row.count.limit", settings.row_group_rows(self.spark))
+        writer.parquet(self.folder / name)
+        written = self.spark.read.schema(f"{DAY_SCHEMA}, date date, bucket int").parquet(self.folder / name)
+        return entries_of(written.withColumn("folder", F.expr(f"concat('{name}/date=', date, '/bucket=', bucket)")))

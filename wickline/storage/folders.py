@@ -3,6 +3,7 @@
 They go through Hadoop's file system layer, so every location that Spark can write to works here too.
 """
 
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -53,6 +54,14 @@ class Folder:
         yield
         self._files.delete(self._entry(name), False)
 
+    def remove(self, name: str) -> None:
+        """Delete a folder below this one. Callers pass only what they have made themselves since they started."""
+        self._files.delete(self._entry(name), True)
+
+    def age_seconds(self, name: str) -> float:
+        """How long ago a file was written."""
+        return time.time() - self._files.getFileStatus(self._entry(name)).getModificationTime() / 1_000
+
     def stamp(self, name: str, modified_ms: int) -> None:
         """Set the modification time of a file."""
         self._files.setTimes(self._entry(name), modified_ms, -1)

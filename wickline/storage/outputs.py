@@ -1,22 +1,43 @@
 """The outputs of batch jobs. Each run writes a folder of its own, and the newest finished one counts."""
 
 import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.storage.folders import Folder
 
 
-def publish(rows: DataFrame, path: str, order_by: Sequence[str] = (), file_format: str = "parquet") -> DataFrame:
+def run_name(after: str | None = None) -> str:
+    """The name of a new run. It follows the run that it builds on, even if that one's machine had a faster clock."""
+    now, earlier = time.time_ns(), int(after.rsplit("=")[-1]) if after else 0
+    return f"run={now if now > earlier else earlier + 1 + now % 10**9}"
+
+
+def publish(
+    rows: DataFrame,
+    path: str,
+    order_by: Sequence[str] = (),
+    file_format: str = "parquet",
+    partition_by: Sequence[str] = (),
+    run: str | None = None,
+) -> DataFrame:
     """Make ``rows`` the output at ``path``, in place of any earlier run's, and read them back."""
-    target = Folder(rows.sparkSession, path) / f"run={time.time_ns()}"
+    target = Folder(rows.sparkSession, path) / (run or run_name())
     writer = (rows.sortWithinPartitions(*order_by) if order_by else rows).write.format(file_format)
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(target)
+    writer.partitionBy(*partition_by).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(target)
     return rows.sparkSession.read.schema(rows.schema).format(file_format).load(target)
 
 
+def finished_runs(spark: SparkSession, path: str, seconds_ago: float = 0) -> Iterator[str]:
+    """The names of the runs at ``path`` that were finished that long ago, newest first."""
+    folder = Folder(spark, path)
+    for name in reversed(folder.names()):
+        marker = f"{name}/_SUCCESS"
+        if folder.has(marker) and (not seconds_ago or folder.age_seconds(marker) >= seconds_ago):
+            yield name
+
+
 def published(spark: SparkSession, path: str) -> str | None:
     """The folder of the newest finished run at ``path``, if there is one."""
-    folder = Folder(spark, path)
-    return next((folder / name for name in reversed(folder.names()) if folder.has(f"{name}/_SUCCESS")), None)
+    return next((Folder(spark, path) / name for name in finished_runs(spark, path)), None)

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,3 +42,15 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     path = f"{Folder(spark, _application_folder(spark)).make_temporary(label)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_copy(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """The same for the length of a ``with`` block, for a stream that would otherwise leave files in every batch."""
+    spark, name = rows.sparkSession, f"{label}-{uuid.uuid4().hex}"
+    folder = Folder(spark, _application_folder(spark))
+    try:
+        rows.write.parquet(folder / name)
+        yield spark.read.schema(rows.schema).parquet(folder / name)
+    finally:
+        folder.remove(name)

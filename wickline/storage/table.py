@@ -6,12 +6,12 @@ Any Parquet reader finds their rows. No file is changed or removed, and a table
 import time
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from wickline.functions.times import HOUR, LAST_MILLISECOND, utc_date
+from wickline.functions.times import HOUR, calendar_date, within_calendar
 from wickline.storage.folders import Folder
 
 # Reduces rows to one per key, given the name of the column that tells later writes from earlier ones.
@@ -20,12 +20,6 @@ Merge = Callable[[DataFrame, str], DataFrame]
 _PENDING = "_pending"
 
 
-def _calendar(millis: str) -> dict[str, Column]:
-    """The UTC date and hour of a time. A null time, or one outside the calendar, is filed at its nearer end."""
-    moment = f"least(greatest({millis}, 0), {LAST_MILLISECOND})"
-    return {"date": utc_date(F.expr(f"timestamp_millis({moment})")), "hour": F.expr(f"{moment} div {HOUR} % 24")}
-
-
 class Table:
     """Rows filed under the date, and if ``hourly`` the hour, of ``millis``, an expression that is fixed for a key.
 
@@ -40,7 +34,8 @@ class Table:
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema)
         self.merge = merge
-        self._partitions = {name: value for name, value in _calendar(millis).items() if hourly or name == "date"}
+        hour = {"hour": F.expr(f"{within_calendar(millis)} div {HOUR} % 24")} if hourly else {}
+        self._partitions = {"date": calendar_date(millis), **hour}
         self._stored_schema = f"{schema}, version bigint"
 
     def writes(self, near: DataFrame | None = None) -> DataFrame:
@@ -79,30 +74,44 @@ class Table:
         return ["/".join(map("=".join, row.asDict().items())) for row in touched.distinct().collect()]
 
 
+def logged_batches(folder: Folder, log: str) -> int:
+    """How many batches one of a stream's logs has recorded; Spark names their entries by the batches' numbers."""
+    numbers = (name.removesuffix(".compact") for name in folder.names(log))
+    return max((int(number) + 1 for number in numbers if number.isdigit()), default=0)
+
+
 class StreamLog:
-    """What a stream appends through Spark's file sink, which counts each batch exactly once, filed by date."""
+    """What a stream appends through Spark's file sink, which counts each batch exactly once.
+
+    Rows are filed under the date of ``millis``, or else under ``partition_by``, the last columns of the schema.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, millis: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, millis: str | None = None, partition_by: Sequence[str] = ()
+    ) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema)
-        self._date = _calendar(millis)["date"].alias("date")
-        self._stored_schema = f"{schema}, date date"
+        self._date = {"date": calendar_date(millis)} if millis else {}
+        self._partition_by = [*partition_by, *self._date]
+        self._stored_schema = f"{schema}, date date" if millis else schema
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         """The writer that appends a stream's rows."""
         self.folder.make("_spark_metadata")
-        writer = rows.select(*self.schema.names, self._date).writeStream.format("parquet")
-        return writer.partitionBy("date").option("path", self.folder.path)
+        writer = rows.withColumns(self._date).select(*self.schema.names, *self._date).writeStream.format("parquet")
+        return writer.partitionBy(*self._partition_by).option("path", self.folder.path)
 
-    def read(self, near: DataFrame | None = None) -> DataFrame:
-        """The rows of all finished batches. With ``near``, only the dates that its rows belong to are read."""
+    def batches(self) -> int:
+        """How many batches are finished."""
+        return logged_batches(self.folder, "_spark_metadata")
+
+    def read(self) -> DataFrame:
+        """The rows of all finished batches."""
         paths = [self.folder.path] if self.folder.has("") else []
-        rows = self.spark.read.schema(self._stored_schema).parquet(*paths)
-        if paths and near is not None:
-            rows = rows.where(F.col("date").isin([row.date for row in near.select(self._date).distinct().collect()]))
-        return rows.drop("date")
+        return self.spark.read.schema(self._stored_schema).parquet(*paths).drop(*self._date)
 
-    def follow(self) -> DataFrame:
-        """The same as a stream."""
-        return self.spark.readStream.schema(self._stored_schema).parquet(self.folder.path).drop("date")
+    def follow(self, batch_bytes: int) -> DataFrame:
+        """The same as a stream. A batch takes files up to ``batch_bytes``, or a single larger one."""
+        reader = self.spark.readStream.schema(self._stored_schema).option("maxBytesPerTrigger", batch_bytes)
+        return reader.parquet(self.folder.path).drop(*self._date)

@@ -1,7 +1,9 @@
 """Starting streams the same way everywhere: checkpointed, and either live or until the input is used up."""
 
+import threading
+import time
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -12,6 +14,9 @@ from wickline import settings
 Trigger = Mapping[str, object]
 LIVE: Trigger = {"processingTime": "200 milliseconds"}
 DRAIN: Trigger = {"availableNow": True}
+ONE_BATCH: Trigger = {"once": True}
+
+_POLL_SECONDS = 1
 
 # Used unless the session says otherwise. RocksDB keeps state off the heap, and no output here waits for a
 # watermark, so batches without data would do nothing.
@@ -46,12 +51,47 @@ def start_batches(
     return start(rows, rows.writeStream.foreachBatch(write_cached), checkpoint, trigger)
 
 
+class Chore:
+    """Repeats some work on a thread beside the streams, resting so as to be busy for at most ``share`` of the time."""
+
+    def __init__(self, work: Callable[[], object], share: float) -> None:
+        self.failure: Exception | None = None
+        self._stopping = threading.Event()
+        self._thread = threading.Thread(target=self._repeat, args=(work, share), daemon=True)
+        self._thread.start()
+
+    def _repeat(self, work: Callable[[], object], share: float) -> None:
+        rest = 0.0
+        while self.failure is None and not self._stopping.wait(max(rest, _POLL_SECONDS)):
+            began = time.monotonic()
+            try:
+                work()
+            except Exception as failure:
+                # Whoever waits for the streams raises it.
+                self.failure = failure
+            rest = (time.monotonic() - began) * (1 / share - 1)
+
+    def stop(self) -> None:
+        """Let the present round of work finish, and begin no other."""
+        self._stopping.set()
+        self._thread.join()
+
+
 @dataclass
 class Streams:
-    """The streams of one job, handled like a single ``StreamingQuery``. ``afterwards`` starts one more at their end."""
+    """The streams of one job and a ``chore`` beside them, handled like a single ``StreamingQuery``.
+
+    ``afterwards`` runs once they have ended by themselves.
+    """
 
     queries: list[StreamingQuery]
-    afterwards: Callable[[], StreamingQuery] | None = None
+    afterwards: Callable[[], object] | None = None
+    chore: Chore | None = None
+
+    @classmethod
+    def of(cls, job: "StreamingQuery | Streams", *feeding: StreamingQuery) -> "Streams":
+        """A started job together with the streams that feed it."""
+        return replace(job, queries=[*feeding, *job.queries]) if isinstance(job, cls) else cls([*feeding, job])
 
     @property
     def isActive(self) -> bool:
@@ -62,18 +102,26 @@ class Streams:
         """Wait until each in turn has caught up."""
         for query in self.queries:
             query.processAllAvailable()
+        self._raise_chore_failure()
 
     def awaitTermination(self) -> None:
-        """Wait for all to end. If one fails, stop the others and raise its error."""
+        """Wait for all to end. If one fails, or the chore does, stop the others and raise its error."""
         try:
-            while not all([query.awaitTermination(1) for query in self.queries]):
-                pass
+            while not all([query.awaitTermination(_POLL_SECONDS) for query in self.queries]):
+                self._raise_chore_failure()
         finally:
             self.stop()
+        self._raise_chore_failure()
         if self.afterwards:
-            self.afterwards().awaitTermination()
+            self.afterwards()
 
     def stop(self) -> None:
         """Stop all of them."""
         for query in self.queries:
             query.stop()
+        if self.chore:
+            self.chore.stop()
+
+    def _raise_chore_failure(self) -> None:
+        if self.chore and self.chore.failure:
+            raise self.chore.failure

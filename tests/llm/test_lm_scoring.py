@@ -4,15 +4,17 @@ import math
 import re
 import zlib
 from collections import Counter
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import tiktoken
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, sample_and_odd_texts, write_corpus
 from wickline.llm import attention, lm_scoring, queries
-from wickline.llm.attention import CLASSES, INPUTS, STRIDE, ForwardPass, Windows
-from wickline.llm.subword_classes import SubwordClasses
+from wickline.llm.attention import STRIDE, ForwardPass, Network
+from wickline.llm.subword_tree import Choices, SubwordTree
 from wickline.llm.tokenizer_files import read_ranks
 from wickline.llm.word_baseline import unigram_scores
 
@@ -22,21 +24,26 @@ LENGTHS = np.array([1, STRIDE, 3 * STRIDE + 2, STRIDE + 1])
 @pytest.fixture
 def layer():
     chance = np.random.default_rng(0)
-    weights = chance.normal(0, 0.5, len(attention.initial_weights(np.ones(CLASSES))))
-    return weights, chance.integers(1, 9, LENGTHS.sum()), chance.integers(0, CLASSES, LENGTHS.sum())
+    tree = SubwordTree.of(chance.geometric(0.01, 700) ** 3, opens_word=np.arange(700) % 3 == 0)
+    network = Network(tree, chance.normal(0, 0.4, Network.initial(tree).table.shape))
+    return network, chance.choice(chance.integers(0, 700, 9), LENGTHS.sum())
 
 
 def softmax(values: np.ndarray) -> np.ndarray:
     return np.exp(values) / np.exp(values).sum()
 
 
-def plain_log_chance(model: dict, inputs: np.ndarray, classes: np.ndarray) -> float:
-    padded, total = [0] * (STRIDE + 1) + inputs.tolist(), 0.0
-    for place, actual in enumerate(classes):
+def plain_log_chance(network: Network, ids: list[int]) -> float:
+    tree, model = network.tree, attention.parts(network.tree, network.table.astype(float))
+    padded, total = [tree.subwords - 1] * (STRIDE + 1) + list(ids), 0.0
+    for place, node in enumerate(ids):
         seen = model["embedding"][padded[place - place % STRIDE : place + STRIDE + 1]]
-        weights = softmax(seen @ model["query"] @ seen[-1] + model["distance_bias"][: len(seen)][::-1])
-        hidden = seen[-1] + model["value"] @ (weights @ seen)
-        total += math.log(softmax(model["output"] @ hidden + model["class_bias"])[actual])
+        weights = softmax(seen @ (seen[-1] @ model["query"]) + model["distance_bias"][: len(seen)][::-1])
+        hidden = seen[-1] + weights @ seen @ model["value"]
+        while node < len(tree.parents):
+            fork = int(tree.parents[node])
+            total += math.log(softmax(hidden @ model["output"][fork] + model["branch_bias"][fork])[tree.branches[node]])
+            node = tree.subwords + fork
     return total
 
 
@@ -56,33 +63,30 @@ def plain_unigrams(texts: list, learned: list[bool]) -> list[dict]:
 
 
 def test_windows_score_each_token_once_from_earlier_tokens_only(layer):
-    weights, inputs, classes = layer
-    cuts = np.cumsum(LENGTHS)[:-1]
-    texts = zip(np.split(inputs, cuts), np.split(classes, cuts))
-    expected = [plain_log_chance(attention.parts(weights), *text) for text in texts]
-    assert attention.log_chances(weights, Windows.of(inputs, classes, LENGTHS), LENGTHS) == pytest.approx(expected)
+    network, ids = layer
+    expected = [plain_log_chance(network, text) for text in np.split(ids, np.cumsum(LENGTHS)[:-1])]
+    assert network.log_chances(ids, LENGTHS) == pytest.approx(expected)
 
 
 @pytest.mark.parametrize("shift", [-1_000, 1_000])
 def test_scores_beyond_the_range_of_exp_give_the_same_chances(layer, shift):
-    weights, inputs, classes = layer
-    windows, shifted = Windows.of(inputs, classes, LENGTHS), weights.copy()
-    for name in ("class_bias", "distance_bias"):
-        attention.parts(shifted)[name] += shift
-    expected = attention.log_chances(weights, windows, LENGTHS)
-    assert attention.log_chances(shifted, windows, LENGTHS) == pytest.approx(expected)
+    network, ids = layer
+    shifted = Network(network.tree, network.table.copy())
+    for name in ("branch_bias", "distance_bias"):
+        attention.parts(shifted.tree, shifted.table)[name] += shift
+    assert shifted.log_chances(ids, LENGTHS) == pytest.approx(network.log_chances(ids, LENGTHS))
 
 
 def test_the_gradient_equals_finite_differences(layer):
-    weights, inputs, classes = layer
-    windows = Windows.of(inputs, classes, LENGTHS)
-    gradient = ForwardPass(attention.parts(weights), windows).gradient()
-    for name in attention.parts(weights):
-        step = np.zeros_like(weights)
-        part = attention.parts(step)[name]
+    network, ids = layer
+    tree, table = network.tree, network.table
+    gradients = ForwardPass(tree, attention.parts(tree, table), network.windows(ids, LENGTHS)).gradients()
+    for name in attention.parts(tree, table):
+        step, (rows, gradient) = np.zeros_like(table), gradients[name]
+        part = attention.parts(tree, step)[name]
         part += np.random.default_rng(1).normal(0, 1e-6, part.shape)
-        below, above = (attention.log_chances(weights + sign * step, windows, LENGTHS).sum() for sign in (-1, 1))
-        assert gradient @ step == pytest.approx((below - above) / 2, rel=1e-4)
+        below, above = (Network(tree, table + sign * step).log_chances(ids, LENGTHS).sum() for sign in (-1, 1))
+        assert (gradient * part[rows]).sum() == pytest.approx((below - above) / 2, rel=1e-4)
 
 
 def test_subwords_spell_the_normalised_text():
@@ -93,16 +97,14 @@ def test_subwords_spell_the_normalised_text():
     assert spelled == [b" ".join([b"", *text.encode().lower().split()]) + b"<end>" for text in texts]
 
 
-def test_the_members_of_a_class_share_its_chance_by_what_followed_the_subword_before():
-    ids, lengths = np.array([7, 400] * 4 + [7, 402, 9, 402]), np.array([12])
-    classes = SubwordClasses.of(np.ones(640), opens_word=np.arange(640) % 2 == 1)
-    shares = classes.pair_shares(np.bincount(classes.pairs(ids, lengths), minlength=INPUTS**2))
-    after = np.exp(shares.reshape(INPUTS, INPUTS)[np.ix_(classes.rows, classes.rows)] + classes.row_shares)
-    # Equal counts give classes of 20 subwords. Two kinds of pairs give up 0.75 each, and the prior adds 0.1.
-    assert after[7, [400, 402, 404]] == pytest.approx((np.array([3.25, 0.25, 0]) + 1.6 / 20) / 5.1)
-    assert after[11, [400, 402, 404]] == pytest.approx(1 / 20)
-    for before in (7, 9, 11):
-        assert np.bincount(classes.row_classes[classes.rows], after[before]) == pytest.approx(np.ones(CLASSES))
+def test_common_subwords_take_few_choices_and_the_untrained_tree_gives_every_subword_its_share():
+    counts = 10**6 // np.arange(1, 5_001)
+    network = Network.initial(SubwordTree.of(counts, opens_word=np.arange(5_000) % 2 == 1))
+    depths = np.bincount(np.concatenate(Choices(network.tree, np.arange(5_000)).levels))
+    assert (depths[0], depths[20], depths[-1]) == (1, 2, 4)
+    attention.parts(network.tree, network.table)["output"][:] = 0
+    chances = np.exp(network.log_chances(np.arange(5_000), np.ones(5_000, int)))
+    assert chances == pytest.approx(counts / counts.sum(), rel=1e-3)
 
 
 def test_the_model_learns_word_order_and_is_a_distribution(session):
@@ -124,7 +126,9 @@ def test_the_model_learns_word_order_and_is_a_distribution(session):
     assert (10 ** model.log10_chances(pairs, np.full_like(every, 2))).sum() == pytest.approx(as_first[first], rel=1e-4)
 
 
-def test_scores_of_the_sample_corpus(session, data_dir, tmp_path):
+def test_scores_of_the_sample_corpus(session, data_dir, tmp_path, monkeypatch):
+    models, score_texts = [], lm_scoring.score_texts
+    monkeypatch.setattr(lm_scoring, "score_texts", lambda rows, model: models.append(model) or score_texts(rows, model))
     texts = sample_and_odd_texts(data_dir)
     learned = [zlib.crc32(str(doc_id).encode()) % 5 != 1 for doc_id in range(len(texts))]
     rows = by_id(queries.language_model_scores(session, write_corpus(tmp_path, texts)))
@@ -134,6 +138,12 @@ def test_scores_of_the_sample_corpus(session, data_dir, tmp_path):
     assert all(-math.inf < row["score"] < 0 for row in rows)
     assert np.median([row["perplexity"] for row in rows if row["held_out"]]) < 90
 
+    whole_words = tiktoken.Encoding("", pat_str="(?s).+", mergeable_ranks=read_ranks(), special_tokens={})
+    for row, text in list(zip(rows, texts))[-len(ODD_TEXTS) - 10 :]:
+        spelled = [whole_words.encode_ordinary(f" {word.decode()}") for word in (text or "").encode().lower().split()]
+        plain = plain_log_chance(models[0].network, [*chain(*spelled), whole_words.n_vocab])
+        assert row["score"] == pytest.approx(plain / math.log(10), rel=1e-4)
+
 
 @pytest.mark.parametrize("learned_rows", [0, 10])
 def test_rare_words_score_as_if_they_were_common(session, learned_rows):

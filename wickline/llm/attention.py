@@ -2,7 +2,10 @@
 
 A text is cut into windows of ``2 * STRIDE`` tokens that overlap by half. The second half of a window is predicted
 and the first half is only context, so each token is scored once and sees at least ``STRIDE`` tokens before it.
-Scores and logits have one column per token, since numpy is fastest along the last axis.
+Every subword has an embedding of its own, and the layer's output makes every choice on the way to the next subword.
+
+A window is as long as an embedding is wide and a fork has branches. All weights so are rows of one table, of which
+a training step changes only the rows that it has used.
 """
 
 from collections.abc import Iterator
@@ -10,173 +13,165 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from wickline.llm.subword_tree import BRANCHES, Choices, SubwordTree, softmax_rows
 from wickline.llm.words import bounds_of, places_of, run_sums
 
-STRIDE = 8
-WINDOW = 2 * STRIDE
-WIDTH = 8
-INPUTS = 2_048
-CLASSES = 32
-
-_SHAPES = {
-    "embedding": (INPUTS, WIDTH),
-    "query": (WIDTH, WIDTH),
-    "value": (WIDTH, WIDTH),
-    "output": (CLASSES, WIDTH),
-    "class_bias": (CLASSES,),
-    "distance_bias": (WINDOW,),
-}
-_BOUNDS = bounds_of([np.prod(shape) for shape in _SHAPES.values()])
-_EMBEDDING_CELLS = np.arange(INPUTS * WIDTH).reshape(INPUTS, WIDTH)
-
-# How far each token of a window (rows) lies before each token of its second half (columns); negative: after it.
-_DISTANCE = np.arange(STRIDE, WINDOW) - np.arange(WINDOW)[:, None]
-_VISIBLE = _DISTANCE >= 0
+WIDTH = WINDOW = BRANCHES
+STRIDE = WINDOW // 2
 
-_STEP_WINDOWS = 472
-_LEARNING_RATE = 0.2
+# How far each token of a window (columns) lies before each token of its second half (rows); negative: after it.
+_DISTANCE = np.arange(STRIDE, WINDOW)[:, None] - np.arange(WINDOW)
+_VISIBLE = _DISTANCE >= 0
 _MASKED = -1e30
-_SAFE_EXPONENT = 30
 
-# A product with this matrix repeats the columns of one window for all windows of a step.
-_EVERY_WINDOW = np.tile(np.eye(STRIDE, dtype=np.float32), _STEP_WINDOWS)
+_STEP_WINDOWS = 384
+_LEARNING_RATE = 0.4
+# The parts that every token uses learn more slowly.
+_SHARED_RATE = 0.07
 
 
 @dataclass(frozen=True)
 class Windows:
-    """Input rows per window, the classes that follow its second half, and which of those are not padding."""
+    """The subwords of each window, and those that follow its second half; -1 where its text has ended."""
 
     inputs: np.ndarray
     targets: np.ndarray
-    real: np.ndarray
 
     @classmethod
-    def of(cls, inputs: np.ndarray, classes: np.ndarray, lengths: np.ndarray) -> "Windows":
-        """Cut texts, given by the input row and class of each token. Before its start, a text reads as row 0."""
+    def of(cls, ids: np.ndarray, lengths: np.ndarray, start: int) -> "Windows":
+        """Cut texts whose ids are laid end to end. Before its first token, a text reads as the subword ``start``."""
         counts = -(-lengths // STRIDE)
         places = places_of(counts)
         real = np.arange(STRIDE) < (np.repeat(lengths, counts) - STRIDE * places)[:, None]
-        previous, targets = np.zeros((2, *real.shape), np.int32)
-        previous[real], targets[real] = np.roll(inputs, 1), classes
-        previous[places == 0, 0] = 0
+        previous, targets = np.full(real.shape, start, np.min_scalar_type(start)), np.full(real.shape, -1, np.int32)
+        previous[real], targets[real] = np.roll(ids, 1), ids
+        previous[places == 0, 0] = start
         context = np.roll(previous, 1, axis=0)
-        context[places == 0] = 0
-        return cls(np.hstack([context, previous]), targets, real)
+        context[places == 0] = start
+        return cls(np.hstack([context, previous]), targets)
 
     def steps(self, order: np.ndarray) -> Iterator["Windows"]:
         """The windows in the given order, in batches that fit a processor's cache."""
         for first in range(0, len(order), _STEP_WINDOWS):
             rows = order[first : first + _STEP_WINDOWS]
-            yield Windows(*(array.take(rows, axis=0) for array in (self.inputs, self.targets, self.real)))
+            yield Windows(self.inputs.take(rows, axis=0), self.targets.take(rows, axis=0))
 
 
-def parts(weights: np.ndarray) -> dict[str, np.ndarray]:
-    """The matrices within a flat vector of weights, as views of it."""
-    pieces = np.split(weights, _BOUNDS[1:-1])
-    return {name: piece.reshape(shape) for (name, shape), piece in zip(_SHAPES.items(), pieces)}
+@dataclass(frozen=True)
+class Network:
+    """A tree of subwords, of which the last stands between texts, and the table of all weights."""
 
+    tree: SubwordTree
+    table: np.ndarray
 
-def initial_weights(class_shares: np.ndarray, seed: int = 0) -> np.ndarray:
-    """Weights that predict about the shares of the classes and look mostly at the nearest tokens."""
-    weights = np.random.default_rng(seed).normal(0, 0.1, _BOUNDS[-1]).astype(np.float32)
-    parts(weights)["class_bias"][:] = np.log(class_shares)
-    parts(weights)["distance_bias"][:] = -np.log1p(np.arange(WINDOW))
-    return weights
+    @classmethod
+    def initial(cls, tree: SubwordTree, seed: int = 0) -> "Network":
+        """Weights that predict about the subwords' shares and look mostly at the nearest tokens."""
+        shape = sum(_part_rows(tree).values()), WIDTH
+        network = cls(tree, np.random.default_rng(seed).standard_normal(shape, np.float32) / 10)
+        model = parts(tree, network.table)
+        model["query"] /= 5
+        model["value"] /= 2
+        model["branch_bias"][:], model["distance_bias"][:] = tree.log_shares, -np.log1p(np.arange(WINDOW))
+        return network
 
+    def windows(self, ids: np.ndarray, lengths: np.ndarray) -> Windows:
+        """Texts as the layer reads them."""
+        return Windows.of(ids, lengths, self.tree.subwords - 1)
 
-def _exponentiate(scores: np.ndarray) -> np.ndarray:
-    """Turn scores into the numerators of a softmax down each column, and return one over its denominators."""
-    if scores.max() > _SAFE_EXPONENT or scores[0].min() < -_SAFE_EXPONENT:
-        scores -= scores.max(axis=0)
-    np.exp(scores, out=scores)
-    return 1 / (np.ones(len(scores), scores.dtype) @ scores)
+    def log_chances(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The natural logarithm of the chance of each text."""
+        model, windows = parts(self.tree, self.table), self.windows(ids, lengths)
+        steps = windows.steps(np.arange(len(windows.inputs)))
+        per_token = [ForwardPass(self.tree, model, step).log_chances() for step in steps]
+        return run_sums(np.concatenate([np.zeros(0, np.float32), *per_token]), lengths)
 
 
-def _by_window(columns: np.ndarray) -> np.ndarray:
-    """A view of an array with one column per predicted token as one matrix per window."""
-    return columns.reshape(len(columns), -1, STRIDE).transpose(1, 0, 2)
+def _part_rows(tree: SubwordTree) -> dict[str, int]:
+    own = {"embedding": tree.subwords, "output": tree.forks * WIDTH, "branch_bias": tree.forks}
+    return own | {"query": WIDTH, "value": WIDTH, "distance_bias": 1}
 
 
-def _side_by_side(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Multiply two matrices per window, and lay the products' columns side by side."""
-    products = np.empty((left.shape[1], len(left), right.shape[2]), left.dtype)
-    np.matmul(left, right, out=products.transpose(1, 0, 2))
-    return products.reshape(len(products), -1)
+def parts(tree: SubwordTree, table: np.ndarray) -> dict[str, np.ndarray]:
+    """The named parts of a table of weights, as views of it. ``output`` has one matrix per fork."""
+    rows = _part_rows(tree)
+    views = dict(zip(rows, np.split(table, bounds_of([*rows.values()])[1:-1])))
+    return views | {"output": views["output"].reshape(-1, WIDTH, BRANCHES), "distance_bias": views["distance_bias"][0]}
 
 
-class ForwardPass:
-    """The layer's values for a step of windows. With one head, the query matrix also does the key matrix's work.
+def _by_window(rows: np.ndarray) -> np.ndarray:
+    return rows.reshape(-1, STRIDE, WIDTH)
 
-    Neither softmax is divided out. Its ``scale`` goes to the narrower array that it is multiplied with.
-    """
 
-    def __init__(self, model: dict[str, np.ndarray], windows: Windows) -> None:
-        self.model, self.windows = model, windows
+def _by_token(windows: np.ndarray) -> np.ndarray:
+    return windows.reshape(-1, WIDTH)
+
+
+class ForwardPass:
+    """The layer's values for a step of windows. With one head, the query matrix also does the key matrix's work."""
+
+    def __init__(self, tree: SubwordTree, model: dict[str, np.ndarray], windows: Windows) -> None:
+        self.model, self.windows, self.choices = model, windows, Choices(tree, windows.targets.ravel())
         self.embedded = model["embedding"].take(windows.inputs, axis=0)
-        self.current = self.embedded[:, STRIDE:].reshape(-1, WIDTH).T.copy()
-        self.attention = _side_by_side(self.embedded, _by_window(model["query"] @ self.current))
-        by_distance = np.where(_VISIBLE, model["distance_bias"][_DISTANCE], _MASKED)
-        self.attention += by_distance @ _EVERY_WINDOW[:, : windows.targets.size]
-        self.attention_scale = _exponentiate(self.attention)
-        self.context = _side_by_side(self.embedded.mT, _by_window(self.attention))
-        self.context *= self.attention_scale
-        self.hidden = model["value"] @ self.context
-        self.hidden += self.current
-        self.odds = model["output"] @ self.hidden
-        self.odds += model["class_bias"][:, None]
-        self.odds_scale = _exponentiate(self.odds)
-        self.actual = windows.targets.ravel() * windows.targets.size + np.arange(windows.targets.size)
+        self.current = _by_token(self.embedded[:, STRIDE:])
+        self.queries = _by_window(self.current @ model["query"])
+        scores = self.queries @ self.embedded.mT
+        scores += np.where(_VISIBLE, model["distance_bias"][_DISTANCE], _MASKED)
+        self.attention = _by_window(softmax_rows(_by_token(scores)))
+        self.context = _by_token(self.attention @ self.embedded)
+        self.hidden = self.choices.to_blocks(self.context @ model["value"] + self.current)
+
+        self.output = model["output"].take(self.choices.block_forks, axis=0)
+        logits = self.hidden @ self.output
+        logits += model["branch_bias"].take(self.choices.block_forks, axis=0)[:, None]
+        self.chances = softmax_rows(self.choices.from_blocks(logits))
 
     def log_chances(self) -> np.ndarray:
-        """The natural logarithm of the chance given to the class of each real token, in reading order."""
-        chances = (self.odds.take(self.actual) * self.odds_scale)[self.windows.real.ravel()]
-        return np.log(np.maximum(chances, np.finfo(np.float32).tiny))
-
-    def gradient(self) -> np.ndarray:
-        """The gradient of minus the sum of ``log_chances`` by the flat weights. This uses up the pass."""
-        model, logits, scale = self.model, self.odds, self.odds_scale * self.windows.real.ravel()
-        logits.ravel()[self.actual] -= 1 / self.odds_scale
-        hidden = model["output"].T.copy() @ logits
-        hidden *= scale
-        context = model["value"].T.copy() @ hidden
-        context *= self.attention_scale
-        scores = _side_by_side(self.embedded, _by_window(context))
-        scores -= np.einsum("ft,ft->t", context, self.context)
+        """The natural logarithm of the chance given to each token, in reading order."""
+        logs = np.log(np.maximum(self.chances.take(self.choices.taken), np.finfo(np.float32).tiny))
+        return self.choices.token_sums(logs[:, None], len(self.current))[self.windows.targets.ravel() >= 0, 0]
+
+    def gradients(self) -> dict[str, tuple[np.ndarray | slice, np.ndarray]]:
+        """For each part, the rows in use and the gradient of minus the summed ``log_chances``. It uses up the pass."""
+        model, choices = self.model, self.choices
+        self.chances.ravel()[choices.taken] -= 1
+        logits = np.zeros_like(self.hidden)
+        _by_token(logits)[choices.cells] = self.chances
+        hidden = choices.token_sums(choices.from_blocks(logits @ self.output.mT), len(self.current))
+        context = _by_window(hidden @ model["value"].T)
+        scores = context @ self.embedded.mT
+        scores -= np.einsum("wtf,wtf->wt", context, _by_window(self.context))[:, :, None]
         scores *= self.attention
-        queries = _side_by_side(self.embedded.mT, _by_window(scores))
-        embedded = _by_window(self.attention) @ context.T.copy().reshape(-1, STRIDE, WIDTH)
-        embedded += _by_window(scores) @ (self.current.T @ model["query"].T.copy()).reshape(-1, STRIDE, WIDTH)
-        embedded[:, STRIDE:] += (queries.T @ model["query"] + hidden.T.copy()).reshape(-1, STRIDE, WIDTH)
-        embedding = np.zeros(INPUTS * WIDTH, logits.dtype)
-        np.add.at(embedding, _EMBEDDING_CELLS.take(self.windows.inputs, axis=0).ravel(), embedded.ravel())
-        gradients = {
-            "embedding": embedding,
-            "query": queries @ self.current.T,
-            "value": hidden @ self.context.T,
-            "output": logits @ (self.hidden * scale).T,
-            "class_bias": logits @ scale,
-            "distance_bias": np.bincount(_DISTANCE[_VISIBLE], (scores @ _EVERY_WINDOW[:, : len(scale)].T)[_VISIBLE]),
+        queries = _by_token(scores @ self.embedded)
+        embedded = np.hstack([self.attention, scores]).mT @ np.hstack([context, self.queries])
+        embedded[:, STRIDE:] += _by_window(queries @ model["query"].T + hidden)
+
+        order = np.argsort(self.windows.inputs.ravel(), kind="stable")
+        inputs = self.windows.inputs.take(order)
+        firsts = np.flatnonzero(np.diff(inputs, prepend=-1))
+        per_block = np.ones(logits.shape[1], logits.dtype) @ logits
+        return {
+            "embedding": (inputs[firsts], np.add.reduceat(_by_token(embedded).take(order, axis=0), firsts)),
+            "output": (choices.forks, np.add.reduceat(self.hidden.mT @ logits, choices.first_blocks)),
+            "branch_bias": (choices.forks, np.add.reduceat(per_block, choices.first_blocks)),
+            "query": (slice(None), self.current.T @ queries),
+            "value": (slice(None), self.context.T @ hidden),
+            "distance_bias": (slice(None), np.bincount(_DISTANCE[_VISIBLE], scores.sum(axis=0)[_VISIBLE])),
         }
-        return np.concatenate([gradients[name].ravel() for name in _SHAPES], dtype=logits.dtype)
 
 
 class Trainer:
-    """Adagrad on a private copy of the weights."""
+    """Adagrad on a private copy of a network. ``squares`` are the sums of its weights' squared gradients so far."""
 
-    def __init__(self, weights: np.ndarray, squares: np.ndarray) -> None:
-        self.weights, self.squares = weights.astype(np.float32), squares.astype(np.float32)
+    def __init__(self, network: Network, squares: np.ndarray) -> None:
+        self.network, self.squares = Network(network.tree, network.table.copy()), squares.copy()
 
-    def learn(self, windows: Windows) -> None:
-        """Learn from each window once, in a shuffled but repeatable order."""
-        model = parts(self.weights)
+    def learn(self, ids: np.ndarray, lengths: np.ndarray) -> None:
+        """Learn from each window of some texts once, in a shuffled but repeatable order."""
+        tree, windows = self.network.tree, self.network.windows(ids, lengths)
+        model, squares = parts(tree, self.network.table), parts(tree, self.squares)
         for step in windows.steps(np.random.default_rng(0).permutation(len(windows.inputs))):
-            gradient = ForwardPass(model, step).gradient()
-            self.squares += gradient * gradient
-            self.weights -= _LEARNING_RATE * gradient / np.sqrt(self.squares)
-
-
-def log_chances(weights: np.ndarray, windows: Windows, lengths: np.ndarray) -> np.ndarray:
-    """For each text, the natural logarithm of the chance of its sequence of classes."""
-    model = parts(weights)
-    per_token = [ForwardPass(model, step).log_chances() for step in windows.steps(np.arange(len(windows.inputs)))]
-    return run_sums(np.concatenate([np.zeros(0, np.float32), *per_token]), lengths)
+            for name, (rows, gradient) in ForwardPass(tree, model, step).gradients().items():
+                squares[name][rows] = sums = squares[name][rows] + gradient * gradient
+                rate = _SHARED_RATE if isinstance(rows, slice) else _LEARNING_RATE
+                model[name][rows] -= rate * gradient / np.sqrt(sums)

@@ -1,12 +1,11 @@
 """Scoring texts with a causal self-attention language model that is trained on the corpus itself.
 
-Attention predicts the class of the next subword. Which member of the class it is follows from how often each came
-after the subword before (Goodman, 2001). That is a proper distribution over the whole vocabulary at the cost of a
-small softmax. Every task trains a copy on its own documents, and Spark averages the copies after each of a few
-growing shares of the corpus (McDonald, Hall and Mann, 2010), so every training token is learned from exactly once.
+Attention predicts the next subword through a tree of small softmaxes, which is a proper distribution over the whole
+vocabulary. Every task trains a copy on its own documents, and Spark averages the copies after each of a few growing
+shares of the corpus (McDonald, Hall and Mann, 2010), so every training token is learned from exactly once.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -17,14 +16,14 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.llm import attention
+from wickline.llm.attention import WIDTH, Network, Trainer
 from wickline.llm.columns import batch_udf, text_of, text_slices, with_fields
-from wickline.llm.subword_classes import SubwordClasses
-from wickline.llm.words import Words, bounds_of, run_sums, utf8
+from wickline.llm.subword_tree import SubwordTree
+from wickline.llm.words import Words, bounds_of, utf8
 from wickline.models.arrays import sum_over_batches
+from wickline.schemas import declare
 
-# Words are cut at 64 characters, which keeps tokenizing linear in their length.
-_SPLIT_PATTERN = r" ?[^ ]{1,64}"
+_SPLIT_PATTERN = r" [^ ]+"
 # The copies are averaged when so many 64ths of the training documents have been seen.
 _AVERAGING_POINTS = (0, 2, 12, 64)
 _SLICE_BYTES = 6 * 2**20
@@ -66,18 +65,14 @@ def unpack(packed: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The classes of the subwords, the attention layer's weights, and the log share of each pair within its class."""
+    """A trained network, and the type in which its subwords are packed."""
 
     dtype: np.dtype
-    classes: SubwordClasses
-    weights: np.ndarray
-    pair_shares: np.ndarray
+    network: Network
 
     def log10_chances(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The decimal logarithm of the probability of each text."""
-        of_classes = attention.log_chances(self.weights, self.classes.windows(ids, lengths), lengths)
-        of_members = self.pair_shares[self.classes.pairs(ids, lengths)] + self.classes.row_shares[ids]
-        return (of_classes + run_sums(of_members, lengths)) / np.log(10)
+        return self.network.log_chances(ids, lengths) / np.log(10)
 
 
 def tokenize(docs: DataFrame, subwords: Subwords) -> DataFrame:
@@ -86,37 +81,43 @@ def tokenize(docs: DataFrame, subwords: Subwords) -> DataFrame:
     return with_fields(docs, pack(text_of()))
 
 
-def _count(tokenized: DataFrame, dtype: np.dtype, number: Callable, size: int) -> np.ndarray:
-    """Over all texts, how many tokens get each ``number(ids, lengths)`` below ``size``."""
+def _count(tokenized: DataFrame, dtype: np.dtype, size: int) -> np.ndarray:
+    """How often each of ``size`` subwords occurs in all texts."""
 
     def count(batch: pa.RecordBatch) -> np.ndarray:
-        counts = np.zeros(size)
-        for rows in text_slices(batch["subwords"]):
-            np.add.at(counts, number(*unpack(batch["subwords"][rows], dtype)), 1.0)
-        return counts
+        slices = (batch["subwords"][rows] for rows in text_slices(batch["subwords"]))
+        return sum(np.bincount(unpack(packed, dtype)[0], minlength=size) for packed in slices)
 
     return sum_over_batches(tokenized.select("subwords"), count, size)
 
 
-def _learn(share: DataFrame, dtype: np.dtype, classes: SubwordClasses, start: attention.Trainer) -> attention.Trainer:
-    """Train a copy per task, and average the weights and Adagrad's sums by the tokens that each copy saw."""
+def _learn(share: DataFrame, dtype: np.dtype, start: Trainer) -> Trainer:
+    """Train a copy per task, and average the weights and Adagrad's sums by the tokens that each copy saw.
+
+    A task reports only the rows that it has changed, and by how much.
+    """
+    names = [f"change_{number}" for number in range(2 * WIDTH)]
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trainer, tokens = attention.Trainer(start.weights, start.squares), 0
+        trainer, tokens = Trainer(start.network, start.squares), 0
         for batch in batches:
             for rows in text_slices(batch["subwords"]):
                 ids, lengths = unpack(batch["subwords"][rows], dtype)
-                trainer.learn(classes.windows(ids, lengths))
+                trainer.learn(ids, lengths)
                 tokens += len(ids)
-        if tokens:
-            places = np.arange(len(trainer.weights))
-            columns = [places, trainer.weights, trainer.squares, np.full(len(places), float(tokens))]
-            yield pa.record_batch(columns, names=["place", "weight", "square", "tokens"])
+        changes = np.hstack([trainer.network.table - start.network.table, trainer.squares - start.squares])
+        rows = np.flatnonzero(changes.any(axis=1))
+        yield pa.record_batch([rows, np.full(len(rows), float(tokens)), *changes[rows].T.copy()], ["row", "n", *names])
 
-    copies = share.select("subwords").mapInArrow(train, "place long, weight float, square float, tokens double")
-    means = [F.expr(f"float(sum({name} * tokens) / sum(tokens)) AS {name}") for name in ("weight", "square")]
-    mean = copies.groupBy("place").agg(*means).toArrow().sort_by("place")
-    return attention.Trainer(mean["weight"].to_numpy(), mean["square"].to_numpy()) if len(mean) else start
+    copies = share.select("subwords").mapInArrow(train, f"row long, n double, {declare(names, 'float')}")
+    sums = copies.groupBy("row").agg(F.sum("n"), *(F.expr(f"float(sum({name} * n))") for name in names))
+    rows, tokens, *changes = (column.to_numpy() for column in sums.toArrow().columns)
+    # Every copy changes the parts that all tokens use, so the greatest sum of tokens is that of all copies.
+    weights, squares = np.hsplit(np.column_stack(changes) / tokens.max(initial=1), 2)
+    mean = Trainer(start.network, start.squares)
+    mean.network.table[rows] += weights
+    mean.squares[rows] += squares
+    return mean
 
 
 def fit_language_model(tokenized: DataFrame, subwords: Subwords) -> LanguageModel:
@@ -126,14 +127,12 @@ def fit_language_model(tokenized: DataFrame, subwords: Subwords) -> LanguageMode
     depend slightly on how the table is partitioned, but not on retries of tasks.
     """
     dtype = subwords.dtype
-    classes = SubwordClasses.of(_count(tokenized, dtype, lambda ids, _: ids, subwords.end + 1), subwords.opens_word)
-    weights = attention.initial_weights(classes.class_shares())
-    trainer = attention.Trainer(weights, np.ones_like(weights))
+    network = Network.initial(SubwordTree.of(_count(tokenized, dtype, subwords.end + 1), subwords.opens_word))
+    trainer = Trainer(network, np.ones_like(network.table))
     turn = F.pmod(F.xxhash64("subwords"), _AVERAGING_POINTS[-1])
     for first, stop in pairwise(_AVERAGING_POINTS):
-        trainer = _learn(tokenized.where(turn.between(first, stop - 1)), dtype, classes, trainer)
-    pair_counts = _count(tokenized, dtype, classes.pairs, attention.INPUTS**2)
-    return LanguageModel(dtype, classes, trainer.weights, classes.pair_shares(pair_counts))
+        trainer = _learn(tokenized.where(turn.between(first, stop - 1)), dtype, trainer)
+    return LanguageModel(dtype, trainer.network)
 
 
 def score_texts(tokenized: DataFrame, model: LanguageModel) -> DataFrame:

@@ -49,10 +49,12 @@ def test_the_market_factor_is_the_leading_singular_vector(request, spark, folder
     assert found.explained.to_numpy() == pytest.approx(values[0] ** 2 / len(found), rel=1e-8)
 
 
-def test_a_factor_that_has_not_converged_is_never_returned(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(factor, "MAX_PASSES", 1)
-    with pytest.raises(RuntimeError, match="not converged"):
-        factor.market_factor(stored_candles(spark, odd_dir), direct_symbols=0)
+def test_two_equally_strong_factors_still_give_a_leading_vector(spark):
+    starts = {"A": 1, "B": 1, "C": 71, "D": 71}
+    candles = [candle(first + n, 100, 100 + n % 7, symbol=name) for name, first in starts.items() for n in range(35)]
+    found = factor.market_factor(frame(spark, candles), direct_symbols=0).toPandas().sort_values("symbol")
+    a, b, c, d = found.loading
+    assert (a, c, a * a + c * c, found.explained.max()) == pytest.approx((b, d, 0.5, 0.5), abs=1e-4)
 
 
 @pytest.mark.parametrize(
@@ -75,17 +77,32 @@ def test_similar_histories_are_within_the_slack_of_the_true_neighbours(
         assert (matches.distance.to_numpy() <= slack * np.sort(distances)[:5] + 1e-12).all()
 
 
-def test_probes_compare_a_falling_share_of_the_patterns_and_still_meet_the_slack(spark):
-    def table(points, first):
+@pytest.fixture
+def table(spark):
+    def patterns_from(points, first):
         numbers = np.arange(first, first + len(points))
         columns = {"symbol": numbers.astype(str), "start_time": numbers, "pattern": [*points]}
         return spark.createDataFrame(pa.table(columns))
 
+    return patterns_from
+
+
+def test_probes_beyond_the_trial_find_nine_in_ten_of_their_true_neighbours(table, data_dir):
+    points = np.unique(all_patterns(data_dir).to_numpy(), axis=0)
+    asked, known = np.split(np.random.default_rng(0).permutation(points), [1_000])
+    found = patterns.PatternIndex.build(table(known, 0)).nearest(table(asked, len(known)), 5, 1.0, 0.95).toPandas()
+    fifth = np.array([np.sort(np.linalg.norm(known - probe, axis=1))[4] for probe in asked])
+    missed = (found.distance > fifth[found.start_time - len(known)] * (1 + 1e-9)).sum()
+    assert len(found) == 5 * len(asked)
+    assert missed <= 0.1 * 5 * (len(asked) - patterns.TRIAL_PROBES)
+
+
+def test_probes_compare_a_falling_share_of_the_patterns_and_still_meet_the_slack(table):
     shares, asked = [], np.random.default_rng(0).normal(size=(400, 26))
     for total in (2_000, 50_000):
         known = np.random.default_rng(total).normal(size=(total, 26))
         index, probes = patterns.PatternIndex.build(table(known, 0)), table(asked, total)
-        reach = index.reach_needed(probes, 5, 1.1, 0.98)
+        reach = patterns.reach_needed(index.trial(probes, 5), 5, 1.1, 0.98)
         shares.append(index.visits(probes, reach).groupBy().sum("size").first()[0] / total / len(asked))
         found = index.search(probes, 5, reach).toPandas().sort_values(["start_time", "distance"])
         true = np.ravel([np.sort(np.linalg.norm(known - probe, axis=1))[:5] for probe in asked])

@@ -18,7 +18,6 @@ DIRECT_SYMBOLS = 1_024
 
 # With singular values 1% apart, a residual of this size leaves the vector within 0.0005 of the true one.
 RESIDUAL_SHARE = 1e-5
-MAX_PASSES = 200
 
 
 def _symbol_products(width: int, batch: pa.RecordBatch) -> np.ndarray:
@@ -73,7 +72,8 @@ def _conjugate_gradients(symbols: DataFrame, with_image: Callable) -> tuple[floa
     # An uneven start cannot be at right angles to the answer by symmetry.
     vectors = with_image(symbols.withColumn("loading", F.expr("1 + xxhash64(symbol) / power(2, 63)")), "loading")
     names = ["loading"]
-    for _ in range(MAX_PASSES):
+    # Each pass raises the quotient, which is bounded, by about the square of the residual, so the loop ends.
+    while True:
         value, mix = _best_mix(vectors, names)
         mixed = {}
         for image in ("", "_image"):
@@ -85,14 +85,14 @@ def _conjugate_gradients(symbols: DataFrame, with_image: Callable) -> tuple[floa
         if residual <= RESIDUAL_SHARE * value:
             return value, vectors.withColumn("loading", F.col("loading") * (1 if total >= 0 else -1))
         vectors, names = with_image(vectors, "residual"), ["loading", "residual", "step"]
-    raise RuntimeError(f"the market factor has not converged in {MAX_PASSES} passes; no single factor stands out")
 
 
 def market_factor(candles: DataFrame, least_candles: int = 30, direct_symbols: int = DIRECT_SYMBOLS) -> DataFrame:
     """Each symbol's ``loading`` on the market factor, and the share of all movement that it has ``explained``.
 
     A symbol's gains are scaled to unit length without centring, and a missing minute counts as no move.
-    Beyond ``direct_symbols`` the vector is iterated, and one that does not converge is an error.
+    Beyond ``direct_symbols`` the vector is iterated until it has converged. Where two factors are equally strong, any
+    mix of them may come out.
     """
     gains = minute_gains(candles)
     symbols = (

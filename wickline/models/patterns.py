@@ -2,7 +2,7 @@
 
 Patterns are filed into cells around learned centres, with more cells as the data grows, and a probe searches only
 the cells nearest to it. How many it takes is measured in every run: a few probes are also compared with all
-patterns, and the others visit as many cells as these needed.
+patterns, and the others visit as many cells as these needed to find their true neighbours.
 """
 
 import math
@@ -133,31 +133,45 @@ class PatternIndex:
         meetings = visits.groupBy(*keys).cogroup(pieces.groupBy(*keys))
         return materialize(meetings.applyInArrow(partial(_nearest, count), _MATCH_SCHEMA), "matches")
 
-    def reach_needed(self, probes: DataFrame, count: int, slack: float, share: float) -> int:
-        """After how many cells a ``share`` of the trial probes' answers is within ``slack`` of the true ones."""
-        matches = self.search(probes.orderBy(F.xxhash64("symbol")).limit(TRIAL_PROBES), count)
-        bounds = _best(matches, count).select("symbol", "place", (slack * F.col("distance")).alias("bound"))
-        found = F.row_number().over(Window.partitionBy("symbol", "place").orderBy("turn"))
-        good = matches.join(F.broadcast(bounds), "symbol").where("distance <= bound").withColumn("found", found)
-        turns = good.where(f"found <= {count}").where("found = place").select("turn").collect()
-        return 1 + int(np.quantile(turns or [0], share, method="higher"))
+    def trial(self, probes: DataFrame, count: int) -> DataFrame:
+        """The matches from all cells for up to ``TRIAL_PROBES`` of the probes."""
+        return self.search(probes.orderBy(F.xxhash64("symbol")).limit(TRIAL_PROBES), count)
+
+    def nearest(self, probes: DataFrame, count: int, slack: float, share: float) -> DataFrame:
+        """Each probe's matches by ``place``: exact for those of the trial, and within their reach for the others.
+
+        A probe that finds too few patterns nearby searches all cells, so none gets fewer than there are.
+        """
+        matches = self.trial(probes, count)
+        if probes.count() > TRIAL_PROBES:
+            others = probes.join(matches.select("symbol").distinct(), "symbol", "left_anti")
+            nearby = self.search(others, count, reach_needed(matches, count, slack, share))
+            served = nearby.groupBy("symbol").count().where(F.col("count") >= count)
+            matches = matches.union(nearby.join(served, "symbol", "left_semi"))
+            if not (wanting := others.join(served, "symbol", "left_anti")).isEmpty():
+                matches = matches.union(self.search(wanting, count))
+        return _best(matches, count)
+
+
+def reach_needed(trial: DataFrame, count: int, slack: float, share: float) -> int:
+    """After how many cells a ``share`` of a trial's answers is within ``slack`` of the true ones."""
+    bounds = _best(trial, count).select("symbol", "place", (slack * F.col("distance")).alias("bound"))
+    found = F.row_number().over(Window.partitionBy("symbol", "place").orderBy("turn"))
+    good = trial.join(F.broadcast(bounds), "symbol").where("distance <= bound").withColumn("found", found)
+    turns = good.where(f"found <= {count}").where("found = place").select("turn").collect()
+    return 1 + int(np.quantile(turns or [0], share, method="higher"))
 
 
 def similar_histories(
-    candles: DataFrame, count: int = 5, slack: float = 1.1, share: float = 0.98, piece_patterns: int = PIECE_PATTERNS
+    candles: DataFrame, count: int = 5, slack: float = 1.0, share: float = 0.95, piece_patterns: int = PIECE_PATTERNS
 ) -> DataFrame:
     """For each symbol's newest pattern, the ``count`` most similar earlier patterns of other symbols.
 
     In about a ``share`` of the rows, the distance is at most ``slack`` times that of the true neighbour at its
-    place. A probe that finds too few patterns nearby searches all cells, so none gets fewer than there are.
+    place. At a slack of 1, that share is a lower bound on the recall.
     """
     patterns = materialize(gain_patterns(candles), "patterns")
     index, probes = PatternIndex.build(patterns, piece_patterns), materialize(newest(patterns, 1), "probes")
-    matches = index.search(probes, count, index.reach_needed(probes, count, slack, share))
-    served = matches.groupBy("symbol").count().where(F.col("count") >= count)
-    wanting = probes.join(served, "symbol", "left_anti")
-    if not wanting.isEmpty():
-        matches = matches.join(served, "symbol", "left_semi").unionByName(index.search(wanting, count))
-    return _best(matches, count).selectExpr(
+    return index.nearest(probes, count, slack, share).selectExpr(
         "symbol", "place", "start_time", "match_symbol", "match_start", f"distance / {TICKS_PER_UNIT} AS distance"
     )

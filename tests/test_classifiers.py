@@ -6,10 +6,11 @@ import pytest
 
 from tests.builders import MINUTE, START, amount, candle, frame, series
 from tests.comparing import archived_candles, defined_frame
-from wickline.models import direction
+from wickline.models import direction, regimes
 from wickline.models.regimes import REGIMES, RegimeModel, feature_sequences
 from wickline.plans.learning import direction_classifier, market_regimes
 from wickline.plans.live import stream_direction_scores
+from wickline.plans.shared import stored_candles
 from wickline.schemas import CANDLE_KEY
 
 
@@ -71,6 +72,15 @@ def test_regimes_learned_on_some_symbols_are_recovered_on_another(spark):
     assert np.mean([row.regime == planted[(row.start_time - START) // MINUTE] for row in labels]) > 0.85
 
 
+def test_cutting_series_into_sequences_hardly_changes_a_label(spark, data_dir, monkeypatch):
+    sequences = feature_sequences(stored_candles(spark, data_dir))
+    model = RegimeModel.fit(sequences)
+    monkeypatch.setattr(regimes, "SEQUENCE_CANDLES", 10**9)
+    whole = model.label(feature_sequences(stored_candles(spark, data_dir))).toPandas()
+    both = whole.merge(model.label(sequences).toPandas(), on=CANDLE_KEY)
+    assert (both.regime_x == both.regime_y).sum() >= 0.999 * len(whole)
+
+
 def test_every_candle_gets_exactly_one_regime(splitting_spark, odd_dir):
     labels = market_regimes(splitting_spark, odd_dir).toPandas().sort_values(CANDLE_KEY, ignore_index=True)
     pd.testing.assert_frame_equal(labels[CANDLE_KEY], archived_candles(odd_dir)[CANDLE_KEY])

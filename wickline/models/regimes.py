@@ -104,18 +104,18 @@ class RegimeModel:
         return cls(0.94 * np.eye(len(REGIMES)) + 0.02, means, np.tile([1.0, 0.15, 0.8, 0.04, 0.08], (len(REGIMES), 1)))
 
     @classmethod
-    def fit(cls, sequences: DataFrame, most_passes: int = 12, tolerance: float = 0.01) -> "RegimeModel":
-        """Repeat Baum-Welch passes until the log-likelihood per candle gains less than ``tolerance``."""
+    def fit(cls, sequences: DataFrame, tolerance: float = 0.01) -> "RegimeModel":
+        """Repeat Baum-Welch passes until the log-likelihood per candle gains less than ``tolerance``, above 0."""
         model, last = cls.initial(), -np.inf
         states, cells = len(REGIMES), len(REGIMES) * len(FEATURES)
-        for _ in range(most_passes):
+        # Variances have a floor, so the likelihood is bounded and the loop ends.
+        while True:
             totals = sum_over_batches(sequences.select("steps"), model._statistics, 2 + states**2 + 3 * cells)
             (likelihood, candles), moves, moments = np.split(totals, [2, 2 + states**2])
             model = model._updated(moves.reshape(states, states), *moments.reshape(3, states, -1))
             if candles == 0 or likelihood / candles - last < tolerance:
-                break
+                return model._in_regime_order()
             last = likelihood / candles
-        return model._in_regime_order()
 
     def label(self, sequences: DataFrame) -> DataFrame:
         """One row per candle with its most likely ``regime`` and the ``probability`` of that."""

@@ -62,6 +62,19 @@ def _sheets(gains: DataFrame, number: int) -> DataFrame:
     )
 
 
+def _meetings(sheets: DataFrame, tiles: int, lanes: int, tasks: int) -> DataFrame:
+    """One row per sheet and pair of tiles. Each tile goes straight to the tasks of its pairs, in a single shuffle."""
+    sides = [F.expr(f"first(if(tile = tile_{side}, gains, NULL), true) AS gains_{side}") for side in "ab"]
+    return (
+        sheets.withColumn("other", F.expr(f"explode(sequence(0L, {tiles - 1}))"))
+        .selectExpr("*", "least(tile, other) AS tile_a", "greatest(tile, other) AS tile_b", f"sheet % {lanes} AS lane")
+        .repartition(tasks, "tile_a", "tile_b", "lane")
+        .groupBy("tile_a", "tile_b", "lane", "sheet")
+        .agg(*sides)
+        .dropna()
+    )
+
+
 def _unpack(gains: pa.StructScalar, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The times of a sheet, and two matrices with a row for each: its gains, and 1 where there is a gain."""
     times, sizes, columns, ticks = (gains[name].values.to_numpy() for name in ("times", "sizes", "columns", "ticks"))
@@ -114,16 +127,13 @@ def correlated_pairs(candles: DataFrame, least_correlation: float = 0.7, least_s
     width = (roster.agg(F.max("column")).first()[0] or 0) + 1
     placed = Blocks.plan(gains, ["symbol"], "start_time").join(gains, roster)
     sheets = _sheets(placed, max(math.ceil(minutes / SHEET_MINUTES), lanes))
-    left, right = (sheets.toDF("sheet", f"tile_{side}", f"gains_{side}") for side in "ab")
     names_a, names_b = (roster.toDF(f"name_{side}", f"tile_{side}", f"column_{side}") for side in "ab")
 
     # A task can rule a pair out only if it has seen all of the pair's minutes.
     screen = (least_shared, least_correlation) if lanes == 1 else (1, -1.0)
     correlation = "(shared * ab - a * b) / sqrt((shared * aa - a * a) * (shared * bb - b * b))"
     return (
-        left.join(right, "sheet")
-        .where("tile_a <= tile_b")
-        .repartition(tasks, "tile_a", "tile_b", F.col("sheet") % lanes)
+        _meetings(sheets, tiles, lanes, tasks)
         .sortWithinPartitions("tile_a", "tile_b")
         .mapInArrow(partial(_pair_sums, width, *screen), _SUM_SCHEMA)
         .groupBy("tile_a", "tile_b", "column_a", "column_b")

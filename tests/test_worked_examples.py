@@ -239,3 +239,64 @@ def test_beta_is_the_multiple_of_the_lead_symbols_moves(run):
     candles = [candle(n + 1, 100, 100 - n % 3 * by, symbol=name) for name, by, length in kinds for n in range(length)]
     found = rows(run("lead_symbol_beta", candle_archive=candles), "symbol", "pairs", "beta", "correlation")
     assert found == [pytest.approx((20, 2, 1)), (20, pytest.approx(0), None)]
+
+
+def test_a_holding_earns_the_move_to_exactly_one_interval_later_past_a_candle_off_the_grid(run):
+    rising, other = series([100] * 41 + [110, 121]), series([100] * 41 + [105, 84], symbol="BBB")
+    off_grid = candle(99, 110, 110, start_time=rising[40]["start_time"] + 30_000)
+    found = run("portfolio_backtest", candle_archive=[*rising, off_grid, *other])
+    # Both are held at candle 41 and earn 10% and -20%. Then one follows the stray candle and the other has fallen.
+    expected = [(0, 0, 0, 1, 0)] * 5 + [(2, -0.05, 1, 0.95, 0.05), (0, 0, 1, 0.95, 0.05)]
+    columns = ["held", "period_return", "turnover", "equity", "drawdown"]
+    assert rows(found, "start_time", *columns) == [pytest.approx(row) for row in expected]
+
+
+def test_the_signals_of_an_open_candle_drift_and_change_sides(run):
+    revisions = [candle(41, 100, close, closed=False) for close in (127, 73, 154)]
+    found = run("signal_revision_drift", kline_messages=feed(series([100] * 41) + revisions))
+    # From flat averages, a move of 27 gives a line of 27 * (2/13 - 2/27), of which the signal line takes a fifth.
+    step = 0.8 * (54 / 13 - 2)
+    columns = ["signals", "first_macd", "last_macd", "min_rsi", "max_rsi", "side_changes", "last_closed"]
+    assert rows(found, "start_time", *columns)[-1] == pytest.approx((3, step, 2 * step, 0, 100, 2, False))
+
+
+def test_resampled_indicators_treat_buckets_as_candles_and_hold_back_after_an_incomplete_one(run):
+    found = run("resampled_indicators", candle_archive=[row for row in ramp(75) if row["seq"] != 63])
+    # Buckets close at 5, 10, ..., so their 12-period average lags 27.5 behind.
+    expected = [(12, 60, True, 32.5), (13, 65, True, 37.5), (14, 70, False, None), (15, 75, True, 47.5)]
+    assert rows(found.where("kline_level = '5m' AND n > 11"), "n", "n", "close", "prev_closed", "ema12") == expected
+
+
+def test_every_setting_holds_on_a_rise_and_collects_the_next_gain(run):
+    found = run("macd_period_sweep", candle_archive=series([100] * 46 + [200, 250]))
+    assert rows(found, "fast_period", "scored", "held", "total_gain") == [(3, 1, 0.2)] * 12
+
+
+def test_walking_forward_picks_the_lowest_of_equal_settings_and_scores_it_on_the_next_fold(run):
+    # Candles 44 to 63 are scored. From candle 53 on the price doubles, which is a gain of one half.
+    found = run("walk_forward_tuning", candle_archive=series([1] * 53 + [2**power for power in range(1, 13)]))
+    columns = ["fast_period", "slow_period", "signal_period", "scored", "train_gain", "test_gain", "default_gain"]
+    gains = [(0, 0.5, 0.5), (0.5, 2.5, 2.5), (3, 2.5, 2.5)]
+    assert rows(found, "fold", *columns) == [(8, 21, 5, 5, *own) for own in gains]
+
+
+def test_a_volume_spike_is_five_times_the_median_of_the_known_volumes(run):
+    volumes = [None, *range(1, 25)]
+    candles = [
+        candle(n, 80, 100, symbol=symbol, volume=volume and amount(volume))
+        for symbol, last in [("AAA", 62.5), ("BBB", 62.49999999)]
+        for n, volume in enumerate([*volumes, last], 1)
+    ]
+    found = run("volume_spikes", candle_archive=candles)
+    assert rows(found, "symbol", "symbol", "usual_volume", "ratio", "gain") == [("AAA", 12.5, 5, 0.2)]
+
+
+def test_pairs_correlate_over_the_minutes_that_they_share(run):
+    def swinging(symbol, minutes, contrary=()):
+        return [candle(n, *(80, 100)[:: 1 if n % 2 != (n in contrary) else -1], symbol=symbol) for n in minutes]
+
+    # B moves against A in 4 of 40 minutes and C in all of them, and D shares too few.
+    candles = swinging("A", range(1, 61)) + swinging("B", range(1, 41), contrary=range(1, 5))
+    candles += swinging("C", range(1, 41), contrary=range(1, 41)) + swinging("D", range(32, 70))
+    found = rows(run("correlated_pairs", candle_archive=candles), "symbol_a", "*")
+    assert found == [("A", "B", 40, pytest.approx(0.8))]

@@ -1,5 +1,6 @@
 """What reads of the candle table open, and what its compaction rewrites and removes."""
 
+import time
 from pathlib import Path
 
 import pytest
@@ -36,10 +37,10 @@ def loaded(spark, folder, candles) -> CandleStore:
 
 
 def test_the_files_that_a_read_opens_stay_few_over_50_batches(spark, tmp_path):
-    job, opened = LiveJob(spark, tmp_path, compaction=Compaction(batches=5, time_share=1)), []
+    job, opened = LiveJob(spark, tmp_path, compaction=Compaction(batches=5, time_share=1, keep_days=2)), []
     with settings.applied(spark, {settings.REPLAY_FILE_RECORDS: 1, "spark.sql.shuffle.partitions": 1}):
         inbox = Inbox(spark, tmp_path / "inbox")
-        inbox.append(frame(spark, feed(zigzag(100)), "kline_messages"))
+        inbox.append(frame(spark, feed(hourly(100)), "kline_messages"))
         streams = job.start(inbox.stream(), DRAIN)
     while not streams.queries[0].awaitTermination(2):
         table = job.candles.snapshot()
@@ -48,9 +49,28 @@ def test_the_files_that_a_read_opens_stay_few_over_50_batches(spark, tmp_path):
     streams.awaitTermination()
     assert job.revisions.batches() == 50
     assert max(*opened, scanned(job.candles.read())[0]) <= 25
-    assert_store_equals_batch(job, zigzag(100))
-    job.candles.compact()
-    assert scanned(job.candles.read()) == (1, 100)
+    assert_store_equals_batch(job, hourly(100))
+    assert job.candles.cold().count() > 0
+    job.compaction.apply(job.candles)
+    assert scanned(job.candles.read()) == (2, 28)
+
+
+def test_the_journal_forgets_old_batches_and_the_table_does_not(spark, tmp_path):
+    job, records = LiveJob(spark, tmp_path, compaction=Compaction(journal_seconds=3)), feed(zigzag(20))
+    with settings.applied(spark, {"spark.sql.streaming.fileSink.log.compactInterval": 2}):
+        run(LiveJob(spark, tmp_path), records[:12])
+        time.sleep(3)
+        run(job, records[12:])
+    assert job.revisions.read().count() == 8
+    assert_store_equals_batch(job, zigzag(20))
+
+
+def test_a_pending_batch_that_the_journal_has_forgotten_stops_the_compaction(spark, tmp_path):
+    job = run(LiveJob(spark, tmp_path), feed(zigzag(2)))
+    (tmp_path / "candles/revisions/_spark_metadata/0").write_text("v1")
+    (tmp_path / "candles/revisions/_spark_metadata/.0.crc").unlink()
+    with pytest.raises(RuntimeError, match="forgotten"):
+        job.candles.compact()
 
 
 def test_reading_the_newest_candles_costs_the_same_in_a_young_and_an_old_table(spark, tmp_path):

@@ -91,7 +91,7 @@ def test_expiry_can_be_stopped_and_repeated_and_keeps_the_indicators_going(spark
     store, candles = CandleStore(spark, tmp_path), hourly(96)
     upkeep.load_store(store, frame(spark, candles))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(candle_store, "publish", lambda *_, **__: 1 / 0)
+        patch.setattr(candle_store, "index_of", lambda *_, **__: 1 / 0)
         retention.expire(store, days=2)
     assert (store.cold().count(), store.read().count()) == (0, 96)
     files = []

@@ -95,7 +95,9 @@ def _limits(arguments: Arguments) -> PostingLimits:
 
 def _live(spark: SparkSession, arguments: Arguments) -> None:
     """Store candles and indicators from the feed, and post every signal."""
-    compaction = Compaction(arguments.compact_after)
+    compaction = Compaction(
+        arguments.compact_after, keep_days=arguments.keep_days, journal_seconds=arguments.journal_seconds
+    )
     job = LiveJob(spark, arguments.folder, arguments.receiver, arguments.periods, _limits(arguments), compaction)
     if arguments.warm_start and not job.has_run():
         job.warm_start(last_write(_archive(spark, arguments.warm_start)))
@@ -301,6 +303,8 @@ def build_parser() -> argparse.ArgumentParser:
     live = command(_live, "folder", _add_feed, _add_receiver, _add_periods)
     live.add_argument("--warm-start", metavar="ARCHIVE", help="on the first run, go on from these candles")
     live.add_argument("--compact-after", type=int, default=Compaction.batches, help="batches between compactions")
+    live.add_argument("--keep-days", type=int, help="UTC days before candles move to the cold table (default: never)")
+    live.add_argument("--journal-seconds", type=int, help="how long the journal lists a batch (default: for ever)")
     command(_land, "folder subscriptions", _add_feed)
     command(_record, "brokers output", _add_topics)
     command(_candles, "folder", _add_feed).add_argument("what", choices=_CANDLE_STREAMS)

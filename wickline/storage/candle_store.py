@@ -8,6 +8,7 @@ The table is the folders of the newest finished index, and the batches of the jo
 writes new folders for just the dates and buckets that it touches and then a new index, so it counts in one step.
 """
 
+import uuid
 from collections.abc import Iterable
 
 import pyarrow as pa
@@ -22,7 +23,7 @@ from wickline.operators.frames import history_rows, series_blocks
 from wickline.schemas import CANDLE_COLUMNS, CANDLE_KEY, DERIVED, SERIES, STORE_COLUMNS, STORE_SCHEMA
 from wickline.storage.day_index import ENTRY_COLUMNS, INDEX_SCHEMA, entries_of, index_of
 from wickline.storage.folders import Folder
-from wickline.storage.outputs import finished_runs, publish, published, run_name
+from wickline.storage.outputs import MARK_FINISHED, finished_runs, published
 from wickline.storage.snapshot import DAY_SCHEMA, ROW_COLUMNS, Snapshot, key_hash, merge_writes, symbol_bucket
 from wickline.storage.table import StreamLog
 
@@ -69,7 +70,8 @@ class CandleStore:
         """The table as it is now: every finished batch and write, and nothing that finishes later."""
         edition = published(self.spark, self.folder / "index")
         index = self.spark.read.schema(INDEX_SCHEMA).parquet(*filter(None, [edition]))
-        batches, upserts = edition and index.where("recent").select("batches", "upserts").first() or (0, 0)
+        stamp = index.where("recent").select("batches", "upserts").first() if edition else None
+        batches, upserts = stamp or (0, 0)
         waiting = range(batches, self.revisions.batches())
         journal = self.revisions.read() if waiting else self.spark.read.schema(REVISION_SCHEMA).parquet()
         pending = journal.where(F.col("batch").between(waiting.start, waiting.stop - 1)).withColumns(
@@ -125,8 +127,8 @@ class CandleStore:
         if edition is None:
             return []
         index = self.spark.read.schema(INDEX_SCHEMA).parquet(self.folder / f"index/{edition}")
-        leaves = {row.folder for row in index.select("folder").distinct().collect()}
-        branches = {leaf.rsplit("/", depth)[0] for leaf in leaves for depth in (1, 2)}
+        days = {row.folder for row in index.select("folder").distinct().collect()}
+        leaves, branches = {*days, f"index/{edition}"}, {day.rsplit("/", up)[0] for day in days for up in (1, 2)}
 
         def unused(name: str) -> list[str]:
             if name not in branches:
@@ -134,7 +136,7 @@ class CandleStore:
             return [found for child in self.folder.names(name) if "=" in child for found in unused(f"{name}/{child}")]
 
         runs = [(part, run) for part in ("hot", "cold", "index") for run in self.folder.names(part) if "=" in run]
-        return [name for part, run in runs if run < edition for name in unused(f"{part}/{run}")]
+        return [name for part, run in runs if run[: len(edition)] <= edition for name in unused(f"{part}/{run}")]
 
     def free_space(self, grace_seconds: float = 0) -> list[str]:
         """Remove the obsolete folders that this very object wrote, and return the paths of the others.
@@ -149,6 +151,12 @@ class CandleStore:
                 others.append(self.folder / name)
         return others
 
+    def _check_journal(self, table: Snapshot) -> None:
+        """Refuse to pass over a pending batch whose files are there, but which Spark's log has forgotten."""
+        written = sum(self.revisions.folder.has(f"batch={batch}") for batch in table.pending_batches)
+        if written and table.pending.select("batch").distinct().count() < written:
+            raise RuntimeError(f"the journal of {self.folder.path} has forgotten batches before they were compacted")
+
     def _filed(self, rows: DataFrame, millis: str = "start_time") -> DataFrame:
         bucket = symbol_bucket("symbol", settings.symbol_buckets(self.spark))
         return rows.withColumns({"date": calendar_date(millis), "bucket": bucket})
@@ -162,7 +170,9 @@ class CandleStore:
         expiring: Iterable[str] = (),
     ) -> None:
         """Replace the folders in which ``writes`` fall or candles are ``expiring``, and publish the new index."""
-        run = run_name(after=table.edition)
+        self._check_journal(table)
+        edition = f"run={int(table.edition.rsplit('=')[-1]) + 1 if table.edition else 1:012d}"
+        run = f"{edition}-{uuid.uuid4().hex}"
         self._own_runs.add(run)
         touched = self._filed(writes).select(*_DAY_FOLDERS).distinct()
         hit = self._filed(table.index, "first_start").join(touched, _DAY_FOLDERS, "left_semi")
@@ -172,18 +182,25 @@ class CandleStore:
         if first_kept is not None:
             rows = series_blocks(rows).join(rows, first_kept, "left")
             rows = rows.withColumn("cold", F.expr("(cold OR start_time < first_kept) IS TRUE"))
-        if first_kept is None and not any(name.startswith("cold/") for name in replaced):
-            entries = self._write(rows, f"hot/{run}")
-        else:
-            entries = self._write(rows.where("NOT cold"), f"hot/{run}")
+        entries = self._write(rows.where("NOT cold"), f"hot/{run}")
+        if first_kept is not None or any(name.startswith("cold/") for name in replaced):
             entries = entries.union(self._write(rows.where("cold"), f"cold/{run}"))
 
         gone = self.spark.createDataFrame(pa.table({"folder": pa.array(replaced, pa.string())}))
         entries = entries.union(table.index.join(gone, "folder", "left_anti").select(*ENTRY_COLUMNS))
-        if published(self.spark, self.folder / "index") != table.edition:
+        self._publish(index_of(entries, table.pending_batches.stop, upserts), run, edition)
+
+    def _publish(self, index: DataFrame, run: str, edition: str) -> None:
+        """Write an index aside and rename it. Of two jobs that build on the same one, only the first gets the name."""
+        staged = f"_{uuid.uuid4().hex}"
+        writer = index.sortWithinPartitions("recent", "date").write.partitionBy("recent").options(**MARK_FINISHED)
+        writer.parquet(self.folder / f"hot/{run}/{staged}")
+        self.folder.make("index")
+        self.folder.move(f"hot/{run}/{staged}", f"index/{edition}")
+        # A folder that is renamed to a name already taken ends up inside it, where readers pass it over.
+        if self.folder.has(f"index/{edition}/{staged}"):
             raise ConcurrentWrite(f"another job has changed {self.folder.path} meanwhile; run this one again")
-        index = index_of(entries, table.pending_batches.stop, upserts)
-        publish(index, self.folder / "index", order_by=["recent", "date"], partition_by=["recent"], run=run)
+        self._own_runs.add(edition)
 
     def _write(self, rows: DataFrame, name: str) -> DataFrame:
         """Write candles below a new folder, and return their index entries. Ranges of keys split a hot series."""

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickline.storage.folders import Folder
 
+MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def run_name(after: str | None = None) -> str:
     """The name of a new run. It follows the run that it builds on, even if that one's machine had a faster clock."""
@@ -15,17 +17,12 @@ def run_name(after: str | None = None) -> str:
 
 
 def publish(
-    rows: DataFrame,
-    path: str,
-    order_by: Sequence[str] = (),
-    file_format: str = "parquet",
-    partition_by: Sequence[str] = (),
-    run: str | None = None,
+    rows: DataFrame, path: str, order_by: Sequence[str] = (), file_format: str = "parquet", run: str | None = None
 ) -> DataFrame:
     """Make ``rows`` the output at ``path``, in place of any earlier run's, and read them back."""
     target = Folder(rows.sparkSession, path) / (run or run_name())
     writer = (rows.sortWithinPartitions(*order_by) if order_by else rows).write.format(file_format)
-    writer.partitionBy(*partition_by).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(target)
+    writer.options(**MARK_FINISHED).save(target)
     return rows.sparkSession.read.schema(rows.schema).format(file_format).load(target)
 
 

@@ -72,7 +72,7 @@ class Chore:
             rest = (time.monotonic() - began) * (1 / share - 1)
 
     def stop(self) -> None:
-        """Let the present round of work finish, and begin no other."""
+        """Let any work that is under way finish, and begin no more."""
         self._stopping.set()
         self._thread.join()
 

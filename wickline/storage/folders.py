@@ -17,8 +17,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._apache = spark.sparkContext._jvm.org.apache
-        self._jvm_path = self._apache.hadoop.fs.Path
+        self._jvm = spark.sparkContext._jvm
+        self._jvm_path = self._jvm.org.apache.hadoop.fs.Path
         self._files = self._jvm_path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> str:
@@ -35,9 +35,9 @@ class Folder:
         """The sorted names in this folder or in one below it; none if that does not exist."""
         if not self.has(below):
             return []
-        paths = self._apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._entry(below)))
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._entry(below)))
         # Joined in the JVM, a long listing comes over in one call instead of several per entry.
-        listing = self._apache.commons.lang3.StringUtils.join(paths, "\n")
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
         return sorted(path.rsplit("/", 1)[1] for path in listing.split("\n") if path)
 
     def make(self, name: str) -> None:

@@ -11,6 +11,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -48,8 +49,7 @@ class Ranking:
         return 10**9 * frequencies // (1_000 * frequencies + self.k1_tenths * norms)
 
 
-@dataclass(frozen=True)
-class ItemTile:
+class ItemTile(NamedTuple):
     """The weights of up to ``TILE_ITEMS`` items, numbered from ``first``, for just the ``terms`` that they use."""
 
     first: int
@@ -135,7 +135,7 @@ def item_tiles(items: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> lis
 
 def _task_leaders(index: Broadcast, ranking: Ranking, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Multiply every item tile with every tile of one task's documents, and give each item's best of them."""
-    item_ids, tiles = index.value
+    item_ids, tiles = index.value[0], [*map(ItemTile._make, index.value[1])]
     leaders = [_Leaders(tile.rows.max() + 1, ranking.top) for tile in tiles]
     for batch in batches:
         for begin in range(0, len(batch), TILE_DOCUMENTS):
@@ -161,7 +161,8 @@ def _candidates(docs: DataFrame, items: DataFrame, ranking: Ranking) -> DataFram
 
     owners, terms, repeats = _frequencies(words, vocabulary)
     tiles = item_tiles(owners, terms, repeats * _term_weights(postings, len(vocabulary), documents)[terms])
-    index = context.broadcast((block["item_id"].combine_chunks(), tiles))
+    # A broadcast names classes instead of carrying them, and executors may lack this package.
+    index = context.broadcast((block["item_id"].combine_chunks(), [*map(tuple, tiles)]))
     relative_length = f"n_terms::decimal(19,0) * {ranking.b_percent * documents} div {length or 1}"
     normed = postings.selectExpr("doc_id", f"{100 - ranking.b_percent} + {relative_length} AS norm", "terms", "counts")
     fields = f"item_id {items.schema['item_id'].dataType.simpleString()}, doc_id long, score long"

@@ -16,7 +16,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.llm.bitmap_rank import id_bitmaps, with_rank
@@ -181,6 +181,19 @@ class Manifest:
 
         return cls(leaves, shape.prove(shape.tops(leaves), -(-most // shape.slots), under_root), columns, shape)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Manifest":
+        """A manifest that was saved at ``path``."""
+        columns, *shape = spark.read.parquet(f"{path}/rules").first()
+        return cls(*(spark.read.parquet(f"{path}/{name}") for name in ("leaves", "above")), columns, Shape(*shape))
+
+    def save(self, path: str) -> None:
+        """Keep the manifest in a new folder, so that a copy of the corpus can be verified later or elsewhere."""
+        rules = [F.lit([*self.columns]), F.lit(self.shape.fan_out), F.lit(self.shape.block_levels)]
+        rules = self.leaves.sparkSession.range(1).select(*rules).toDF("columns", "fan_out", "block_levels")
+        for name, table in [("leaves", self.leaves), ("above", self.above), ("rules", rules)]:
+            table.write.parquet(f"{path}/{name}")
+
     def root(self) -> str | None:
         """The digest of the whole corpus."""
         return next((row.root for row in self.above.select("root").take(1)), None)

@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 
-from tests.llm.corpora import by_id, frame, prose, sample_and_odd_texts, write_corpus
+from tests.llm.corpora import by_id, frame, prose, sample_and_odd_texts, sample_table, write_corpus
 from wickline.llm import queries
 from wickline.llm.line_frequency import LineLimits, remove_frequent_lines
 
@@ -35,6 +35,24 @@ def test_measures_equal_plain_python(session, data_dir, tmp_path):
     assert sum(row["kept"] for row in rows) > 0.98 * sum(not row["base_failed"] for row in rows)
 
 
+def test_verdicts_on_the_sample_corpus_equal_plain_python(session, data_dir):
+    def lines_of(text: str) -> list[tuple]:
+        lines = [(re.sub("[0-9]", "0", line.lower()), len(WORD.findall(line))) for line in text.split("\n")]
+        return [(tuple(re.findall(r"[0a-z\x80-\U0010ffff]+", line)), words) for line, words in lines if words]
+
+    docs = [(row["source"], row["text"] or "") for row in sample_table(data_dir, "documents")]
+    sizes = Counter(host for host, _ in set(docs))
+    holders = Counter((host, line) for host, text in set(docs) for line in dict(lines_of(text)))
+    frequent = {(host, line) for (host, line), n in holders.items() if n > 10 or (n >= 3 and 2 * n > sizes[host])}
+    expected = []
+    for host, text in docs:
+        measures, lost = plain_measures(text), sum(words for line, words in lines_of(text) if (host, line) in frequent)
+        expected.append((lost, not measures["base_failed"] and measures["n_words"] - lost >= max(20, lost)))
+    assert any(lost for lost, _ in expected)
+    found = by_id(queries.line_frequency_verdicts(session, data_dir))
+    assert [(row["n_removed_words"], row["kept"]) for row in found] == expected
+
+
 def test_lines_go_by_their_hosts_counts(session):
     def body(seed: int) -> str:
         return prose(seed, 25)

@@ -42,8 +42,10 @@ def test_the_files_that_a_read_opens_stay_few_over_50_batches(spark, tmp_path):
         inbox = Inbox(spark, tmp_path / "inbox")
         inbox.append(frame(spark, feed(hourly(100)), "kline_messages"))
         streams = job.start(inbox.stream(), DRAIN)
+    # Counting files changes a setting, which must not reach the session that is compacting.
+    reader = CandleStore(spark.newSession(), tmp_path / "candles")
     while not streams.queries[0].awaitTermination(2):
-        table = job.candles.snapshot()
+        table = reader.snapshot()
         opened.append(scanned(table.read())[0])
         assert table.read().count() == 2 * table.pending_batches.stop
     streams.awaitTermination()

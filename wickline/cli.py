@@ -83,10 +83,7 @@ def _follow_in_order(spark: SparkSession, arguments: Arguments, start: Callable)
     recording, inbox = Recording(spark, f"{arguments.folder}/feed"), Inbox(spark, f"{arguments.folder}/inbox")
     # Spark rounds each partition's share of a limited batch, which so may fall somewhat short of the limit.
     full_batch = int(options["maxOffsetsPerTrigger"]) // 2
-    recorder = recording.start(consumed, inbox, arguments.trigger, _partitions(arguments), full_batch)
-    if arguments.trigger == runner.DRAIN:
-        recorder.awaitTermination()
-    runner.Streams.of(start(inbox.stream(), arguments.trigger), *recorder.queries).awaitTermination()
+    recording.feed(start, consumed, inbox, arguments.trigger, _partitions(arguments), full_batch).awaitTermination()
 
 
 def _limits(arguments: Arguments) -> PostingLimits:

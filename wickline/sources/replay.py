@@ -3,17 +3,20 @@
 import math
 import time
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from wickline import settings
 from wickline.functions.times import SECOND
 from wickline.schemas import STREAM_SCHEMA
 from wickline.sources.broker import with_broker_time
 from wickline.storage.folders import Folder
-from wickline.storage.outputs import finished_runs
+from wickline.storage.outputs import all_parts, is_run
+from wickline.streaming.runner import Streams, Trigger
 
 # Jobs with state per series give all of a series' messages in a batch to one task. Batches grow with the cluster
 # until the busiest producer key has about this many records in each.
@@ -21,6 +24,10 @@ MAX_KEY_RECORDS = 1_000_000
 
 _RECORD_COLUMNS = ["seq", "topic", "msg_key", "received_at", "value", "lane"]
 
+# Spark counts a file's rows up from its number times 2^33.
+_ROW_BITS = 33
+_METRIC = "inbox"
+
 
 class Inbox:
     """A folder of record files that a stream takes in the order in which they were put there, one file per core.
@@ -37,6 +44,8 @@ class Inbox:
         self.folder = Folder(spark, path)
         self.folder.make("ready")
         self.files_per_batch = spark.sparkContext.defaultParallelism
+        self._own_additions: list[tuple[int, str]] = []
+        self._readers: list[StreamingQuery] = []
 
     def append(self, records: DataFrame) -> None:
         """Add, in one step and after all others, the records whose ``seq`` was never here before."""
@@ -63,13 +72,21 @@ class Inbox:
         ordered, order = fresh.distinct(), ["seq"]
         if in_lanes:
             ordered, order = with_broker_time(ordered, ["lane"], "seq"), ["broker_time", "lane", "seq"]
-        # Spark counts a file's rows up from its number times 2^33.
         first_file, staged = int(files_held), f"staged-{uuid.uuid4().hex}"
-        place = (F.monotonically_increasing_id() + (first_file << 33)).alias("place")
+        place = (F.monotonically_increasing_id() + (first_file << _ROW_BITS)).alias("place")
         ranged = ordered.repartitionByRange(files, *order).sortWithinPartitions(*order)
         ranged.select(*_RECORD_COLUMNS, place).write.option("maxRecordsPerFile", 0).parquet(self.folder / staged)
         self._stamp(staged, time.time_ns() // 1_000_000 + first_file * SECOND)
-        self.folder.move(staged, f"ready/{first_file + files:012d}-{label}")
+        addition = f"ready/{first_file + files:012d}-{label}"
+        self.folder.move(staged, addition)
+        self._own_additions.append((first_file + files, addition))
+        self._remove_taken()
+
+    def _remove_taken(self) -> None:
+        """Remove own additions once all readers have finished a batch from a later one. So the newest always stays."""
+        reached = [file for file in map(_file_reached, self._readers) if file is not None]
+        while reached and self._own_additions[0][0] <= min(reached):
+            self.folder.remove(self._own_additions.pop(0)[1])
 
     def _stamp(self, staged: str, first_ms: int) -> None:
         """Spark's file source takes files by modification time, which parallel writers leave in any order."""
@@ -84,6 +101,24 @@ class Inbox:
         reader = self.spark.readStream.schema(STREAM_SCHEMA).option("maxFilesPerTrigger", self.files_per_batch)
         return reader.option("recursiveFileLookup", True).parquet(self.folder / "ready")
 
+    def hand_to(self, start: Callable[[DataFrame, Trigger], StreamingQuery | Streams], trigger: Trigger) -> Streams:
+        """Start the only job that will ever read this inbox, which is filled by ``ship`` alone.
+
+        Spark lists the whole inbox at every trigger. To keep that cheap, each addition now removes the earlier ones of
+        this object that all the job's streams have committed. A stream that lags or has stopped keeps its files.
+        """
+        job = Streams.of(start(self.stream().observe(_METRIC, F.max("place").alias("place")), trigger))
+        self._readers = job.queries
+        return job
+
+
+def _file_reached(query: StreamingQuery) -> int | None:
+    """The last file that a stream has lately committed: -1 if unknown, and None if it reads no inbox."""
+    metrics = [progress.observedMetrics.get(_METRIC) for progress in query.recentProgress if progress.numInputRows]
+    if metrics and all(metric is None for metric in metrics):
+        return None
+    return max((metric["place"] or 0 for metric in metrics if metric is not None), default=-1) >> _ROW_BITS
+
 
 def replay(spark: SparkSession, path: str, inbox_path: str, key_records: int | None = MAX_KEY_RECORDS) -> DataFrame:
     """Stream the Parquet records at ``path``, which may be in any order, through an inbox.
@@ -91,8 +126,8 @@ def replay(spark: SparkSession, path: str, inbox_path: str, key_records: int | N
     Every call adds what the recording has gained since the last one, so a restarted job goes on with that. Of a
     folder of ``run=`` folders, as a ``Recording`` writes them, the finished ones are read.
     """
-    is_in_runs = any(name.startswith("run=") for name in Folder(spark, path).names())
-    paths = [f"{path}/{run}" for run in finished_runs(spark, path)] if is_in_runs else [path]
+    is_in_runs = any(map(is_run, Folder(spark, path).names()))
+    paths = [f"{path}/{part}" for part in all_parts(spark, path)] if is_in_runs else [path]
     inbox = Inbox(spark, inbox_path, key_records)
     inbox.append(spark.read.schema(STREAM_SCHEMA).parquet(*paths))
     return inbox.stream()

@@ -1,6 +1,10 @@
-"""The outputs of batch jobs. Each run writes a folder of its own, and the newest finished one counts."""
+"""The outputs of batch jobs. Each run writes a folder of its own, and the newest finished one counts.
+
+In an output that grows, all finished runs count, and many small ones can be folded into one folder.
+"""
 
 import time
+import uuid
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +39,33 @@ def finished_runs(spark: SparkSession, path: str, seconds_ago: float = 0) -> Ite
             yield name
 
 
+def _number(name: str) -> int:
+    return int(name.split("=")[1].split("-")[0])
+
+
+def is_run(name: str) -> bool:
+    """Whether a folder holds a single run."""
+    return name.startswith("run=")
+
+
+def fold_name(runs: Sequence[str]) -> str:
+    """The name of a new folder that, once it is finished, stands in for these runs: all since the last such folder."""
+    return f"folded={max(map(_number, runs))}-{uuid.uuid4().hex}"
+
+
+def folded_runs(spark: SparkSession, path: str, seconds_ago: float = 0) -> list[str]:
+    """The runs at ``path`` for which a folded folder has stood in for that long, oldest first."""
+    fold = next((name for name in finished_runs(spark, path, seconds_ago) if not is_run(name)), None)
+    return [name for name in Folder(spark, path).names() if fold and is_run(name) and _number(name) <= _number(fold)]
+
+
+def all_parts(spark: SparkSession, path: str) -> list[str]:
+    """The finished folders of a growing output that hold each of its rows once: the folded ones, and later runs."""
+    finished = list(finished_runs(spark, path))
+    folded_up_to = max((_number(name) for name in finished if not is_run(name)), default=-1)
+    return [name for name in finished if not is_run(name) or _number(name) > folded_up_to]
+
+
 def published(spark: SparkSession, path: str) -> str | None:
     """The folder of the newest finished run at ``path``, if there is one."""
     return next((Folder(spark, path) / name for name in finished_runs(spark, path)), None)

@@ -2,7 +2,7 @@
 
 import threading
 import time
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -79,19 +79,23 @@ class Chore:
 
 @dataclass
 class Streams:
-    """The streams of one job and a ``chore`` beside them, handled like a single ``StreamingQuery``.
+    """The streams of one job and the ``chores`` beside them, handled like a single ``StreamingQuery``.
 
     ``afterwards`` runs once they have ended by themselves.
     """
 
     queries: list[StreamingQuery]
     afterwards: Callable[[], object] | None = None
-    chore: Chore | None = None
+    chores: Sequence[Chore] = ()
 
     @classmethod
-    def of(cls, job: "StreamingQuery | Streams", *feeding: StreamingQuery) -> "Streams":
-        """A started job together with the streams that feed it."""
-        return replace(job, queries=[*feeding, *job.queries]) if isinstance(job, cls) else cls([*feeding, job])
+    def of(cls, job: "StreamingQuery | Streams") -> "Streams":
+        """A started job, whether it has one stream or several."""
+        return job if isinstance(job, cls) else cls([job])
+
+    def fed_by(self, feeder: "Streams") -> "Streams":
+        """This job together with the running one that feeds it."""
+        return replace(self, queries=[*feeder.queries, *self.queries], chores=[*feeder.chores, *self.chores])
 
     @property
     def isActive(self) -> bool:
@@ -105,7 +109,7 @@ class Streams:
         self._raise_chore_failure()
 
     def awaitTermination(self) -> None:
-        """Wait for all to end. If one fails, or the chore does, stop the others and raise its error."""
+        """Wait for all to end. If one fails, or a chore does, stop the others and raise its error."""
         try:
             while not all([query.awaitTermination(_POLL_SECONDS) for query in self.queries]):
                 self._raise_chore_failure()
@@ -119,9 +123,10 @@ class Streams:
         """Stop all of them."""
         for query in self.queries:
             query.stop()
-        if self.chore:
-            self.chore.stop()
+        for chore in self.chores:
+            chore.stop()
 
     def _raise_chore_failure(self) -> None:
-        if self.chore and self.chore.failure:
-            raise self.chore.failure
+        for chore in self.chores:
+            if chore.failure:
+                raise chore.failure

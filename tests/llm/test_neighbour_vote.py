@@ -1,14 +1,71 @@
 """Blocked voting against one comparison at a time, and against held-out labels."""
 
+import re
+import zlib
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpora import by_id, documents, frame, prose, sample_table
+from tests.llm.corpora import ODD_TEXTS, WORDS, by_id, documents, frame, prose, sample_table, write_corpus
 from wickline.llm import queries
 from wickline.llm.neighbour_vote import fit_neighbours, latent_vectors, term_frequencies, vote
 
 LABELS = "doc_id long, label int"
+KINDS = [rb"[A-Z]", rb"[0-9]", rb"\.", rb"[,;:]", rb"[!?]", rb"['\"()\[\]-]", rb"[#$%&*+/<=>@\\^_`{|}~]"]
+
+
+def splitmix(value: int) -> int:
+    value %= 2**64
+    value = (value ^ value >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+    value = (value ^ value >> 27) * 0x94D049BB133111EB % 2**64
+    return value ^ value >> 31
+
+
+def plain_hash(word: bytes) -> int:
+    parts = ((int.from_bytes(word[at : at + 8], "little"), len(word) - at) for at in range(0, len(word), 8))
+    return sum(splitmix(splitmix(part) + left * 0x9E3779B97F4A7C15) for part, left in parts) % 2**64
+
+
+def plain_frequencies(text: str | None) -> np.ndarray:
+    data, counts = (text or "").encode(), np.zeros(1_024)
+    matches = list(re.finditer(rb"[^ \t-\r]+", data))
+    words = [match[0].lower() for match in matches]
+    triples = [tuple(words[max(place - 2, 0) : place + 1]) for place in range(len(words))]
+    uses = Counter(triples)
+    for place, match in enumerate(matches):
+        word = match[0]
+        shape = sum(len(word) >= bound for bound in (2, 4, 16))
+        for at in (0, len(word) // 2, len(word) - 1):
+            shape = 8 * shape + next((n for n, kind in enumerate(KINDS, 1) if re.match(kind, word[at:])), 0)
+        follows = 2 * (words[place] == words[place - 1]) + (data[match.start() - 1] == ord("\n")) if place else 0
+        repeats = 4 * (uses[triples[place]] > 1) + follows
+        counts[[plain_hash(words[place]) % 512, 512 + splitmix(shape) % 503, 1_015 + repeats]] += 1
+    counts[-1] = not words
+    return np.sqrt(counts / max(len(words), 1))
+
+
+def unit(rows: np.ndarray) -> np.ndarray:
+    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-6)
+
+
+def test_the_whole_query_equals_word_by_word_features_a_full_decomposition_and_sorted_votes(session, tmp_path):
+    shouting = [f"{word.upper()}{mark}" for word in WORDS[:40] for mark in ("!", "", " 42,", "\n(#)")]
+    texts = [*(prose(seed, 9 + seed % 50, WORDS + shouting * (seed % 2)) for seed in range(300)), *ODD_TEXTS]
+    labels = {doc_id: int(doc_id % 2 == 0 or doc_id % 7 == 0) for doc_id in range(240)}
+    marks = [{"doc_id": doc_id, "quality": label, "toxic": 0} for doc_id, label in labels.items()]
+    rows = by_id(queries.quality_scores(session, write_corpus(tmp_path, texts, labels=marks)))
+
+    taught = [doc_id for doc_id in labels if zlib.crc32(str(doc_id).encode()) % 3 != 1]
+    frequencies = np.array([plain_frequencies(text) for text in texts])
+    weighted = frequencies * (1 + np.log((1 + len(taught)) / (1 + (frequencies[taught] > 0).sum(axis=0))))
+    vectors = unit(weighted @ np.linalg.svd(unit(weighted[taught]), full_matrices=False).Vh[:64].T)
+    prior = (sum(labels[doc_id] for doc_id in taught) + 1) / (len(taught) + 2)
+    for row, vector in zip(rows, vectors, strict=True):
+        nearest = sorted((max(vector @ vectors[doc_id], 0) ** 4, labels[doc_id]) for doc_id in taught)[-15:]
+        weights, votes = zip(*nearest, (1e-3, prior))
+        assert row["score"] == pytest.approx(np.average(votes, weights=weights), abs=1e-3)
 
 
 def test_votes_equal_a_search_of_all_examples(session):

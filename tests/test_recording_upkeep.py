@@ -1,15 +1,19 @@
 """A recording and its inbox stay small while they run, and lose nothing by it. The broken record is made up."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.brokers import cut, kafka_frame, kafka_stream, on_two_partitions
 from tests.builders import feed, frame, zigzag
 from tests.comparing import assert_same_rows
+from wickline import cli
 from wickline.jobs import recording as recording_job
 from wickline.jobs.recording import Folding, Recording
 from wickline.operators import messages, revisions
 from wickline.schemas import INDICATORS
 from wickline.sources.replay import Inbox, replay
+from wickline.storage.outputs import all_parts
 from wickline.streaming import runner
 from wickline.streaming.live import LiveJob
 
@@ -62,6 +66,29 @@ def test_folding_changes_no_row_and_frees_only_own_folders_after_their_grace(spa
     assert [row.reject_reason for row in recording.rejects().collect()] == ["bad_json"]
 
 
+@pytest.mark.parametrize(
+    ("folds", "parts"),
+    [
+        (["3-1-a", "4-1-b"], ["run=6", "run=5", "folded=4-1-b"]),
+        (["3-1-a", "4-1-b", "5-4-c"], ["run=6", "folded=5-4-c", "folded=3-1-a"]),
+        (["4-1-a", "4-1-b", "6-5-c"], ["folded=6-5-c", "folded=4-1-b"]),
+    ],
+)
+def test_overlapping_folds_give_each_run_once(spark, tmp_path, folds, parts):
+    for name in [*(f"run={number}" for number in range(1, 7)), *(f"folded={fold}" for fold in folds)]:
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "_SUCCESS").touch()
+    assert all_parts(spark, tmp_path) == parts
+
+
+def test_the_command_lists_the_folded_additions_of_other_jobs_and_leaves_them(spark, tmp_path, capsys):
+    for rows in cut(on_two_partitions(zigzag()), 2):
+        Recording(spark, tmp_path).extend(kafka_frame(spark, rows))
+    arguments = cli.build_parser().parse_args(["fold", "--recording", str(tmp_path)])
+    arguments.run(spark, arguments)
+    assert [path.parent.name for path in map(Path, capsys.readouterr().out.split()) if path.exists()] == TABLES
+
+
 def test_an_inbox_keeps_what_its_slowest_reader_has_yet_to_commit(spark, tmp_path):
     inbox, fast, slow = Inbox(spark, tmp_path / "inbox"), [], []
     starts = [collecting(fast, tmp_path / "fast"), collecting(slow, tmp_path / "slow")]

@@ -47,6 +47,7 @@ _PATHS = {
     "folder": "folder for the job's checkpoint and tables",
     "model": "folder of the direction model",
     "output": "folder to write to",
+    "recording": "folder of a recording: the output of record, or the folder feed of a live job",
     "records": "Parquet feed records",
     "requests": "Parquet lookup requests",
     "store": "folder of the candle table, such as a live job's candles",
@@ -119,6 +120,13 @@ def _record(spark: SparkSession, arguments: Arguments) -> None:
     print(recording.folder / "recording")
 
 
+def _fold(spark: SparkSession, arguments: Arguments) -> None:
+    """Rewrite a recording's latest additions as one, and list the folders that may be removed."""
+    recording = Recording(spark, arguments.recording)
+    recording.fold()
+    print(*recording.free_space(), sep="\n")
+
+
 def _candles(spark: SparkSession, arguments: Arguments) -> None:
     """Follow the feed for each candle's first close, or for 30-minute roll-ups."""
     _follow_in_order(spark, arguments, _CANDLE_STREAMS[arguments.what](spark, arguments.folder).start)
@@ -304,6 +312,7 @@ def build_parser() -> argparse.ArgumentParser:
     live.add_argument("--journal-seconds", type=int, help="how long the journal lists a batch (default: for ever)")
     command(_land, "folder subscriptions", _add_feed)
     command(_record, "brokers output", _add_topics)
+    command(_fold, "recording")
     command(_candles, "folder", _add_feed).add_argument("what", choices=_CANDLE_STREAMS)
     command(_watch, "folder", _add_feed).add_argument("what", choices=_WATCHERS)
     command(_check_levels, "folder closed", _add_trigger)

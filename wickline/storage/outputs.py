@@ -3,6 +3,7 @@
 In an output that grows, all finished runs count, and many small ones can be folded into one folder.
 """
 
+import math
 import time
 import uuid
 from collections.abc import Iterator, Sequence
@@ -39,8 +40,10 @@ def finished_runs(spark: SparkSession, path: str, seconds_ago: float = 0) -> Ite
             yield name
 
 
-def _number(name: str) -> int:
-    return int(name.split("=")[1].split("-")[0])
+def _span(name: str) -> tuple[int, int]:
+    """The numbers of the first and the last run that a folder holds."""
+    last, *rest = name.split("=")[1].split("-")
+    return int(rest[0] if rest else last), int(last)
 
 
 def is_run(name: str) -> bool:
@@ -50,20 +53,29 @@ def is_run(name: str) -> bool:
 
 def fold_name(runs: Sequence[str]) -> str:
     """The name of a new folder that, once it is finished, stands in for these runs: all since the last such folder."""
-    return f"folded={max(map(_number, runs))}-{uuid.uuid4().hex}"
+    numbers = [last for _, last in map(_span, runs)]
+    return f"folded={max(numbers)}-{min(numbers)}-{uuid.uuid4().hex}"
 
 
 def folded_runs(spark: SparkSession, path: str, seconds_ago: float = 0) -> list[str]:
     """The runs at ``path`` for which a folded folder has stood in for that long, oldest first."""
-    fold = next((name for name in finished_runs(spark, path, seconds_ago) if not is_run(name)), None)
-    return [name for name in Folder(spark, path).names() if fold and is_run(name) and _number(name) <= _number(fold)]
+    folds = (name for name in finished_runs(spark, path, seconds_ago) if not is_run(name))
+    _, folded_up_to = next(map(_span, folds), (-1, -1))
+    return [name for name in Folder(spark, path).names() if is_run(name) and _span(name)[1] <= folded_up_to]
 
 
 def all_parts(spark: SparkSession, path: str) -> list[str]:
-    """The finished folders of a growing output that hold each of its rows once: the folded ones, and later runs."""
-    finished = list(finished_runs(spark, path))
-    folded_up_to = max((_number(name) for name in finished if not is_run(name)), default=-1)
-    return [name for name in finished if not is_run(name) or _number(name) > folded_up_to]
+    """The finished folders of a growing output that hold each of its rows once: the folded ones, and later runs.
+
+    Of folds that overlap, because two jobs made them at once, one counts.
+    """
+    parts, covered_from = [], math.inf
+    for name in sorted(finished_runs(spark, path), key=lambda name: (-_span(name)[1], is_run(name))):
+        first, last = _span(name)
+        if last < covered_from:
+            parts.append(name)
+            covered_from = first
+    return parts
 
 
 def published(spark: SparkSession, path: str) -> str | None:

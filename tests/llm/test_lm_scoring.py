@@ -42,7 +42,8 @@ def plain_log_chance(network: Network, ids: list[int]) -> float:
         hidden = seen[-1] + weights @ seen @ model["value"]
         while node < len(tree.parents):
             fork = int(tree.parents[node])
-            total += math.log(softmax(hidden @ model["output"][fork] + model["branch_bias"][fork])[tree.branches[node]])
+            *matrix, bias = model["output"][fork]
+            total += math.log(softmax(hidden @ matrix + bias)[tree.branches[node]])
             node = tree.subwords + fork
     return total
 
@@ -72,8 +73,9 @@ def test_windows_score_each_token_once_from_earlier_tokens_only(layer):
 def test_scores_beyond_the_range_of_exp_give_the_same_chances(layer, shift):
     network, ids = layer
     shifted = Network(network.tree, network.table.copy())
-    for name in ("branch_bias", "distance_bias"):
-        attention.parts(shifted.tree, shifted.table)[name] += shift
+    model = attention.parts(shifted.tree, shifted.table)
+    model["output"][:, -1] += shift
+    model["distance_bias"] += shift
     assert shifted.log_chances(ids, LENGTHS) == pytest.approx(network.log_chances(ids, LENGTHS))
 
 
@@ -97,12 +99,21 @@ def test_subwords_spell_the_normalised_text():
     assert spelled == [b" ".join([b"", *text.encode().lower().split()]) + b"<end>" for text in texts]
 
 
+@pytest.mark.parametrize("remembered_bytes", [0, 1_000, 2**20])
+def test_remembered_words_get_the_ids_that_a_fresh_tokenizer_gives(monkeypatch, remembered_bytes):
+    monkeypatch.setattr(lm_scoring, "_REMEMBERED_BYTES", remembered_bytes)
+    ranks = read_ranks()
+    subwords = lm_scoring.Subwords(ranks)
+    for texts in [[prose(0, 60)], [""], [prose(0, 60)], [prose(1, 300), "ÉTÉ 漢字"], [prose(2, 300)]]:
+        assert subwords.pack(pa.array(texts)) == lm_scoring.Subwords(ranks).pack(pa.array(texts))
+
+
 def test_common_subwords_take_few_choices_and_the_untrained_tree_gives_every_subword_its_share():
     counts = 10**6 // np.arange(1, 5_001)
     network = Network.initial(SubwordTree.of(counts, opens_word=np.arange(5_000) % 2 == 1))
-    depths = np.bincount(np.concatenate(Choices(network.tree, np.arange(5_000)).levels))
+    depths = 1 + np.bincount(Choices(network.tree, np.arange(5_000)).tokens)
     assert (depths[0], depths[20], depths[-1]) == (1, 2, 4)
-    attention.parts(network.tree, network.table)["output"][:] = 0
+    attention.parts(network.tree, network.table)["output"][:, :-1] = 0
     chances = np.exp(network.log_chances(np.arange(5_000), np.ones(5_000, int)))
     assert chances == pytest.approx(counts / counts.sum(), rel=1e-3)
 
@@ -148,7 +159,7 @@ def test_scores_of_the_sample_corpus(session, data_dir, tmp_path, monkeypatch):
 @pytest.mark.parametrize("learned_rows", [0, 10])
 def test_rare_words_score_as_if_they_were_common(session, learned_rows):
     texts = [prose(seed, 100) for seed in range(20)]
-    docs = documents(session, texts)
-    rows = unigram_scores(docs, docs.doc_id < learned_rows, common_words=5)
+    docs, subwords = documents(session, texts), lm_scoring.Subwords(read_ranks())
+    rows = unigram_scores(lm_scoring.tokenize(docs, subwords).drop("text"), subwords, docs.doc_id < learned_rows, 5)
     expected = plain_unigrams(texts, [doc_id < learned_rows for doc_id in range(20)])
     assert by_id(rows) == [{"doc_id": doc_id, **row} for doc_id, row in enumerate(expected)]

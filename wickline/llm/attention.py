@@ -8,19 +8,21 @@ A window is as long as an embedding is wide and a fork has branches. All weights
 a training step changes only the rows that it has used.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-from wickline.llm.subword_tree import BRANCHES, Choices, SubwordTree, softmax_rows
+from wickline.llm.small_matrices import exponentiate, in_blocks, put_rows, sums_by_key
+from wickline.llm.subword_tree import BRANCHES, SubwordTree, TreePass
 from wickline.llm.words import bounds_of, places_of, run_sums
 
 WIDTH = WINDOW = BRANCHES
 STRIDE = WINDOW // 2
 
-# How far each token of a window (columns) lies before each token of its second half (rows); negative: after it.
-_DISTANCE = np.arange(STRIDE, WINDOW)[:, None] - np.arange(WINDOW)
+# How far each token of a window (rows) lies before each token of its second half (columns); negative: after it.
+_DISTANCE = np.arange(STRIDE, WINDOW) - np.arange(WINDOW)[:, None]
 _VISIBLE = _DISTANCE >= 0
 _MASKED = -1e30
 
@@ -72,7 +74,7 @@ class Network:
         model = parts(tree, network.table)
         model["query"] /= 5
         model["value"] /= 2
-        model["branch_bias"][:], model["distance_bias"][:] = tree.log_shares, -np.log1p(np.arange(WINDOW))
+        model["output"][:, -1], model["distance_bias"][:] = tree.log_shares, -np.log1p(np.arange(WINDOW))
         return network
 
     def windows(self, ids: np.ndarray, lengths: np.ndarray) -> Windows:
@@ -88,15 +90,16 @@ class Network:
 
 
 def _part_rows(tree: SubwordTree) -> dict[str, int]:
-    own = {"embedding": tree.subwords, "output": tree.forks * WIDTH, "branch_bias": tree.forks}
+    own = {"embedding": tree.subwords, "output": tree.forks * (WIDTH + 1)}
     return own | {"query": WIDTH, "value": WIDTH, "distance_bias": 1}
 
 
 def parts(tree: SubwordTree, table: np.ndarray) -> dict[str, np.ndarray]:
-    """The named parts of a table of weights, as views of it. ``output`` has one matrix per fork."""
+    """The named parts of a table of weights, as views of it. ``output`` has per fork a matrix and a row of biases."""
     rows = _part_rows(tree)
     views = dict(zip(rows, np.split(table, bounds_of([*rows.values()])[1:-1])))
-    return views | {"output": views["output"].reshape(-1, WIDTH, BRANCHES), "distance_bias": views["distance_bias"][0]}
+    output = views["output"].reshape(tree.forks, WIDTH + 1, BRANCHES)
+    return views | {"output": output, "distance_bias": views["distance_bias"][0]}
 
 
 def _by_window(rows: np.ndarray) -> np.ndarray:
@@ -108,58 +111,79 @@ def _by_token(windows: np.ndarray) -> np.ndarray:
 
 
 class ForwardPass:
-    """The layer's values for a step of windows. With one head, the query matrix also does the key matrix's work."""
+    """The layer's values for a step of windows. With one head, the query matrix also does the key matrix's work.
+
+    ``attention`` has a column for each predicted token, and ``current`` and ``context`` a row.
+    """
 
     def __init__(self, tree: SubwordTree, model: dict[str, np.ndarray], windows: Windows) -> None:
-        self.model, self.windows, self.choices = model, windows, Choices(tree, windows.targets.ravel())
+        self.model, self.windows = model, windows
         self.embedded = model["embedding"].take(windows.inputs, axis=0)
         self.current = _by_token(self.embedded[:, STRIDE:])
-        self.queries = _by_window(self.current @ model["query"])
-        scores = self.queries @ self.embedded.mT
-        scores += np.where(_VISIBLE, model["distance_bias"][_DISTANCE], _MASKED)
-        self.attention = _by_window(softmax_rows(_by_token(scores)))
-        self.context = _by_token(self.attention @ self.embedded)
-        self.hidden = self.choices.to_blocks(self.context @ model["value"] + self.current)
-
-        self.output = model["output"].take(self.choices.block_forks, axis=0)
-        logits = self.hidden @ self.output
-        logits += model["branch_bias"].take(self.choices.block_forks, axis=0)[:, None]
-        self.chances = softmax_rows(self.choices.from_blocks(logits))
+        scores = self._against_window(self.current, model["query"])
+        bias = np.tile(np.where(_VISIBLE, model["distance_bias"][_DISTANCE], _MASKED), math.gcd(len(self.embedded), 32))
+        scores.reshape(WINDOW, -1, bias.shape[1])[:] += bias[:, None]
+        scores *= 1 / exponentiate(scores)
+        self.attention, self.context = scores, self._weighted_sums(scores)
+        hidden = np.empty((len(self.current), WIDTH + 1), scores.dtype)
+        hidden[:, :-1], hidden[:, -1] = self.context @ model["value"] + self.current, 1
+        self.prediction = TreePass(tree, model["output"], hidden, windows.targets.ravel())
+
+    def _against_window(self, rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+        """As columns, the products of each token's row of ``rows @ matrix`` with the embeddings in its window."""
+        # Rows that lie a power of two apart would evict each other from the cache, hence the gap after each.
+        columns, products = (np.empty((WINDOW, len(rows) + WIDTH), rows.dtype)[:, :-WIDTH] for _ in range(2))
+        np.matmul(matrix.T, rows.T, out=columns)
+        np.matmul(self.embedded, in_blocks(columns, STRIDE), out=in_blocks(products, STRIDE))
+        return products
+
+    def _weighted_sums(self, weights: np.ndarray) -> np.ndarray:
+        """The sum of the embeddings in each token's window, by its column of weights."""
+        return _by_token(in_blocks(weights, STRIDE).mT @ self.embedded)
 
     def log_chances(self) -> np.ndarray:
         """The natural logarithm of the chance given to each token, in reading order."""
-        logs = np.log(np.maximum(self.chances.take(self.choices.taken), np.finfo(np.float32).tiny))
-        return self.choices.token_sums(logs[:, None], len(self.current))[self.windows.targets.ravel() >= 0, 0]
+        return self.prediction.log_chances()
 
     def gradients(self) -> dict[str, tuple[np.ndarray | slice, np.ndarray]]:
         """For each part, the rows in use and the gradient of minus the summed ``log_chances``. It uses up the pass."""
-        model, choices = self.model, self.choices
-        self.chances.ravel()[choices.taken] -= 1
-        logits = np.zeros_like(self.hidden)
-        _by_token(logits)[choices.cells] = self.chances
-        hidden = choices.token_sums(choices.from_blocks(logits @ self.output.mT), len(self.current))
-        context = _by_window(hidden @ model["value"].T)
-        scores = context @ self.embedded.mT
-        scores -= np.einsum("wtf,wtf->wt", context, _by_window(self.context))[:, :, None]
+        query, value_back = self.model["query"], self.model["value"].T.copy()
+        forks, output, hidden = self.prediction.gradients()
+        scores = self._against_window(hidden, value_back)
+        scores -= np.einsum("kt,kt->t", scores, self.attention)
         scores *= self.attention
-        queries = _by_token(scores @ self.embedded)
-        embedded = np.hstack([self.attention, scores]).mT @ np.hstack([context, self.queries])
-        embedded[:, STRIDE:] += _by_window(queries @ model["query"].T + hidden)
-
-        order = np.argsort(self.windows.inputs.ravel(), kind="stable")
-        inputs = self.windows.inputs.take(order)
-        firsts = np.flatnonzero(np.diff(inputs, prepend=-1))
-        per_block = np.ones(logits.shape[1], logits.dtype) @ logits
+        queries = self._weighted_sums(scores)
+        embedded = in_blocks(self.attention, STRIDE) @ _by_window(hidden @ value_back)
+        embedded += in_blocks(scores, STRIDE) @ _by_window(self.current @ query)
+        current = queries @ query.T.copy()
+        current += hidden
+        embedded[:, STRIDE:] += _by_window(current)
+
+        by_place = np.ones(len(embedded), scores.dtype) @ scores.reshape(WINDOW, -1, STRIDE)
         return {
-            "embedding": (inputs[firsts], np.add.reduceat(_by_token(embedded).take(order, axis=0), firsts)),
-            "output": (choices.forks, np.add.reduceat(self.hidden.mT @ logits, choices.first_blocks)),
-            "branch_bias": (choices.forks, np.add.reduceat(per_block, choices.first_blocks)),
+            "embedding": sums_by_key(self.windows.inputs.ravel(), _by_token(embedded)),
+            "output": (forks, output),
             "query": (slice(None), self.current.T @ queries),
             "value": (slice(None), self.context.T @ hidden),
-            "distance_bias": (slice(None), np.bincount(_DISTANCE[_VISIBLE], scores.sum(axis=0)[_VISIBLE])),
+            "distance_bias": (slice(None), np.bincount(_DISTANCE[_VISIBLE], by_place[_VISIBLE])),
         }
 
 
+def _adagrad_step(weights: np.ndarray, squares: np.ndarray, rows: np.ndarray | slice, gradient: np.ndarray) -> None:
+    """Move some rows of a part against their gradient, which is used up."""
+    if isinstance(rows, slice):
+        squares += gradient * gradient
+        weights -= _SHARED_RATE * gradient / np.sqrt(squares)
+        return
+    sums = squares.take(rows, axis=0)
+    sums += gradient * gradient
+    put_rows(squares, rows, sums)
+    gradient /= np.sqrt(sums, out=sums)
+    gradient *= -_LEARNING_RATE
+    gradient += weights.take(rows, axis=0)
+    put_rows(weights, rows, gradient)
+
+
 class Trainer:
     """Adagrad on a private copy of a network. ``squares`` are the sums of its weights' squared gradients so far."""
 
@@ -172,6 +196,4 @@ class Trainer:
         model, squares = parts(tree, self.network.table), parts(tree, self.squares)
         for step in windows.steps(np.random.default_rng(0).permutation(len(windows.inputs))):
             for name, (rows, gradient) in ForwardPass(tree, model, step).gradients().items():
-                squares[name][rows] = sums = squares[name][rows] + gradient * gradient
-                rate = _SHARED_RATE if isinstance(rows, slice) else _LEARNING_RATE
-                model[name][rows] -= rate * gradient / np.sqrt(sums)
+                _adagrad_step(model[name], squares[name], rows, gradient)

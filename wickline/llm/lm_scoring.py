@@ -27,6 +27,8 @@ _SPLIT_PATTERN = r" [^ ]+"
 # The copies are averaged when so many 64ths of the training documents have been seen.
 _AVERAGING_POINTS = (0, 2, 12, 64)
 _SLICE_BYTES = 6 * 2**20
+# A task remembers the ids of its first words, up to so many bytes of them. The common words are among those.
+_REMEMBERED_BYTES = 4 * 2**20
 
 
 class Subwords:
@@ -38,19 +40,29 @@ class Subwords:
         self.opens_word = np.ones(self.end + 1, bool)
         self.opens_word[list(ranks.values())] = [token.startswith(b" ") for token in ranks]
         self._encoding = None
+        self._words = pa.array([], pa.string())
+        self._spellings = pa.array([], pa.list_(pa.from_numpy_dtype(self.dtype)))
 
-    def pack(self, texts: pa.Array) -> pa.Array:
-        """The ids of each text as packed integers. Each distinct word of the batch is tokenized once."""
+    def _spell(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word. Only those are tokenized that this task does not remember."""
         if self._encoding is None:
             self._encoding = tiktoken.Encoding(
                 "subwords", pat_str=_SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={}
             )
-        words = Words.of(pc.ascii_lower(texts))
-        distinct = words.strings().dictionary_encode()
-        spaced, _ = utf8(pc.binary_join_element_wise("", distinct.dictionary, " "))
+        known = len(self._words)
+        distinct = pa.concat_arrays([self._words, words]).dictionary_encode()
+        spaced, _ = utf8(pc.binary_join_element_wise("", distinct.dictionary[known:], " "))
         ids = self._encoding.encode_to_numpy(spaced.tobytes().decode(), disallowed_special=())
         edges = np.append(np.flatnonzero(self.opens_word[ids]), len(ids)).astype(np.int32)
-        spelled = pa.ListArray.from_arrays(edges, ids.astype(self.dtype)).take(distinct.indices)
+        spellings = pa.concat_arrays([self._spellings, pa.ListArray.from_arrays(edges, ids.astype(self.dtype))])
+        if distinct.dictionary.nbytes <= _REMEMBERED_BYTES:
+            self._words, self._spellings = distinct.dictionary, spellings
+        return spellings.take(distinct.indices[known:])
+
+    def pack(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text as packed integers."""
+        words = Words.of(pc.ascii_lower(texts))
+        spelled = self._spell(words.strings())
         bounds = spelled.offsets.to_numpy()[bounds_of(words.counts)]
         ended = np.insert(spelled.values.to_numpy(), bounds[1:], self.end)
         offsets = (bounds + np.arange(len(bounds))) * self.dtype.itemsize
@@ -60,7 +72,7 @@ class Subwords:
 def unpack(packed: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The ids of a batch of packed texts, laid end to end, and their number per text."""
     data, bounds = utf8(packed)
-    return data.view(dtype).astype(np.intp), np.diff(bounds) // dtype.itemsize
+    return data.view(dtype), np.diff(bounds) // dtype.itemsize
 
 
 @dataclass(frozen=True)

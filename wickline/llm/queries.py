@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.llm import byte_pairs, lm_scoring
-from wickline.llm.columns import content_key
 from wickline.llm.decontamination import find_contamination
 from wickline.llm.embedding_dedup import cosine_classes
-from wickline.llm.groups import join_groups, one_per_key, stored
+from wickline.llm.groups import stored
 from wickline.llm.jaccard_join import jaccard_classes
 from wickline.llm.language_id import fit_text_model, identify_language, is_identified
 from wickline.llm.lexical_search import rank_documents
@@ -130,12 +129,12 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a self-attention model and under word counts; a fifth is held out."""
     docs = _documents(spark, data_dir).select("doc_id", _in_fold(1, 5).alias("held_out"), "text")
-    docs, learn_from = docs.withColumn("key", content_key()), ~F.col("held_out")
-    subwords = lm_scoring.Subwords(read_ranks())
-    tokenized = stored(lm_scoring.tokenize(docs, subwords).drop("text"), "subwords")
+    subwords, learn_from = lm_scoring.Subwords(read_ranks()), ~F.col("held_out")
+    tokenized = lm_scoring.tokenize(docs, subwords).drop("text")
+    tokenized = stored(tokenized.withColumn("row", F.monotonically_increasing_id()), "subwords")
     scored = lm_scoring.score_texts(tokenized, lm_scoring.fit_language_model(tokenized.where(learn_from), subwords))
-    per_text = one_per_key(scored, "score", "n_subwords", "perplexity")
-    return join_groups(unigram_scores(docs, learn_from), per_text, ["key"], "doc_id").drop("key")
+    per_row = scored.select("row", "score", "n_subwords", "perplexity")
+    return unigram_scores(tokenized, subwords, learn_from).join(per_row.hint("shuffle_hash"), "row").drop("row")
 
 
 def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,26 +6,19 @@ Huffman tree, so common subwords take one or two choices.
 
 import heapq
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
+from wickline.llm.small_matrices import exponentiate, in_blocks, put_rows, side_by_side, sums_of_runs
 from wickline.llm.words import bounds_of, places_of
 
 BRANCHES = 16
 
-# The choices at one fork are made together, in matrix products of this many rows.
+# The choices at one fork are made together, in matrix products of this many at a time.
 _BLOCK_CHOICES = 32
-_SAFE_EXPONENT = 30
 _NO_BRANCH = -60.0
-
-
-def softmax_rows(scores: np.ndarray) -> np.ndarray:
-    """Turn each row of scores into chances, in place. The first column may not be masked."""
-    if scores.max() > _SAFE_EXPONENT or scores[:, 0].min() < -_SAFE_EXPONENT:
-        scores -= scores.max(axis=1, keepdims=True)
-    np.exp(scores, out=scores)
-    scores *= 1 / (scores @ np.ones(scores.shape[1], scores.dtype))[:, None]
-    return scores
+_LEAST_CHANCE = np.finfo(np.float32).tiny
 
 
 @dataclass(frozen=True)
@@ -69,48 +62,97 @@ class SubwordTree:
         """The number of leaves."""
         return len(self.parents) - self.forks + 1
 
+    @cached_property
+    def paths(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Each subword's branch at the root, and the bounds of its run among all further forks and branches."""
+        tops, owners, nodes = np.arange(self.subwords), [], []
+        while not owners or len(owners[-1]):
+            owners.append(np.flatnonzero(self.parents[tops] != self.forks - 1))
+            nodes.append(tops[owners[-1]])
+            tops[owners[-1]] = self.parents[nodes[-1]].astype(np.intp) + self.subwords
+        owners, nodes = np.concatenate(owners), np.concatenate(nodes)
+        nodes, bounds = nodes[owners.argsort(kind="stable")], bounds_of(np.bincount(owners, minlength=self.subwords))
+        return self.branches[tops], bounds.astype(np.int32), self.parents[nodes], self.branches[nodes]
+
 
 class Choices:
-    """The choices that lead to some subwords, from the leaves up, and a layout that gathers them by fork.
+    """The choices that lead to some subwords, and a layout that gathers them by fork. A target of -1 has none.
 
-    ``levels`` lists per height the tokens that have a choice there; a target of -1 has none. Each of the ``forks``
-    in use has a run of blocks from its ``first_blocks`` on, and ``cells`` tells each choice's row among the blocks.
+    Every ``real`` token takes one of the ``root_branches``, and then as many ``branches`` as its entry of ``depths``
+    says. Each of the ``forks`` below the root has a run of ``blocks``, in which those choices have their ``cells``.
     """
 
     def __init__(self, tree: SubwordTree, targets: np.ndarray) -> None:
-        tokens = np.flatnonzero(targets >= 0)
-        self.levels, nodes = [], [targets[tokens]]
-        while len(tokens):
-            self.levels.append(tokens)
-            above = tree.parents[nodes[-1]].astype(np.intp)
-            tokens = tokens[above < tree.forks - 1]
-            nodes.append(above[above < tree.forks - 1] + tree.subwords)
-        nodes = np.concatenate(nodes)
-        parents = tree.parents[nodes]
-        self.taken = np.arange(len(nodes)) * BRANCHES + tree.branches[nodes]
-
-        visits = np.bincount(parents)
-        self.forks = np.flatnonzero(visits)
-        visits = visits[self.forks]
-        blocks = -(-visits // _BLOCK_CHOICES)
-        self.first_blocks, self.block_forks = bounds_of(blocks)[:-1], np.repeat(self.forks, blocks)
-        self.cells = np.empty(len(nodes), np.intp)
-        in_order = np.repeat(self.first_blocks * _BLOCK_CHOICES, visits) + places_of(visits)
-        self.cells[np.argsort(parents, kind="stable")] = in_order
-
-    def to_blocks(self, per_token: np.ndarray) -> np.ndarray:
-        """Each token's row in the cells of its choices. Spare cells hold any row."""
-        tokens = np.zeros((len(self.block_forks), _BLOCK_CHOICES), np.intp)
-        tokens.ravel()[self.cells] = np.concatenate(self.levels)
-        return per_token.take(tokens, axis=0)
-
-    def from_blocks(self, blocks: np.ndarray) -> np.ndarray:
-        """The row of each choice."""
-        return blocks.reshape(-1, blocks.shape[-1]).take(self.cells, axis=0)
-
-    def token_sums(self, per_choice: np.ndarray, tokens: int) -> np.ndarray:
-        """Add up the rows of each token's choices."""
-        sums = np.zeros((tokens, per_choice.shape[1]), per_choice.dtype)
-        for level, first in zip(self.levels, bounds_of([*map(len, self.levels)])):
-            sums[level] = sums.take(level, axis=0) + per_choice[first : first + len(level)]
+        root_branches, bounds, forks, branches = tree.paths
+        targets = targets.astype(np.intp)
+        starts = bounds.take(targets)
+        self.real, self.root_branches = targets >= 0, root_branches.take(targets).astype(np.intp)
+        self.depths = (bounds[1:].take(targets) - starts).astype(np.intp)
+        self.tokens, self.firsts = np.arange(len(targets)).repeat(self.depths), self.depths.cumsum() - self.depths
+        steps = (starts - self.firsts).take(self.tokens) + np.arange(len(self.tokens))
+        forks, self.branches = forks.take(steps), branches.take(steps).astype(np.intp)
+
+        visits = np.bincount(forks)
+        self.forks = np.flatnonzero(visits > 0)
+        visits = visits.take(self.forks)
+        self.blocks = -(-visits // _BLOCK_CHOICES)
+        spare = self.blocks * _BLOCK_CHOICES - visits
+        self.cells = np.empty(len(steps), np.intp)
+        self.cells[forks.argsort(kind="stable")] = np.arange(len(steps)) + (spare.cumsum() - spare).repeat(visits)
+
+    def token_sums(self, blocks: np.ndarray) -> np.ndarray:
+        """Add up the rows in the cells of each token's choices."""
+        per_cell = blocks.reshape(-1, blocks.shape[-1])
+        sums = np.zeros((len(self.real), per_cell.shape[1]), per_cell.dtype)
+        for step in range(self.depths.max()):
+            tokens = np.flatnonzero(self.depths > step)
+            rows = per_cell.take(self.cells.take(self.firsts.take(tokens) + step), axis=0)
+            put_rows(sums, tokens, rows + sums.take(tokens, axis=0) if step else rows)
         return sums
+
+
+class TreePass:
+    """The chances of the branches on the way to some ``targets``, given a row of ``hidden`` for each.
+
+    ``output`` has a matrix for every fork, whose last row is its bias, so the last column of ``hidden`` must be 1.
+    Each choice has a column of weights, ``at_root`` or ``below``. A spare cell has one too, which counts for nothing.
+    """
+
+    def __init__(self, tree: SubwordTree, output: np.ndarray, hidden: np.ndarray, targets: np.ndarray) -> None:
+        self.choices = choices = Choices(tree, targets)
+        self.root, self.root_output, self.hidden = tree.forks - 1, output[-1], hidden
+        self.at_root = self.root_output.T @ hidden.T
+        self.sums_at_root = exponentiate(self.at_root)
+        self.taken_at_root = choices.root_branches * len(hidden) + np.arange(len(hidden))
+
+        self.outputs = output.take(choices.forks.repeat(choices.blocks), axis=0)
+        self.owners = owners = np.full(len(self.outputs) * _BLOCK_CHOICES, -1)
+        owners[choices.cells] = choices.tokens
+        self.blocked = hidden.take(owners.reshape(-1, _BLOCK_CHOICES), axis=0)
+        self.below = side_by_side(self.outputs.mT, self.blocked.mT)
+        self.sums_below = exponentiate(self.below)
+        self.taken_below = choices.branches * len(owners) + choices.cells
+
+    def log_chances(self) -> np.ndarray:
+        """The natural logarithm of the chance of each real target."""
+        at_root = self.at_root.take(self.taken_at_root) / self.sums_at_root
+        below = self.below.take(self.taken_below) / self.sums_below.take(self.choices.cells)
+        at_root, below = (np.log(np.maximum(chances, _LEAST_CHANCE)) for chances in (at_root, below))
+        return (at_root + np.bincount(self.choices.tokens, below, len(at_root)))[self.choices.real]
+
+    def gradients(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The forks in use, and the gradients of their matrices and of ``hidden`` without its 1. It ends the pass."""
+        choices, below = self.choices, in_blocks(self.below, _BLOCK_CHOICES).mT
+        self.at_root *= choices.real / self.sums_at_root
+        self.below *= (self.owners >= 0) / self.sums_below
+        self.at_root.ravel()[self.taken_at_root] -= choices.real
+        self.below.ravel()[self.taken_below] -= 1
+
+        per_block = np.empty((len(below) + 1, *self.root_output.shape), below.dtype)
+        np.matmul(self.blocked.mT, below, out=per_block[:-1])
+        per_block[-1] = (self.at_root @ self.hidden).T
+        per_fork = sums_of_runs(per_block, np.append(choices.blocks, 1))
+
+        hidden = choices.token_sums(below @ self.outputs[:, :-1].mT)
+        hidden += self.at_root.T @ self.root_output[:-1].T.copy()
+        return np.append(choices.forks, self.root), per_fork, hidden

@@ -1,35 +1,51 @@
 """The word-unigram score of a text, against which a language model's score can be held.
 
 The vocabulary grows with the corpus and stays a distributed table. Its commonest words go to the tasks, and only
-occurrences of the others are shuffled to meet it; no such word is frequent enough to crowd a partition.
+occurrences of the others are shuffled to meet it; no such word is frequent enough to crowd a partition. Words are read
+from the packed subwords that spell them, which are smaller than the texts and already split.
 """
 
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.llm.columns import batch_udf, map_slices, private_name, text_of
+from wickline.llm.columns import batch_udf, map_slices, private_name, text_slices
 from wickline.llm.groups import stored
-from wickline.llm.words import Words, lists_of, look_up
+from wickline.llm.lm_scoring import Subwords
+from wickline.llm.words import Words, bounds_of, lists_of, look_up, run_sums, utf8
 
-_SLICE_BYTES = 6 * 2**20
+# Words are counted in large slices, but hashed in pieces that fit a processor's cache.
+_SLICE_BYTES = 12 * 2**20
+_CACHE_BYTES = 2**16
 
 
-def _word_hashes(texts: pa.Array) -> tuple[Words, np.ndarray]:
-    words = Words.of(pc.ascii_lower(texts))
-    return words, words.hashes().view(np.int64)
+def _word_hashes(packed: pa.Array, dtype: np.dtype, opens_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word of some packed texts, their ends included, and the number of them per text."""
+    hashes, counts = [], []
+    for rows in text_slices(packed, _CACHE_BYTES):
+        data, bounds = utf8(packed[rows])
+        edges = np.append(np.flatnonzero(opens_word.take(data.view(dtype))) * dtype.itemsize, len(data))
+        counts.append(np.diff(np.searchsorted(edges, bounds)))
+        hashes.append(Words(data, bounds, edges[:-1], edges[1:], counts[-1]).hashes())
+    return np.concatenate(hashes).view(np.int64), np.concatenate(counts)
 
 
-def _count_words(texts: pa.Array, learned: pa.Array) -> dict:
-    words, hashes = _word_hashes(texts)
-    distinct = pa.array(hashes).dictionary_encode()
-    numbers, counted = distinct.indices.to_numpy(), np.repeat(learned.to_numpy(zero_copy_only=False), words.counts)
-    counts = np.bincount(numbers[counted], minlength=len(distinct.dictionary))
-    return {"word": distinct.dictionary, "uses": np.bincount(numbers), "count": counts}
+def _vocabulary(tokenized: DataFrame, subwords: Subwords, learned: Column) -> DataFrame:
+    """Each ``word`` with its ``uses`` in all texts and its ``count`` in the learned ones."""
+    spelling = subwords.dtype, subwords.opens_word
+
+    def count(packed: pa.Array, is_learned: pa.Array) -> dict:
+        hashes, lengths = _word_hashes(packed, *spelling)
+        distinct = pa.array(hashes).dictionary_encode()
+        cells = 2 * distinct.indices.to_numpy() + np.repeat(is_learned.to_numpy(zero_copy_only=False), lengths)
+        others, counts = np.bincount(cells, minlength=2 * len(distinct.dictionary)).reshape(-1, 2).T.copy()
+        return {"word": distinct.dictionary, "uses": others + counts, "count": counts}
+
+    counted = map_slices(tokenized.select("subwords", learned), count, "word long, uses long, count long", _SLICE_BYTES)
+    return stored(counted.groupBy("word").agg(*(F.sum(name).alias(name) for name in ("uses", "count"))), "vocabulary")
 
 
 def _commonest(vocabulary: DataFrame, most: int) -> pa.Table:
@@ -40,44 +56,42 @@ def _commonest(vocabulary: DataFrame, most: int) -> pa.Table:
     return vocabulary.where(band.isin(fitting)).toArrow()
 
 
-def _common_words(vocabulary: DataFrame, number: int) -> Column:
+def _common_words(vocabulary: DataFrame, subwords: Subwords, number: int) -> Column:
     """For each text, the sums over its common words, and its ``rare`` words."""
-    common = _commonest(vocabulary, number)
-    keys, values = common["word"].to_numpy(), common["count"].to_numpy()
-
-    def apply(texts: pa.Array) -> dict:
-        words, hashes = _word_hashes(texts)
-        counts = look_up(keys, values, hashes, default=-1)
-        rare = counts < 0
+    common, spelling = _commonest(vocabulary, number), (subwords.dtype, subwords.opens_word)
+    keys, values = common["word"].to_numpy(), np.log10(2.0 * common["count"].to_numpy() + 1)
+
+    def apply(packed: pa.Array) -> dict:
+        hashes, lengths = _word_hashes(packed, *spelling)
+        logs = look_up(keys, values, hashes, default=-1)
+        rare = np.flatnonzero(logs < 0)
+        logs[rare] = 0
         return {
-            "words": words.counts,
-            "known": words.sums(counts > 0),
-            "logs": words.sums(np.log10(2 * np.maximum(counts, 0) + 1)),
-            "rare": lists_of(hashes[rare], words.sums(rare)),
+            "words": lengths,
+            "known": run_sums(logs > 0, lengths),
+            "logs": run_sums(logs, lengths),
+            "rare": lists_of(hashes[rare], np.diff(np.searchsorted(rare, bounds_of(lengths)))),
         }
 
-    return batch_udf(apply, "words long, known long, logs double, rare array<long>", _SLICE_BYTES)(text_of())
+    return batch_udf(apply, "words long, known long, logs double, rare array<long>", _SLICE_BYTES)("subwords")
 
 
-def unigram_scores(docs: DataFrame, learn_from: Column, common_words: int = 2**17) -> DataFrame:
-    """Replace ``text`` by ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``.
+def unigram_scores(
+    tokenized: DataFrame, subwords: Subwords, learn_from: Column, common_words: int = 2**17
+) -> DataFrame:
+    """Replace the column ``subwords`` by ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``.
 
     Tokens are the words, with A to Z in lower case, and one end per text, which is all that a null or empty text
     has. They are counted in the rows where ``learn_from`` is true, repeated rows as often as they come, and told
     apart by 64-bit hashes. ``base_score`` sums the log10 of their shares, with each count raised by one half and
     one more token standing for all unseen ones. ``common_words`` bounds the broadcast and changes no result.
     """
-    learned = F.nvl(learn_from, F.lit(False))
-    texts = docs.select(text_of(), learned)
-    counted = map_slices(texts, _count_words, "word long, uses long, count long", _SLICE_BYTES)
-    sums = [F.sum(name).alias(name) for name in ("uses", "count")]
-    vocabulary = stored(counted.groupBy("word").agg(*sums), "vocabulary")
-    known, ends = vocabulary.where("count > 0"), docs.where(learned).count()
-    words, distinct = known.selectExpr("nvl(sum(count), 0)", "count(*)").first()
-    tokens, distinct = words + ends, distinct + (ends > 0)
+    vocabulary = _vocabulary(tokenized, subwords, F.nvl(learn_from, F.lit(False)))
+    known = vocabulary.where("count > 0")
+    tokens, distinct = known.selectExpr("nvl(sum(count), 0)", "count(*)").first()
 
     row, own, rare = private_name(), private_name(), private_name()
-    rows = docs.withColumn(own, _common_words(vocabulary, common_words)).drop("text")
+    rows = tokenized.withColumn(own, _common_words(vocabulary, subwords, common_words)).drop("subwords")
     rows = stored(rows.withColumn(row, F.monotonically_increasing_id()), "rows")
     met = rows.select(row, F.explode(f"{own}.rare").alias("word")).join(known.hint("shuffle_hash"), "word")
     met = met.groupBy(row).agg(F.expr("struct(count(*) AS known, sum(log10(2 * count + 1)) AS logs)").alias(rare))
@@ -85,11 +99,11 @@ def unigram_scores(docs: DataFrame, learn_from: Column, common_words: int = 2**1
     def total(field: str) -> Column:
         return F.col(own)[field] + F.nvl(F.col(rare)[field], F.lit(0))
 
-    n_tokens = F.col(own)["words"] + 1
+    n_tokens = F.col(own)["words"]
     results = {
         "n_tokens": n_tokens,
-        "n_known": total("known") + int(ends > 0),
+        "n_known": total("known"),
         "train_tokens": F.lit(tokens).cast("long"),
-        "base_score": total("logs") + np.log10(2 * ends + 1) - n_tokens * np.log10(2 * tokens + distinct + 1),
+        "base_score": total("logs") - n_tokens * np.log10(2 * tokens + distinct + 1),
     }
     return rows.join(met, row, "left").withColumns(results).drop(row, own, rare)

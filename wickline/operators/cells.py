@@ -1,5 +1,7 @@
 """The layout of a wide-column store, where every value is a text cell under a row key and a family."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from wickline.functions.smoothing import DEFAULT_PERIODS, Periods
 from wickline.operators.blocks import Blocks
 from wickline.operators.frames import HISTORY_MEASURES, HISTORY_SLOTS, history_of, owned
 from wickline.operators.indicators import with_indicators, with_prior_state
-from wickline.schemas import CANDLE_KEY, CANDLE_VALUES, INDICATORS, PRICE_TYPE, PRICES, VOLUME_TYPE, VOLUMES
+from wickline.schemas import CANDLE_KEY, CANDLE_VALUES, INDICATORS, PRICES, PRICE_TYPE, SERIES, VOLUMES, VOLUME_TYPE
 
 # The store's column families. The first holds candles of every level, whatever its name says.
 CANDLE_FAMILY = "kline_30m"
@@ -44,6 +46,10 @@ _CELL_TYPES = {
 # A write without these is no candle.
 _REQUIRED = ["kline_level", "start_time", "end_time", "open", "close"]
 
+# A candle becomes up to 120 cells, so the tasks that lay them out are sized by candles and not by shuffled bytes.
+CANDLES_PER_TASK = 10_000
+_STRETCH_CANDLES = 512
+
 
 def _in_family(cells: DataFrame, family: str) -> DataFrame:
     return cells.where(F.col("family") == family)
@@ -122,10 +128,23 @@ def key_collisions(cells: DataFrame) -> DataFrame:
     )
 
 
+def _in_stretches(rows: DataFrame, count: int) -> DataFrame:
+    """Deal ``count`` candles with ``n`` out in short blocks, each with copies of those that its histories need."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(count / CANDLES_PER_TASK), min(cores, count // _STRETCH_CANDLES), 1)
+    own, last = (f"(n - 1 + {ahead}) div {_STRETCH_CANDLES}" for ahead in (0, HISTORY_SLOTS - 1))
+    return (
+        rows.withColumn("block", F.expr(f"explode(sequence({own}, {last}))"))
+        .withColumn("owned", F.expr(f"block = {own}"))
+        .repartition(tasks, *SERIES, "block")
+    )
+
+
 def to_cells(candles: DataFrame, periods: Periods = DEFAULT_PERIODS) -> DataFrame:
     """Lay candles out as the store's cells: candle, history and indicator family.
 
-    ``cell_value`` is the text of every cell; ``indicator`` also keeps an indicator's unrounded number.
+    ``cell_value`` is the text of every cell; ``indicator`` also keeps an indicator's unrounded number. A task
+    gets about ``CANDLES_PER_TASK`` candles, however many there are and however long a series is.
     """
 
     def cell(family: str, qualifier: str, text: str, number: str = "double(NULL)") -> str:
@@ -145,7 +164,7 @@ def to_cells(candles: DataFrame, periods: Periods = DEFAULT_PERIODS) -> DataFram
         for at in range(HISTORY_SLOTS)
     ]
     cells = f"stack({len(layout)}, {', '.join(sorted(layout))}) AS (family, qualifier, cell_value, indicator)"
-    rows = with_indicators(with_prior_state(candles, periods, before=HISTORY_SLOTS), periods)
+    rows = with_indicators(_in_stretches(owned(with_prior_state(candles, periods)), candles.count()), periods)
     return (
         owned(rows.withColumns(texts).withColumn("history", history_of(slot)))
         .selectExpr(*CANDLE_KEY, "row_key", cells)

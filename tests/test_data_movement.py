@@ -2,9 +2,12 @@
 
 import pyarrow.parquet as pq
 
-from tests.builders import feed, frame, zigzag
+from tests.builders import arrow_table, feed, frame, zigzag
+from tests.shuffles import codecs, shuffles_of, written_plans
 from wickline.jobs import migration
 from wickline.operators import cells
+from wickline.sources.replay import Inbox
+from wickline.streaming.packs import from_packs, to_pack
 
 
 def test_the_cells_of_a_long_series_are_sorted_in_many_tasks_and_keep_their_histories(spark, tmp_path, monkeypatch):
@@ -15,3 +18,16 @@ def test_the_cells_of_a_long_series_are_sorted_in_many_tasks_and_keep_their_hist
     assert max(sizes) < sum(sizes) / 2
     oldest = written.where("qualifier = 'closed-25'").select("start_time", "cell_value").collect()
     assert sorted(oldest) == [(row["start_time"], str(past["close"])) for past, row in zip(candles, candles[25:])]
+
+
+def test_an_inbox_orders_texts_and_drops_their_copies_in_one_shuffle(spark, tmp_path):
+    with written_plans() as plans:
+        Inbox(spark, tmp_path).append(frame(spark, feed(zigzag()) * 2, "kline_messages"))
+    assert (shuffles_of("value", plans), shuffles_of("pack", plans), codecs(tmp_path)) == (0, 1, {"ZSTD"})
+    assert [row.seq for row in spark.read.parquet(f"{tmp_path}/ready/*").orderBy("place").collect()] == [*range(1, 41)]
+
+
+def test_a_pack_is_far_smaller_than_its_rows_and_gives_them_back():
+    rows = arrow_table("candle_archive", zigzag(1_000, volume=None))
+    assert len(to_pack(rows)) < rows.nbytes / 4
+    assert from_packs([to_pack(rows[:1]), to_pack(rows[:0]), to_pack(rows[1:])]) == rows

@@ -2,11 +2,13 @@
 
 import pyarrow.parquet as pq
 
-from tests.builders import arrow_table, feed, frame, zigzag
+from tests.builders import arrow_table, feed, frame, hourly, zigzag
 from tests.shuffles import codecs, shuffles_of, written_plans
-from wickline.jobs import migration
+from wickline.jobs import migration, upkeep
+from wickline.jobs.retention import expire
 from wickline.operators import cells
 from wickline.sources.replay import Inbox
+from wickline.storage.candle_store import CandleStore
 from wickline.streaming.packs import from_packs, to_pack
 
 
@@ -31,3 +33,13 @@ def test_a_pack_is_far_smaller_than_its_rows_and_gives_them_back():
     rows = arrow_table("candle_archive", zigzag(1_000, volume=None))
     assert len(to_pack(rows)) < rows.nbytes / 4
     assert from_packs([to_pack(rows[:1]), to_pack(rows[:0]), to_pack(rows[1:])]) == rows
+
+
+def test_an_upkeep_files_hot_and_cold_candles_in_one_shuffle(spark, tmp_path):
+    store = CandleStore(spark, tmp_path)
+    upkeep.load_store(store, frame(spark, hourly(72)))
+    before = sorted(store.read().drop("cold").collect())
+    with written_plans() as plans:
+        expire(store)
+    assert shuffles_of("quote_volume", plans) == 1
+    assert [sorted(rows.drop("cold").collect()) for rows in (store.cold(), store.read())] == [before[:46], before[46:]]

@@ -2,9 +2,11 @@
 
 import pyarrow.parquet as pq
 
+from tests.brokers import kafka_frame, on_two_partitions
 from tests.builders import arrow_table, feed, frame, hourly, zigzag
 from tests.shuffles import codecs, shuffles_of, written_plans
 from wickline.jobs import migration, upkeep
+from wickline.jobs.recording import Recording
 from wickline.jobs.retention import expire
 from wickline.operators import cells
 from wickline.sources.replay import Inbox
@@ -43,3 +45,12 @@ def test_an_upkeep_files_hot_and_cold_candles_in_one_shuffle(spark, tmp_path):
         expire(store)
     assert shuffles_of("quote_volume", plans) == 1
     assert [sorted(rows.drop("cold").collect()) for rows in (store.cold(), store.read())] == [before[:46], before[46:]]
+
+
+def test_a_recording_shuffles_texts_once_by_partition_and_once_into_their_order(splitting_spark, tmp_path):
+    recording = Recording(splitting_spark, tmp_path)
+    with written_plans() as plans:
+        recording.extend(kafka_frame(splitting_spark, on_two_partitions(zigzag(100)) * 2))
+    assert (shuffles_of("value", plans), shuffles_of("pack", plans), codecs(tmp_path)) == (1, 1, {"ZSTD"})
+    found = recording.read().select("seq", "partition_id", "record_offset").collect()
+    assert sorted(found) == [(seq, seq % 2, seq // 2) for seq in range(100)]

@@ -1,16 +1,21 @@
 """How much the jobs shuffle, write and give to one task. All symbols, prices and messages are made up."""
 
 import pyarrow.parquet as pq
+import pytest
 
 from tests.brokers import kafka_frame, on_two_partitions
 from tests.builders import arrow_table, feed, frame, hourly, zigzag
+from tests.live_runs import run
 from tests.shuffles import codecs, shuffles_of, written_plans
 from wickline.jobs import migration, upkeep
 from wickline.jobs.recording import Recording
+from wickline.jobs.redelivery import redeliver
 from wickline.jobs.retention import expire
 from wickline.operators import cells
+from wickline.sinks.senders import OutageDrill, discard
 from wickline.sources.replay import Inbox
 from wickline.storage.candle_store import CandleStore
+from wickline.streaming.live import LiveJob
 from wickline.streaming.packs import from_packs, to_pack
 
 
@@ -54,3 +59,16 @@ def test_a_recording_shuffles_texts_once_by_partition_and_once_into_their_order(
     assert (shuffles_of("value", plans), shuffles_of("pack", plans), codecs(tmp_path)) == (1, 1, {"ZSTD"})
     found = recording.read().select("seq", "partition_id", "record_offset").collect()
     assert sorted(found) == [(seq, seq % 2, seq // 2) for seq in range(100)]
+
+
+@pytest.fixture(scope="module")
+def live_job(spark, tmp_path_factory):
+    return run(LiveJob(spark, tmp_path_factory.mktemp("live"), OutageDrill((49,))), feed(zigzag(60)))
+
+
+def test_redelivery_moves_only_the_columns_that_signals_need(live_job, tmp_path):
+    with written_plans() as plans:
+        [resent] = redeliver(live_job.deliveries.read(), live_job.candles, discard, str(tmp_path)).collect()
+    assert shuffles_of("quote_volume", plans) == 0
+    sent = live_job.revisions.read().where("n = 50").first()
+    assert (resent.outcome, resent.seq, resent.rsi, resent.macd) == ("resent", 50, sent.rsi, sent.macd)

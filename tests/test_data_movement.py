@@ -6,7 +6,7 @@ import pytest
 from tests.brokers import kafka_frame, on_two_partitions
 from tests.builders import arrow_table, feed, frame, hourly, zigzag
 from tests.live_runs import run
-from tests.shuffles import codecs, shuffles_of, written_plans
+from tests.shuffles import codecs, plan_of, shuffles_of, written_plans
 from wickline.jobs import migration, upkeep
 from wickline.jobs.recording import Recording
 from wickline.jobs.redelivery import redeliver
@@ -72,3 +72,11 @@ def test_redelivery_moves_only_the_columns_that_signals_need(live_job, tmp_path)
     assert shuffles_of("quote_volume", plans) == 0
     sent = live_job.revisions.read().where("n = 50").first()
     assert (resent.outcome, resent.seq, resent.rsi, resent.macd) == ("resent", 50, sent.rsi, sent.macd)
+
+
+def test_places_and_lateness_in_a_long_series_take_one_shuffle(spark, splitting_spark, tmp_path):
+    candles = zigzag(100)
+    Recording(spark, tmp_path).extend(kafka_frame(spark, on_two_partitions([*candles, candles[3]])))
+    places = Recording(splitting_spark, tmp_path).places()
+    assert shuffles_of("record_offset", [plan_of(places)]) == 1
+    assert sorted(places.select("seq", "place", "late").collect()) == [(seq, seq + 1, seq == 100) for seq in range(101)]

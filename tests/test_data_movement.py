@@ -7,6 +7,7 @@ from tests.brokers import kafka_frame, on_two_partitions
 from tests.builders import arrow_table, feed, frame, hourly, zigzag
 from tests.live_runs import run
 from tests.shuffles import codecs, plan_of, shuffles_of, written_plans
+from wickline import settings
 from wickline.jobs import migration, upkeep
 from wickline.jobs.recording import Recording
 from wickline.jobs.redelivery import redeliver
@@ -80,3 +81,11 @@ def test_places_and_lateness_in_a_long_series_take_one_shuffle(spark, splitting_
     places = Recording(splitting_spark, tmp_path).places()
     assert shuffles_of("record_offset", [plan_of(places)]) == 1
     assert sorted(places.select("seq", "place", "late").collect()) == [(seq, seq + 1, seq == 100) for seq in range(101)]
+
+
+def test_reading_long_series_from_their_repair_points_moves_no_candle(spark, splitting_spark, tmp_path):
+    upkeep.load_store(CandleStore(spark, tmp_path), frame(spark, zigzag(200) + zigzag(5, symbol="BBB")))
+    points = frame(splitting_spark, zigzag(1)).selectExpr("symbol", "kline_level", "start_time AS point")
+    with settings.applied(splitting_spark, {"spark.sql.autoBroadcastJoinThreshold": 1}):
+        rows = CandleStore(splitting_spark, tmp_path).snapshot().since(points, 14)
+        assert (shuffles_of("close", [plan_of(rows)]), rows.count()) == (0, 200)

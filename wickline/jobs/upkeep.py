@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wickline.functions.measures import RSI_PERIOD
 from wickline.functions.smoothing import DEFAULT_PERIODS, Periods
 from wickline.operators.candles import classify_changes, last_write, newest
-from wickline.operators.frames import owned, series_blocks
+from wickline.operators.frames import join_series, owned
 from wickline.operators.indicators import compute, with_indicators, with_prior_state
 from wickline.schemas import CANDLE_COLUMNS, CANDLE_KEY, DERIVED, PRIOR_AVERAGES, SERIES
 from wickline.storage.candle_store import CandleStore, without_indicators
@@ -49,9 +49,8 @@ def _recompute_from(stored: DataFrame, changed: DataFrame, points: DataFrame, pe
     columns = [name for name in CANDLE_COLUMNS if name in stored.columns]
     versions = stored.selectExpr(*columns, "0 AS version")
     versions = versions.union(changed.selectExpr(*columns, "1 AS version"))
-    blocks = series_blocks(versions)
 
-    untouched = blocks.join(stored.select(*CANDLE_KEY, "n", *PRIOR_AVERAGES), points).where("start_time < point")
+    untouched = join_series(stored.select(*CANDLE_KEY, "n", *PRIOR_AVERAGES), points).where("start_time < point")
     state = "struct(start_time, n - 1 AS count, prior_fast AS fast, prior_slow AS slow, prior_signal AS signal)"
     anchors = newest(untouched, RSI_PERIOD).groupBy(*SERIES).agg(F.expr(f"min({state}) AS resume"))
     from_scratch = f"struct({-(2**63)}L AS start_time, 0L AS count, 0D AS fast, 0D AS slow, 0D AS signal)"
@@ -59,7 +58,7 @@ def _recompute_from(stored: DataFrame, changed: DataFrame, points: DataFrame, pe
         *SERIES, "point", f"if(resume.count IS NULL, {from_scratch}, resume) AS resume"
     )
 
-    recent = blocks.join(versions, materialize(starts, "starts")).where("start_time >= resume.start_time")
+    recent = join_series(versions, materialize(starts, "starts")).where("start_time >= resume.start_time")
     tails = materialize(last_write(recent, "version", [*CANDLE_KEY, "point", "resume"]), "tails")
     resume = F.expr("array(double(resume.count), resume.fast, resume.slow, resume.signal)")
     rows = owned(with_prior_state(tails, periods, resume=resume)).where("start_time >= point")

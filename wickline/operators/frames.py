@@ -14,6 +14,7 @@ from wickline.functions.times import interval_ms
 from wickline.operators.blocks import LAYOUT, Blocks
 from wickline.operators.scans import in_block
 from wickline.schemas import CANDLE_KEY, PRICE_UNITS, SERIES
+from wickline.sizing import fits_broadcast
 
 HISTORY_SLOTS = 26
 
@@ -26,6 +27,13 @@ def series_blocks(candles: DataFrame) -> Blocks:
     return Blocks.plan(candles, SERIES, "start_time")
 
 
+def join_series(candles: DataFrame, per_series: DataFrame, how: str = "inner") -> DataFrame:
+    """Join one row per series to candles. Unless those rows are many, the candles are neither measured nor moved."""
+    if fits_broadcast(per_series):
+        return candles.join(F.broadcast(per_series), SERIES, how)
+    return series_blocks(candles).join(candles, per_series, how)
+
+
 def framed(candles: DataFrame, before: int, after: int = 0) -> DataFrame:
     """Candles with ``n``, laid out so that frames of this reach over ``in_block`` are complete."""
     return series_blocks(candles).spread(candles, before, after)

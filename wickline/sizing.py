@@ -5,6 +5,9 @@ from pyspark.sql import DataFrame
 # Spark does not cut files into splits of much less than this.
 _SMALLEST_SPLIT = 4 * 2**20
 
+# Files of up to this size are cheap to send to every executor.
+_BROADCAST_BYTES = 8 * 2**20
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate from file sizes, which it also uses to decide on broadcasts."""
@@ -14,3 +17,8 @@ def estimated_bytes(rows: DataFrame) -> int:
 def fills_cluster(scan: DataFrame) -> bool:
     """Whether a file scan is large enough to keep most cores busy."""
     return 2 * estimated_bytes(scan) > _SMALLEST_SPLIT * scan.sparkSession.sparkContext.defaultParallelism
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a table is small enough to be joined without moving the other side."""
+    return estimated_bytes(rows) <= _BROADCAST_BYTES

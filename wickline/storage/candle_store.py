@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from wickline import settings
 from wickline.functions.times import calendar_date
-from wickline.operators.frames import history_rows, series_blocks
+from wickline.operators.frames import history_rows, join_series
 from wickline.schemas import CANDLE_COLUMNS, CANDLE_KEY, DERIVED, SERIES, STORE_COLUMNS, STORE_SCHEMA
 from wickline.storage.day_index import ENTRY_COLUMNS, INDEX_SCHEMA, entries_of, index_of
 from wickline.storage.folders import Folder
@@ -188,7 +188,7 @@ class CandleStore:
 
         rows = all_writes(table.scan(replaced), writes)
         if first_kept is not None:
-            rows = series_blocks(rows).join(rows, first_kept, "left")
+            rows = join_series(rows, first_kept, "left")
             rows = rows.withColumn("cold", F.expr("(cold OR start_time < first_kept) IS TRUE"))
         self._write(rows, run)
         entries = self._entries(f"hot/{run}").union(self._entries(f"cold/{run}"))

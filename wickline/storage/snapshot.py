@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.times import calendar_date
 from wickline.operators.candles import newest_values
-from wickline.operators.frames import series_blocks
+from wickline.operators.frames import join_series
 from wickline.schemas import CANDLE_KEY, CANDLE_VALUES, DERIVED, SERIES, STORE_COLUMNS, STORE_SCHEMA
 
 # ``stale_writes`` counts the writes of a candle that its series' indicators do not reflect yet, such as late messages.
@@ -105,7 +105,7 @@ class Snapshot:
         if len(symbols) <= MAX_LISTED:
             part = part.of_symbols(symbols)
         rows = part.read(F.expr(f"NOT earlier OR newer_candles < from_point + {before}"))
-        return series_blocks(rows).join(rows, points.select(*SERIES))
+        return join_series(rows, points.select(*SERIES))
 
     def stale_starts(self) -> DataFrame:
         """The keys of some candles with stale writes, among them the first of every series that has any."""

@@ -8,13 +8,15 @@ from tests.builders import arrow_table, feed, frame, hourly, zigzag
 from tests.live_runs import run
 from tests.shuffles import codecs, plan_of, shuffles_of, written_plans
 from wickline import settings
-from wickline.jobs import migration, upkeep
+from wickline.jobs import migration, reads, upkeep
 from wickline.jobs.recording import Recording
 from wickline.jobs.redelivery import redeliver
 from wickline.jobs.retention import expire
 from wickline.operators import cells
+from wickline.operators.candles import newest
 from wickline.sinks.senders import OutageDrill, discard
 from wickline.sources.replay import Inbox
+from wickline.storage import snapshot
 from wickline.storage.candle_store import CandleStore
 from wickline.streaming.live import LiveJob
 from wickline.streaming.packs import from_packs, to_pack
@@ -89,3 +91,11 @@ def test_reading_long_series_from_their_repair_points_moves_no_candle(spark, spl
     with settings.applied(splitting_spark, {"spark.sql.autoBroadcastJoinThreshold": 1}):
         rows = CandleStore(splitting_spark, tmp_path).snapshot().since(points, 14)
         assert (shuffles_of("close", [plan_of(rows)]), rows.count()) == (0, 200)
+
+
+def test_only_the_newest_candles_are_merged_for_a_read_of_those(live_job, monkeypatch):
+    monkeypatch.setattr(snapshot, "SMALL_MERGE_BYTES", 0)
+    store = live_job.candles
+    assert sorted(row.n for row in store.snapshot().read(last=3, among="n < 59").collect()) == [56, 57, 58, 59, 60]
+    assert sorted(reads.newest_candles(store, 3).collect()) == sorted(newest(store.read(), 3).collect())
+    assert sorted(row.n for row in reads.newest_macd_lines(store, 40).collect()) == [*range(27, 61)]

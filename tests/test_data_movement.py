@@ -12,12 +12,13 @@ from wickline.jobs import migration, reads, upkeep
 from wickline.jobs.recording import Recording
 from wickline.jobs.redelivery import redeliver
 from wickline.jobs.retention import expire
-from wickline.operators import cells
+from wickline.operators import cells, messages
 from wickline.operators.candles import newest
 from wickline.sinks.senders import OutageDrill, discard
 from wickline.sources.replay import Inbox
 from wickline.storage import snapshot
 from wickline.storage.candle_store import CandleStore
+from wickline.streaming import series_state
 from wickline.streaming.live import LiveJob
 from wickline.streaming.packs import from_packs, to_pack
 
@@ -99,3 +100,11 @@ def test_only_the_newest_candles_are_merged_for_a_read_of_those(live_job, monkey
     assert sorted(row.n for row in store.snapshot().read(last=3, among="n < 59").collect()) == [56, 57, 58, 59, 60]
     assert sorted(reads.newest_candles(store, 3).collect()) == sorted(newest(store.read(), 3).collect())
     assert sorted(row.n for row in reads.newest_macd_lines(store, 40).collect()) == [*range(27, 61)]
+
+
+def test_the_states_working_columns_are_not_shuffled_on_to_the_journal(spark, tmp_path):
+    valid = messages.accepted(messages.decode(Inbox(spark, tmp_path).stream()), *series_state.ARRIVAL)
+    with patch.object(series_state, "unpack", side_effect=series_state.unpack) as unpack:
+        revisions = series_state.live_revisions(valid)
+    assert not {"price", "ticks", "step"} & {*unpack.call_args.args[1].names}
+    assert {*valid.columns, "ticks", "rsi"} < {*revisions.columns}

@@ -1,5 +1,7 @@
 """How much the jobs shuffle, write and give to one task. All symbols, prices and messages are made up."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -108,3 +110,7 @@ def test_the_states_working_columns_are_not_shuffled_on_to_the_journal(spark, tm
         revisions = series_state.live_revisions(valid)
     assert not {"price", "ticks", "step"} & {*unpack.call_args.args[1].names}
     assert {*valid.columns, "ticks", "rsi"} < {*revisions.columns}
+
+
+def test_the_journal_and_the_deliveries_are_stored_densely(live_job):
+    assert [codecs(Path(log.folder.path)) for log in (live_job.revisions, live_job.deliveries)] == [{"ZSTD"}] * 2

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from wickline.functions.times import HOUR, calendar_date, within_calendar
-from wickline.storage.folders import Folder
+from wickline.storage.folders import DENSE, Folder
 
 # Reduces rows to one per key, given the name of the column that tells later writes from earlier ones.
 Merge = Callable[[DataFrame, str], DataFrame]
@@ -100,7 +100,7 @@ class StreamLog:
         """The writer that appends a stream's rows."""
         self.folder.make("_spark_metadata")
         writer = rows.withColumns(self._date).select(*self.schema.names, *self._date).writeStream.format("parquet")
-        return writer.partitionBy(*self._partition_by).option("path", self.folder.path)
+        return writer.partitionBy(*self._partition_by).options(path=self.folder.path, **DENSE)
 
     def batches(self) -> int:
         """How many batches are finished."""

@@ -1,6 +1,7 @@
 """How much the jobs shuffle, write and give to one task. All symbols, prices and messages are made up."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,9 +17,10 @@ from wickline.jobs.redelivery import redeliver
 from wickline.jobs.retention import expire
 from wickline.operators import cells, messages
 from wickline.operators.candles import newest
+from wickline.operators.indicators import indicator_table
 from wickline.sinks.senders import OutageDrill, discard
 from wickline.sources.replay import Inbox
-from wickline.storage import snapshot
+from wickline.storage import scratch, snapshot
 from wickline.storage.candle_store import CandleStore
 from wickline.streaming import series_state
 from wickline.streaming.live import LiveJob
@@ -114,3 +116,12 @@ def test_the_states_working_columns_are_not_shuffled_on_to_the_journal(spark, tm
 
 def test_the_journal_and_the_deliveries_are_stored_densely(live_job):
     assert [codecs(Path(log.folder.path)) for log in (live_job.revisions, live_job.deliveries)] == [{"ZSTD"}] * 2
+
+
+def test_a_refresh_reads_compacted_days_where_they_are(spark, tmp_path):
+    store, candles = CandleStore(spark, tmp_path / "candles"), zigzag(60)
+    upkeep.load_store(store, frame(spark, candles[:-1]))
+    with patch.object(scratch, "shared_root", return_value=f"{tmp_path}/scratch"):
+        [row] = upkeep.refresh_indicators(store, frame(spark, candles[-1:])).collect()
+    assert max(pq.read_metadata(file).num_rows for file in tmp_path.glob("scratch/**/part-*")) == 15
+    assert row.macd == indicator_table(frame(spark, candles)).where("n = 60").first().macd

@@ -18,7 +18,7 @@ from wickline.storage.scratch import materialize
 def validated_candles(records: DataFrame, output: str) -> DataFrame:
     """The last valid message of every candle. Records are decoded once; rejects go to ``output/quarantine``."""
     decoded = messages.decode(records.select("seq", "topic", "value"))
-    decoded = materialize(messages.without_valid_text(decoded), "decoded")
+    decoded = materialize(messages.without_valid_text(decoded), "decoded", dense=True)
     publish(messages.rejected(decoded), f"{output}/quarantine")
     return last_write(messages.accepted(decoded))
 

@@ -26,8 +26,8 @@ def load_store(store: CandleStore, candles: DataFrame, periods: Periods = DEFAUL
 
 def _changes(store: CandleStore, incoming: DataFrame) -> DataFrame:
     """The incoming candles with their ``action``, found by reading only their dates and series."""
-    incoming = materialize(incoming, "incoming")
-    return materialize(classify_changes(store.snapshot().at_keys(incoming).read(), incoming), "changes")
+    incoming = materialize(incoming, "incoming", dense=True)
+    return materialize(classify_changes(store.snapshot().at_keys(incoming).read(), incoming), "changes", dense=True)
 
 
 def merge_candles(store: CandleStore, incoming: DataFrame) -> DataFrame:
@@ -59,10 +59,10 @@ def _recompute_from(stored: DataFrame, changed: DataFrame, points: DataFrame, pe
     )
 
     recent = join_series(versions, materialize(starts, "starts")).where("start_time >= resume.start_time")
-    tails = materialize(last_write(recent, "version", [*CANDLE_KEY, "point", "resume"]), "tails")
+    tails = materialize(last_write(recent, "version", [*CANDLE_KEY, "point", "resume"]), "tails", dense=True)
     resume = F.expr("array(double(resume.count), resume.fast, resume.slow, resume.signal)")
     rows = owned(with_prior_state(tails, periods, resume=resume)).where("start_time >= point")
-    return materialize(with_indicators(rows, periods).select(*columns, *DERIVED), "rewritten")
+    return materialize(with_indicators(rows, periods).select(*columns, *DERIVED), "rewritten", dense=True)
 
 
 def _redone(
@@ -71,10 +71,12 @@ def _redone(
     columns: Sequence[str],
     changed: DataFrame | None = None,
     asked: DataFrame | None = None,
+    lasting: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """The stored and the recomputed candles of each series from its first changed, asked for or stale one on.
 
-    Of the table, only ``columns`` and the saved averages are read.
+    Of the table, only ``columns`` and the saved averages are read. They are copied only if revisions have to be merged
+    into them, or if they are to be ``lasting``: readable after the table has freed their folders.
     """
     table = store.snapshot()
     starts = table.stale_starts()
@@ -82,7 +84,9 @@ def _redone(
         if candles is not None:
             starts = starts.union(candles.select(*CANDLE_KEY))
     points = materialize(starts.groupBy(*SERIES).agg(F.min("start_time").alias("point")), "points")
-    stored = materialize(table.since(points, RSI_PERIOD).select(*columns, "n", *PRIOR_AVERAGES), "touched")
+    stored = table.since(points, RSI_PERIOD).select(*columns, "n", *PRIOR_AVERAGES)
+    if lasting or table.pending_batches:
+        stored = materialize(stored, "touched", dense=True)
     return stored, _recompute_from(stored, table.scan([]) if changed is None else changed, points, periods)
 
 
@@ -120,7 +124,7 @@ def repair_late(store: CandleStore, periods: Periods = DEFAULT_PERIODS) -> DataF
     The live job stores a late message's candle but leaves all indicators alone, and so does ``merge_candles``. The
     table remembers such writes until they are repaired, so no stretch is repaired twice.
     """
-    live, repaired = _redone(store, periods, [*CANDLE_COLUMNS, "stale_writes", "rsi", "macd"])
+    live, repaired = _redone(store, periods, [*CANDLE_COLUMNS, "stale_writes", "rsi", "macd"], lasting=True)
     if not repaired.isEmpty():
         store.add(repaired)
     before = live.selectExpr(*CANDLE_KEY, "stale_writes AS late_messages", "rsi AS live_rsi", "macd AS live_macd")

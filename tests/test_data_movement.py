@@ -21,7 +21,7 @@ from wickline.operators.indicators import indicator_table
 from wickline.sinks.senders import OutageDrill, discard
 from wickline.sources.replay import Inbox
 from wickline.storage import scratch, snapshot
-from wickline.storage.candle_store import CandleStore
+from wickline.storage.candle_store import CandleStore, without_indicators
 from wickline.streaming import series_state
 from wickline.streaming.live import LiveJob
 from wickline.streaming.packs import from_packs, to_pack
@@ -125,3 +125,12 @@ def test_a_refresh_reads_compacted_days_where_they_are(spark, tmp_path):
         [row] = upkeep.refresh_indicators(store, frame(spark, candles[-1:])).collect()
     assert max(pq.read_metadata(file).num_rows for file in tmp_path.glob("scratch/**/part-*")) == 15
     assert row.macd == indicator_table(frame(spark, candles)).where("n = 60").first().macd
+
+
+def test_a_repair_shuffles_candles_only_to_order_and_to_file_them(spark, tmp_path):
+    store, candles = CandleStore(spark, tmp_path), frame(spark, zigzag())
+    store.add(without_indicators(candles))
+    with written_plans() as plans:
+        repaired = upkeep.repair_late(store).select("start_time", "rsi", "macd")
+    assert shuffles_of("quote_volume", plans) == 2
+    assert sorted(repaired.collect()) == sorted(indicator_table(candles).select(repaired.columns).collect())

@@ -40,7 +40,7 @@ def merge_candles(store: CandleStore, incoming: DataFrame) -> DataFrame:
     return changes
 
 
-def _recompute_from(stored: DataFrame, changed: DataFrame, points: DataFrame, periods: Periods) -> DataFrame:
+def _recompute_from(stored: DataFrame, changed: DataFrame | None, points: DataFrame, periods: Periods) -> DataFrame:
     """The candles from each series' ``point`` on, with ``changed`` candles merged in and fresh indicators.
 
     ``stored`` holds these series only. The averages resume from what is stored a few candles before the point,
@@ -48,7 +48,8 @@ def _recompute_from(stored: DataFrame, changed: DataFrame, points: DataFrame, pe
     """
     columns = [name for name in CANDLE_COLUMNS if name in stored.columns]
     versions = stored.selectExpr(*columns, "0 AS version")
-    versions = versions.union(changed.selectExpr(*columns, "1 AS version"))
+    if changed is not None:
+        versions = versions.union(changed.selectExpr(*columns, "1 AS version"))
 
     untouched = join_series(stored.select(*CANDLE_KEY, "n", *PRIOR_AVERAGES), points).where("start_time < point")
     state = "struct(start_time, n - 1 AS count, prior_fast AS fast, prior_slow AS slow, prior_signal AS signal)"
@@ -59,7 +60,9 @@ def _recompute_from(stored: DataFrame, changed: DataFrame, points: DataFrame, pe
     )
 
     recent = join_series(versions, materialize(starts, "starts")).where("start_time >= resume.start_time")
-    tails = materialize(last_write(recent, "version", [*CANDLE_KEY, "point", "resume"]), "tails", dense=True)
+    if changed is not None:
+        recent = last_write(recent, "version", [*CANDLE_KEY, "point", "resume"])
+    tails = materialize(recent, "tails", dense=True)
     resume = F.expr("array(double(resume.count), resume.fast, resume.slow, resume.signal)")
     rows = owned(with_prior_state(tails, periods, resume=resume)).where("start_time >= point")
     return materialize(with_indicators(rows, periods).select(*columns, *DERIVED), "rewritten", dense=True)
@@ -87,7 +90,7 @@ def _redone(
     stored = table.since(points, RSI_PERIOD).select(*columns, "n", *PRIOR_AVERAGES)
     if lasting or table.pending_batches:
         stored = materialize(stored, "touched", dense=True)
-    return stored, _recompute_from(stored, table.scan([]) if changed is None else changed, points, periods)
+    return stored, _recompute_from(stored, changed, points, periods)
 
 
 def current_indicators(

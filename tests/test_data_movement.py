@@ -5,6 +5,7 @@ from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.brokers import kafka_frame, on_two_partitions
 from tests.builders import arrow_table, feed, frame, hourly, zigzag
@@ -15,6 +16,7 @@ from wickline.jobs import migration, reads, upkeep
 from wickline.jobs.recording import Recording
 from wickline.jobs.redelivery import redeliver
 from wickline.jobs.retention import expire
+from wickline.models import shapes
 from wickline.operators import cells, messages
 from wickline.operators.candles import newest
 from wickline.operators.indicators import indicator_table
@@ -134,3 +136,13 @@ def test_a_repair_shuffles_candles_only_to_order_and_to_file_them(spark, tmp_pat
         repaired = upkeep.repair_late(store).select("start_time", "rsi", "macd")
     assert shuffles_of("quote_volume", plans) == 2
     assert sorted(repaired.collect()) == sorted(indicator_table(candles).select(repaired.columns).collect())
+
+
+def test_no_task_of_the_clustering_caches_more_than_its_share_of_shapes(spark, monkeypatch):
+    monkeypatch.setattr(shapes, "SHAPES_PER_TASK", 100, raising=False)
+    points = spark.range(760, numPartitions=1).selectExpr("array(double(id % 2), 1D) AS shape")
+    with patch.object(shapes.KMeans, "fit", autospec=True, side_effect=shapes.KMeans.fit) as fit:
+        model = shapes.ShapeModel.fit(points, clusters=2)
+    sizes = [size for _, size in fit.call_args.args[1].groupBy(F.spark_partition_id()).count().collect()]
+    assert (sum(sizes), model.sizes.tolist()) == (760, [380, 380])
+    assert max(sizes) <= 100

@@ -1,5 +1,6 @@
 """Typical shapes of the 26-candle history, by k-means over all patterns scaled to unit length."""
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +17,9 @@ from wickline.storage.scratch import materialize
 # Shapes closer than this differ only by float noise.
 SAME_SHAPE = 1e-7
 
+# MLlib caches a task's shapes as objects, at several times their size in a file, and reads them in every pass.
+SHAPES_PER_TASK = 200_000
+
 
 def unit_shapes(candles: DataFrame) -> DataFrame:
     """The ``shape`` of every pattern that moves at all, written out for repeated passes."""
@@ -30,6 +34,11 @@ def unit_shapes(candles: DataFrame) -> DataFrame:
 def _starting_centres(shapes: DataFrame, clusters: int) -> np.ndarray:
     """MLlib's k-means over all shapes, without centres that differ only by noise."""
     features = shapes.select(array_to_vector("shape").alias("features"))
+    sizes = shapes.groupBy(F.spark_partition_id()).count()
+    total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+    if largest > SHAPES_PER_TASK:
+        cores = shapes.sparkSession.sparkContext.defaultParallelism
+        features = features.repartition(max(math.ceil(total / SHAPES_PER_TASK), cores))
     centres = np.array(KMeans(k=max(clusters, 2), maxIter=10, seed=0).fit(features).clusterCenters())
     repeats = np.tril(np.linalg.norm(centres[:, None] - centres, axis=2) <= SAME_SHAPE, -1).any(axis=1)
     return centres[~repeats][:clusters]

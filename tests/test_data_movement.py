@@ -146,3 +146,10 @@ def test_no_task_of_the_clustering_caches_more_than_its_share_of_shapes(spark, m
     sizes = [size for _, size in fit.call_args.args[1].groupBy(F.spark_partition_id()).count().collect()]
     assert (sum(sizes), model.sizes.tolist()) == (760, [380, 380])
     assert max(sizes) <= 100
+
+
+def test_hot_and_cold_days_are_stored_densely(spark, tmp_path):
+    store = CandleStore(spark, tmp_path)
+    store.add(without_indicators(frame(spark, hourly(48))))
+    expire(store)
+    assert codecs(tmp_path / "hot") == codecs(tmp_path / "cold") == {"ZSTD"}

@@ -22,7 +22,7 @@ from wickline.functions.times import calendar_date
 from wickline.operators.frames import history_rows, join_series
 from wickline.schemas import CANDLE_COLUMNS, CANDLE_KEY, DERIVED, SERIES, STORE_COLUMNS, STORE_SCHEMA
 from wickline.storage.day_index import ENTRY_COLUMNS, INDEX_SCHEMA, entries_of, index_of
-from wickline.storage.folders import Folder
+from wickline.storage.folders import DENSE, Folder
 from wickline.storage.outputs import MARK_FINISHED, finished_runs, published
 from wickline.storage.snapshot import (
     DAY_SCHEMA,
@@ -222,7 +222,7 @@ class CandleStore:
         filed = merged.select(*ROW_COLUMNS, key_hash().alias("key_hash"), "tier", *_DAY_FOLDERS)
         writer = filed.sortWithinPartitions("tier", *order).write.partitionBy("tier", *_DAY_FOLDERS)
         writer.options(**_BLOOM_FILTER).option("parquet.block.row.count.limit", settings.row_group_rows(self.spark))
-        writer.parquet(self.folder / f"hot/{staged}")
+        writer.options(**DENSE).parquet(self.folder / f"hot/{staged}")
         for name in ("hot", "cold"):
             if self.folder.has(f"hot/{staged}/tier={name}"):
                 self.folder.make(name)

@@ -153,3 +153,14 @@ def test_hot_and_cold_days_are_stored_densely(spark, tmp_path):
     store.add(without_indicators(frame(spark, hourly(48))))
     expire(store)
     assert codecs(tmp_path / "hot") == codecs(tmp_path / "cold") == {"ZSTD"}
+
+
+def test_an_inbox_joins_texts_only_where_new_records_lie_among_known_ones(spark, tmp_path):
+    inbox, records, shuffles = Inbox(spark, tmp_path), feed(zigzag()), []
+    with settings.applied(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        for part in (records[:10:2], records[10:20], records[10:30], records):
+            with written_plans() as plans:
+                inbox.append(frame(spark, part, "kline_messages"))
+            shuffles.append(shuffles_of("value", plans))
+    assert shuffles == [0, 0, 0, 1]
+    assert sorted(row.seq for row in spark.read.parquet(f"{tmp_path}/ready/*").collect()) == [*range(1, 41)]

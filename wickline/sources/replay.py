@@ -50,11 +50,21 @@ class Inbox:
 
     def append(self, records: DataFrame) -> None:
         """Add, in one step and after all others, the records whose ``seq`` was never here before."""
-        if self.folder.names("ready"):
-            reader = self.spark.read.schema(STREAM_SCHEMA).option("recursiveFileLookup", True)
-            near = F.col("seq").between(*records.agg(F.min("seq"), F.max("seq")).first())
-            records = records.join(reader.parquet(self.folder / "ready").where(near), "seq", "left_anti")
-        self.ship(records, uuid.uuid4().hex)
+        self.ship(self._unseen(records) if self.folder.names("ready") else records, uuid.uuid4().hex)
+
+    def _unseen(self, records: DataFrame) -> DataFrame:
+        """The records with a new ``seq``. Their texts are joined only if new and known numbers are interleaved."""
+        span = F.min("seq"), F.max("seq")
+        reader = self.spark.read.schema(STREAM_SCHEMA).option("recursiveFileLookup", True)
+        near = F.col("seq").between(*records.agg(*span).first())
+        known = reader.parquet(self.folder / "ready").where(near).select("seq")
+        first, last = known.agg(*span).first()
+        if first is None:
+            return records
+        among_known = F.col("seq").between(first, last)
+        beyond = records.where(~among_known | F.isnull("seq"))
+        between = records.where(among_known).join(known, "seq", "left_anti")
+        return beyond if between.isEmpty() else beyond.unionByName(between)
 
     def ship(self, records: DataFrame, label: str) -> None:
         """Add records that are known to be new, unless the last addition already had this label."""

@@ -46,6 +46,7 @@ def test_an_inbox_orders_texts_and_drops_their_copies_in_one_shuffle(spark, tmp_
     assert [row.seq for row in spark.read.parquet(f"{tmp_path}/ready/*").orderBy("place").collect()] == [*range(1, 41)]
 
 
+@pytest.mark.usefixtures("spark")
 def test_a_pack_is_far_smaller_than_its_rows_and_gives_them_back():
     rows = arrow_table("candle_archive", zigzag(1_000, volume=None))
     assert len(to_pack(rows)) < rows.nbytes / 4
